@@ -1,0 +1,6 @@
+-- uses: link_weights
+SELECT business_id, business_id AS reached_id FROM business_rating_stats
+UNION
+SELECT r.business_id, w.neighbour_id
+FROM reachable_businesses r JOIN link_weights w ON w.business_id = r.reached_id
+WHERE weighting = 'corated' AND support >= 10 AND round(weight, 9) >= 0.7
