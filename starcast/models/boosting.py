@@ -12,7 +12,7 @@ the model's settings, not by the number of rows.
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.models.array_sums import sum_arrays
-from starcast.models.tree_growth import N_BINS, BoostingParams, GrowingModel
-from starcast.models.trees import NO_SPLIT, Tree, TreeEnsemble
+from starcast.models.tree_growth import BoostingParams, GrowingModel
+from starcast.models.trees import N_BINS, BinnedRows, TreeEnsemble, to_bins
 
 LABEL = "score"
 FOLD = "fold"
@@ -65,7 +65,7 @@ def fit_candidates(rows: DataFrame, candidates: Sequence[Candidate]) -> list[Tre
     edges = bin_edges(rows, features)
     n_tasks = _task_count(rows, sum(fold.n for fold in folds))
     bins = (_bin(F.col(name), edges[name]).alias(name) for name in features)
-    binned = rows.select(*bins, F.col(LABEL).cast("double"), FOLD).repartition(n_tasks).persist()
+    binned = rows.repartition(n_tasks).select(*bins, F.col(LABEL).cast("double"), FOLD).persist()
     try:
         while unfinished := [pair for pair in zip(candidates, models) if not pair[1].is_finished]:
             _run_pass(binned, n_tasks, unfinished)
@@ -73,12 +73,8 @@ def fit_candidates(rows: DataFrame, candidates: Sequence[Candidate]) -> list[Tre
         binned.unpersist()
 
     return [
-        TreeEnsemble(
-            list(candidate.features),
-            model.base,
-            [_on_raw_values(tree, [edges[n] for n in candidate.features]) for tree in model.trees],
-        )
-        for candidate, model in zip(candidates, models)
+        TreeEnsemble(list(c.features), [edges[name] for name in c.features], m.base, m.trees)
+        for c, m in zip(candidates, models)
     ]
 
 
@@ -108,10 +104,12 @@ def bin_edges(rows: DataFrame, features: Sequence[str]) -> dict[str, list[float]
     return edges
 
 
-def _bin(value: Column, edges: Sequence[float]) -> Column:
-    """The number of edges below a value."""
-    bounds = F.lit(np.array(edges, dtype=float))
-    return F.size(F.filter(bounds, lambda edge: edge < value)).cast("tinyint")
+def _bin(feature: Column, edges: Sequence[float]) -> Column:
+    @F.arrow_udf("tinyint")
+    def bin_of(values: pa.Array) -> pa.Array:
+        return pa.array(to_bins(values, edges))
+
+    return bin_of(feature)
 
 
 def _task_count(rows: DataFrame, n_rows: int) -> int:
@@ -131,17 +129,8 @@ def _run_pass(
         for features, held_out, model in work:
             seen = slice(None) if held_out is None else np.flatnonzero(columns[FOLD] != held_out)
             bins = np.stack([columns[name][seen] for name in features])
-            yield from model.measure(bins, columns[LABEL][seen])
+            yield from model.measure(BinnedRows(bins), columns[LABEL][seen])
 
     totals = iter(sum_arrays(binned, n_tasks, measure))
     for _, model in unfinished:
         model.advance(totals)
-
-
-def _on_raw_values(tree: Tree, edges: Sequence[Sequence[float]]) -> Tree:
-    """The same tree with its thresholds as feature values instead of bin numbers."""
-    thresholds = [
-        0.0 if feature == NO_SPLIT else edges[feature][last_bin]
-        for feature, last_bin in zip(tree.features, tree.thresholds)
-    ]
-    return replace(tree, thresholds=thresholds)

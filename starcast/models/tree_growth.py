@@ -8,12 +8,13 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark import cloudpickle
 
-from starcast.models.trees import MAX_DEPTH, NO_SPLIT, Tree
+from starcast.models.trees import LAST_BIN, N_BINS, BinnedRows, Tree
 
 # Tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-N_BINS = 32
+# Leaves are numbered by one byte.
+MAX_DEPTH = 8
 
 # Model values are multiples of this. Sums of residuals in stars are then exact, so a model does
 # not depend on how its rows were partitioned or on the order in which tasks finished.
@@ -71,24 +72,24 @@ class GrowingModel:
         self.base = float(_snapped(mean_label))
         self.trees: list[Tree] = []
         self.n_finished = 0
-        self._begin_trees()
+        self._prepare_pass()
 
     @property
     def is_finished(self) -> bool:
         return self.n_finished == self.params.n_trees
 
-    def measure(self, bins: np.ndarray, labels: np.ndarray) -> Iterator[np.ndarray]:
+    def measure(self, rows: BinnedRows, labels: np.ndarray) -> Iterator[np.ndarray]:
         """One array of additive statistics per open tree, for some of the rows."""
         residuals = labels - self.base
         full_grown = []
         for number, tree in enumerate(self.trees):
-            leaves, n_leaves = tree.leaves(bins), len(tree.leaf_values)
+            leaves, n_leaves = tree.leaves(rows), len(tree.leaf_values)
             if tree.depth < self.params.max_depth:
-                yield _histograms(leaves, n_leaves, bins[self._drawn_features(number)], residuals)
+                yield _histograms(leaves, n_leaves, rows.bins[self._drawn[number]], residuals)
             elif number >= self.n_finished:
                 yield _leaf_totals(leaves, n_leaves, full_grown, residuals)
                 full_grown.append(leaves * n_leaves)
-            residuals -= np.take(tree.leaf_values, leaves)
+            residuals -= tree.values(leaves)
 
     def advance(self, totals: Iterator[np.ndarray]) -> None:
         """Take the sums of ``measure`` over all rows, and deepen or finish each open tree."""
@@ -96,7 +97,7 @@ class GrowingModel:
         for number in range(self.n_finished, len(self.trees)):
             tree = self.trees[number]
             if tree.depth < self.params.max_depth:
-                self._deepen(tree, self._drawn_features(number), next(totals))
+                self._deepen(tree, self._drawn[number], next(totals))
                 continue
             # Residuals were measured against provisional values that have since been revised.
             table = next(totals).reshape(-1, len(tree.leaf_values))
@@ -104,18 +105,21 @@ class GrowingModel:
             revisions = np.append(revisions, values - tree.leaf_values)
             tree.leaf_values = values.tolist()
             self.n_finished += 1
-        self._begin_trees()
+        self._prepare_pass()
 
-    def _begin_trees(self) -> None:
-        n_new = min(self.params.trees_per_pass, self.params.n_trees - len(self.trees))
+    def _prepare_pass(self) -> None:
+        """Begin the next trees, and draw the features that each open tree may split on next."""
+        params = self.params
+        n_new = min(params.trees_per_pass, params.n_trees - len(self.trees))
         self.trees += [Tree() for _ in range(n_new)]
 
-    def _drawn_features(self, number: int) -> np.ndarray:
-        random = np.random.default_rng([self.params.seed, number, self.trees[number].depth])
-        n_drawn = math.ceil(self.params.feature_fraction * self.n_features)
-        return random.permutation(self.n_features)[:n_drawn]
+        n_drawn = math.ceil(params.feature_fraction * self.n_features)
+        self._drawn = {}
+        for number in range(self.n_finished, len(self.trees)):
+            random = np.random.default_rng([params.seed, number, self.trees[number].depth])
+            self._drawn[number] = random.permutation(self.n_features)[:n_drawn].tolist()
 
-    def _deepen(self, tree: Tree, features: np.ndarray, histograms: np.ndarray) -> None:
+    def _deepen(self, tree: Tree, features: list[int], histograms: np.ndarray) -> None:
         """Split each leaf where the penalised squared error falls most (Chen and Guestrin, 2016)."""
         n_nodes = len(tree.leaf_values)
         # Axes: count or residual sum, node, feature, last bin of the left side.
@@ -128,10 +132,10 @@ class GrowingModel:
         nodes = np.arange(n_nodes)
         feature, last_bin = np.divmod(gains.reshape(n_nodes, -1).argmax(axis=1), N_BINS)
         gain = gains[nodes, feature, last_bin]
-        last_bin = np.where(gain > 0, last_bin, N_BINS - 1)
-        children = np.stack([side[:, nodes, feature, last_bin] for side in (left, right)], axis=2)
+        last_bin = np.where(gain > 0, last_bin, LAST_BIN)
+        children = np.stack([side[:, nodes, feature, last_bin] for side in (left, right)], axis=1)
 
-        tree.features += np.where(gain > 0, features[feature], NO_SPLIT).tolist()
+        tree.features += np.take(features, feature).tolist()
         tree.thresholds += last_bin.tolist()
         tree.gains += gain.tolist()
         tree.leaf_values = self._leaf_values(*children.reshape(2, -1)).tolist()

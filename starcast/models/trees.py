@@ -13,21 +13,35 @@ from pyspark.sql import functions as F
 # Tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-NO_SPLIT = -1
+N_BINS = 32
+LAST_BIN = N_BINS - 1
 
-# Leaves are numbered by one byte.
-MAX_DEPTH = 8
+
+def to_bins(values: pa.Array, edges: Sequence[float]) -> np.ndarray:
+    """The bin of each value, which is the number of edges below it."""
+    return np.searchsorted(edges, values.to_numpy(zero_copy_only=False)).astype(np.int8)
+
+
+class BinnedRows:
+    """A features-by-rows array of bins, with the outcome of every possible split as a bit set."""
+
+    def __init__(self, bins: np.ndarray):
+        self.bins = bins
+        self.n_rows = bins.shape[1]
+        thresholds = np.arange(N_BINS, dtype=np.int8)[:, None]
+        self.exceeds = np.packbits(bins[:, None, :] > thresholds, axis=2)
 
 
 @dataclass
 class Tree:
-    """A complete binary tree, level by level: the children of node n are 2n + 1 and 2n + 2.
+    """A complete binary tree, listed level by level.
 
-    A row goes right if its feature exceeds the node's threshold, and left at a ``NO_SPLIT`` node.
+    A row goes right if its feature's bin exceeds the node's threshold, so a node that does not
+    split has the threshold ``LAST_BIN``. Each level lists all left children, then all right ones.
     """
 
     features: list[int] = field(default_factory=list)
-    thresholds: list[float] = field(default_factory=list)
+    thresholds: list[int] = field(default_factory=list)
     gains: list[float] = field(default_factory=list)
     leaf_values: list[float] = field(default_factory=lambda: [0.0])
 
@@ -35,31 +49,29 @@ class Tree:
     def depth(self) -> int:
         return len(self.features).bit_length()
 
-    def leaves(self, columns: np.ndarray) -> np.ndarray:
-        """The leaf of every row of a features-by-rows array."""
-        n_inner = len(self.features)
+    def leaves(self, rows: BinnedRows) -> np.ndarray:
+        """The leaf of every row."""
+        outcomes = rows.exceeds[self.features, self.thresholds]
+        in_node = np.full((1, outcomes.shape[1]), 0xFF, np.uint8)
+        leaves = np.zeros(rows.n_rows, np.uint8)
+        for level in range(self.depth):
+            width = 2**level
+            goes_right = in_node & outcomes[width - 1 : 2 * width - 1]
+            leaves += np.unpackbits(np.bitwise_or.reduce(goes_right), count=rows.n_rows) * width
+            in_node = np.concatenate([in_node ^ goes_right, goes_right])
+        return leaves.astype(np.intp)
 
-        def descend(node: int) -> np.ndarray:
-            if node >= n_inner:
-                return np.uint8(node - n_inner)
-            left = descend(2 * node + 1)
-            if self.features[node] == NO_SPLIT:
-                return left
-            goes_right = columns[self.features[node]] > self.thresholds[node]
-            return left + goes_right.view(np.uint8) * (descend(2 * node + 2) - left)
-
-        return np.broadcast_to(descend(0), columns.shape[1]).astype(np.intp)
-
-    def predict(self, columns: np.ndarray) -> np.ndarray:
-        """The leaf value of every row of a features-by-rows array."""
-        return np.take(self.leaf_values, self.leaves(columns))
+    def values(self, leaves: np.ndarray) -> np.ndarray:
+        """The value of each of the given leaves."""
+        return np.array(self.leaf_values).take(leaves, mode="clip")
 
 
 @dataclass(frozen=True)
 class TreeEnsemble:
-    """A base score plus the sum of trees over the named feature columns."""
+    """A base score plus the sum of trees over named features, binned at the given edges."""
 
     features: Sequence[str]
+    edges: Sequence[Sequence[float]]
     base: float
     trees: Sequence[Tree]
 
@@ -74,7 +86,7 @@ class TreeEnsemble:
         def predict(*features: pa.Array) -> pa.Array:
             return pa.array(sum(self._contributions(features), self.base))
 
-        return predict(*(inputs or self._columns()))
+        return predict(*(inputs or self.features))
 
     def staged_predictions(self) -> Column:
         """An array of the unclamped predictions after one tree, two trees and so on."""
@@ -85,36 +97,33 @@ class TreeEnsemble:
             starts = np.arange(0, stages.size + 1, len(self.trees), dtype=np.int32)
             return pa.ListArray.from_arrays(starts, stages.T.ravel())
 
-        return predict_stages(*self._columns())
+        return predict_stages(*self.features)
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of the gain of all splits; all 0 if no tree has a split."""
         gains = dict.fromkeys(self.features, 0.0)
         for tree in self.trees:
             for feature, gain in zip(tree.features, tree.gains):
-                if feature != NO_SPLIT:
-                    gains[self.features[feature]] += gain
+                gains[self.features[feature]] += gain
         total = sum(gains.values()) or 1.0
         return {name: gain / total for name, gain in gains.items()}
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """The model as one row of plain columns, readable without this library."""
         schema = (
-            "features ARRAY<STRING>, base DOUBLE, trees ARRAY<STRUCT<features ARRAY<INT>, "
-            "thresholds ARRAY<DOUBLE>, gains ARRAY<DOUBLE>, leaf_values ARRAY<DOUBLE>>>"
+            "features ARRAY<STRING>, edges ARRAY<ARRAY<DOUBLE>>, base DOUBLE, "
+            "trees ARRAY<STRUCT<features ARRAY<INT>, thresholds ARRAY<INT>, "
+            "gains ARRAY<DOUBLE>, leaf_values ARRAY<DOUBLE>>>"
         )
-        trees = [vars(tree) for tree in self.trees]
-        return spark.createDataFrame([(list(self.features), self.base, trees)], schema).coalesce(1)
+        row = {**vars(self), "trees": [vars(tree) for tree in self.trees]}
+        return spark.createDataFrame(pa.Table.from_pylist([row]), schema)
 
     @classmethod
     def from_table(cls, table: DataFrame) -> "TreeEnsemble":
         """Restore a model from the row of ``to_table``."""
         row = table.first()
-        return cls(row.features, row.base, [Tree(**tree.asDict()) for tree in row.trees])
-
-    def _columns(self) -> list[Column]:
-        return [F.col(name).cast("double") for name in self.features]
+        return cls(row.features, row.edges, row.base, [Tree(**tree.asDict()) for tree in row.trees])
 
     def _contributions(self, features: Sequence[pa.Array]) -> Iterator[np.ndarray]:
-        columns = np.stack([values.to_numpy(zero_copy_only=False) for values in features])
-        return (tree.predict(columns) for tree in self.trees)
+        rows = BinnedRows(np.stack(list(map(to_bins, features, self.edges))))
+        return (tree.values(tree.leaves(rows)) for tree in self.trees)

@@ -9,15 +9,15 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from starcast.columns import BUSINESS, PAIR, USER
 from starcast.functions.json_values import (
-    MISMATCH,
     fits_type,
-    is_json_object,
-    json_fields,
-    last_value_per_key,
+    json_members,
+    member,
+    nested_members,
+    typed_map,
     typed_value,
 )
 from starcast.functions.profile import checkin_total
@@ -60,41 +60,34 @@ def parse_request_lines(inbox: DataFrame) -> DataFrame:
 
 def parse_business_lines(inbox: DataFrame) -> DataFrame:
     """Business profiles. ``attributes`` and ``n_attributes`` are null unless it is an object."""
-    line = F.col("raw_line")
-    members = json_fields(line, "attributes MAP<STRING, STRING>")["attributes"]
-    lines = _of_kind(inbox, "business").withColumn("names", F.array_distinct(F.map_keys(members)))
-    is_object = F.col("names").isNotNull()
+    lines = _split_json(inbox, "business").withColumn("nested", nested_members(_field("attributes")))
+    as_text = F.from_json("raw_line", "attributes STRING")["attributes"]
     extras = {
-        "attributes": F.when(is_object, json_fields(line, "attributes STRING")["attributes"]),
-        "n_attributes": F.array_size("names"),
+        "attributes": F.when(F.col("nested").isNotNull(), as_text),
+        "n_attributes": F.array_size(F.map_keys("nested")),
     }
     scalars = _declared_fields("businesses", without=(BUSINESS, "attributes"))
-    return _parse_json(lines, BUSINESS, scalars, extras, F.lit(True))
+    return _judge_json(lines, BUSINESS, scalars, extras, F.lit(True))
 
 
 def parse_user_lines(inbox: DataFrame) -> DataFrame:
     """User profiles, with friend lists of any length."""
     scalars = _declared_fields("user_profiles", without=(USER,))
-    return _parse_json(_of_kind(inbox, "user"), USER, scalars, {}, F.lit(True))
+    return _judge_json(_split_json(inbox, "user"), USER, scalars, {}, F.lit(True))
 
 
 def parse_checkin_lines(inbox: DataFrame) -> DataFrame:
     """Check-ins: the map ``time_slots``, its size ``n_slots`` and its total ``checkin``."""
-    count_type = StructType.fromDDL(SCHEMAS["checkins"])["time_slots"].dataType.valueType
-    lines = (
-        _of_kind(inbox, "checkin")
-        .withColumn("nested", json_fields(F.col("raw_line"), "time_slots MAP<STRING, VARIANT>"))
-        .withColumn("slots", last_value_per_key(F.col("nested.time_slots")))
-    )
-    all_counts = F.forall(F.map_values("slots"), lambda value: fits_type(value, count_type))
-    slots_fit = F.col("nested")[MISMATCH].isNull() & (F.col("slots").isNull() | all_counts)
-    time_slots = F.transform_values("slots", lambda _, value: value.try_cast(count_type))
+    lines = _split_json(inbox, "checkin").withColumn("nested", nested_members(_field("time_slots")))
+    all_counts = F.forall(F.map_values("nested"), lambda value: fits_type(value, LongType()))
+    slots_fit = _field("time_slots").isNull() | all_counts.eqNullSafe(True)
+    time_slots = typed_map(F.col("nested"), LongType())
     extras = {
         "time_slots": time_slots,
-        "n_slots": F.array_size(F.map_keys("slots")),
+        "n_slots": F.array_size(F.map_keys("nested")),
         "checkin": checkin_total(time_slots),
     }
-    return _parse_json(lines, BUSINESS, [], extras, slots_fit)
+    return _judge_json(lines, BUSINESS, [], extras, slots_fit)
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
@@ -129,32 +122,38 @@ def _split_csv(inbox: DataFrame, kind: str) -> DataFrame:
     )
 
 
+def _split_json(inbox: DataFrame, kind: str) -> DataFrame:
+    """Add the ``members`` of each line, which are null unless it is one JSON object."""
+    return _of_kind(inbox, kind).withColumn("members", json_members(F.col("raw_line")))
+
+
+def _field(key: str) -> Column:
+    return member(F.col("members"), key)
+
+
 def _declared_fields(table: str, without: tuple[str, ...]) -> list[StructField]:
     return [field for field in StructType.fromDDL(SCHEMAS[table]) if field.name not in without]
 
 
-def _parse_json(
+def _judge_json(
     lines: DataFrame,
     key: str,
     scalars: list[StructField],
     extras: Mapping[str, Column],
     extras_fit: Column,
 ) -> DataFrame:
-    """Check and type the id and the scalar fields. As variants they keep their JSON types."""
-    names = [key, *(field.name for field in scalars)]
-    record = F.col("record")
-    values = {key: typed_value(record[key], StringType())}
+    """Check and type the id and the scalar fields, and add the values of nested ones."""
+    values = {key: typed_value(_field(key), StringType())}
     well_typed = extras_fit
     for field in scalars:
-        values[field.name] = record[field.name].try_cast(field.dataType)
-        well_typed &= fits_type(record[field.name], field.dataType)
+        values[field.name] = typed_value(_field(field.name), field.dataType)
+        well_typed &= fits_type(_field(field.name), field.dataType)
     faults = {
-        "malformed": ~is_json_object(F.col("raw_line")),
+        "malformed": F.col("members").isNull(),
         "missing_id": ~is_filled(values[key]),
         "bad_type": ~well_typed,
     }
-    variants = json_fields(F.col("raw_line"), *(f"{name} VARIANT" for name in names))
-    return _judge(lines.withColumn("record", variants), faults, {**values, **extras})
+    return _judge(lines, faults, {**values, **extras})
 
 
 def _judge(

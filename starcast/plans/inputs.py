@@ -17,6 +17,7 @@ from starcast.operators.features import (
 from starcast.operators.matrix import RatingMatrix
 from starcast.operators.requested_pairs import RequestedPairs
 from starcast.settings import files_per_batch
+from starcast.sources.schemas import SCHEMAS
 from starcast.sources.tables import read_table, stream_table, table_path
 
 
@@ -27,6 +28,10 @@ class DataFolder:
     path: str
     elsewhere: Mapping[str, str] = field(default_factory=dict)
 
+    def __post_init__(self):
+        if unknown := set(self.elsewhere) - set(SCHEMAS):
+            raise ValueError(f"unknown tables {sorted(unknown)}; known are {sorted(SCHEMAS)}")
+
 
 Data = str | DataFolder
 

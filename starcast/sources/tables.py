@@ -1,7 +1,7 @@
 """Finding and reading the input tables of a data folder.
 
-A table ``ratings`` is ``ratings.parquet`` or, as delivered, ``ratings.csv``; profile tables are
-``<name>.parquet`` or JSON lines in ``<name>.json``. Each may be one file or a folder of files.
+A table is kept as ``<name>.parquet`` or in the text file that it is delivered as. Either may be
+one file or a folder of files.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,10 +10,24 @@ from starcast.sources.filesystem import escape_glob, exists, is_file
 from starcast.sources.line_numbers import number_lines
 from starcast.sources.schemas import CSV_FIELDS, SCHEMAS
 
+TEXT_FILES = {
+    "ratings": "ratings.csv",
+    "request_pairs": "requests.csv",
+    "holdout_ratings": "holdout.csv",
+    "businesses": "business.json",
+    "user_profiles": "user.json",
+    "checkins": "checkin.json",
+    "reviews": "review.json",
+    "tips": "tip.json",
+    "photos": "photo.json",
+    "rating_updates": "update.json",
+    "inbox_lines": "inbox.json",
+}
+
 
 def table_path(spark: SparkSession, folder: str, name: str) -> str:
     """Where a folder keeps a table. Parquet is preferred to the delivered text format."""
-    candidates = [f"{folder.rstrip('/')}/{name}.{kind}" for kind in ("parquet", _text_format(name))]
+    candidates = [f"{folder.rstrip('/')}/{file}" for file in (f"{name}.parquet", TEXT_FILES[name])]
     for path in candidates:
         if exists(spark, path):
             return path
@@ -55,7 +69,3 @@ def stream_table(spark: SparkSession, path: str, name: str, files_per_batch: int
 
 def _is_parquet(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
-
-
-def _text_format(name: str) -> str:
-    return "csv" if name in CSV_FIELDS else "json"

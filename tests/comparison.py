@@ -4,18 +4,13 @@ import math
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from starcast.plans import sql
 from starcast.sources.schemas import SCHEMAS
 
-_DUCKDB_TYPES = {
-    "string": "VARCHAR",
-    "int": "INTEGER",
-    "array<double>": "DOUBLE[]",
-    "array<struct<business_id:string,score:double>>": "STRUCT(business_id VARCHAR, score DOUBLE)[]",
-}
-
 
 def assert_same_rows(actual, expected) -> None:
     """Assert that two DataFrames or lists of tuples hold the same rows, in any order."""
@@ -25,17 +20,22 @@ def assert_same_rows(actual, expected) -> None:
         assert _close(found, wanted), f"{found} != {wanted}"
 
 
-def assert_matches_sql(result: DataFrame, job: str, folder: str) -> None:
-    """Assert that a job's result has the columns, types and rows of its SQL statement."""
+def run_sql(name: str, folder: str) -> pa.Table:
+    """The result of one of the library's SQL statements over a folder of Parquet tables."""
     with duckdb.connect() as connection:
         for table in SCHEMAS:
             path = Path(folder, f"{table}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{files}'")
-        expected = connection.sql(sql.statement(job))
-        columns = [(name, _DUCKDB_TYPES.get(kind, kind.upper())) for name, kind in result.dtypes]
-        assert columns == list(zip(expected.columns, map(str, expected.types))), columns
-        assert_same_rows(result, expected.fetchall())
+        return connection.sql(sql.statement(name)).to_arrow_table()
+
+
+def assert_matches_sql(result: DataFrame, job: str, folder: str) -> None:
+    """Assert that a job's result has the columns, types and rows of its SQL statement."""
+    expected = run_sql(job, folder)
+    found, wanted = (s.simpleString() for s in (result.schema, from_arrow_schema(expected.schema)))
+    assert found == wanted, f"{found} != {wanted}"
+    assert_same_rows(result, expected.to_pylist())
 
 
 def _rows(side) -> list[tuple]:
