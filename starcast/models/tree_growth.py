@@ -94,10 +94,11 @@ class GrowingModel:
     def advance(self, totals: Iterator[np.ndarray]) -> None:
         """Take the sums of ``measure`` over all rows, and deepen or finish each open tree."""
         revisions = np.empty(0)
+        claimed = np.zeros((self.n_features, N_BINS))
         for number in range(self.n_finished, len(self.trees)):
             tree = self.trees[number]
             if tree.depth < self.params.max_depth:
-                self._deepen(tree, self._drawn[number], next(totals))
+                self._deepen(tree, self._drawn[number], next(totals), claimed)
                 continue
             # Residuals were measured against provisional values that have since been revised.
             table = next(totals).reshape(-1, len(tree.leaf_values))
@@ -119,26 +120,50 @@ class GrowingModel:
             random = np.random.default_rng([params.seed, number, self.trees[number].depth])
             self._drawn[number] = random.permutation(self.n_features)[:n_drawn].tolist()
 
-    def _deepen(self, tree: Tree, features: list[int], histograms: np.ndarray) -> None:
-        """Split each leaf where the penalised squared error falls most (Chen and Guestrin, 2016)."""
-        n_nodes = len(tree.leaf_values)
-        # Axes: count or residual sum, node, feature, last bin of the left side.
-        left = histograms.reshape(-1, 2, n_nodes, N_BINS).transpose(1, 2, 0, 3).cumsum(axis=3)
+    def _deepen(
+        self, tree: Tree, features: list[int], histograms: np.ndarray, claimed: np.ndarray
+    ) -> None:
+        """Split each leaf of a tree, and give the new leaves provisional values.
+
+        The histograms predate the splits that earlier trees have made in this pass, so left alone
+        all trees would go for the same ones. ``claimed`` holds the mean effect of those splits per
+        feature and bin. It is taken out of the histograms, and this tree's own effect is added.
+        """
+        nodes = np.arange(len(tree.leaf_values))
+        counts, sums = histograms.reshape(-1, 2, len(nodes), N_BINS).transpose(1, 2, 0, 3)
+        sums = sums - counts * _centred(claimed[features], counts)
+        choice, thresholds, gains = self._best_splits(counts, sums)
+
+        chosen = np.stack([counts, sums])[:, nodes, choice]
+        goes_right = np.arange(N_BINS) > thresholds[:, None]
+        left = self._leaf_values(*chosen.sum(axis=2, where=~goes_right))
+        right = self._leaf_values(*chosen.sum(axis=2, where=goes_right))
+
+        split_features = np.take(features, choice)
+        effect = _centred(np.where(goes_right, right[:, None], left[:, None]), chosen[0])
+        share_of_bin = chosen[0] / np.maximum(counts.sum(axis=0)[choice], 1)
+        np.add.at(claimed, split_features, effect * share_of_bin)
+
+        tree.features += split_features.tolist()
+        tree.thresholds += thresholds.tolist()
+        tree.gains += gains.tolist()
+        tree.leaf_values = [*left.tolist(), *right.tolist()]
+
+    def _best_splits(self, counts: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Per node, the feature and threshold that cut the penalised error most, and the gain.
+
+        The axes are node, feature and bin. The gain is that of Chen and Guestrin (2016).
+        """
+        left = np.stack([counts, sums]).cumsum(axis=3)
         whole = left[..., -1:]
         right = whole - left
         gains = self._fit(*left) + self._fit(*right) - self._fit(*whole)
         gains[np.minimum(left[0], right[0]) < self.params.min_leaf_rows] = 0
 
-        nodes = np.arange(n_nodes)
-        feature, last_bin = np.divmod(gains.reshape(n_nodes, -1).argmax(axis=1), N_BINS)
-        gain = gains[nodes, feature, last_bin]
-        last_bin = np.where(gain > 0, last_bin, LAST_BIN)
-        children = np.stack([side[:, nodes, feature, last_bin] for side in (left, right)], axis=1)
-
-        tree.features += np.take(features, feature).tolist()
-        tree.thresholds += last_bin.tolist()
-        tree.gains += gain.tolist()
-        tree.leaf_values = self._leaf_values(*children.reshape(2, -1)).tolist()
+        gains = gains.reshape(len(counts), -1)
+        choice, thresholds = np.divmod(gains.argmax(axis=1), N_BINS)
+        best = gains.max(axis=1)
+        return choice, np.where(best > 0, thresholds, LAST_BIN), best
 
     def _fit(self, counts: np.ndarray, sums: np.ndarray) -> np.ndarray:
         return self._shrunk(sums) ** 2 / np.maximum(counts + self.params.l2, 1)
@@ -171,5 +196,11 @@ def _count_and_sum(cells: np.ndarray, n_cells: int, residuals: np.ndarray) -> li
     return [np.bincount(cells, minlength=n_cells), np.bincount(cells, residuals, n_cells)]
 
 
+def _centred(per_bin: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Values per bin, less their mean over the counted rows."""
+    total, n_rows = (cells.sum(axis=-1, keepdims=True) for cells in (per_bin * counts, counts))
+    return per_bin - total / np.maximum(n_rows, 1)
+
+
 def _snapped(values: np.ndarray | float) -> np.ndarray:
     return np.rint(values / _RESOLUTION) * _RESOLUTION
