@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starcast.columns import BUSINESS, LINK, NEIGHBOUR, PAIR, USER
 from starcast.operators.matrix import RatingMatrix
-from starcast.operators.skew import join_keys, look_up, tiled_self_join
+from starcast.operators.skew import look_up, many_to_many_key, tiled_self_join
 from starcast.sources.scratch import materialize
 
 _HASHES_PER_BAND = 2
@@ -29,7 +29,7 @@ def shared_audience_links(
     n_bands = math.log(1 - recall) / math.log(1 - min_jaccard**_HASHES_PER_BAND)
     buckets = materialize(_buckets(matrix.latest, math.ceil(n_bands), min_raters), "buckets")
     candidates = materialize(_candidates(buckets, min_jaccard), "audience-candidates")
-    jaccard = F.col("support") / (F.col("n_raters") - F.col("support"))
+    jaccard = F.col("support") / (F.col("n_fewer") + F.col("n_more") - F.col("support"))
     return (
         _count_common_raters(candidates, matrix)
         .select(F.least(*LINK), F.greatest(*LINK), "support", jaccard)
@@ -64,16 +64,16 @@ def _candidates(buckets: DataFrame, min_jaccard: float) -> DataFrame:
     return (
         tiled_self_join(shared, "bucket", BUSINESS, F.col("size"))
         .where((a != b) & (small["n"] / large["n"] >= min_jaccard))
-        .select(small["id"], large["id"], small["n"] + large["n"])
-        .toDF(*LINK, "n_raters")
+        .select(small["id"], large["id"], small["n"], large["n"])
+        .toDF(*LINK, "n_fewer", "n_more")
         .distinct()
     )
 
 
 def _count_common_raters(candidates: DataFrame, matrix: RatingMatrix) -> DataFrame:
     """Walk the raters of each candidate's smaller business, and probe the larger one for them."""
-    by_small, by_large = join_keys(candidates, BUSINESS, NEIGHBOUR)
     rated = matrix.latest.select(PAIR)
-    probes = by_small.join_many(candidates, rated, matrix.by_business)
-    common = (matrix.by_user + by_large).join(probes, rated.toDF(USER, NEIGHBOUR), "left_semi")
-    return common.groupBy(*LINK, "n_raters").agg(F.count("*").alias("support"))
+    probes = many_to_many_key(candidates, BUSINESS, "n_fewer").join(candidates, rated)
+    by_rating = matrix.by_user + matrix.by_neighbour
+    common = by_rating.join(probes, rated.toDF(USER, NEIGHBOUR), "left_semi")
+    return common.groupBy(candidates.columns).agg(F.count("*").alias("support"))

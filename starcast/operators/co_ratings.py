@@ -69,7 +69,7 @@ class CoRatings:
         """The ratings of users whose history exceeds one tile, marked if they are held back."""
         matrix = self._matrix
         is_long = F.col("n_businesses") > tile_size(matrix.latest.sparkSession)
-        users = matrix.users.where(is_long).select(USER, "n_businesses")
+        users = materialize(matrix.users.where(is_long).select(USER, "n_businesses"), "busy-users")
         ratings = matrix.by_user.join(matrix.latest, users, "inner")
         order = [F.desc("n_businesses"), USER]
         longest = top_k(ratings, [BUSINESS], order, self._n_held_back, "place")

@@ -11,8 +11,8 @@ from starcast.functions import profile
 from starcast.functions.numeric import null_if_nan
 from starcast.operators.imputation import fill_with_means
 from starcast.operators.matrix import latest_per_pair, score_stats
-from starcast.operators.skew import join_keys, look_up
-from starcast.sources.scratch import materialize
+from starcast.operators.skew import look_up, many_to_many_key
+from starcast.sources.scratch import materialize, materialize_all
 
 # All profile features, in the order that they take in any feature vector.
 FEATURE_ORDER = [
@@ -81,10 +81,9 @@ class ProfileFeatures:
 
     def stored(self, features: Sequence[str]) -> "ProfileFeatures":
         """Only the given features, derived once. Profiles are wide and costly to parse again."""
-        return ProfileFeatures(
-            materialize(_narrow(self.businesses, BUSINESS, features), "business-features"),
-            materialize(_narrow(self.users, USER, features), "user-features"),
-        )
+        businesses = _narrow(self.businesses, BUSINESS, features)
+        users = _narrow(self.users, USER, features)
+        return ProfileFeatures(*materialize_all(businesses=businesses, users=users))
 
     def attach(self, rows: DataFrame, features: Sequence[str]) -> DataFrame:
         """Add features to rows by their ids. A missing profile leaves nulls and keeps the row."""
@@ -177,9 +176,11 @@ def with_review_lengths(ratings: DataFrame, reviews: DataFrame) -> DataFrame:
     """
     lengths = reviews.select(*PAIR, "review_id", F.length("text").alias("review_length"))
     lengths = materialize(lengths.distinct(), "review-lengths")
-    (in_ratings,), (in_reviews,) = join_keys(ratings, PAIR), join_keys(lengths, PAIR)
-    reviewed = in_ratings.join_many(ratings, lengths, in_reviews)
-    unreviewed = in_ratings.join(ratings, lengths.select(PAIR).distinct(), "left_anti")
+    counted = look_up(ratings, (PAIR, lengths.groupBy(PAIR).agg(F.count("*").alias("n_reviews"))))
+    counted = materialize(counted, "review-counts")
+    has_reviews = F.col("n_reviews").isNotNull()
+    reviewed, unreviewed = counted.where(has_reviews), counted.where(~has_reviews)
+    reviewed = many_to_many_key(reviewed, PAIR, "n_reviews").join(reviewed, lengths)
     return reviewed.unionByName(unreviewed, allowMissingColumns=True).select(
         *ratings.columns, "review_id", "review_length"
     )

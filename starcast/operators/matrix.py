@@ -4,16 +4,16 @@ A pair may be rated more than once. The user's side remembers every rating, beca
 something about how the user rates. The business's side counts each rater once, by the last one.
 """
 
-from dataclasses import dataclass, fields, replace
+from dataclasses import dataclass, fields
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.columns import BUSINESS, NEIGHBOUR, PAIR, USER
-from starcast.operators.skew import JoinKey, join_keys
+from starcast.operators.skew import JoinKey, counted_join_key
 from starcast.sources.outputs import replace_table
-from starcast.sources.scratch import materialize
+from starcast.sources.scratch import materialize, materialize_all
 
 
 @dataclass(frozen=True)
@@ -23,40 +23,35 @@ class RatingMatrix:
     Attributes:
         latest: ``(user_id, business_id, score)``, one row per rated pair.
         history: ``(user_id, business_id, score, copies)``, every rating with equal ones counted.
-        users: ``(user_id, n_businesses, user_mean)``.
+        users: ``(user_id, n_businesses, n_ratings, score_total, user_mean)``.
         businesses: ``(business_id, n_raters, score_total, business_mean)``.
-        totals: one row with the ``global_mean`` of all ratings.
     """
 
     latest: DataFrame
     history: DataFrame
     users: DataFrame
     businesses: DataFrame
-    totals: DataFrame
 
     @classmethod
     def of(cls, ratings: DataFrame) -> "RatingMatrix":
         """Build the matrix from ``(line_no, user_id, business_id, score)`` rows."""
-        cells = materialize(
-            ratings.groupBy(PAIR).agg(
-                _last_score(), F.count("*").alias("n_ratings"), F.sum("score").alias("total")
-            ),
-            "matrix",
+        cells = ratings.groupBy(PAIR).agg(
+            _last_score(), F.count("*").alias("n"), F.sum("score").alias("total")
         )
-        mean_of_all = F.sum("total") / F.sum("n_ratings")
-        return cls(
-            latest=cells.select(*PAIR, "score"),
-            history=_counted_ratings(ratings),
-            users=cells.groupBy(USER).agg(
-                F.count("*").alias("n_businesses"), mean_of_all.alias("user_mean")
-            ),
-            businesses=cells.groupBy(BUSINESS).agg(
-                F.count("*").alias("n_raters"),
-                F.sum("score").alias("score_total"),
-                F.avg("score").alias("business_mean"),
-            ),
-            totals=cells.agg(mean_of_all.alias("global_mean")),
+        cells = materialize(cells, "matrix")
+        users = cells.groupBy(USER).agg(
+            F.count("*").alias("n_businesses"),
+            F.sum("n").alias("n_ratings"),
+            F.sum("total").alias("score_total"),
+            (F.sum("total") / F.sum("n")).alias("user_mean"),
         )
+        businesses = cells.groupBy(BUSINESS).agg(
+            F.count("*").alias("n_raters"),
+            F.sum("score").alias("score_total"),
+            F.avg("score").alias("business_mean"),
+        )
+        users, businesses = materialize_all(users=users, businesses=businesses)
+        return cls(cells.select(*PAIR, "score"), _counted_ratings(ratings), users, businesses)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "RatingMatrix":
@@ -68,31 +63,28 @@ class RatingMatrix:
         for table in fields(self):
             replace_table(getattr(self, table.name), f"{path}/{table.name}")
 
-    def with_stored_means(self) -> "RatingMatrix":
-        """The same matrix with its per-id figures computed once, for jobs that keep asking."""
-        users, businesses = materialize(self.users, "users"), materialize(self.businesses, "items")
-        return replace(self, users=users, businesses=businesses)
-
-    @cached_property
+    @property
     def global_mean(self) -> Column:
         """The mean of all ratings as a constant; null if there are none."""
-        return F.lit(self.totals.first().global_mean).cast("double")
+        return F.lit(self._totals.mean).cast("double")
 
-    @property
+    @cached_property
     def by_user(self) -> JoinKey:
-        return self._keys[0]
+        return counted_join_key(self.users, USER, "n_businesses", self._totals.n_pairs)
 
-    @property
+    @cached_property
     def by_business(self) -> JoinKey:
-        return self._keys[1]
+        return counted_join_key(self.businesses, BUSINESS, "n_raters", self._totals.n_pairs)
 
     @property
     def by_neighbour(self) -> JoinKey:
         return self.by_business.renamed(NEIGHBOUR)
 
     @cached_property
-    def _keys(self) -> list[JoinKey]:
-        return join_keys(self.latest, USER, BUSINESS)
+    def _totals(self) -> Row:
+        mean = F.sum("score_total") / F.sum("n_ratings")
+        n_pairs = F.zeroifnull(F.sum("n_businesses"))
+        return self.users.agg(mean.alias("mean"), n_pairs.alias("n_pairs")).first()
 
 
 def latest_per_pair(ratings: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starcast.settings import hot_key_min_rows
 from starcast.sources.scratch import materialize
 
 
@@ -50,10 +51,30 @@ def running_totals(
         .dropna(how="all", subset=list(carries))
     )
 
-    so_far = Window.partitionBy(*piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        ranged.withColumns({name: F.sum(term).over(so_far) for name, term in terms.items()})
+        _summed_so_far(ranged, piece, order, terms)
         .join(carried, piece, "left")
         .withColumns({name: F.col(name) + F.zeroifnull(f"_carry_{name}") for name in terms})
         .select(*rows.columns, *terms)
     )
+
+
+def running_totals_of_sized_groups(
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str],
+    terms: Mapping[str, Column],
+    size: str,
+) -> DataFrame:
+    """``running_totals`` where each row knows its group's size, so only large groups are cut."""
+    rows = materialize(rows, "groups")
+    is_large = F.col(size) > hot_key_min_rows(rows.sparkSession)
+    small, large = _summed_so_far(rows.where(~is_large), group, order, terms), rows.where(is_large)
+    return small if large.isEmpty() else small.union(running_totals(large, group, order, terms))
+
+
+def _summed_so_far(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], terms: Mapping[str, Column]
+) -> DataFrame:
+    so_far = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return rows.withColumns({name: F.sum(term).over(so_far) for name, term in terms.items()})

@@ -1,12 +1,14 @@
 """The distinct pairs behind a batch of requests, and the joins that gather evidence for them."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.columns import BUSINESS, NEIGHBOUR, PAIR, USER
 from starcast.operators.co_ratings import one_way
 from starcast.operators.matrix import RatingMatrix
-from starcast.operators.skew import join_keys
+from starcast.operators.skew import ManyToManyKey, join_keys, many_to_many_key
 from starcast.sources.scratch import materialize
 
 
@@ -22,7 +24,8 @@ class RequestedPairs:
         self.matrix = matrix
         self._requests = requests
         self._by_user, self._by_business, self._by_pair = join_keys(requests, USER, BUSINESS, PAIR)
-        pairs = self._by_user.join(requests.select(PAIR).distinct(), matrix.users)
+        users = matrix.users.select(USER, "n_businesses", "user_mean")
+        pairs = self._by_user.join(requests.select(PAIR).distinct(), users)
         pairs = self._by_business.join(pairs, matrix.businesses.select(BUSINESS, "business_mean"))
         self.pairs = materialize(pairs, "requested-pairs")
 
@@ -38,8 +41,7 @@ class RequestedPairs:
 
     def with_history(self, pairs: DataFrame, ratings: DataFrame) -> DataFrame:
         """Each pair once per rating of its user, whose business becomes the ``neighbour_id``."""
-        rated = ratings.withColumnRenamed(BUSINESS, NEIGHBOUR)
-        return self._by_user.join_many(pairs, rated, self.matrix.by_user)
+        return self._to_history.join(pairs, ratings.withColumnRenamed(BUSINESS, NEIGHBOUR))
 
     def with_links(self, rated: DataFrame, links: DataFrame, how: str = "inner") -> DataFrame:
         """Join the rows of ``with_history`` to the directed link from business to neighbour."""
@@ -57,15 +59,17 @@ class RequestedPairs:
         This intersects the user's history with the business's links. The shorter of the two lists
         is spelled out and the other probed, so that a giant history or hub costs little.
         """
-        matrix = self.matrix
         counted = self.with_link_counts(links)
-        history_is_shorter = F.col("n_businesses") <= F.col("n_links")
+        short_history = counted.where("n_businesses <= n_links")
+        few_links = counted.where("n_businesses > n_links")
 
-        rated = self.with_history(counted.where(history_is_shorter).select(PAIR), matrix.latest)
-        linked = self._by_business.join_many(
-            counted.where(~history_is_shorter).select(PAIR), links, matrix.by_business
-        )
-        scores = matrix.latest.withColumnRenamed(BUSINESS, NEIGHBOUR)
+        rated = self.with_history(short_history.select(PAIR), self.matrix.latest)
+        linked = many_to_many_key(few_links, BUSINESS, "n_links").join(few_links.select(PAIR), links)
+        scores = self.matrix.latest.withColumnRenamed(BUSINESS, NEIGHBOUR)
         return self.with_links(rated, links).unionByName(
-            (self._by_user + matrix.by_neighbour).join(linked, scores, "inner")
+            (self._by_user + self.matrix.by_neighbour).join(linked, scores, "inner")
         )
+
+    @cached_property
+    def _to_history(self) -> ManyToManyKey:
+        return many_to_many_key(self.pairs, USER, "n_businesses")

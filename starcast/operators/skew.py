@@ -10,16 +10,19 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.settings import hot_key_min_rows, shuffle_partitions, tile_size
 
 Key = str | Sequence[str]
 
-# A key is hot once it holds a quarter as many rows as an average shuffle partition.
+# A value is hot once it holds more than a slice of the rows: a quarter of an average partition.
 _SLICES_PER_PARTITION = 4
 
+# Salts fall on partitions at random, so they only even out if each partition gets many.
+_SALTS_PER_SLICE = 4
+
 
 class _HotValues(NamedTuple):
     columns: tuple[str, ...]
@@ -54,16 +57,10 @@ class JoinKey:
         """Join rows, in which this key may be hot, to a table with few rows per key."""
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"a salted join cannot be a {how} join")
-        rows, table, salt = self._spread(rows, table, "_salt")
+        rows, table, salt = self.spread(rows, table, "_salt")
         return rows.join(table, self.columns + salt, how).drop(*salt)
 
-    def join_many(self, rows: DataFrame, table: DataFrame, table_key: "JoinKey") -> DataFrame:
-        """Inner join in which the key may be hot on either side, or on both."""
-        rows, table, row_salt = self._spread(rows, table, "_row_salt")
-        table, rows, table_salt = table_key._spread(table, rows, "_table_salt")
-        return rows.join(table, self.columns + row_salt + table_salt).drop(*row_salt, *table_salt)
-
-    def _spread(
+    def spread(
         self, scattered: DataFrame, copied: DataFrame, salt: str
     ) -> tuple[DataFrame, DataFrame, list[str]]:
         """Deal one side's hot rows out over the salts and repeat the other's for each salt."""
@@ -83,32 +80,71 @@ class JoinKey:
         )
 
 
+@dataclass(frozen=True)
+class ManyToManyKey:
+    """The key of a join with many rows per value on both sides.
+
+    A value is hot by the number of rows that it puts out, which can be huge even if it is hot on
+    neither side. Its larger side is dealt out and its smaller side repeated.
+    """
+
+    larger_left: JoinKey
+    larger_right: JoinKey
+
+    def join(self, left: DataFrame, right: DataFrame) -> DataFrame:
+        """The inner join of both sides."""
+        left, right, left_salt = self.larger_left.spread(left, right, "_left_salt")
+        right, left, right_salt = self.larger_right.spread(right, left, "_right_salt")
+        salts = left_salt + right_salt
+        return left.join(right, self.larger_left.columns + salts).drop(*salts)
+
+
 def join_keys(rows: DataFrame, *keys: Key) -> list[JoinKey]:
     """Find the hot values of several keys in one pass over the rows."""
     spark = rows.sparkSession
-    key_columns = [(key,) if isinstance(key, str) else tuple(key) for key in keys]
-    slices = _SLICES_PER_PARTITION * shuffle_partitions(spark)
-    least = hot_key_min_rows(spark)
+    key_columns = [_columns_of(key) for key in keys]
 
-    # The constant at the end counts all rows. At most `slices` values of a key can each hold more
-    # than one slice of them, which bounds what is fetched.
+    # The constant at the end counts all rows. A key has fewer hot values than there are slices,
+    # so the most frequent ones that are fetched include them all.
     digests = [F.xxhash64(*columns) for columns in key_columns] + [F.lit(0).cast("long")]
     frequent = (
         rows.select(F.posexplode(F.array(*digests)).alias("key", "digest"))
         .groupBy("key", "digest")
         .agg(F.count("*").alias("n"))
-        .where(F.col("n") > least)
+        .where(F.col("n") > hot_key_min_rows(spark))
         .orderBy(F.desc("n"))
-        .take(slices * len(keys) + 1)
+        .take(_n_slices(spark) * len(keys) + 1)
+    )
+    slice_rows = _slice_rows(spark, frequent[0].n if frequent else 0)
+    return [
+        _join_key(columns, [v for v in frequent if v.key == place and v.n > slice_rows], slice_rows)
+        for place, columns in enumerate(key_columns)
+    ]
+
+
+def counted_join_key(counts: DataFrame, key: str, count: str, n_rows: int) -> JoinKey:
+    """The join key of a table of ``n_rows`` whose rows have already been counted per value."""
+    slice_rows = _slice_rows(counts.sparkSession, n_rows)
+    values = counts.select(F.xxhash64(key).alias("digest"), F.col(count).alias("n"))
+    return _join_key((key,), values.where(F.col("n") > slice_rows).collect(), slice_rows)
+
+
+def many_to_many_key(left: DataFrame, key: Key, n_matches: str) -> ManyToManyKey:
+    """Plan a join from its left rows, each of which knows how many right rows it will match."""
+    spark, columns = left.sparkSession, _columns_of(key)
+    largest = (
+        left.groupBy(F.xxhash64(*columns).alias("digest"))
+        .agg(F.sum(n_matches).alias("n"), (F.count("*") >= F.max(n_matches)).alias("left_is_larger"))
+        .where(F.col("n") > hot_key_min_rows(spark))
+        .orderBy(F.desc("n"))
+        .take(_n_slices(spark))
+    )
+    slice_rows = _slice_rows(spark, left.agg(F.sum(n_matches)).first()[0] if largest else 0)
+    hot = [value for value in largest if value.n > slice_rows]
+    return ManyToManyKey(
+        _join_key(columns, [value for value in hot if value.left_is_larger], slice_rows),
+        _join_key(columns, [value for value in hot if not value.left_is_larger], slice_rows),
     )
-    slice_rows = max(least, frequent[0].n / slices) if frequent else least
-
-    found = []
-    for place, columns in enumerate(key_columns):
-        hot = [value for value in frequent if value.key == place and value.n > slice_rows]
-        salts = math.ceil(hot[0].n / slice_rows) if hot else 1
-        found.append(JoinKey((_HotValues(columns, tuple(value.digest for value in hot)),), salts))
-    return found
 
 
 def look_up(rows: DataFrame, *lookups: tuple[Key, DataFrame]) -> DataFrame:
@@ -127,21 +163,40 @@ def tiled_self_join(members: DataFrame, group: str, member: str, size: Column) -
     at a time. A null size stands for a group that fits one block.
     """
     spark = members.sparkSession
-    tile = [group, "_block_a", "_block_b"]
     n_blocks = F.coalesce(F.ceil(size / tile_size(spark)).cast("int"), F.lit(1))
-
-    def side(own: str, other: str) -> DataFrame:
-        copies = members.select(
-            group,
-            _bucket([member], n_blocks).alias(f"_block_{own}"),
-            F.explode(F.sequence(F.lit(0), n_blocks - 1)).alias(f"_block_{other}"),
-            F.struct(*(name for name in members.columns if name != group)).alias(own),
-        )
+    own, partner = F.col("_block"), F.col("_partner")
+    tile = [group, "_low", "_high"]
+    copies = (
+        members.withColumn("_block", _bucket([member], n_blocks))
+        .withColumn("_partner", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
+        .withColumns({"_low": F.least(own, partner), "_high": F.greatest(own, partner)})
         # The join puts out far more than it reads, so partitions must not be merged by input size.
-        return copies.repartition(shuffle_partitions(spark), *tile)
+        .repartition(shuffle_partitions(spark), *tile)
+    )
+    across_blocks = (F.col("a._block") != F.col("b._block")) | (F.col("_low") == F.col("_high"))
+    in_order = F.col(f"a.{member}") <= F.col(f"b.{member}")
+    fields = [name for name in members.columns if name != group]
+    sides = (F.struct(*(f"{side}.{name}" for name in fields)).alias(side) for side in "ab")
+    matched = copies.alias("a").join(copies.alias("b"), tile)
+    return matched.where(across_blocks & in_order).select(group, *sides)
+
+
+def _columns_of(key: Key) -> tuple[str, ...]:
+    return (key,) if isinstance(key, str) else tuple(key)
+
+
+def _n_slices(spark: SparkSession) -> int:
+    return _SLICES_PER_PARTITION * shuffle_partitions(spark)
+
+
+def _slice_rows(spark: SparkSession, n_rows: float) -> int:
+    """The most rows that one value of a key may hold without being hot."""
+    return max(hot_key_min_rows(spark), math.ceil(n_rows / _n_slices(spark)))
+
 
-    matched = side("a", "b").join(side("b", "a"), tile)
-    return matched.where(F.col("a")[member] <= F.col("b")[member]).select(group, "a", "b")
+def _join_key(columns: tuple[str, ...], hot: list[Row], slice_rows: int) -> JoinKey:
+    salts = max((math.ceil(_SALTS_PER_SLICE * value.n / slice_rows) for value in hot), default=1)
+    return JoinKey((_HotValues(columns, tuple(value.digest for value in hot)),), salts)
 
 
 def _bucket(columns: Sequence[str], n_buckets: Column) -> Column:

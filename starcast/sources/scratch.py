@@ -15,6 +15,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starcast.concurrency import side_by_side
 from starcast.sources.filesystem import resolve
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -33,15 +34,18 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute rows once into a scratch table and return a scan of that table."""
-    return write_table(rows, scratch_path(rows.sparkSession, label))
-
-
-def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write rows as a new Parquet table and return a scan of it. The path must be unused."""
+    path = scratch_path(rows.sparkSession, label)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize_all(**tables: DataFrame) -> list[DataFrame]:
+    """Like ``materialize``, for several tables at the same time."""
+    spark = next(iter(tables.values())).sparkSession
+    writes = (functools.partial(materialize, rows, label) for label, rows in tables.items())
+    return side_by_side(spark, *writes)
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch folders made inside the block, and nothing else, when it ends.
