@@ -18,7 +18,7 @@ from starcast.plans import catalog, collaborative, hybrid, trees
 from starcast.plans.delivery import deliver
 from starcast.plans.inputs import DataFolder, Inputs
 from starcast.session import open_session
-from starcast.sources.outputs import read_predictions
+from starcast.sources.predictions_csv import read_predictions
 from starcast.sources.schemas import SCHEMAS
 from starcast.sources.scratch import scratch_scope
 

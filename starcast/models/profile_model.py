@@ -12,7 +12,7 @@ from starcast.models.tree_growth import BoostingParams
 from starcast.models.trees import TreeEnsemble
 from starcast.operators.features import ProfileFeatures
 from starcast.operators.imputation import FillValues, column_means, fill_missing, filled
-from starcast.sources.outputs import replace_table
+from starcast.sources.outputs import write_table
 from starcast.sources.scratch import materialize
 
 
@@ -46,7 +46,7 @@ class ProfileModel:
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the trees, the feature order and the fill values as one Parquet row."""
         fill_values = F.lit([self.fill_values[name] for name in self.features])
-        replace_table(self.trees.to_table(spark).withColumn("fill_values", fill_values), path)
+        write_table(self.trees.to_table(spark).withColumn("fill_values", fill_values), path)
 
     @property
     def features(self) -> Sequence[str]:

@@ -21,7 +21,7 @@ def connected_components(businesses: DataFrame, links: DataFrame) -> DataFrame:
     steps = []
     while not links.isEmpty():
         leaders = materialize(_choose_leaders(links, seed=len(steps)), "leaders")
-        links = materialize(_contract(links, leaders), "graph")
+        links = materialize(_merge_ends(links, leaders), "graph")
         steps.append(leaders)
 
     # Going backwards joins the small late tables first, and the full list of businesses once.
@@ -43,7 +43,7 @@ def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
     return both_ways(links).groupBy(BUSINESS).agg(winner["id"].alias("leader"))
 
 
-def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
+def _merge_ends(links: DataFrame, leaders: DataFrame) -> DataFrame:
     """The links that remain between different leaders."""
     ends = look_up(links, *((end, leaders.toDF(end, f"{end}_leader")) for end in LINK))
     return one_way(without_loops(ends.drop(*LINK).toDF(*LINK)))

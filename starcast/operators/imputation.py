@@ -11,7 +11,9 @@ from starcast.operators.tabulate import tabulate
 FillValues = Mapping[str, float | None]
 
 
-def column_means(rows: DataFrame, columns: Sequence[str], default: float | None = 0.0) -> FillValues:
+def column_means(
+    rows: DataFrame, columns: Sequence[str], default: float | None = 0.0
+) -> FillValues:
     """The mean of each column over the rows that have it, or ``default`` if none has."""
     return rows.agg(*(_mean(name, default).alias(name) for name in columns)).first().asDict()
 

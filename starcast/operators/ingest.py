@@ -60,7 +60,7 @@ def parse_request_lines(inbox: DataFrame) -> DataFrame:
 
 def parse_business_lines(inbox: DataFrame) -> DataFrame:
     """Business profiles. ``attributes`` and ``n_attributes`` are null unless it is an object."""
-    lines = _split_json(inbox, "business").withColumn("nested", nested_members(_field("attributes")))
+    lines = _split_json(inbox, "business").withColumn("nested", _nested("attributes"))
     as_text = F.from_json("raw_line", "attributes STRING")["attributes"]
     extras = {
         "attributes": F.when(F.col("nested").isNotNull(), as_text),
@@ -78,7 +78,7 @@ def parse_user_lines(inbox: DataFrame) -> DataFrame:
 
 def parse_checkin_lines(inbox: DataFrame) -> DataFrame:
     """Check-ins: the map ``time_slots``, its size ``n_slots`` and its total ``checkin``."""
-    lines = _split_json(inbox, "checkin").withColumn("nested", nested_members(_field("time_slots")))
+    lines = _split_json(inbox, "checkin").withColumn("nested", _nested("time_slots"))
     all_counts = F.forall(F.map_values("nested"), lambda value: fits_type(value, LongType()))
     slots_fit = _field("time_slots").isNull() | all_counts.eqNullSafe(True)
     time_slots = typed_map(F.col("nested"), LongType())
@@ -131,6 +131,10 @@ def _field(key: str) -> Column:
     return member(F.col("members"), key)
 
 
+def _nested(key: str) -> Column:
+    return nested_members(_field(key))
+
+
 def _declared_fields(table: str, without: tuple[str, ...]) -> list[StructField]:
     return [field for field in StructType.fromDDL(SCHEMAS[table]) if field.name not in without]
 

@@ -1,4 +1,4 @@
-"""Item-based collaborative filtering: a pair is predicted from similar businesses its user rated."""
+"""Item-based collaborative filtering: predicting from similar businesses that a user rated."""
 
 from dataclasses import dataclass
 
@@ -19,8 +19,7 @@ from starcast.operators.similarity import (
     positive_neighbours,
     running_weights,
 )
-from starcast.sources.filesystem import is_complete
-from starcast.sources.outputs import replace_table
+from starcast.sources.outputs import write_table
 from starcast.sources.scratch import materialize
 
 N_NEIGHBOURS = 7
@@ -82,11 +81,6 @@ class ItemCF:
             links = weighed.select(*LINK, "support", F.array("weight").alias("weights"))
         return cls(matrix, materialize(both_ways(links), "links"), k)
 
-    @staticmethod
-    def is_saved(spark: SparkSession, path: str) -> bool:
-        """Whether ``save`` has finished writing a path."""
-        return is_complete(spark, f"{path}/settings")
-
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "ItemCF":
         """Read a filter that ``save`` wrote."""
@@ -94,11 +88,11 @@ class ItemCF:
         return cls(RatingMatrix.load(spark, path), spark.read.parquet(f"{path}/links"), k)
 
     def save(self, path: str) -> None:
-        """Write all that predictions need. The folder ``settings`` is written last."""
+        """Write all that predictions need to an unused folder."""
         self.matrix.save(path)
-        replace_table(self.links, f"{path}/links")
+        write_table(self.links, f"{path}/links")
         settings = self.links.sparkSession.range(1).select(F.lit(self.k).alias("k"))
-        replace_table(settings, f"{path}/settings")
+        write_table(settings, f"{path}/settings")
 
     def predict(self, requested: RequestedPairs) -> DataFrame:
         """The requests with an unclamped ``prediction``, its ``support`` and its ``branch``."""
@@ -132,15 +126,15 @@ class ItemCF:
         """
         rated = requested.with_history(self._fully_supported(requested), self.matrix.history)
         useful_copies = F.least("copies", F.lit(self.k)).cast("int")
-        weights = F.flatten(F.array_repeat("weights", useful_copies))
+        weight = F.explode(F.flatten(F.array_repeat("weights", useful_copies)))
         candidates = requested.with_links(rated, self.links).select(
-            *PAIR, "least_support", NEIGHBOUR, "score", "support", F.explode(weights).alias("weight")
+            *PAIR, "least_support", NEIGHBOUR, "score", "support", weight.alias("weight")
         )
         return _strongest(candidates, self.k)
 
     def _fully_supported(self, requested: RequestedPairs) -> DataFrame:
         """The pairs with a link to every business in the history, and their ``least_support``."""
-        # A history longer than the business's list of links cannot pass, so it is never spelled out.
+        # A history longer than the business's list of links cannot pass, so it is not expanded.
         hopeful = requested.with_link_counts(self.links).where("n_businesses <= n_links")
         rated = requested.with_history(hopeful.select(*PAIR, "n_businesses"), self.matrix.latest)
         return (
@@ -176,18 +170,18 @@ def predict_from_agreeing_neighbours(
     estimates = (
         _strongest(requested.rated_neighbours(links), k)
         .groupBy(PAIR)
-        .agg(neighbour_average().alias("estimate"), F.count("*").alias("n"))
+        .agg(neighbour_average().alias("estimate"), F.count("*").cast("int").alias("n"))
     )
     prediction = F.coalesce("estimate", fallback_prediction(requested.matrix.global_mean))
     return requested.answer(
         requested.pairs.join(estimates, PAIR, "left").select(
-            *PAIR, prediction.alias("prediction"), F.zeroifnull("n").cast("int").alias("n_neighbours")
+            *PAIR, prediction.alias("prediction"), F.zeroifnull("n").alias("n_neighbours")
         )
     )
 
 
 def support_report(requested: RequestedPairs, min_support: int = MIN_SUPPORT) -> DataFrame:
-    """Per pair ``(n_history, min_support, n_weak, passed)``: how far its history is from passing."""
+    """Per pair ``(n_history, min_support, n_weak, passed)``: how far it is from full support."""
     matrix = requested.matrix
     supports = CoRatings(matrix).sums_of(requested.needed_links()).select(*LINK, "support")
     linked = (
@@ -212,7 +206,7 @@ def support_report(requested: RequestedPairs, min_support: int = MIN_SUPPORT) ->
 
 
 def neighbour_average(k: int | None = None) -> Column:
-    """Aggregate: the weighted mean score of a pair's first k neighbours; null if none has weight."""
+    """Aggregate: the weighted mean score of the first k neighbours; null if none has weight."""
     weight = F.col("weight")
     if k is not None:
         weight = F.when(F.col("neighbour_rank") <= k, weight)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starcast.columns import BUSINESS, NEIGHBOUR, PAIR, USER
 from starcast.operators.skew import JoinKey, counted_join_key
-from starcast.sources.outputs import replace_table
+from starcast.sources.outputs import write_table
 from starcast.sources.scratch import materialize, materialize_all
 
 
@@ -61,7 +61,7 @@ class RatingMatrix:
     def save(self, path: str) -> None:
         """Write each table to a folder of its name."""
         for table in fields(self):
-            replace_table(getattr(self, table.name), f"{path}/{table.name}")
+            write_table(getattr(self, table.name), f"{path}/{table.name}")
 
     @property
     def global_mean(self) -> Column:

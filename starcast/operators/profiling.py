@@ -52,7 +52,7 @@ def histogram(rows: DataFrame, column: str, n_bins: int = 10) -> DataFrame:
 
 
 def approx_percentiles(values: DataFrame, by: str, percentiles: Sequence[int]) -> DataFrame:
-    """``(by, percentile, n_rows, quantile_value)`` of the column ``value``, from merged sketches."""
+    """``(by, percentile, n_rows, quantile_value)`` of the column ``value``, from sketches."""
     shares = [percentile / 100 for percentile in percentiles]
     found = F.percentile_approx("value", shares, _PERCENTILE_ACCURACY)
     by_percentile = F.map_from_arrays(F.lit(list(percentiles)), "found")

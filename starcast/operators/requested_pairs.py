@@ -32,7 +32,8 @@ class RequestedPairs:
     def answer(self, per_pair: DataFrame) -> DataFrame:
         """Give every request, with all its own columns, the result of its pair."""
         results = [name for name in per_pair.columns if name not in PAIR]
-        return self._by_pair.join(self._requests, per_pair).select(*self._requests.columns, *results)
+        answered = self._by_pair.join(self._requests, per_pair)
+        return answered.select(*self._requests.columns, *results)
 
     def with_link_counts(self, links: DataFrame) -> DataFrame:
         """The pairs whose business has any of the directed links, with their number ``n_links``."""
@@ -64,7 +65,8 @@ class RequestedPairs:
         few_links = counted.where("n_businesses > n_links")
 
         rated = self.with_history(short_history.select(PAIR), self.matrix.latest)
-        linked = many_to_many_key(few_links, BUSINESS, "n_links").join(few_links.select(PAIR), links)
+        to_links = many_to_many_key(few_links, BUSINESS, "n_links")
+        linked = to_links.join(few_links.select(PAIR), links)
         scores = self.matrix.latest.withColumnRenamed(BUSINESS, NEIGHBOUR)
         return self.with_links(rated, links).unionByName(
             (self._by_user + self.matrix.by_neighbour).join(linked, scores, "inner")

@@ -132,9 +132,10 @@ def counted_join_key(counts: DataFrame, key: str, count: str, n_rows: int) -> Jo
 def many_to_many_key(left: DataFrame, key: Key, n_matches: str) -> ManyToManyKey:
     """Plan a join from its left rows, each of which knows how many right rows it will match."""
     spark, columns = left.sparkSession, _columns_of(key)
+    left_is_larger = F.count("*") >= F.max(n_matches)
     largest = (
         left.groupBy(F.xxhash64(*columns).alias("digest"))
-        .agg(F.sum(n_matches).alias("n"), (F.count("*") >= F.max(n_matches)).alias("left_is_larger"))
+        .agg(F.sum(n_matches).alias("n"), left_is_larger.alias("left_is_larger"))
         .where(F.col("n") > hot_key_min_rows(spark))
         .orderBy(F.desc("n"))
         .take(_n_slices(spark))

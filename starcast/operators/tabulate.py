@@ -1,6 +1,7 @@
 """Shaping small reports whose rows are known in advance."""
 
 from collections.abc import Iterable, Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ def tabulate(rows: DataFrame, lines: Iterable[Mapping[str, Column | str | float]
 
     Unlike a grouped aggregate, this also gives the lines that no row contributes to.
     """
-    structs = [F.struct(*(F.lit(cell).alias(name) for name, cell in line.items())) for line in lines]
+    structs = [F.struct(*(F.lit(cell).alias(key) for key, cell in line.items())) for line in lines]
     return rows.agg(F.array(*structs).alias("lines")).select(F.inline("lines"))
 
 
@@ -20,9 +21,7 @@ def mark_best(report: DataFrame, *order: Column | str) -> DataFrame:
     return report.withColumn("is_best", F.row_number().over(Window.orderBy(*order)) == 1)
 
 
-def stack(label: str, tables: Mapping[str, DataFrame]) -> DataFrame:
+def stack(label: str, tables: Mapping[str | int, DataFrame]) -> DataFrame:
     """Tables of equal columns below each other, with their names in the first column ``label``."""
-    first, *rest = (table.select(F.lit(name).alias(label), "*") for name, table in tables.items())
-    for table in rest:
-        first = first.unionByName(table)
-    return first
+    labelled = (table.select(F.lit(name).alias(label), "*") for name, table in tables.items())
+    return reduce(DataFrame.unionByName, labelled)

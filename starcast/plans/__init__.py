@@ -1,4 +1,5 @@
 """Complete jobs. Each takes a session and a data folder, and returns its result as a DataFrame.
 
 A job that writes something also takes an ``output`` path, and uses scratch space without one.
+Predictions replace earlier ones there, upserts and streams resume, and any other path must be new.
 """

@@ -22,7 +22,7 @@ from starcast.operators.imputation import missing_value_report
 from starcast.operators.profiling import approx_percentiles, correlation_matrix
 from starcast.operators.tabulate import stack
 from starcast.plans.inputs import Data, Inputs
-from starcast.sources.outputs import replace_table
+from starcast.sources.outputs import write_table
 from starcast.sources.scratch import scratch_path
 
 _LOW_SCORE = 2
@@ -43,7 +43,7 @@ def user_features(spark: SparkSession, data: Data) -> DataFrame:
 def training_feature_table(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Store every rating with the model's features, gaps filled with the training means."""
     rows = Inputs(spark, data).training_rows().select("line_no", *PAIR, *FINAL_FEATURES, "score")
-    return replace_table(rows, output or scratch_path(spark, "training-features"))
+    return write_table(rows, output or scratch_path(spark, "training-features"))
 
 
 def scoring_feature_table(spark: SparkSession, data: Data) -> DataFrame:
@@ -75,7 +75,8 @@ def approx_feature_quantiles(spark: SparkSession, data: Data) -> DataFrame:
     profiles = inputs.profiles()
 
     def profile(rows: DataFrame) -> DataFrame:
-        values = profiles.filled(rows, FINAL_FEATURES).unpivot([], FINAL_FEATURES, "feature", "value")
+        filled = profiles.filled(rows, FINAL_FEATURES)
+        values = filled.unpivot([], FINAL_FEATURES, "feature", "value")
         return approx_percentiles(values, "feature", _PERCENTILES)
 
     return stack("side", {side: profile(rows) for side, rows in inputs.sides.items()})

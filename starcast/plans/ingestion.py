@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starcast.operators import ingest
 from starcast.plans.inputs import Data, Inputs
-from starcast.sources.outputs import replace_table
+from starcast.sources.outputs import write_table
 from starcast.sources.scratch import materialize, scratch_path
 
 
@@ -44,6 +44,6 @@ def _inbox(spark: SparkSession, data: Data) -> DataFrame:
 def _load(parsed: DataFrame, output: str | None) -> DataFrame:
     folder = output or scratch_path(parsed.sparkSession, "ingested")
     parsed = materialize(parsed, "parsed-lines")
-    replace_table(ingest.accepted(parsed), f"{folder}/accepted")
-    replace_table(ingest.rejected(parsed), f"{folder}/rejected")
+    write_table(ingest.accepted(parsed), f"{folder}/accepted")
+    write_table(ingest.rejected(parsed), f"{folder}/rejected")
     return parsed.drop("file_name", "raw_line")

@@ -9,7 +9,7 @@ from starcast.operators.cleaning import is_rating, is_request
 from starcast.operators.matrix import history_lists, latest_per_pair, rater_maps, score_stats
 from starcast.operators.tabulate import stack
 from starcast.plans.inputs import Data, Inputs
-from starcast.sources.outputs import replace_table
+from starcast.sources.outputs import write_table
 from starcast.sources.scratch import scratch_path
 
 
@@ -109,8 +109,8 @@ def recode_ratings(spark: SparkSession, data: Data, output: str | None = None) -
     """
     inputs = Inputs(spark, data)
     folder = output or scratch_path(spark, "recoded")
-    dictionary = replace_table(_dictionary(inputs), f"{folder}/dictionary")
-    encoded = replace_table(ids.encode_ids(inputs.ratings, dictionary), f"{folder}/ratings")
+    dictionary = write_table(_dictionary(inputs), f"{folder}/dictionary")
+    encoded = write_table(ids.encode_ids(inputs.ratings, dictionary), f"{folder}/ratings")
     restored = ids.decode_ids(encoded, dictionary)
     return restored.select("line_no", "user_idx", "business_idx", "score", *PAIR)
 

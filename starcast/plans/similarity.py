@@ -13,7 +13,7 @@ from starcast.operators.similarity import (
     running_similarity,
 )
 from starcast.plans.inputs import Data, Inputs
-from starcast.sources.outputs import replace_table
+from starcast.sources.outputs import write_table
 from starcast.sources.scratch import scratch_path
 
 
@@ -22,7 +22,7 @@ def item_similarity_corated(
 ) -> DataFrame:
     """Store the Pearson similarity of every two businesses with ten or more common raters."""
     similarity = corated_similarity(Inputs(spark, data).matrix)
-    return replace_table(similarity, output or scratch_path(spark, "similarity"))
+    return write_table(similarity, output or scratch_path(spark, "similarity"))
 
 
 def item_similarity_all_ratings(spark: SparkSession, data: Data) -> DataFrame:

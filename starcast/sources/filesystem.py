@@ -4,6 +4,9 @@ import re
 
 from pyspark.sql import SparkSession
 
+# The empty file that Spark leaves in a folder once it has written all of it.
+_FINISHED = "_SUCCESS"
+
 
 def resolve(spark: SparkSession, path: str):
     """The Hadoop file system of a path, and the path as Hadoop's own type."""
@@ -17,11 +20,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
-def is_complete(spark: SparkSession, folder: str) -> bool:
-    """Whether a Spark job finished writing a folder."""
-    return exists(spark, f"{folder}/_SUCCESS")
-
-
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether a path exists and is not a folder."""
     filesystem, location = resolve(spark, path)
@@ -37,3 +35,14 @@ def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below a folder that match a glob pattern, in name order."""
     filesystem, location = resolve(spark, f"{escape_glob(folder)}/{pattern}")
     return sorted(match.getPath().toString() for match in filesystem.globStatus(location) or [])
+
+
+def finished_folders(spark: SparkSession, parent: str) -> list[str]:
+    """The subfolders that have been written in full, in name order."""
+    return [marker.rpartition("/")[0] for marker in glob(spark, parent, f"*/{_FINISHED}")]
+
+
+def mark_finished(spark: SparkSession, folder: str) -> None:
+    """Record that a folder of several tables has been written in full."""
+    filesystem, location = resolve(spark, f"{folder}/{_FINISHED}")
+    filesystem.createNewFile(location)

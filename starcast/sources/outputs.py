@@ -1,49 +1,27 @@
-"""Writing results that a rerun replaces: prediction CSV files and Parquet tables."""
+"""Writing Parquet tables. An existing table is never overwritten."""
 
-import re
+import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from starcast.columns import PAIR
-from starcast.sources.filesystem import glob, is_file
-from starcast.sources.line_numbers import number_lines
+from starcast.sources.filesystem import finished_folders, mark_finished
 
-# The header of the delivery format has a space after each comma; data lines have none.
-PREDICTIONS_HEADER = "user_id, business_id, prediction"
 
-
-def write_predictions(predictions: DataFrame, path: str) -> None:
-    """Write predictions as CSV files that ascend by user and business when read in name order."""
-    _require_replaceable(predictions.sparkSession, path, "csv")
-    ordered = predictions.select(*PAIR, F.col("prediction").cast("double")).orderBy(PAIR)
-    ordered.toDF(*PREDICTIONS_HEADER.split(",")).write.options(
-        header=True,
-        escape='"',
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-        # Ids that start with the comment mark get quoted, so it must be one that is quoted anyway.
-        comment=",",
-    ).csv(path, mode="overwrite")
-
-
-def read_predictions(spark: SparkSession, path: str) -> DataFrame:
-    """Read written predictions back, with the ``row_position`` of each data line."""
-    schema = "user_id STRING, business_id STRING, prediction DOUBLE"
-    scan = spark.read.csv(path, schema, header=True, escape='"', multiLine=True, mode="FAILFAST")
-    return number_lines(scan, "row_position")
-
-
-def replace_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write rows as a Parquet table in place of an earlier one, and return a scan of it."""
-    _require_replaceable(rows.sparkSession, path, "parquet")
-    rows.write.parquet(path, mode="overwrite")
+def write_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write rows to an unused path, and return a scan of the new table."""
+    rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def _require_replaceable(spark: SparkSession, path: str, extension: str) -> None:
-    """Refuse a path that holds anything but earlier output, so that a typo destroys nothing."""
-    own_file = re.compile(rf"\.?(part-.*\.{extension}|_SUCCESS|_temporary)(\.crc)?")
-    names = (entry.rpartition("/")[2] for entry in glob(spark, path, "*"))
-    if is_file(spark, path) or not all(own_file.fullmatch(name) for name in names):
-        raise FileExistsError(f"{path} holds something other than earlier {extension} output")
+def write_once(spark: SparkSession, path: str, write: Callable[[str], None]) -> str:
+    """The subfolder of a path that ``write`` has filled, now or in an earlier run.
+
+    Each attempt gets a subfolder of its own, so what a crash leaves behind does no harm.
+    """
+    if finished := finished_folders(spark, path):
+        return finished[0]
+    folder = f"{path}/{uuid.uuid4().hex}"
+    write(folder)
+    mark_finished(spark, folder)
+    return folder

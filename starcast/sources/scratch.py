@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starcast.concurrency import side_by_side
 from starcast.sources.filesystem import resolve
+from starcast.sources.outputs import write_table
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -34,9 +35,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute rows once into a scratch table and return a scan of that table."""
-    path = scratch_path(rows.sparkSession, label)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return write_table(rows, scratch_path(rows.sparkSession, label))
 
 
 def materialize_all(**tables: DataFrame) -> list[DataFrame]:

@@ -17,7 +17,6 @@ def spark(tmp_path_factory):
         "starcast tests",
         {
             "spark.master": "local[*,2]",
-            "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.crossJoin.enabled": "false",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

@@ -67,7 +67,9 @@ def test_error_percentiles(spark, data):
 def test_shared_audiences_are_exact_and_nearly_complete(spark, data, as_if_huge):
     raters = run_sql("latest_ratings", data).to_pandas().groupby("business_id").user_id.agg(set)
     large = sorted((business, users) for business, users in raters.items() if len(users) >= 10)
-    links = {(a, b, len(x & y), len(x & y) / len(x | y)) for (a, x), (b, y) in combinations(large, 2)}
+    links = {
+        (a, b, len(x & y), len(x & y) / len(x | y)) for (a, x), (b, y) in combinations(large, 2)
+    }
     qualifying = {link for link in links if link[3] >= 0.2}
     found = [tuple(row) for row in similarity.approx_shared_audience_pairs(spark, data).collect()]
     assert len(found) == len(set(found)) and set(found) <= qualifying

@@ -82,7 +82,8 @@ def test_splits_are_the_best_of_an_exhaustive_search(rows, examples):
     residuals = examples.score.to_numpy() - model.base
 
     def fit(members):
-        return shrunk(residuals[members].sum(), SEQUENTIAL.l1) ** 2 / (members.sum() + SEQUENTIAL.l2)
+        total = shrunk(residuals[members].sum(), SEQUENTIAL.l1)
+        return total**2 / (members.sum() + SEQUENTIAL.l2)
 
     def gain(members, feature, threshold):
         right = members & (bins[feature] > threshold)
@@ -151,8 +152,8 @@ def test_few_values_get_a_bin_each_and_many_get_even_bins(rows, examples):
 
 def test_saved_model_is_the_same_model(spark, model, tmp_path):
     fitted = ProfileModel(model, dict.fromkeys(FEATURES, 0.1))
-    fitted.save(spark, str(tmp_path))
-    assert ProfileModel.load(spark, str(tmp_path)) == fitted
+    fitted.save(spark, f"{tmp_path}/model")
+    assert ProfileModel.load(spark, f"{tmp_path}/model") == fitted
 
 
 def test_training_needs_rows(rows):

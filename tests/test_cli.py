@@ -8,7 +8,7 @@ import pytest
 
 from starcast.cli import main
 from starcast.plans import catalog, features, hybrid
-from starcast.sources.outputs import read_predictions
+from starcast.sources.predictions_csv import read_predictions
 from tests import odd_tables
 from tests.comparison import assert_matches_sql, assert_same_rows, run_sql
 from tests.test_model_jobs import TINY_BOOSTING

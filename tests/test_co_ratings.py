@@ -17,7 +17,7 @@ from tests.comparison import assert_same_rows
 RATINGS = "line_no BIGINT, user_id STRING, business_id STRING, score DOUBLE"
 
 histories = st.lists(
-    st.dictionaries(st.sampled_from("ABCDEFGHIJ"), st.integers(1, 5), min_size=3),
+    st.dictionaries(st.sampled_from("ABCDEFGHIJ"), st.integers(1, 5).map(float), min_size=3),
     min_size=6,
     max_size=12,
 )
@@ -31,9 +31,9 @@ histories = st.lists(
     suppress_health_check=[HealthCheck.function_scoped_fixture],
 )
 def test_links_and_their_raters_equal_brute_force(spark, as_if_huge, histories, min_support):
-    rows = [(0, f"u{n}", b, float(s)) for n, rated in enumerate(histories) for b, s in rated.items()]
+    rows = [(0, f"u{n}", b, s) for n, rated in enumerate(histories) for b, s in rated.items()]
     common = [
-        (a, b, f"u{n}", float(rated[a]), float(rated[b]))
+        (a, b, f"u{n}", rated[a], rated[b])
         for n, rated in enumerate(histories)
         for a, b in combinations_with_replacement(sorted(rated), 2)
     ]
@@ -41,7 +41,8 @@ def test_links_and_their_raters_equal_brute_force(spark, as_if_huge, histories,
 
     co_ratings = CoRatings(RatingMatrix.of(spark.createDataFrame(rows, RATINGS)), min_support)
     raters = co_ratings.raters_of(co_ratings.supported_sums().select(*LINK, "support"))
-    assert_same_rows(raters, [(*r, support[r[:2]]) for r in common if support[r[:2]] >= min_support])
+    expected = [(*row, support[row[:2]]) for row in common if support[row[:2]] >= min_support]
+    assert_same_rows(raters, expected)
 
 
 def test_giant_history_counts_without_being_paired_up(spark):

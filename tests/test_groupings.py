@@ -13,7 +13,8 @@ def test_rater_maps_hold_every_rating_in_the_shard_of_its_user(spark, odd_data,
     matrix = Inputs(spark, odd_data).matrix
     shards = rater_maps(matrix, shard_size=8).collect()
     entries = [(row, user, score) for row in shards for user, score in row.scores.items()]
-    assert_same_rows([(user, row.business_id, score) for row, user, score in entries], matrix.latest)
+    ratings = [(user, row.business_id, score) for row, user, score in entries]
+    assert_same_rows(ratings, matrix.latest)
     assert all(zlib.crc32(user.encode()) % row.n_shards == row.shard for row, user, _ in entries)
     assert max(len(row.scores) for row in shards) < 3 * 8
 

@@ -75,9 +75,7 @@ def test_weightings_differ(ratings, requests, weighting, expected):
 
 
 def test_saved_filter_gives_the_same_answers(spark, ratings, requests, tmp_path):
-    assert not ItemCF.is_saved(spark, str(tmp_path))
     ItemCF.fit(RatingMatrix.of(ratings), min_support=3).save(str(tmp_path))
-    assert ItemCF.is_saved(spark, str(tmp_path))
     loaded = ItemCF.load(spark, str(tmp_path))
     assert_same_rows(loaded.predict(RequestedPairs(requests, loaded.matrix)), ANSWERS)
 

@@ -132,7 +132,8 @@ def test_attribute_flags(spark, data):
     for business in read(data, "businesses"):
         attributes = parse_object(business["attributes"]) or {}
         keys = "BikeParking", "BusinessAcceptsCreditCards"
-        expected.append((business["business_id"], *(int(attributes.get(k) == "True") for k in keys)))
+        flags = [int(attributes.get(key) == "True") for key in keys]
+        expected.append((business["business_id"], *flags))
     assert_same_rows(features.business_attribute_flags(spark, data), expected)
 
 
