@@ -18,7 +18,7 @@ from starcast.plans import catalog, collaborative, hybrid, trees
 from starcast.plans.delivery import deliver
 from starcast.plans.inputs import DataFolder, Inputs
 from starcast.session import open_session
-from starcast.sources.predictions_csv import read_predictions
+from starcast.sources.predictions_csv import read_predictions, require_replaceable
 from starcast.sources.schemas import SCHEMAS
 from starcast.sources.scratch import scratch_scope
 
@@ -29,7 +29,7 @@ _PATHS = {
     "holdout_ratings": "CSV of user, business and true stars",
     "predictions": "folder of predictions written earlier",
     "model": "folder of the saved model",
-    "output": "folder for the predictions; earlier predictions in it are replaced",
+    "csv_output": "folder for the predictions; earlier predictions in it are replaced",
 }
 
 _BOOSTING_OPTIONS = ["n_trees", "max_depth", "learning_rate", "trees_per_pass", "l1"]
@@ -45,6 +45,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig()
     logging.getLogger("starcast").setLevel(logging.INFO)
     spark = open_session(f"starcast {args.command}", dict(args.conf))
+    if "csv_output" in args:
+        require_replaceable(spark, args.csv_output)
     with scratch_scope(spark):
         args.handler(spark, args)
 
@@ -52,18 +54,19 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _hybrid(spark: SparkSession, args: Namespace) -> None:
     """Predict with the hybrid, and report its accuracy where true stars are known."""
     params, weighting = _boosting(args), Weighting(args.weighting)
-    _print(hybrid.hybrid_evaluation_job(spark, _data(args), args.output, params, weighting))
+    _print(hybrid.hybrid_evaluation_job(spark, _data(args), args.csv_output, params, weighting))
 
 
 def _tree_model(spark: SparkSession, args: Namespace) -> None:
     """Predict with boosted trees alone, and report their accuracy."""
-    _print(accuracy_report(trees.tree_model_job(spark, _data(args), args.output, _boosting(args))))
+    predictions = trees.tree_model_job(spark, _data(args), args.csv_output, _boosting(args))
+    _print(accuracy_report(predictions))
 
 
 def _item_cf(spark: SparkSession, args: Namespace) -> None:
     """Predict with collaborative filtering alone."""
-    weighting = Weighting(args.weighting)
-    collaborative.item_cf_job(spark, _data(args), args.output, weighting, args.k, args.min_support)
+    data, weighting = _data(args), Weighting(args.weighting)
+    collaborative.item_cf_job(spark, data, args.csv_output, weighting, args.k, args.min_support)
 
 
 def _train(spark: SparkSession, args: Namespace) -> None:
@@ -75,7 +78,7 @@ def _train(spark: SparkSession, args: Namespace) -> None:
 def _score(spark: SparkSession, args: Namespace) -> None:
     """Predict with a saved hybrid. This needs the profiles, but not the ratings."""
     inputs, model = Inputs(spark, _data(args)), HybridModel.load(spark, args.model)
-    deliver(model.predict(inputs.requests, inputs.profiles()), args.output)
+    deliver(model.predict(inputs.requests, inputs.profiles()), args.csv_output)
 
 
 def _evaluate(spark: SparkSession, args: Namespace) -> None:
@@ -110,20 +113,20 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--conf", metavar="KEY=VALUE", help="a Spark setting", **repeated)
         return sub
 
-    blended = command("hybrid", _hybrid, "folder", "request_pairs", "output")
+    blended = command("hybrid", _hybrid, "folder", "request_pairs", "csv_output")
     _add_boosting_options(blended, hybrid.HYBRID_BOOSTING)
     _add_weighting_option(blended)
 
-    model_only = command("tree-model", _tree_model, "folder", "request_pairs", "output")
+    model_only = command("tree-model", _tree_model, "folder", "request_pairs", "csv_output")
     _add_boosting_options(model_only, trees.STANDALONE_BOOSTING)
 
-    cf_only = command("item-cf", _item_cf, "ratings", "request_pairs", "output")
+    cf_only = command("item-cf", _item_cf, "ratings", "request_pairs", "csv_output")
     _add_weighting_option(cf_only)
     cf_only.add_argument("-k", type=int, default=N_NEIGHBOURS, help="number of neighbours")
     cf_only.add_argument("--min-support", type=int, help="fewest common raters of two businesses")
 
     _add_boosting_options(command("train", _train, "folder", "model"), hybrid.HYBRID_BOOSTING)
-    command("score", _score, "model", "folder", "request_pairs", "output")
+    command("score", _score, "model", "folder", "request_pairs", "csv_output")
     command("evaluate", _evaluate, "predictions", "holdout_ratings")
 
     any_job = command("run", _run)

@@ -11,7 +11,7 @@ the model's settings, not by the number of rows.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -64,11 +64,11 @@ def fit_candidates(rows: DataFrame, candidates: Sequence[Candidate]) -> list[Tre
     features = sorted({name for candidate in candidates for name in candidate.features})
     edges = bin_edges(rows, features)
     n_tasks = _task_count(rows, sum(fold.n for fold in folds))
-    bins = (_bin(F.col(name), edges[name]).alias(name) for name in features)
-    binned = rows.repartition(n_tasks).select(*bins, F.col(LABEL).cast("double"), FOLD).persist()
+    label = F.col(LABEL).cast("double")
+    binned = rows.repartition(n_tasks).select(_packed_bins(features, edges), label, FOLD).persist()
     try:
-        while unfinished := [pair for pair in zip(candidates, models) if not pair[1].is_finished]:
-            _run_pass(binned, n_tasks, unfinished)
+        while unfinished := [(c, m) for c, m in zip(candidates, models) if not m.is_finished]:
+            _run_pass(binned, n_tasks, features, unfinished)
     finally:
         binned.unpersist()
 
@@ -104,12 +104,15 @@ def bin_edges(rows: DataFrame, features: Sequence[str]) -> dict[str, list[float]
     return edges
 
 
-def _bin(feature: Column, edges: Sequence[float]) -> Column:
-    @F.arrow_udf("tinyint")
-    def bin_of(values: pa.Array) -> pa.Array:
-        return pa.array(to_bins(values, edges))
+def _packed_bins(features: Sequence[str], edges: Mapping[str, Sequence[float]]) -> Column:
+    """The column ``bins`` of one byte per feature, which is all that a pass needs of them."""
 
-    return bin_of(feature)
+    @F.arrow_udf("binary")
+    def pack(*values: pa.Array) -> pa.Array:
+        bins = to_bins(values, [edges[name] for name in features])
+        return pa.array([row.tobytes() for row in bins.T], pa.binary())
+
+    return pack(*features).alias("bins")
 
 
 def _task_count(rows: DataFrame, n_rows: int) -> int:
@@ -120,16 +123,19 @@ def _task_count(rows: DataFrame, n_rows: int) -> int:
 
 
 def _run_pass(
-    binned: DataFrame, n_tasks: int, unfinished: list[tuple[Candidate, GrowingModel]]
+    binned: DataFrame,
+    n_tasks: int,
+    features: list[str],
+    unfinished: list[tuple[Candidate, GrowingModel]],
 ) -> None:
-    work = [(candidate.features, candidate.held_out, model) for candidate, model in unfinished]
+    work = [(list(map(features.index, c.features)), c.held_out, model) for c, model in unfinished]
 
     def measure(chunk: pa.Table) -> Iterator[np.ndarray]:
-        columns = {name: chunk[name].to_numpy() for name in chunk.column_names}
-        for features, held_out, model in work:
-            seen = slice(None) if held_out is None else np.flatnonzero(columns[FOLD] != held_out)
-            bins = np.stack([columns[name][seen] for name in features])
-            yield from model.measure(BinnedRows(bins), columns[LABEL][seen])
+        packed, labels, folds = (column.to_numpy() for column in chunk.columns)
+        bins = np.frombuffer(b"".join(packed), np.int8).reshape(-1, len(features)).T.copy()
+        for places, held_out, model in work:
+            seen = np.full(len(folds), True) if held_out is None else folds != held_out
+            yield from model.measure(BinnedRows(bins[places].compress(seen, axis=1)), labels[seen])
 
     totals = iter(sum_arrays(binned, n_tasks, measure))
     for _, model in unfinished:

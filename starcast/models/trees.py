@@ -17,9 +17,10 @@ N_BINS = 32
 LAST_BIN = N_BINS - 1
 
 
-def to_bins(values: pa.Array, edges: Sequence[float]) -> np.ndarray:
-    """The bin of each value, which is the number of edges below it."""
-    return np.searchsorted(edges, values.to_numpy(zero_copy_only=False)).astype(np.int8)
+def to_bins(features: Sequence[pa.Array], edges: Sequence[Sequence[float]]) -> np.ndarray:
+    """A features-by-rows array of bins. A value's bin is the number of edges below it."""
+    values = (feature.to_numpy(zero_copy_only=False) for feature in features)
+    return np.array(list(map(np.searchsorted, edges, values)), np.int8)
 
 
 class BinnedRows:
@@ -125,5 +126,5 @@ class TreeEnsemble:
         return cls(row.features, row.edges, row.base, [Tree(**tree.asDict()) for tree in row.trees])
 
     def _contributions(self, features: Sequence[pa.Array]) -> Iterator[np.ndarray]:
-        rows = BinnedRows(np.stack(list(map(to_bins, features, self.edges))))
+        rows = BinnedRows(to_bins(features, self.edges))
         return (tree.values(tree.leaves(rows)) for tree in self.trees)

@@ -11,7 +11,7 @@ from starcast.operators.baselines import fallback_prediction
 from starcast.operators.co_ratings import MIN_SUPPORT, CoRatings, both_ways
 from starcast.operators.matrix import RatingMatrix
 from starcast.operators.ranking import top_k
-from starcast.operators.requested_pairs import RequestedPairs
+from starcast.operators.requested_pairs import RequestedPairs, history_key, with_history
 from starcast.operators.similarity import (
     Weighting,
     all_ratings_weights,
@@ -124,7 +124,13 @@ class ItemCF:
         Columns: the pair, its ``least_support``, ``neighbour_rank``, ``neighbour_id``, and that
         neighbour's ``score``, ``weight`` and ``support``. A business rated twice can count twice.
         """
-        rated = requested.with_history(self._fully_supported(requested), self.matrix.history)
+        # A history longer than the business's list of links cannot pass, so it is not expanded.
+        hopeful = requested.with_link_counts(self.links).where("n_businesses <= n_links")
+        by_user = history_key(hopeful)
+        rated_once = with_history(hopeful, self.matrix.latest, by_user)
+        supported = _fully_supported(requested.with_links(rated_once, self.links))
+
+        rated = with_history(supported, self.matrix.history, by_user)
         useful_copies = F.least("copies", F.lit(self.k)).cast("int")
         weight = F.explode(F.flatten(F.array_repeat("weights", useful_copies)))
         candidates = requested.with_links(rated, self.links).select(
@@ -132,19 +138,6 @@ class ItemCF:
         )
         return _strongest(candidates, self.k)
 
-    def _fully_supported(self, requested: RequestedPairs) -> DataFrame:
-        """The pairs with a link to every business in the history, and their ``least_support``."""
-        # A history longer than the business's list of links cannot pass, so it is not expanded.
-        hopeful = requested.with_link_counts(self.links).where("n_businesses <= n_links")
-        rated = requested.with_history(hopeful.select(*PAIR, "n_businesses"), self.matrix.latest)
-        return (
-            requested.with_links(rated, self.links)
-            .groupBy(*PAIR, "n_businesses")
-            .agg(F.count("*").alias("n_linked"), F.min("support").alias("least_support"))
-            .where("n_linked = n_businesses")
-            .select(*PAIR, "least_support")
-        )
-
 
 def predict_item_cf(
     requests: DataFrame,
@@ -213,6 +206,16 @@ def neighbour_average(k: int | None = None) -> Column:
     return zero_if_noise(F.try_divide(F.sum(weight * F.col("score")), F.sum(F.abs(weight))))
 
 
+def _fully_supported(linked: DataFrame) -> DataFrame:
+    """The pairs with a link to every business in the history, and their ``least_support``."""
+    return (
+        linked.groupBy(*PAIR, "n_businesses")
+        .agg(F.count("*").alias("n_linked"), F.min("support").alias("least_support"))
+        .where("n_linked = n_businesses")
+        .select(*PAIR, "least_support")
+    )
+
+
 def _strongest(candidates: DataFrame, k: int) -> DataFrame:
     order = [comparable(F.col("weight")).desc(), NEIGHBOUR, "score"]
     return top_k(candidates, PAIR, order, k, "neighbour_rank")

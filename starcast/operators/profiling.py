@@ -1,12 +1,14 @@
 """Describing numeric columns: level, spread, shape and correlation."""
 
 from collections.abc import Mapping, Sequence
-from itertools import combinations
+from itertools import compress, product
 
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.functions.numeric import clamp, comparable, zero_if_noise
+from starcast.functions.numeric import clamp, comparable, null_if_nan, zero_if_noise
 from starcast.operators.tabulate import tabulate
 from starcast.sources.scratch import materialize
 
@@ -65,25 +67,16 @@ def approx_percentiles(values: DataFrame, by: str, percentiles: Sequence[int]) -
 
 
 def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``(feature_a, feature_b, correlation)`` of columns without nulls; null beside a constant.
-
-    One pass sums one triangle of the matrix. ``corr`` would fail on a constant under ANSI rules.
-    """
-    spreads = [F.when(F.min(name) < F.max(name), F.stddev_pop(name)) for name in columns]
-    covariance = {(name, name): F.var_pop(name) for name in columns}
-    for a, b in combinations(columns, 2):
-        covariance[a, b] = covariance[b, a] = F.covar_pop(a, b)
-    moments = rows.agg(
-        F.array(*spreads).alias("spreads"),
-        F.array(*(F.array(*(covariance[a, b] for b in columns)) for a in columns)).alias("matrix"),
-    )
-
-    names, spread, a, b = F.lit(list(columns)), F.col("spreads"), F.col("a"), F.col("b")
-    ratio = F.try_divide("covariance", spread[a] * spread[b])
-    correlation = F.when(a == b, F.signum(ratio)).otherwise(zero_if_noise(clamp(ratio, -1.0, 1.0)))
-    return (
-        moments.select("spreads", F.posexplode("matrix").alias("a", "line"))
-        .select("spreads", "a", F.posexplode("line").alias("b", "covariance"))
-        .select(names[a], names[b], correlation)
-        .toDF("feature_a", "feature_b", "correlation")
-    )
+    """``(feature_a, feature_b, correlation)`` of columns without nulls; null beside a constant."""
+    varies = rows.agg(*(F.min(name) < F.max(name) for name in columns)).first()
+    varying = list(compress(columns, varies))
+    found = {}
+    if varying:
+        vectors = VectorAssembler(inputCols=varying, outputCol="vector").transform(rows)
+        matrix = Correlation.corr(vectors, "vector").first()[0].toArray()
+        found = dict(zip(product(varying, repeat=2), matrix.ravel().tolist()))
+
+    cells = [(*names, found.get(names)) for names in product(columns, repeat=2)]
+    schema = "feature_a STRING, feature_b STRING, correlation DOUBLE"
+    correlation = zero_if_noise(clamp(null_if_nan(F.col("correlation")), -1.0, 1.0))
+    return rows.sparkSession.createDataFrame(cells, schema).withColumn("correlation", correlation)

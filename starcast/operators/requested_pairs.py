@@ -1,7 +1,5 @@
 """The distinct pairs behind a batch of requests, and the joins that gather evidence for them."""
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,11 +36,7 @@ class RequestedPairs:
     def with_link_counts(self, links: DataFrame) -> DataFrame:
         """The pairs whose business has any of the directed links, with their number ``n_links``."""
         counts = links.groupBy(BUSINESS).agg(F.count("*").alias("n_links"))
-        return self._by_business.join(self.pairs, counts, "inner")
-
-    def with_history(self, pairs: DataFrame, ratings: DataFrame) -> DataFrame:
-        """Each pair once per rating of its user, whose business becomes the ``neighbour_id``."""
-        return self._to_history.join(pairs, ratings.withColumnRenamed(BUSINESS, NEIGHBOUR))
+        return materialize(self._by_business.join(self.pairs, counts, "inner"), "linked-pairs")
 
     def with_links(self, rated: DataFrame, links: DataFrame, how: str = "inner") -> DataFrame:
         """Join the rows of ``with_history`` to the directed link from business to neighbour."""
@@ -50,8 +44,8 @@ class RequestedPairs:
 
     def needed_links(self) -> DataFrame:
         """The distinct links between a requested business and one that its user has rated."""
-        known = self.pairs.where(F.col("business_mean").isNotNull()).select(PAIR)
-        rated = self.with_history(known, self.matrix.latest.select(PAIR))
+        known = self.pairs.where(F.col("business_mean").isNotNull())
+        rated = with_history(known.select(PAIR), self.matrix.latest, history_key(known))
         return materialize(one_way(rated), "needed-links")
 
     def rated_neighbours(self, links: DataFrame) -> DataFrame:
@@ -61,10 +55,10 @@ class RequestedPairs:
         is spelled out and the other probed, so that a giant history or hub costs little.
         """
         counted = self.with_link_counts(links)
-        short_history = counted.where("n_businesses <= n_links")
+        few_ratings = counted.where("n_businesses <= n_links")
         few_links = counted.where("n_businesses > n_links")
 
-        rated = self.with_history(short_history.select(PAIR), self.matrix.latest)
+        rated = with_history(few_ratings.select(PAIR), self.matrix.latest, history_key(few_ratings))
         to_links = many_to_many_key(few_links, BUSINESS, "n_links")
         linked = to_links.join(few_links.select(PAIR), links)
         scores = self.matrix.latest.withColumnRenamed(BUSINESS, NEIGHBOUR)
@@ -72,6 +66,12 @@ class RequestedPairs:
             (self._by_user + self.matrix.by_neighbour).join(linked, scores, "inner")
         )
 
-    @cached_property
-    def _to_history(self) -> ManyToManyKey:
-        return many_to_many_key(self.pairs, USER, "n_businesses")
+
+def history_key(pairs: DataFrame) -> ManyToManyKey:
+    """How ``with_history`` should spread these pairs, which must have their ``n_businesses``."""
+    return many_to_many_key(pairs, USER, "n_businesses")
+
+
+def with_history(pairs: DataFrame, ratings: DataFrame, key: ManyToManyKey) -> DataFrame:
+    """Each pair once per rating of its user, whose business becomes the ``neighbour_id``."""
+    return key.join(pairs, ratings.withColumnRenamed(BUSINESS, NEIGHBOUR))

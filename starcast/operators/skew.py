@@ -96,6 +96,7 @@ class ManyToManyKey:
         left, right, left_salt = self.larger_left.spread(left, right, "_left_salt")
         right, left, right_salt = self.larger_right.spread(right, left, "_right_salt")
         salts = left_salt + right_salt
+        right = _never_broadcast(right) if salts else right
         return left.join(right, self.larger_left.columns + salts).drop(*salts)
 
 
@@ -178,10 +179,15 @@ def tiled_self_join(members: DataFrame, group: str, member: str, size: Column) -
     in_order = F.col(f"a.{member}") <= F.col(f"b.{member}")
     fields = [name for name in members.columns if name != group]
     sides = (F.struct(*(f"{side}.{name}" for name in fields)).alias(side) for side in "ab")
-    matched = copies.alias("a").join(copies.alias("b"), tile)
+    matched = copies.alias("a").join(_never_broadcast(copies.alias("b")), tile)
     return matched.where(across_blocks & in_order).select(group, *sides)
 
 
+def _never_broadcast(side: DataFrame) -> DataFrame:
+    """Make a join shuffle. Spark's size estimates overlook the copies that ``explode`` makes."""
+    return side.hint("merge")
+
+
 def _columns_of(key: Key) -> tuple[str, ...]:
     return (key,) if isinstance(key, str) else tuple(key)
 

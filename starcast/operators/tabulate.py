@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -17,8 +17,11 @@ def tabulate(rows: DataFrame, lines: Iterable[Mapping[str, Column | str | float]
 
 
 def mark_best(report: DataFrame, *order: Column | str) -> DataFrame:
-    """Add ``is_best`` to a report of one row per searched setting; it is true in the first."""
-    return report.withColumn("is_best", F.row_number().over(Window.orderBy(*order)) == 1)
+    """Add ``is_best`` to a report of one row per searched setting; it is true in the least."""
+    rank = F.struct(*order)
+    gathered = report.agg(F.collect_list(F.struct("*")).alias("lines"), F.min(rank).alias("best"))
+    lines = gathered.select(F.inline("lines"), "best")
+    return lines.select(*report.columns, (rank == F.col("best")).alias("is_best"))
 
 
 def stack(label: str, tables: Mapping[str | int, DataFrame]) -> DataFrame:

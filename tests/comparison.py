@@ -1,5 +1,7 @@
 """Comparing results as bags of rows, with a tolerance for floating-point noise."""
 
+import contextlib
+import io
 import math
 from pathlib import Path
 
@@ -38,6 +40,14 @@ def assert_matches_sql(result: DataFrame, job: str, folder: str) -> None:
     assert_same_rows(result, expected.to_pylist())
 
 
+def executed_plan(rows: DataFrame) -> str:
+    """Run a query and return the physical plan that it ended up with."""
+    rows.collect()
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        rows.explain()
+    return plan.getvalue().partition("== Initial Plan ==")[0]
+
+
 def _rows(side) -> list[tuple]:
     return [_plain(row) for row in (side.collect() if isinstance(side, DataFrame) else side)]
 

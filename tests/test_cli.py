@@ -85,6 +85,11 @@ def test_output_is_refused_where_a_job_has_none(folder, tmp_path):
         main(["run", "clean_ratings", folder, "--output", str(tmp_path)])
 
 
+def test_wrong_output_folder_is_refused_before_anything_is_read(folder):
+    with pytest.raises(FileExistsError):
+        main(["item-cf", "/nowhere.csv", "/nowhere.csv", folder])
+
+
 def test_every_job_is_listed(capsys):
     main(["jobs"])
     assert capsys.readouterr().out.splitlines()[::2] == list(catalog.jobs())
