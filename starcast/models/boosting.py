@@ -10,7 +10,6 @@ executors to lose, and lineage does not grow. Only histograms come back, and the
 the model's settings, not by the number of rows.
 """
 
-import math
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -22,6 +21,7 @@ from pyspark.sql import functions as F
 from starcast.models.array_sums import sum_arrays
 from starcast.models.tree_growth import BoostingParams, GrowingModel
 from starcast.models.trees import N_BINS, BinnedRows, TreeEnsemble, to_bins
+from starcast.settings import loop_partitions
 
 LABEL = "score"
 FOLD = "fold"
@@ -29,9 +29,6 @@ FOLD = "fold"
 # A small model for searches, diagnostics and streams.
 QUICK_BOOSTING = BoostingParams(n_trees=40, learning_rate=0.2, trees_per_pass=4)
 
-_MIN_ROWS_PER_TASK = 10_000
-_MAX_ROWS_PER_TASK = 10_000_000
-
 
 @dataclass(frozen=True)
 class Candidate:
@@ -63,7 +60,7 @@ def fit_candidates(rows: DataFrame, candidates: Sequence[Candidate]) -> list[Tre
 
     features = sorted({name for candidate in candidates for name in candidate.features})
     edges = bin_edges(rows, features)
-    n_tasks = _task_count(rows, sum(fold.n for fold in folds))
+    n_tasks = loop_partitions(rows.sparkSession, sum(fold.n for fold in folds))
     label = F.col(LABEL).cast("double")
     binned = rows.repartition(n_tasks).select(_packed_bins(features, edges), label, FOLD).persist()
     try:
@@ -115,13 +112,6 @@ def _packed_bins(features: Sequence[str], edges: Mapping[str, Sequence[float]])
     return pack(*features).alias("bins")
 
 
-def _task_count(rows: DataFrame, n_rows: int) -> int:
-    """One task per core where the rows allow, as each task returns a full set of histograms."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    worthwhile = min(cores, math.ceil(n_rows / _MIN_ROWS_PER_TASK))
-    return max(worthwhile, math.ceil(n_rows / _MAX_ROWS_PER_TASK))
-
-
 def _run_pass(
     binned: DataFrame,
     n_tasks: int,

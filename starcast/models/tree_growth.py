@@ -16,8 +16,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Leaves are numbered by one byte.
 MAX_DEPTH = 8
 
-# Model values are multiples of this. Sums of residuals in stars are then exact, so a model does
-# not depend on how its rows were partitioned or on the order in which tasks finished.
+# Model values are multiples of this. Sums of up to about 10^8 residuals in stars are then exact,
+# so a model depends neither on partitioning nor on the order in which tasks finish.
 _RESOLUTION = 2.0**-24
 
 
@@ -72,6 +72,7 @@ class GrowingModel:
         self.base = float(_snapped(mean_label))
         self.trees: list[Tree] = []
         self.n_finished = 0
+        self._drawn: dict[int, list[int]] = {}
         self._prepare_pass()
 
     @property

@@ -1,5 +1,7 @@
 """Predictors that need no similarity: the fallback of means, and fitted offsets."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,9 +11,6 @@ from starcast.operators.matrix import RatingMatrix
 from starcast.operators.skew import look_up
 from starcast.sources.scratch import materialize
 
-# Sweeps between two written tables: fewer cost more writes, more make the plan slow to optimise.
-_SWEEPS_PER_WRITE = 2
-
 
 def fallback_prediction(global_mean: Column) -> Column:
     """The midpoint of ``user_mean`` and ``business_mean``.
@@ -46,6 +45,7 @@ def predict_from_means(requests: DataFrame, matrix: RatingMatrix) -> DataFrame:
     )
 
 
+@dataclass(frozen=True)
 class BiasModel:
     """The mean score plus an offset per user and per business, fitted in alternating sweeps.
 
@@ -53,33 +53,37 @@ class BiasModel:
     many more ratings of no effect. This keeps rarely seen ids close to the mean (Koren, 2010).
     """
 
-    def __init__(
-        self,
+    mean: Column
+    users: DataFrame
+    businesses: DataFrame
+
+    @classmethod
+    def fit(
+        cls,
         matrix: RatingMatrix,
         sweeps: int = 10,
         business_damping: float = 5,
         user_damping: float = 2,
-    ):
+    ) -> "BiasModel":
+        """Fit to each pair's last rating. A sweep sets the businesses' offsets, then the users'."""
         if sweeps < 1:
             raise ValueError("sweeps must be at least 1")
-        self.mean = F.lit(matrix.latest.agg(F.avg("score")).first()[0]).cast("double")
-        centred = matrix.latest.select(*PAIR, (F.col("score") - self.mean).alias("centred"))
+        mean = F.lit(matrix.latest.agg(F.avg("score")).first()[0]).cast("double")
+        centred = matrix.latest.select(*PAIR, (F.col("score") - mean).alias("centred"))
 
         def offsets(rows: DataFrame, key: str, name: str, other: str, damping: float) -> DataFrame:
             unexplained = F.sum(F.col("centred") - F.col(other))
             return rows.groupBy(key).agg((unexplained / (F.count("*") + damping)).alias(name))
 
-        rows = centred.withColumn("user_offset", F.lit(0.0))
-        for sweep in range(1, sweeps + 1):
-            businesses = offsets(rows, BUSINESS, "business_offset", "user_offset", business_damping)
-            if sweep == sweeps:
-                businesses = materialize(businesses, "business-offsets")
-            rows = matrix.by_business.join(centred, businesses)
-            users = offsets(rows, USER, "user_offset", "business_offset", user_damping)
-            if sweep == sweeps or sweep % _SWEEPS_PER_WRITE == 0:
-                users = materialize(users, "user-offsets")
-            rows = matrix.by_user.join(centred, users)
-        self.users, self.businesses = users, businesses
+        with matrix.by_user.kept_together(centred) as centred:
+            rows = centred.withColumn("user_offset", F.lit(0.0))
+            for _ in range(sweeps):
+                fitted = offsets(rows, BUSINESS, "business_offset", "user_offset", business_damping)
+                businesses = materialize(fitted, "business-offsets")
+                rows = matrix.by_business.join(centred, businesses)
+                users = offsets(rows, USER, "user_offset", "business_offset", user_damping)
+                rows = matrix.by_user.join(centred, users)
+            return cls(mean, materialize(users, "user-offsets"), businesses)
 
     def with_estimate(self, rows: DataFrame) -> DataFrame:
         """Add both offsets, 0 for an id without ratings, and their unclamped ``estimate``."""

@@ -38,9 +38,9 @@ class RequestedPairs:
         counts = links.groupBy(BUSINESS).agg(F.count("*").alias("n_links"))
         return materialize(self._by_business.join(self.pairs, counts, "inner"), "linked-pairs")
 
-    def with_links(self, rated: DataFrame, links: DataFrame, how: str = "inner") -> DataFrame:
+    def with_links(self, rated: DataFrame, links: DataFrame) -> DataFrame:
         """Join the rows of ``with_history`` to the directed link from business to neighbour."""
-        return (self._by_business + self.matrix.by_neighbour).join(rated, links, how)
+        return (self._by_business + self.matrix.by_neighbour).join(rated, links, "inner")
 
     def needed_links(self) -> DataFrame:
         """The distinct links between a requested business and one that its user has rated."""

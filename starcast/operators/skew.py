@@ -2,18 +2,19 @@
 
 Adaptive execution cannot split a skewed join whose other side ends in an aggregate, which is the
 usual shape here. These joins count their keys first and salt the hot ones. Whether a side is
-small enough to broadcast is left to Spark's own size check.
+small enough to broadcast is left to Spark's own size check, unless copies would invalidate it.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.settings import hot_key_min_rows, shuffle_partitions, tile_size
+from starcast.settings import hot_key_min_rows, loop_partitions, shuffle_partitions, tile_size
 
 Key = str | Sequence[str]
 
@@ -23,6 +24,9 @@ _SLICES_PER_PARTITION = 4
 # Salts fall on partitions at random, so they only even out if each partition gets many.
 _SALTS_PER_SLICE = 4
 
+# The most rows that salting may add to a table which Spark is still allowed to broadcast.
+_MAX_BROADCAST_COPIES = 100_000
+
 
 class _HotValues(NamedTuple):
     columns: tuple[str, ...]
@@ -58,8 +62,26 @@ class JoinKey:
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"a salted join cannot be a {how} join")
         rows, table, salt = self.spread(rows, table, "_salt")
+        if self.salts * math.prod(len(part.digests) for part in self.parts) > _MAX_BROADCAST_COPIES:
+            table = _never_broadcast(table)
         return rows.join(table, self.columns + salt, how).drop(*salt)
 
+    @contextmanager
+    def kept_together(self, rows: DataFrame) -> Iterator[DataFrame]:
+        """The rows, cached by this key so that a loop can join and group on it without shuffles.
+
+        If the key has hot values, the rows are left as they are.
+        """
+        if self.salts > 1:
+            yield rows
+            return
+        together = rows.repartition(loop_partitions(rows.sparkSession, rows.count()), *self.columns)
+        together = together.sortWithinPartitions(self.columns).persist()
+        try:
+            yield together
+        finally:
+            together.unpersist()
+
     def spread(
         self, scattered: DataFrame, copied: DataFrame, salt: str
     ) -> tuple[DataFrame, DataFrame, list[str]]:

@@ -21,8 +21,8 @@ def statement(name: str) -> str:
     """A job's SQL, with all that it uses as common table expressions."""
     parts: dict[str, str] = {}
     _gather(name, parts)
-    tables = ",\n".join(f"{part} AS MATERIALIZED (\n{text})" for part, text in parts.items())
-    return f"WITH RECURSIVE {tables}\nSELECT * FROM {name}"
+    tables = ",\n".join(f"{part} AS (\n{text})" for part, text in parts.items())
+    return f"WITH {tables}\nSELECT * FROM {name}"
 
 
 def _gather(name: str, parts: dict[str, str]) -> None:

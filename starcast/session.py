@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 _STARTUP = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    # Recording a call site for every column expression triples the time to build a plan.
+    # Recording a call site for every column expression costs several calls into the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A job generates more than the default 100 classes, and would compile each again and again.
     "spark.sql.codegen.cache.maxEntries": "2000",

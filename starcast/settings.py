@@ -1,5 +1,7 @@
 """Session settings that decide how work is spread over tasks and batches."""
 
+import math
+
 from pyspark.sql import SparkSession
 
 HOT_KEY_MIN_ROWS = "spark.starcast.hotKeyMinRows"
@@ -7,6 +9,9 @@ TILE_SIZE = "spark.starcast.tileSize"
 FILES_PER_BATCH = "spark.starcast.stream.filesPerBatch"
 POLL_INTERVAL = "spark.starcast.stream.pollInterval"
 
+_MIN_ROWS_PER_TASK = 10_000
+_MAX_ROWS_PER_TASK = 10_000_000
+
 
 def hot_key_min_rows(spark: SparkSession) -> int:
     """Rows that a join key must hold before it is worth spreading over several tasks."""
@@ -23,6 +28,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def loop_partitions(spark: SparkSession, n_rows: int) -> int:
+    """Partitions for rows that a loop reads again and again: one per core, as far as sizes allow.
+
+    Such rows are cached, so adaptive execution cannot merge partitions that turn out tiny.
+    """
+    worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / _MIN_ROWS_PER_TASK))
+    return max(1, worthwhile, math.ceil(n_rows / _MAX_ROWS_PER_TASK))
+
+
 def files_per_batch(spark: SparkSession) -> int:
     """The most input files that a stream takes into one batch."""
     return int(spark.conf.get(FILES_PER_BATCH, "1000"))

@@ -59,7 +59,12 @@ def read_json_lines(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, path: str, name: str, files_per_batch: int) -> DataFrame:
     """Read a table of Parquet or JSON lines as a stream that picks up files as they land."""
-    reader = spark.readStream.format("parquet" if _is_parquet(path) else "json")
+    if _is_parquet(path):
+        reader = spark.readStream.format("parquet")
+    elif name in CSV_FIELDS:
+        raise ValueError(f"a stream cannot number CSV lines, so {name} must be Parquet, not {path}")
+    else:
+        reader = spark.readStream.format("json").option("mode", "FAILFAST")
     if is_file(spark, path):
         # A file stream takes a folder or a glob, so a lone file is named by a glob of its own.
         folder, separator, file_name = escape_glob(path).rpartition("/")

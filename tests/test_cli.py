@@ -7,13 +7,13 @@ from pathlib import Path
 import pytest
 
 from starcast.cli import main
-from starcast.plans import catalog, features, hybrid
+from starcast.plans import catalog, features, hybrid, streams
+from starcast.plans.inputs import Inputs
 from starcast.sources.predictions_csv import read_predictions
 from tests import odd_tables
 from tests.comparison import assert_matches_sql, assert_same_rows, run_sql
-from tests.test_model_jobs import TINY_BOOSTING
+from tests.tiny_model import TINY_BOOSTING, TINY_OPTIONS
 
-TINY = ["--n-trees=4", "--max-depth=2", "--learning-rate=0.2", "--trees-per-pass=4"]
 WRITTEN = ["user_id", "business_id", "prediction"]
 
 
@@ -40,7 +40,7 @@ def written(output):
 
 
 def test_hybrid_on_files_equals_hybrid_on_tables(spark, folder, odd_data, tmp_path, report_of):
-    report = report_of("hybrid", folder, f"{folder}/requests.csv", str(tmp_path), *TINY)
+    report = report_of("hybrid", folder, f"{folder}/requests.csv", str(tmp_path), *TINY_OPTIONS)
     on_tables = hybrid.hybrid_rating_job(spark, odd_data, params=TINY_BOOSTING)
     assert_same_rows(written(tmp_path), on_tables.select(WRITTEN))
     assert written(tmp_path) == sorted(written(tmp_path))
@@ -49,7 +49,7 @@ def test_hybrid_on_files_equals_hybrid_on_tables(spark, folder, odd_data, tmp_pa
 
 def test_labelled_requests_are_evaluated(folder, tmp_path, report_of):
     labelled = f"{folder}/holdout.csv"
-    report = report_of("tree-model", folder, labelled, str(tmp_path), *TINY)
+    report = report_of("tree-model", folder, labelled, str(tmp_path), *TINY_OPTIONS)
     assert report["n_scored"] == sum(report[f"n_{bucket}"] for bucket in range(5)) > 0
     assert report_of("evaluate", str(tmp_path), labelled) == pytest.approx(report)
 
@@ -63,7 +63,7 @@ def test_item_cf_needs_only_two_files(folder, odd_data, tmp_path):
 
 def test_saved_model_scores_without_the_ratings(spark, folder, odd_data, tmp_path):
     model, output = f"{tmp_path}/model", f"{tmp_path}/output"
-    main(["train", folder, model, *TINY])
+    main(["train", folder, model, *TINY_OPTIONS])
     main(["score", model, folder, f"{folder}/requests.csv", output, "--table", "ratings=/nowhere"])
     predictions = read_predictions(spark, output).dropna()
     assert predictions.count() == len(run_sql("clean_requests", odd_data))
@@ -80,6 +80,12 @@ def test_reviews_are_read_from_json_lines(spark, folder, odd_data):
     assert_same_rows(on_files.drop("line_no"), on_tables.drop("line_no"))
 
 
+def test_streams_read_json_lines_but_refuse_csv(spark, folder, odd_data):
+    assert_matches_sql(streams.stream_daily_error(spark, folder), "stream_daily_error", odd_data)
+    with pytest.raises(ValueError, match="must be Parquet"):
+        Inputs(spark, folder).stream("request_pairs")
+
+
 def test_output_is_refused_where_a_job_has_none(folder, tmp_path):
     with pytest.raises(SystemExit, match="--result"):
         main(["run", "clean_ratings", folder, "--output", str(tmp_path)])

@@ -15,7 +15,7 @@ from starcast.sources.versioned_table import VersionedTable
 from starcast.streaming.retraining import load_published_model
 from tests import odd_tables
 from tests.comparison import assert_matches_sql, assert_same_rows, run_sql
-from tests.test_model_jobs import TINY_BOOSTING
+from tests.tiny_model import TINY_BOOSTING
 
 
 class Landing:
