@@ -135,7 +135,7 @@ def _scan(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
         tries = materialize(tries.withColumn("phrase", F.slice("phrase", 1, "width")), "tries")
         hits = join_keys(tries, "phrase")[0].join(tries, windows)
     hits = hits.where(is_first | F.col("item_ids").isNotNull())
-    return hits.select("row", "n_words", "start", "width", "item_ids")
+    return hits.select("row", "n_words", "start", F.array_size("phrase").alias("width"), "item_ids")
 
 
 def _findings(hits: DataFrame) -> DataFrame:
