@@ -23,6 +23,7 @@ import itertools
 import math
 import re
 import string
+import unicodedata
 from collections.abc import Callable, Collection, Sequence
 from datetime import date, timedelta
 from ipaddress import IPv4Address
@@ -121,10 +122,18 @@ def _permuted(symbols: Sequence, alphabets: Sequence[Sequence], cipher: Feistel,
 
 
 def _permuted_text(text: str, cipher: Feistel, tweak: str) -> str:
-    """Permute digits among digits and letters among letters of their case. The rest stays."""
-    classes = (string.digits, string.ascii_lowercase, string.ascii_uppercase)
-    alphabets = [next((chars for chars in classes if char in chars), char) for char in text]
-    return "".join(_permuted(text, alphabets, cipher, tweak))
+    """Permute digits among digits and letters among their like. The rest stays."""
+    return "".join(_permuted(text, list(map(_alphabet_of, text)), cipher, tweak))
+
+
+def _alphabet_of(char: str) -> str:
+    """Beyond ASCII, letters of one case in one page of Unicode 3.2, which no upgrade changes."""
+    if char.isascii():
+        classes = (string.digits, string.ascii_lowercase, string.ascii_uppercase)
+        return next((chars for chars in classes if char in chars), char)
+    category, start = unicodedata.ucd_3_2_0.category, ord(char) // 128 * 128
+    alike = (c for c in map(chr, range(start, start + 128)) if category(c) == category(char))
+    return "".join(alike) if category(char) in ("Ll", "Lu", "Lo") else char
 
 
 def _symbols(value: str) -> str:
