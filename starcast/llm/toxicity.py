@@ -61,6 +61,7 @@ class SubwordParams:
     n_steps: int = 300
     learning_rate: float = 0.1
     sparsity: float = 1e-4
+    dropout: float = 0.15
     seed: int = 0
 
 
@@ -127,11 +128,16 @@ class SubwordNetwork:
         }
 
     def train(self, bags: Bags, labels: np.ndarray) -> None:
-        """Fit both layers. A penalty on each embedding's length silences the weak subwords."""
-        params, weights = self.params, self.weights
+        """Fit both layers.
+
+        A penalty on each embedding's length silences the weak subwords. Hiding some subwords in
+        each step, as a misspelling does, spreads a word's meaning over all of its own.
+        """
+        params, weights, random = self.params, self.weights, np.random.default_rng(self.params.seed)
         optimiser = Adam(weights, params.learning_rate, params.n_steps)
         for _ in range(params.n_steps):
-            gradients = self.gradients(bags, labels)
+            is_shown = random.random(len(bags.shares), np.float32) >= params.dropout
+            gradients = self.gradients(bags._replace(shares=bags.shares * is_shown), labels)
             lengths = np.linalg.norm(weights["embedding"], axis=1, keepdims=True)
             gradients["embedding"] += params.sparsity * weights["embedding"] / (lengths + 0.01)
             gradients["output"] += params.sparsity * weights["output"]
