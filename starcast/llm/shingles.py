@@ -23,11 +23,12 @@ from starcast.llm.text_arrays import (
 )
 
 # Text whose shingles make one fragment of the sieve. A task needs about five times that in memory.
-_BYTES_PER_FRAGMENT = 16 << 20
+_BYTES_PER_FRAGMENT = 12 << 20
 
-# A row is either one fragment of a batch's shingles, or the size of one document's set.
-_DEALT = "fragment INT, marks BINARY, owners BINARY, id LONG, n_shingles LONG"
-_TALLIES = "id LONG, n_shingles LONG, n_private LONG"
+# What tasks send each other is packed into arrays, a row for each receiving task.
+_SHINGLES = "task INT, marks BINARY, owners BINARY, tallies BINARY"
+_TALLIES = "task INT, tallies BINARY"
+_TALLY = np.dtype([("id", "<i8"), ("n_rows", "<i4"), ("n_shingles", "<i4"), ("n_private", "<i4")])
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -60,7 +61,7 @@ def count_private_shingles(texts: DataFrame, width: int) -> DataFrame:
 
     A shingle is private if no other row has it. Each fragment of the shingle order is counted in a
     task of its own, on 32 further bits of each hash. Shingles that agree in those by chance look
-    shared, so ``n_private`` is never too high. The counts hold for ids with ``n_rows`` = 1.
+    shared, so ``n_private`` is never too high. Rows with the same id are added up.
     """
     n_bytes = texts.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
     cores = texts.sparkSession.sparkContext.defaultParallelism
@@ -72,15 +73,11 @@ def count_private_shingles(texts: DataFrame, width: int) -> DataFrame:
 
     return (
         texts.select("id", "text")
-        .mapInArrow(deal, _DEALT)
-        .repartitionById(n_fragments, "fragment")
-        .mapInArrow(_tally, _TALLIES)
-        .groupBy("id")
-        .agg(
-            F.count("n_shingles").alias("n_rows"),
-            F.max("n_shingles").alias("n_shingles"),
-            F.zeroifnull(F.sum("n_private")).alias("n_private"),
-        )
+        .mapInArrow(deal, _SHINGLES)
+        .repartitionById(n_fragments, "task")
+        .mapInArrow(lambda batches: _tally(batches, n_fragments), _TALLIES)
+        .repartitionById(n_fragments, "task")
+        .mapInArrow(_add_up, ", ".join(f"{name} LONG" for name in _TALLY.names))
     )
 
 
@@ -94,39 +91,56 @@ def _dealt(ids: np.ndarray, texts: pa.Array, width: int, n_fragments: int) -> li
     is_sent[by_hash[2:][in_order[2:] == in_order[:-2]]] = False
     hashes, owners = hashes[is_sent], np.repeat(ids, sizes)[is_sent]
 
-    # A stable sort leaves each owner's entries together, where they compress to next to nothing.
-    fragments = fragment_of(hashes, n_fragments)
-    order = np.argsort(fragments, kind="stable")
-    starts = run_starts(fragments[order])
+    shingles = _addressed(
+        fragment_of(hashes, n_fragments), marks=hashes.astype(np.uint32), owners=owners
+    )
+    rows = _tallies(ids, n_fragments, n_rows=1, n_shingles=sizes)
+    return pa.concat_tables([shingles, rows], promote_options="default").to_batches()
+
+
+def _addressed(tasks: np.ndarray, **columns: np.ndarray) -> pa.Table:
+    """One row per task with its share of each column, in order so that equal ids compress."""
+    order = np.argsort(tasks, kind="stable")
+    starts = run_starts(tasks[order])
     edges = np.append(starts, len(order))
-    shingles = {
-        "fragment": fragments[order[starts]].astype(np.int32),
-        "marks": binary_array(hashes.astype(np.uint32)[order], edges),
-        "owners": binary_array(owners[order], edges),
-    }
-    sets = {"fragment": (ids % n_fragments).astype(np.int32), "id": ids, "n_shingles": sizes}
-    both = pa.concat_tables(map(pa.table, (shingles, sets)), promote_options="default")
-    return both.to_batches()
-
-
-def _tally(batches: Batches) -> Batches:
-    def tallies(ids, n_shingles=None, n_private=None) -> pa.RecordBatch:
-        blank = pa.nulls(len(ids), pa.int64())
-        columns = [blank if column is None else column for column in (ids, n_shingles, n_private)]
-        return pa.record_batch(columns, ["id", "n_shingles", "n_private"])
-
-    marks, owners = bytearray(), bytearray()
+    shares = {name: binary_array(values[order], edges) for name, values in columns.items()}
+    return pa.table({"task": tasks[order[starts]].astype(np.int32), **shares})
+
+
+def _tallies(ids: np.ndarray, n_tasks: int, **counts: np.ndarray | int) -> pa.Table:
+    tallies = np.zeros(len(ids), _TALLY)
+    for name, values in {"id": ids, **counts}.items():
+        tallies[name] = values
+    return _addressed(fragment_of(mix(ids.view(np.uint64)), n_tasks), tallies=tallies)
+
+
+def _received(batches: Batches, *names: str) -> list[bytearray]:
+    columns = [bytearray() for _ in names]
     for batch in batches:
-        yield tallies(batch["id"].drop_null(), n_shingles=batch["n_shingles"].drop_null())
-        marks.extend(utf8_bytes(batch["marks"].drop_null())[0])
-        owners.extend(utf8_bytes(batch["owners"].drop_null())[0])
+        for column, name in zip(columns, names):
+            column.extend(utf8_bytes(batch[name].drop_null())[0])
+    return columns
+
+
+def _tally(batches: Batches, n_tasks: int) -> Batches:
+    """Count each owner's private shingles in one fragment, and pass on the tallies of rows."""
+    marks, owners, rows = _received(batches, "marks", "owners", "tallies")
+    rows = np.frombuffer(rows, _TALLY)
+    yield from _tallies(rows["id"], n_tasks, n_rows=1, n_shingles=rows["n_shingles"]).to_batches()
 
     # Each mark takes its place along in its lower half, as a plain sort is the fastest.
     entries = np.frombuffer(marks, np.uint32).astype(np.uint64) << np.uint64(32)
-    entries |= np.arange(len(entries), dtype=np.uint64)
+    entries |= np.arange(len(entries), dtype=np.uint32)
     entries.sort()
     is_edge = np.ones(len(entries) + 1, bool)
     is_edge[1:-1] = (entries[1:] ^ entries[:-1]) >= 2**32
     alone = entries[is_edge[:-1] & is_edge[1:]].astype(np.uint32)
     ids, n_private = np.unique(np.frombuffer(owners, np.int64)[alone], return_counts=True)
-    yield tallies(ids, n_private=n_private)
+    yield from _tallies(ids, n_tasks, n_private=n_private).to_batches()
+
+
+def _add_up(batches: Batches) -> Batches:
+    tallies = np.frombuffer(*_received(batches, "tallies"), _TALLY)
+    ids, places = np.unique(tallies["id"], return_inverse=True)
+    sums = (np.bincount(places, tallies[name]).astype(np.int64) for name in _TALLY.names[1:])
+    yield pa.record_batch([ids, *sums], list(_TALLY.names))
