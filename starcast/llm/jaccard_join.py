@@ -28,7 +28,7 @@ from starcast.llm.link_groups import label_components
 from starcast.llm.shingles import count_private_shingles, fragment_of, shingle_sets
 from starcast.llm.stored import Stored, store
 from starcast.llm.text_arrays import Batches, offsets_of, small_batches
-from starcast.operators.skew import many_to_many_key
+from starcast.operators.skew import counted_join_key, many_to_many_key
 from starcast.settings import shuffle_partitions
 from starcast.sources.scratch import materialize
 
@@ -134,22 +134,29 @@ def _postings(sets: DataFrame, percent: int) -> DataFrame:
     """
     shingles = sets.select("node", "size", F.explode(F.flatten("parts")).alias("shingle"))
     # Nearly all shingles have one or two holders. Ranking those alike keeps this table small.
-    common = store(shingles.groupBy("shingle").count().where(F.col("count") > 2), "common")
-    by_rarity = Window.partitionBy("node").orderBy(F.asc_nulls_first("count"), "shingle")
+    n_holders = F.count("*").alias("n_holders")
+    common = shingles.groupBy("shingle").agg(n_holders).where(F.col("n_holders") > 2)
+    by_rarity = Window.partitionBy("node").orderBy(F.asc_nulls_first("n_holders"), "shingle")
     rarest = (
-        common.look_up(shingles, "shingle")
+        _join_counted(shingles, common, "left")
         .withColumn("rest", F.col("size") + 1 - F.row_number().over(by_rarity))
         .where(100 * F.col("rest") >= percent * F.col("size"))
-        .drop("count")
+        .drop("n_holders")
     )
     rarest = materialize(rarest, "rarest")
     holder = F.struct((F.col("size") - F.col("rest")).alias("n_rarer"), "node", "size", "rest")
-    hubs = rarest.groupBy("shingle").agg(F.min(holder).alias("hub"), F.count("*").alias("n_holders"))
-    hubs = store(hubs.where(F.col("n_holders") > 1), "hubs")
-    postings = hubs.look_up(rarest, "shingle", "inner")
+    hubs = rarest.groupBy("shingle").agg(F.min(holder).alias("hub"), n_holders)
+    postings = _join_counted(rarest, hubs.where(F.col("n_holders") > 1), "inner")
     return materialize(postings.where(F.col("node") != F.col("hub.node")), "postings")
 
 
+def _join_counted(shingles: DataFrame, counts: DataFrame, how: str) -> DataFrame:
+    """Join shingles to a table of their ``n_holders``, which also tells which of them to salt."""
+    counts = materialize(counts, "holders")
+    n_rows = counts.agg(F.zeroifnull(F.sum("n_holders"))).first()[0]
+    return counted_join_key(counts, "shingle", "n_holders", n_rows).join(shingles, counts, how)
+
+
 def _link(sets: DataFrame, postings: DataFrame, percent: int) -> Stored:
     """``(node, label)`` for the nodes that have links, with one label per component."""
     pairs = _candidates(postings.withColumnRenamed("hub", "other"), percent)
