@@ -5,25 +5,30 @@ single crawler or shared account can have rated every business. So each business
 ratings of its few raters with the longest histories. Only the remaining ratings are matched, tile
 by tile; held-back ones are looked up afterwards, and only for links that turn out to matter.
 
-Nothing is missed. All businesses rank their raters in the same order, so if each holds back d
-ratings, a link loses at most its d top-ranked common raters. A link with t common raters still
-shows t - d of them among the matched ratings. This is the prefix filter of set similarity joins
-(Chaudhuri, Ganti and Kaushik, 2006).
+Nothing is missed. All businesses rank their raters in the same order, so if neither end holds back
+over d ratings, a link loses at most its d top-ranked common raters. A link with t common raters
+still shows t - d of them among the matched ratings. This is the prefix filter of set similarity
+joins (Chaudhuri, Ganti and Kaushik, 2006).
+
+Businesses that no wanted link can end at, such as those with too few raters, leave before the join.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.columns import BUSINESS, LINK, NEIGHBOUR, PAIR, USER
 from starcast.functions.pearson import SUMS, co_rating_sums
 from starcast.operators.matrix import RatingMatrix
 from starcast.operators.ranking import top_k
-from starcast.operators.skew import tiled_self_join
+from starcast.operators.skew import only_asked, tiled_self_join
 from starcast.settings import tile_size
 from starcast.sources.scratch import materialize
 
 MIN_SUPPORT = 10
 
+# A history is long beyond one tile, and giant beyond so many.
+_GIANT_TILES = 8
+
 
 class CoRatings:
     """Common raters of links, where ``business_id <= neighbour_id``. A business links to itself.
@@ -44,56 +49,72 @@ class CoRatings:
         self._matrix = matrix
         self._min_support = min_support
         self._touching = touching
-        # With half, a link is looked up only after as many matches as its lookups cost per side.
-        self._n_held_back = min_support // 2
+        self._ratings = matrix.latest
+        if touching is not None:
+            raters = matrix.by_business.join(matrix.latest, touching, "left_semi")
+            raters = materialize(raters.select(USER).distinct(), "raters")
+            self._ratings = only_asked(matrix.latest, raters, USER)
         self._long_histories = self._find_long_histories()
 
     def supported_sums(self) -> DataFrame:
         """The ``SUMS`` of every link with at least ``min_support`` common raters."""
-        reachable = F.col("support") + self._n_held_back >= self._min_support
-        candidates = materialize(_summed(self._matched()).where(reachable), "candidate-links")
+        rated_enough = self._matrix.businesses.where(F.col("n_raters") >= self._min_support)
+        matched = _summed(self._matched(rated_enough), F.max("n_held").alias("n_held"))
+        reachable = matched.where(F.col("support") + F.col("n_held") >= self._min_support)
+        candidates = materialize(reachable.drop("n_held"), "candidate-links")
         complete = _combined(candidates, _summed(self._looked_up(candidates)))
         return complete.where(F.col("support") >= self._min_support)
 
     def sums_of(self, links: DataFrame) -> DataFrame:
         """The ``SUMS`` of those of the given distinct links that have any common rater."""
-        matched = _summed(self._matched()).join(links.select(LINK), LINK)
+        matched = _summed(self._matched(_ends(links))).join(links.select(LINK), LINK)
         return _combined(matched, _summed(self._looked_up(links)))
 
     def raters_of(self, links: DataFrame) -> DataFrame:
         """Each of the given distinct links once per common rater, with ``user_id, x, y``."""
         by_link = self._matrix.by_business + self._matrix.by_neighbour
-        return by_link.join(self._matched().unionByName(self._looked_up(links)), links, "inner")
+        matched = self._matched(_ends(links)).drop("n_held")
+        return by_link.join(matched.unionByName(self._looked_up(links)), links, "inner")
 
     def _find_long_histories(self) -> DataFrame:
-        """The ratings of users whose history exceeds one tile, marked if they are held back."""
-        matrix = self._matrix
-        is_long = F.col("n_businesses") > tile_size(matrix.latest.sparkSession)
-        users = materialize(matrix.users.where(is_long).select(USER, "n_businesses"), "busy-users")
-        ratings = matrix.by_user.join(matrix.latest, users, "inner")
-        order = [F.desc("n_businesses"), USER]
-        longest = top_k(ratings, [BUSINESS], order, self._n_held_back, "place")
-        marked = ratings.join(longest.select(*PAIR, "place"), PAIR, "left").select(
-            *PAIR, "score", "n_businesses", F.col("place").isNotNull().alias("held_back")
+        """The ratings of users whose history exceeds one tile, marked if they are held back.
+
+        Up to half the support is held back of any long histories: a link is then looked up only
+        after as many matches as its lookups cost. Giant ones are worth all but one.
+        """
+        matrix, length = self._matrix, F.col("n_businesses")
+        tile = tile_size(matrix.latest.sparkSession)
+        users = materialize(matrix.users.where(length > tile).select(USER, length), "busy-users")
+        ratings = matrix.by_user.join(self._ratings, users, "inner")
+        longest = top_k(ratings, [BUSINESS], [length.desc(), USER], self._min_support - 1, "place")
+        is_held = (F.col("place") <= self._min_support // 2) | (length > _GIANT_TILES * tile)
+        marked = ratings.join(longest.where(is_held).select(*PAIR, "place"), PAIR, "left").select(
+            *PAIR, "score", length, F.col("place").isNotNull().alias("held_back")
         )
         return materialize(marked, "long-histories")
 
-    def _matched(self) -> DataFrame:
-        """The co-ratings of which neither rating is held back."""
-        ratings = self._matrix.latest.join(self._long_histories.drop("score"), PAIR, "left")
+    def _matched(self, businesses: DataFrame) -> DataFrame:
+        """The co-ratings among some businesses of which neither rating is held back.
+
+        ``n_held`` is the most common raters that holding back can have hidden from the link.
+        """
+        held = self._long_histories.groupBy(BUSINESS).agg(F.count_if("held_back").alias("n_held"))
+        businesses = businesses.select(BUSINESS).join(held, BUSINESS, "left").fillna(0)
+        wanted = None if self._touching is None else "touched"
+        if wanted:
+            touched = self._touching.select(BUSINESS, F.lit(True).alias(wanted))
+            businesses = businesses.join(touched, BUSINESS, "left").fillna(False)
+
+        ratings = self._ratings.join(self._long_histories.drop("score"), PAIR, "left")
         ratings = ratings.where(~F.col("held_back").eqNullSafe(True)).drop("held_back")
-        is_wanted = F.lit(True)
-        if self._touching is not None:
-            touched = self._touching.select(BUSINESS, F.lit(True).alias("touched"))
-            ratings = self._matrix.by_business.join(ratings, touched)
-            is_wanted = F.col("a.touched") | F.col("b.touched")
-        matches = tiled_self_join(ratings, USER, BUSINESS, F.col("n_businesses"))
-        return matches.where(is_wanted).select(
+        ratings = self._matrix.by_business.join(ratings, materialize(businesses, "ends"), "inner")
+        return tiled_self_join(ratings, USER, BUSINESS, F.col("n_businesses"), wanted).select(
             F.col("a")[BUSINESS].alias(BUSINESS),
             F.col("b")[BUSINESS].alias(NEIGHBOUR),
             USER,
             F.col("a.score").alias("x"),
             F.col("b.score").alias("y"),
+            F.greatest("a.n_held", "b.n_held").alias("n_held"),
         )
 
     def _looked_up(self, links: DataFrame) -> DataFrame:
@@ -131,8 +152,12 @@ def one_way(links: DataFrame) -> DataFrame:
     return links.select(*ends).distinct()
 
 
-def _summed(co_ratings: DataFrame) -> DataFrame:
-    return co_ratings.groupBy(LINK).agg(*co_rating_sums(F.col("x"), F.col("y")))
+def _ends(links: DataFrame) -> DataFrame:
+    return links.select(F.explode(F.array(*LINK)).alias(BUSINESS)).distinct()
+
+
+def _summed(co_ratings: DataFrame, *more: Column) -> DataFrame:
+    return co_ratings.groupBy(LINK).agg(*co_rating_sums(F.col("x"), F.col("y")), *more)
 
 
 def _combined(sums: DataFrame, more_sums: DataFrame) -> DataFrame:

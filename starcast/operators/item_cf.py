@@ -5,10 +5,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.columns import LINK, NEIGHBOUR, PAIR
+from starcast.columns import LINK, NEIGHBOUR, PAIR, USER
 from starcast.functions.numeric import comparable, zero_if_noise
 from starcast.operators.baselines import fallback_prediction
-from starcast.operators.co_ratings import MIN_SUPPORT, CoRatings, both_ways
+from starcast.operators.co_ratings import MIN_SUPPORT, CoRatings, both_ways, one_way
 from starcast.operators.matrix import RatingMatrix
 from starcast.operators.ranking import top_k
 from starcast.operators.requested_pairs import RequestedPairs, history_key, with_history
@@ -19,6 +19,7 @@ from starcast.operators.similarity import (
     positive_neighbours,
     running_weights,
 )
+from starcast.operators.skew import ManyToManyKey, only_asked
 from starcast.sources.outputs import write_table
 from starcast.sources.scratch import materialize
 
@@ -57,28 +58,38 @@ class ItemCF:
     ) -> "ItemCF":
         """Weigh the links that have at least ``min_support`` common raters.
 
-        ``only_for`` promises that no other pairs will be asked for. That matters when a single
-        common rater is enough: all links would then be every two businesses of every history.
+        ``only_for`` promises that no other pairs will be asked for, so that only links of the
+        requested businesses are searched. Where a single common rater is enough, all links would
+        otherwise be every two businesses of every history.
         """
         if min_support is None:
             min_support = weighting.default_min_support
         if k < 1 or min_support < 1:
             raise ValueError("k and min_support must be at least 1")
 
-        if only_for is not None and min_support == 1:
-            co_ratings = CoRatings(matrix)
-            sums = co_ratings.sums_of(only_for.needed_links())
-        else:
-            co_ratings = CoRatings(matrix, min_support)
-            sums = co_ratings.supported_sums()
+        if only_for and min_support == 1 and weighting is not Weighting.RUNNING:
+            return cls.from_sums(matrix, only_for.needed_sums(), weighting, k)
+        co_ratings = CoRatings(matrix, min_support, only_for and only_for.businesses())
+        sums = co_ratings.supported_sums()
+        if weighting is not Weighting.RUNNING:
+            return cls.from_sums(matrix, sums, weighting, k)
+
+        if only_for:
+            sums = _used_by(only_for, materialize(sums, "sums"))
+        best = top_k(running_weights(sums, co_ratings), LINK, [F.desc("weight")], k, "place")
+        links = best.groupBy(*LINK, "support").agg(F.collect_list("weight").alias("weights"))
+        return cls(matrix, materialize(both_ways(links), "links"), k)
 
+    @classmethod
+    def from_sums(
+        cls, matrix: RatingMatrix, sums: DataFrame, weighting: Weighting, k: int = N_NEIGHBOURS
+    ) -> "ItemCF":
+        """Weigh links whose sums are known. The same sums serve both weightings that allow it."""
         if weighting is Weighting.RUNNING:
-            best = top_k(running_weights(sums, co_ratings), LINK, [F.desc("weight")], k, "place")
-            links = best.groupBy(*LINK, "support").agg(F.collect_list("weight").alias("weights"))
-        else:
-            is_corated = weighting is Weighting.CORATED
-            weighed = corated_weights(sums) if is_corated else all_ratings_weights(sums, matrix)
-            links = weighed.select(*LINK, "support", F.array("weight").alias("weights"))
+            raise ValueError("running weights need the common raters, not only their sums")
+        is_corated = weighting is Weighting.CORATED
+        weighed = corated_weights(sums) if is_corated else all_ratings_weights(sums, matrix)
+        links = weighed.select(*LINK, "support", F.array("weight").alias("weights"))
         return cls(matrix, materialize(both_ways(links), "links"), k)
 
     @classmethod
@@ -124,13 +135,9 @@ class ItemCF:
         Columns: the pair, its ``least_support``, ``neighbour_rank``, ``neighbour_id``, and that
         neighbour's ``score``, ``weight`` and ``support``. A business rated twice can count twice.
         """
-        # A history longer than the business's list of links cannot pass, so it is not expanded.
-        hopeful = requested.with_link_counts(self.links).where("n_businesses <= n_links")
-        by_user = history_key(hopeful)
-        rated_once = with_history(hopeful, self.matrix.latest, by_user)
-        supported = _fully_supported(requested.with_links(rated_once, self.links))
-
-        rated = with_history(supported, self.matrix.history, by_user)
+        supported, by_user = _fully_supported(requested, self.links)
+        history = only_asked(self.matrix.history, requested.pairs, USER)
+        rated = with_history(supported, history, by_user)
         useful_copies = F.least("copies", F.lit(self.k)).cast("int")
         weight = F.explode(F.flatten(F.array_repeat("weights", useful_copies)))
         candidates = requested.with_links(rated, self.links).select(
@@ -175,8 +182,7 @@ def predict_from_agreeing_neighbours(
 
 def support_report(requested: RequestedPairs, min_support: int = MIN_SUPPORT) -> DataFrame:
     """Per pair ``(n_history, min_support, n_weak, passed)``: how far it is from full support."""
-    matrix = requested.matrix
-    supports = CoRatings(matrix).sums_of(requested.needed_links()).select(*LINK, "support")
+    supports = requested.needed_sums().select(*LINK, "support")
     linked = (
         requested.rated_neighbours(materialize(both_ways(supports), "supports"))
         .groupBy(PAIR)
@@ -206,14 +212,27 @@ def neighbour_average(k: int | None = None) -> Column:
     return zero_if_noise(F.try_divide(F.sum(weight * F.col("score")), F.sum(F.abs(weight))))
 
 
-def _fully_supported(linked: DataFrame) -> DataFrame:
-    """The pairs with a link to every business in the history, and their ``least_support``."""
-    return (
-        linked.groupBy(*PAIR, "n_businesses")
+def _fully_supported(
+    requested: RequestedPairs, links: DataFrame
+) -> tuple[DataFrame, ManyToManyKey]:
+    """The pairs with a link to every business in the history, and their ``history_key``."""
+    # A history longer than the business's list of links cannot pass, so it is not expanded.
+    hopeful = requested.with_link_counts(links).where("n_businesses <= n_links")
+    by_user = history_key(hopeful)
+    supported = (
+        requested.with_links(with_history(hopeful, requested.matrix.latest, by_user), links)
+        .groupBy(*PAIR, "n_businesses")
         .agg(F.count("*").alias("n_linked"), F.min("support").alias("least_support"))
         .where("n_linked = n_businesses")
-        .select(*PAIR, "least_support")
     )
+    return supported.select(*PAIR, "least_support"), by_user
+
+
+def _used_by(requested: RequestedPairs, sums: DataFrame) -> DataFrame:
+    """The sums of the links from which some request will be answered."""
+    supported, by_user = _fully_supported(requested, both_ways(sums.select(*LINK, "support")))
+    used = one_way(with_history(supported, requested.matrix.latest, by_user))
+    return sums.join(used, LINK, "left_semi")
 
 
 def _strongest(candidates: DataFrame, k: int) -> DataFrame:

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.columns import BUSINESS, NEIGHBOUR, PAIR, USER
-from starcast.operators.co_ratings import one_way
+from starcast.operators.co_ratings import CoRatings, one_way
 from starcast.operators.matrix import RatingMatrix
-from starcast.operators.skew import ManyToManyKey, join_keys, many_to_many_key
+from starcast.operators.skew import ManyToManyKey, join_keys, many_to_many_key, only_asked
 from starcast.sources.scratch import materialize
 
 
@@ -22,9 +22,10 @@ class RequestedPairs:
         self.matrix = matrix
         self._requests = requests
         self._by_user, self._by_business, self._by_pair = join_keys(requests, USER, BUSINESS, PAIR)
-        users = matrix.users.select(USER, "n_businesses", "user_mean")
+        users = only_asked(matrix.users.select(USER, "n_businesses", "user_mean"), requests, USER)
+        businesses = matrix.businesses.select(BUSINESS, "business_mean")
         pairs = self._by_user.join(requests.select(PAIR).distinct(), users)
-        pairs = self._by_business.join(pairs, matrix.businesses.select(BUSINESS, "business_mean"))
+        pairs = self._by_business.join(pairs, only_asked(businesses, requests, BUSINESS))
         self.pairs = materialize(pairs, "requested-pairs")
 
     def answer(self, per_pair: DataFrame) -> DataFrame:
@@ -35,18 +36,26 @@ class RequestedPairs:
 
     def with_link_counts(self, links: DataFrame) -> DataFrame:
         """The pairs whose business has any of the directed links, with their number ``n_links``."""
+        links = only_asked(links, self.pairs, BUSINESS)
         counts = links.groupBy(BUSINESS).agg(F.count("*").alias("n_links"))
         return materialize(self._by_business.join(self.pairs, counts, "inner"), "linked-pairs")
 
     def with_links(self, rated: DataFrame, links: DataFrame) -> DataFrame:
         """Join the rows of ``with_history`` to the directed link from business to neighbour."""
+        links = only_asked(links, self.pairs, BUSINESS)
         return (self._by_business + self.matrix.by_neighbour).join(rated, links, "inner")
 
-    def needed_links(self) -> DataFrame:
-        """The distinct links between a requested business and one that its user has rated."""
+    def businesses(self) -> DataFrame:
+        """The distinct businesses that some known user asks for."""
+        asked = self.pairs.where(F.col("n_businesses").isNotNull()).select(BUSINESS).distinct()
+        return materialize(asked, "requested-businesses")
+
+    def needed_sums(self) -> DataFrame:
+        """The sums of the links between a requested business and one that its user has rated."""
         known = self.pairs.where(F.col("business_mean").isNotNull())
         rated = with_history(known.select(PAIR), self.matrix.latest, history_key(known))
-        return materialize(one_way(rated), "needed-links")
+        links = materialize(one_way(rated), "needed-links")
+        return CoRatings(self.matrix, touching=self.businesses()).sums_of(links)
 
     def rated_neighbours(self, links: DataFrame) -> DataFrame:
         """Each pair once per directed link to a business that its user has rated, with the score.

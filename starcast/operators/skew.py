@@ -175,34 +175,64 @@ def look_up(rows: DataFrame, *lookups: tuple[Key, DataFrame]) -> DataFrame:
     """Left-join rows to each ``(key, table)``, keeping the rows' own columns first."""
     joined = rows
     for key, (_, table) in zip(join_keys(rows, *(key for key, _ in lookups)), lookups):
-        joined = key.join(joined, table)
+        joined = key.join(joined, only_asked(table, rows, key.columns))
     return joined.select(*rows.columns, *(c for c in joined.columns if c not in rows.columns))
 
 
-def tiled_self_join(members: DataFrame, group: str, member: str, size: Column) -> DataFrame:
+def only_asked(table: DataFrame, rows: DataFrame, key: Key) -> DataFrame:
+    """A table that joins to the rows like the given one, but is cut down first if they are few.
+
+    Spark cannot broadcast the side of a join whose rows all stay, so a small batch would have the
+    whole table shuffled for it. A semi-join can broadcast the batch, if it is under the threshold.
+    """
+    columns = list(_columns_of(key))
+    keys = rows.select(columns)
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    is_worthwhile = _estimated_bytes(table) > threshold and _estimated_bytes(keys) <= threshold
+    return table.join(keys, columns, "left_semi").select(table.columns) if is_worthwhile else table
+
+
+def tiled_self_join(
+    members: DataFrame, group: str, member: str, size: Column, wanted: str | None = None
+) -> DataFrame:
     """Match the members of each group as structs ``a`` and ``b``, where ``a.member <= b.member``.
 
     A group of ``size`` members is cut into blocks of about the tile size, and each two blocks
     meet under a join key of their own. No task therefore holds more of a group than two blocks
     at a time. A null size stands for a group that fits one block.
+
+    If ``wanted`` names a flag, one side of the join holds only the flagged members, so two members
+    without it never meet.
     """
     spark = members.sparkSession
     n_blocks = F.coalesce(F.ceil(size / tile_size(spark)).cast("int"), F.lit(1))
     own, partner = F.col("_block"), F.col("_partner")
     tile = [group, "_low", "_high"]
-    copies = (
-        members.withColumn("_block", _bucket([member], n_blocks))
-        .withColumn("_partner", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
-        .withColumns({"_low": F.least(own, partner), "_high": F.greatest(own, partner)})
-        # The join puts out far more than it reads, so partitions must not be merged by input size.
-        .repartition(shuffle_partitions(spark), *tile)
-    )
+
+    def copies(rows: DataFrame) -> DataFrame:
+        return (
+            rows.withColumn("_block", _bucket([member], n_blocks))
+            .withColumn("_partner", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
+            .withColumns({"_low": F.least(own, partner), "_high": F.greatest(own, partner)})
+            # The join puts out far more than it reads, so partitions must not be merged by size.
+            .repartition(shuffle_partitions(spark), *tile)
+        )
+
     across_blocks = (F.col("a._block") != F.col("b._block")) | (F.col("_low") == F.col("_high"))
     in_order = F.col(f"a.{member}") <= F.col(f"b.{member}")
     fields = [name for name in members.columns if name != group]
-    sides = (F.struct(*(f"{side}.{name}" for name in fields)).alias(side) for side in "ab")
-    matched = copies.alias("a").join(_never_broadcast(copies.alias("b")), tile)
-    return matched.where(across_blocks & in_order).select(group, *sides)
+    a, b = (F.struct(*(f"{side}.{name}" for name in fields)) for side in "ab")
+    left = right = copies(members)
+    if wanted:
+        left = copies(members.where(wanted))
+        a, b = F.when(in_order, a).otherwise(b), F.when(in_order, b).otherwise(a)
+    is_first_meeting = in_order | ~F.col(f"b.{wanted}") if wanted else in_order
+    matched = left.alias("a").join(_never_broadcast(right.alias("b")), tile)
+    return matched.where(across_blocks & is_first_meeting).select(group, a.alias("a"), b.alias("b"))
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def _never_broadcast(side: DataFrame) -> DataFrame:
