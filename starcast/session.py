@@ -15,12 +15,7 @@ _STARTUP = {
 }
 
 # These apply unless the deployment has set them.
-_DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-}
+_DEFAULTS = {"spark.sql.session.timeZone": "UTC"}
 
 
 def open_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:

@@ -1,8 +1,9 @@
 """Running a stream into a versioned table."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.settings import poll_interval
@@ -11,6 +12,9 @@ from starcast.sources.versioned_table import VersionedTable
 
 Step = Callable[[DataFrame, int], DataFrame]
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def maintain(
     table: VersionedTable, stream: DataFrame, step: Step, output_mode: str = "append"
@@ -34,13 +38,14 @@ def maintain(
 
     interval = poll_interval(spark)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    query = (
-        stream.writeStream.outputMode(output_mode)
-        .foreachBatch(handle)
-        .option("checkpointLocation", f"{table.path}/_checkpoint")
-        .trigger(**trigger)
-        .start()
-    )
+    with _state_off_heap(spark):
+        query = (
+            stream.writeStream.outputMode(output_mode)
+            .foreachBatch(handle)
+            .option("checkpointLocation", f"{table.path}/_checkpoint")
+            .trigger(**trigger)
+            .start()
+        )
     try:
         query.awaitTermination()
     finally:
@@ -59,3 +64,16 @@ def add_to_totals(table: VersionedTable, increments: DataFrame) -> DataFrame:
     stored = table.read().select(increments.columns).join(increments, table.key, "left_semi")
     totals = (F.sum(name).alias(name) for name in increments.columns if name not in table.key)
     return increments.unionByName(stored).groupBy(table.key).agg(*totals)
+
+
+@contextmanager
+def _state_off_heap(spark: SparkSession) -> Iterator[None]:
+    """Make streams started inside the block use RocksDB, unless the session has chosen a store."""
+    if spark.conf.get(_STATE_STORE, None) is not None:
+        yield
+        return
+    spark.conf.set(_STATE_STORE, _ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_STATE_STORE)

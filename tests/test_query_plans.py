@@ -5,8 +5,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from starcast.columns import PAIR
 from starcast.operators.ranking import top_k
-from starcast.operators.skew import tiled_self_join
+from starcast.operators.skew import look_up, tiled_self_join
+from starcast.operators.updates import UPDATE_ORDER, newer_rows, open_rating_table
 from starcast.plans import catalog, features, ratings
 from starcast.sources import scratch
 from tests.comparison import executed_plan
@@ -30,6 +32,33 @@ def test_self_join_shuffles_its_rows_once(spark, small_data):
     assert "ReusedExchange" in executed_plan(matches)
 
 
+def rows_moved(rows):
+    """Run a query, and count the rows that it shuffles or broadcasts."""
+
+    def below(node):
+        counter = node.metrics().get("shuffleRecordsWritten")
+        if node.nodeName() == "BroadcastExchange":
+            counter = node.metrics().get("numOutputRows")
+        children = [node.children().apply(n) for n in range(node.children().size())]
+        return sum(map(below, children)) + (counter.get().value() if counter.isDefined() else 0)
+
+    rows.collect()
+    return below(rows._jdf.queryExecution().executedPlan())
+
+
+def test_ten_rows_do_not_move_the_stored_table(spark, medium_data, configure, tmp_path):
+    table = open_rating_table(spark, str(tmp_path), ratings.clean_ratings(spark, medium_data))
+    update = {"rated_at": F.current_timestamp(), "update_id": F.lit(1).cast("long")}
+    updates = scratch.materialize(table.read().limit(10).withColumns(update), "updates")
+    table.upsert(updates.orderBy(PAIR).limit(3))
+    configure({"spark.sql.autoBroadcastJoinThreshold": 20_000, "spark.sql.adaptive.enabled": False})
+
+    changes = newer_rows(table.read(), updates, PAIR, UPDATE_ORDER)
+    assert changes.count() == 7 and table.read().count() > 20_000
+    assert 0 < rows_moved(changes) < 100
+    assert 0 < rows_moved(look_up(updates.select(PAIR), (PAIR, table.read()))) < 100
+
+
 @pytest.mark.parametrize("job", ["item_cf_job", "training_feature_table", "ingest_user_json"])
 def test_every_step_runs_in_the_jvm_and_forces_no_broadcast(
     spark, small_data, configure, monkeypatch, job
