@@ -41,8 +41,7 @@ def account_age(member_since: Column, as_of: date = AGE_AS_OF) -> Column:
 
 
 def checkin_total(time_slots: Column) -> Column:
-    """The sum of a map's non-null counts: 0 if it has none, null for a null map."""
-    zero = F.lit(0).cast("long")
-    return F.aggregate(
-        F.map_values(time_slots), zero, lambda total, n: F.try_add(total, F.coalesce(n, zero))
-    )
+    """The sum of a map's non-null counts: 0 if it has none, null for a null map or an overflow."""
+    zero = F.lit(0).cast("decimal(38, 0)")
+    total = F.aggregate(F.map_values(time_slots), zero, lambda total, n: total + F.zeroifnull(n))
+    return total.try_cast("long")

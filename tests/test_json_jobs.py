@@ -1,13 +1,16 @@
 """The jobs that read JSON agree with Python's own parser, line by line."""
 
 import json
+import math
 
 import pyarrow.parquet as pq
 import pytest
 
+from starcast.operators import ingest
+from starcast.operators.attributes import flatten_attributes
 from starcast.operators.features import derive_user_features
 from starcast.plans import features, ingestion, maintenance
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, executed_plan
 
 BUSINESS_FIELDS = {"stars": float, "review_count": int, "is_open": int}
 USER_FIELDS = {
@@ -127,6 +130,43 @@ def test_flat_attributes(spark, data):
     assert_same_rows(features.business_attributes_flat(spark, data), expected)
 
 
+def test_flat_attributes_keep_numbers_as_written_without_leaving_the_jvm(spark):
+    attributes = (
+        '{"huge": 1e400, "list": [1e400, "it\'s 2", {"k": -0.50}],'
+        ' "long": 0.12345678901234567890123,'
+        ' "text": "{\\"a\\": 1}", "gone": {"a": {}, "b": null}, "deep": '
+        + '{"d": ' * 40
+        + "true"
+        + "}" * 41
+    )
+    businesses = spark.createDataFrame([("b", attributes)], ["business_id", "attributes"])
+    leaves = flatten_attributes(businesses)
+    assert dict(leaves.drop("business_id").collect()) == {
+        "huge": "1e400",
+        "list": '[1e400,"it\'s 2",{"k":-0.50}]',
+        "long": "0.12345678901234567890123",
+        "text": '{"a": 1}',
+        "deep" + ".d" * 40: "true",
+    }
+    assert "Python" not in executed_plan(leaves)
+
+
+def test_types_follow_the_tokens_and_totals_do_not_depend_on_key_order(spark):
+    def inbox(kind, *fields):
+        lines = [(n, "f", kind, '{"business_id": "b", ' + text) for n, text in enumerate(fields)]
+        return spark.createDataFrame(lines, ["line_id", "file_name", "kind", "raw_line"])
+
+    # The last two lines are damaged on purpose.
+    lines = '"stars": 1e400}', '"stars": "1"}', '"is_open": 1e0}', '"a": 1},{}]', '"a": 1}] junk'
+    parsed = ingest.parse_business_lines(inbox("business", *lines)).orderBy("line_id").collect()
+    assert [line.status for line in parsed] == ["ok", *["bad_type"] * 2, *["malformed"] * 2]
+    assert parsed[0].stars == math.inf
+
+    slots = '"time_slots": {"a": 9223372036854775807, "b": 1'
+    parsed = ingest.parse_checkin_lines(inbox("checkin", slots + ', "c": -5}}', slots + "}}"))
+    assert_same_rows(parsed.select("line_id", "checkin"), [(0, 9223372036854775803), (1, None)])
+
+
 def test_attribute_flags(spark, data):
     expected = []
     for business in read(data, "businesses"):
