@@ -120,11 +120,26 @@ def rater_maps(matrix: RatingMatrix, shard_size: int = 1000) -> DataFrame:
     )
 
 
+def history_shards(matrix: RatingMatrix, shard_size: int = 1000) -> DataFrame:
+    """``(user_id, n_shards, shard, history)``: parts of about ``shard_size`` businesses each.
+
+    A part lists ``(business_id, score, copies)`` in order, so that a pair's equal ratings are one
+    entry. A business is in the shard ``crc32(business_id) mod n_shards``.
+    """
+    n_shards = F.ceil(F.col("n_businesses") / shard_size).alias("n_shards")
+    return (
+        matrix.by_user.join(matrix.history, matrix.users.select(USER, n_shards))
+        .groupBy(USER, "n_shards", F.pmod(F.crc32(BUSINESS), "n_shards").alias("shard"))
+        .agg(F.sort_array(F.collect_list(F.struct(BUSINESS, "score", "copies"))).alias("history"))
+    )
+
+
 def history_lists(ratings: DataFrame) -> DataFrame:
     """``(user_id, history, n_ratings, n_businesses)`` with all ratings in one sorted array.
 
-    This is an export format, and the only place where a whole history meets in one row. Equal
-    ratings travel as one counted entry and are spelled out at the very end.
+    This is an export format, and the only place where a whole history meets in one row; prefer
+    ``history_shards`` if a history can outgrow a task. Equal ratings travel as one counted entry
+    and are spelled out at the very end.
     """
     counted = (
         _counted_ratings(ratings)

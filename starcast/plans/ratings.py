@@ -6,10 +6,16 @@ from pyspark.sql import functions as F
 from starcast.columns import BUSINESS, PAIR, USER
 from starcast.operators import ids, inventory
 from starcast.operators.cleaning import is_rating, is_request
-from starcast.operators.matrix import history_lists, latest_per_pair, rater_maps, score_stats
+from starcast.operators.matrix import (
+    history_lists,
+    history_shards,
+    latest_per_pair,
+    rater_maps,
+    score_stats,
+)
 from starcast.operators.tabulate import stack
 from starcast.plans.inputs import Data, Inputs
-from starcast.sources.outputs import write_table
+from starcast.sources.outputs import table_once
 from starcast.sources.scratch import scratch_path
 
 
@@ -48,6 +54,11 @@ def user_histories(spark: SparkSession, data: Data) -> DataFrame:
     return history_lists(Inputs(spark, data).ratings)
 
 
+def user_history_shards(spark: SparkSession, data: Data) -> DataFrame:
+    """Export each user's history as sorted lists, sharded to a bounded size."""
+    return history_shards(Inputs(spark, data).matrix)
+
+
 def user_rating_stats(spark: SparkSession, data: Data) -> DataFrame:
     """Measure the level and spread of all the scores that each user gave."""
     return score_stats(Inputs(spark, data).ratings, USER, "n_ratings")
@@ -105,12 +116,15 @@ def id_dictionaries(spark: SparkSession, data: Data) -> DataFrame:
 def recode_ratings(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Store the ratings under integer ids, and return them with the text ids restored.
 
-    Writes the tables ``dictionary`` and ``ratings``; the result is read from those alone.
+    Writes the tables ``dictionary`` and ``ratings``; the result is read from those alone. A rerun
+    writes only those that the folder still lacks.
     """
     inputs = Inputs(spark, data)
     folder = output or scratch_path(spark, "recoded")
-    dictionary = write_table(_dictionary(inputs), f"{folder}/dictionary")
-    encoded = write_table(ids.encode_ids(inputs.ratings, dictionary), f"{folder}/ratings")
+    dictionary = table_once(spark, f"{folder}/dictionary", lambda: _dictionary(inputs))
+    encoded = table_once(
+        spark, f"{folder}/ratings", lambda: ids.encode_ids(inputs.ratings, dictionary)
+    )
     restored = ids.decode_ids(encoded, dictionary)
     return restored.select("line_no", "user_idx", "business_idx", "score", *PAIR)
 

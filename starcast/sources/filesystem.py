@@ -42,6 +42,18 @@ def finished_folders(spark: SparkSession, parent: str) -> list[str]:
     return [marker.rpartition("/")[0] for marker in glob(spark, parent, f"*/{_FINISHED}")]
 
 
+def is_finished(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder has been written in full."""
+    return exists(spark, f"{folder}/{_FINISHED}")
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder an unused name on the same file system."""
+    filesystem, location = resolve(spark, path)
+    if exists(spark, new_path) or not filesystem.rename(location, resolve(spark, new_path)[1]):
+        raise FileExistsError(f"{path} cannot become {new_path}")
+
+
 def mark_finished(spark: SparkSession, folder: str) -> None:
     """Record that a folder of several tables has been written in full."""
     filesystem, location = resolve(spark, f"{folder}/{_FINISHED}")

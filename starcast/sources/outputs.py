@@ -5,7 +5,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starcast.sources.filesystem import finished_folders, mark_finished
+from starcast.sources.filesystem import exists, finished_folders, is_finished, mark_finished, rename
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
@@ -14,6 +14,21 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def table_once(spark: SparkSession, path: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """The table at a path, which is computed and written only if no earlier run has finished it.
+
+    The table takes its name once it is complete, so what a crash leaves behind does no harm.
+    """
+    if not is_finished(spark, path):
+        if exists(spark, path):
+            raise FileExistsError(f"{path} holds something other than a finished table")
+        parent, separator, name = path.rstrip("/").rpartition("/")
+        attempt = f"{parent}{separator}_{name}-{uuid.uuid4().hex}"
+        compute().write.parquet(attempt)
+        rename(spark, attempt, path)
+    return spark.read.parquet(path)
+
+
 def write_once(spark: SparkSession, path: str, write: Callable[[str], None]) -> str:
     """The subfolder of a path that ``write`` has filled, now or in an earlier run.
 

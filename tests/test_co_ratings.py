@@ -3,15 +3,19 @@
 from collections import Counter
 from itertools import combinations_with_replacement
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from starcast.columns import LINK
+from starcast.operators import co_ratings as matching
 from starcast.operators.co_ratings import CoRatings
 from starcast.operators.item_cf import predict_item_cf
-from starcast.operators.matrix import RatingMatrix
+from starcast.operators.matrix import RatingMatrix, history_shards
+from starcast.operators.requested_pairs import RequestedPairs
 from starcast.operators.similarity import corated_similarity
+from starcast.plans.inputs import Inputs
 from tests.comparison import assert_same_rows
 
 RATINGS = "line_no BIGINT, user_id STRING, business_id STRING, score DOUBLE"
@@ -59,3 +63,51 @@ def test_giant_history_counts_without_being_paired_up(spark):
     requests = ratings.where("user_id = 'giant'").drop("score")
     branches = predict_item_cf(requests, ratings).groupBy("branch").count()
     assert_same_rows(branches, [("low_support", 200_000)])
+
+
+def rating_everything(spark, n_users, n_businesses):
+    ids = f"string(id % {n_users})", f"string(id div {n_users})"
+    ratings = spark.range(n_users * n_businesses).selectExpr("id", *ids, "id % 5 + 1D")
+    return spark.createDataFrame([], RATINGS).union(ratings)
+
+
+@pytest.fixture
+def n_matches(monkeypatch):
+    """The number of rows that each self-join of ratings has put out."""
+    counts, self_join = [], matching.tiled_self_join
+
+    def counting(*arguments):
+        matches = self_join(*arguments)
+        counts.append(matches.count())
+        return matches
+
+    monkeypatch.setattr(matching, "tiled_self_join", counting)
+    return counts
+
+
+def test_nine_giant_histories_are_not_paired_up(spark, n_matches):
+    """Every business has a tenth rater, so none can be left out for want of raters."""
+    tenth = spark.range(200_000).selectExpr("id", "'tenth' || (id div 2)", "string(id)", "3D")
+    links = corated_similarity(RatingMatrix.of(rating_everything(spark, 9, 200_000).union(tenth)))
+    assert_same_rows(links.groupBy("support").count(), [(10, 100_000)])
+    assert n_matches == [300_000]
+
+
+def test_businesses_with_too_few_raters_are_never_matched(spark, n_matches):
+    assert corated_similarity(RatingMatrix.of(rating_everything(spark, 9, 100))).isEmpty()
+    assert n_matches == [0]
+
+
+def test_few_requests_match_few_rows(spark, medium_data, n_matches):
+    inputs = Inputs(spark, medium_data)
+    for requests in (inputs.requests.orderBy("line_no").limit(10), inputs.requests):
+        predict_item_cf(requests, inputs.ratings)
+    assert 0 < 5 * n_matches[0] < n_matches[1]
+
+
+def test_a_giant_history_gives_bounded_shards_and_only_the_requested_links(spark):
+    ratings = rating_everything(spark, 1, 100_000)
+    matrix = RatingMatrix.of(ratings)
+    sizes = [n for (n,) in history_shards(matrix).select(F.size("history")).collect()]
+    assert sum(sizes) == 100_000 and max(sizes) < 1200
+    assert RequestedPairs(ratings.where("line_no = 7"), matrix).needed_sums().count() == 100_000

@@ -4,7 +4,7 @@ import random
 import zlib
 
 from starcast.operators.components import connected_components
-from starcast.operators.matrix import rater_maps
+from starcast.operators.matrix import history_shards, rater_maps
 from starcast.plans.inputs import Inputs
 from tests.comparison import assert_same_rows
 
@@ -19,6 +19,16 @@ def test_rater_maps_hold_every_rating_in_the_shard_of_its_user(spark, odd_data,
     assert max(len(row.scores) for row in shards) < 3 * 8
 
 
+def test_history_shards_hold_every_rating_in_order(spark, odd_data, as_if_huge):
+    inputs = Inputs(spark, odd_data)
+    shards = history_shards(inputs.matrix, shard_size=4).collect()
+    entries = [(row, *entry) for row in shards for entry in row.history]
+    ratings = [(row.user_id, b, score) for row, b, score, copies in entries for _ in range(copies)]
+    assert_same_rows(ratings, inputs.ratings.drop("line_no"))
+    assert all(zlib.crc32(b.encode()) % row.n_shards == row.shard for row, b, *_ in entries)
+    assert all(row.history == sorted(row.history) for row in shards)
+
+
 def test_components_of_a_long_chain_a_star_and_a_loner(spark, as_if_huge):
     chain = [f"chain{n:03d}" for n in range(120)]
     random.Random(1).shuffle(chain)
