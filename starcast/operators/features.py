@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starcast.columns import BUSINESS, PAIR, USER
 from starcast.functions import profile
-from starcast.functions.numeric import null_if_nan
+from starcast.functions.numeric import leave_one_out_mean, null_if_nan
 from starcast.operators.imputation import fill_with_means
 from starcast.operators.matrix import latest_per_pair, score_stats
 from starcast.operators.skew import look_up, many_to_many_key
@@ -71,6 +71,10 @@ PRESETS = _presets()
 BASE_FEATURES = PRESETS["base"]
 FINAL_FEATURES = PRESETS["final"]
 
+# An experiment damps these features in the ratings of up to so many stars.
+STAR_FEATURES = ["business_stars", "user_average_stars"]
+LOW_SCORE = 2
+
 
 @dataclass(frozen=True)
 class ProfileFeatures:
@@ -79,6 +83,13 @@ class ProfileFeatures:
     businesses: DataFrame
     users: DataFrame
 
+    @classmethod
+    def of(
+        cls, businesses: DataFrame, users: DataFrame, checkins: DataFrame | None
+    ) -> "ProfileFeatures":
+        """Derive the features from the three profile tables."""
+        return cls(derive_business_features(businesses, checkins), derive_user_features(users))
+
     def stored(self, features: Sequence[str]) -> "ProfileFeatures":
         """Only the given features, derived once. Profiles are wide and costly to parse again."""
         businesses = _narrow(self.businesses, BUSINESS, features)
@@ -150,6 +161,12 @@ def scale_where(
     return rows.withColumns({**scaled, "scaled": condition.eqNullSafe(True)})
 
 
+def adjusted_average() -> Column:
+    """The user's published average without one rating of the business's stars."""
+    count, average = F.col("user_review_count"), F.col("user_average_stars")
+    return leave_one_out_mean(count, average, F.col("business_stars")).alias("adjusted_average")
+
+
 class RatingStatFeatures:
     """Features taken from the training ratings instead of the published profiles."""
 

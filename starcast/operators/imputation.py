@@ -1,5 +1,6 @@
 """Filling missing features with their column means."""
 
+import logging
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -8,14 +9,25 @@ from pyspark.sql import functions as F
 from starcast.functions.numeric import null_if_nan
 from starcast.operators.tabulate import tabulate
 
+logger = logging.getLogger(__name__)
+
 FillValues = Mapping[str, float | None]
 
 
 def column_means(
     rows: DataFrame, columns: Sequence[str], default: float | None = 0.0
 ) -> FillValues:
-    """The mean of each column over the rows that have it, or ``default`` if none has."""
-    return rows.agg(*(_mean(name, default).alias(name) for name in columns)).first().asDict()
+    """The mean of each column over the rows that have it, or else ``default`` and a warning."""
+    n_rows, *means = rows.agg(F.count("*"), *(_mean(name, None) for name in columns)).first()
+    for name, mean in zip(columns, means):
+        if n_rows and mean is None:
+            warn_of_missing(name, n_rows)
+    return {name: default if mean is None else mean for name, mean in zip(columns, means)}
+
+
+def warn_of_missing(feature: str, n_rows: int) -> None:
+    """Log that no row has a feature, which mostly means that its source field has another name."""
+    logger.warning("feature %s is missing in all %d rows; is a field misnamed?", feature, n_rows)
 
 
 def filled(name: str, fill_value: float | None) -> Column:
@@ -54,6 +66,18 @@ def missing_value_report(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return tabulate(rows, lines)
 
 
+def coverage_report(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``(feature, n_rows, n_missing, mean_value, is_wholly_missing)`` for each column."""
+    has_none = F.col("n_missing") == F.col("n_rows")
+    return missing_value_report(rows, columns).select(
+        "feature",
+        "n_rows",
+        "n_missing",
+        F.when(~has_none, F.col("fill_value")).alias("mean_value"),
+        (has_none & (F.col("n_rows") > 0)).alias("is_wholly_missing"),
+    )
+
+
 def _known(name: str) -> Column:
     return null_if_nan(F.col(name).cast("double"))
 

@@ -1,4 +1,8 @@
-"""Ranked lists built on a similarity table."""
+"""Ranked lists of businesses, and how well they foresee what users like."""
+
+import math
+from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,10 +11,17 @@ from starcast.columns import BUSINESS, LINK, NEIGHBOUR, PAIR, USER
 from starcast.functions.numeric import comparable
 from starcast.operators.item_cf import N_NEIGHBOURS, neighbour_average
 from starcast.operators.matrix import RatingMatrix
-from starcast.operators.ranking import top_k
+from starcast.operators.ranking import running_totals, running_totals_of_sized_groups, top_k
 from starcast.operators.similarity import positive_neighbours
+from starcast.operators.skew import look_up
+from starcast.operators.tabulate import tabulate
 from starcast.sources.scratch import materialize
 
+RANK = "recommendation_rank"
+
+# The fewest stars that show that a user liked a business.
+LIKED_STARS = 4
+
 
 def nearest_neighbours(similarity: DataFrame, k: int = N_NEIGHBOURS) -> DataFrame:
     """Each business's k neighbours of greatest positive weight, with their ``neighbour_rank``."""
@@ -33,5 +44,73 @@ def recommend(matrix: RatingMatrix, neighbours: DataFrame, n: int = 10) -> DataF
         .join(matrix.latest, PAIR, "left_anti")
     )
     order = [comparable(F.col("prediction")).desc(), comparable(F.col("evidence")).desc(), BUSINESS]
-    ranked = top_k(unrated, [USER], order, n, "recommendation_rank")
-    return ranked.select(USER, "recommendation_rank", BUSINESS, "prediction", "evidence")
+    ranked = top_k(unrated, [USER], order, n, RANK)
+    return ranked.select(USER, RANK, BUSINESS, "prediction", "evidence")
+
+
+def recommend_popular(matrix: RatingMatrix, users: DataFrame, n: int = 10) -> DataFrame:
+    """The n businesses with the most raters that each of some distinct users has not rated.
+
+    No user meets a list of businesses. A user's j-th unrated business has the overall place j plus
+    the number of rated ones before it, and those are counted from the user's own ratings.
+    """
+    ranked = matrix.businesses.withColumns({"chart": F.lit(0), "rarity": -F.col("n_raters")})
+    ranked = running_totals(ranked, ["chart"], ["rarity", BUSINESS], {"place": F.lit(1)})
+    places = materialize(ranked.select(BUSINESS, "place"), "popularity")
+
+    sizes = matrix.users.select(USER, "n_businesses").join(users, USER, "left_semi")
+    rated = matrix.by_business.join(matrix.by_user.join(matrix.latest, sizes, "inner"), places)
+    rated = rated.where(F.col("place") < F.col("n_businesses") + n)
+    counter = {"nth": F.lit(1)}
+    rated = running_totals_of_sized_groups(rated, [USER], ["place"], counter, "n_businesses")
+    n_unrated_before = F.col("place") - F.col("nth")
+    n_skipped = F.array(*(F.count_if(n_unrated_before <= earlier) for earlier in range(n)))
+    lists = (
+        users.select(USER)
+        .join(rated.groupBy(USER).agg(n_skipped.alias("n_skipped")), USER, "left")
+        .withColumn(RANK, F.explode(F.sequence(F.lit(1), F.lit(n))))
+        .withColumn("place", F.col(RANK) + F.zeroifnull(F.element_at("n_skipped", F.col(RANK))))
+    )
+    lists = look_up(materialize(lists.drop("n_skipped"), "places"), ("place", places))
+    return lists.dropna().select(USER, RANK, BUSINESS)
+
+
+def newly_liked(truth: DataFrame, matrix: RatingMatrix) -> DataFrame:
+    """The pairs whose held-out ``truth`` is high, and which the user had not rated before."""
+    liked = truth.where(F.col("truth") >= LIKED_STARS)
+    return liked.join(matrix.latest, PAIR, "left_anti").select(PAIR)
+
+
+def ranking_quality(lists: DataFrame, liked: DataFrame, ks: Sequence[int]) -> DataFrame:
+    """Per k, the reach, precision, recall and NDCG of the first k entries of ranked lists.
+
+    All users with a ``liked`` pair are judged, and one without a list scores 0.
+    """
+    users = liked.groupBy(USER).agg(F.count("*").alias("n_liked"))
+    entries = lists.select(*PAIR, RANK).join(users, USER, "left_semi")
+    entries = materialize(entries.join(liked.withColumn("hit", F.lit(1)), PAIR, "left"), "entries")
+    hits = F.collect_list(F.col(RANK) * F.col("hit")).alias("hits")
+    judged = users.join(entries.groupBy(USER).agg(hits), USER, "left")
+    listed = entries.groupBy(BUSINESS).agg(F.min(RANK).alias("best_rank"))
+    ideal_gains = F.lit(list(accumulate(1 / math.log2(place + 2) for place in range(max(ks)))))
+
+    def line(k: int) -> dict:
+        hits, n_users = F.filter("hits", lambda rank: rank <= k), F.count(USER)
+        n_hits = F.array_size(hits)
+        gain = F.aggregate(hits, F.lit(0.0), lambda total, rank: total + 1 / F.log2(rank + 1))
+        ideal_gain = F.element_at(ideal_gains, F.least("n_liked", F.lit(k)).cast("int"))
+        shares = {
+            "mean_precision": n_hits / k,
+            "mean_recall": n_hits / F.col("n_liked"),
+            "mean_ndcg": gain / ideal_gain,
+        }
+        return {
+            "k": k,
+            "n_users": n_users,
+            "n_served": F.count("hits"),
+            "n_businesses": F.count_if(F.col("best_rank") <= k),
+            "n_hits": F.zeroifnull(F.sum(n_hits)),
+            **{name: F.try_divide(F.zeroifnull(F.sum(s)), n_users) for name, s in shares.items()},
+        }
+
+    return tabulate(judged.unionByName(listed, allowMissingColumns=True), map(line, ks))

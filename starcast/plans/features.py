@@ -4,28 +4,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.columns import PAIR
-from starcast.functions.numeric import leave_one_out_mean
 from starcast.operators.attributes import attribute_flags, flatten_attributes
 from starcast.operators.engagement import engagement_features
 from starcast.operators.features import (
     FEATURE_ORDER,
     FINAL_FEATURES,
+    LOW_SCORE,
     PRESETS,
+    STAR_FEATURES,
     RatingStatFeatures,
+    adjusted_average,
     derive_business_features,
     derive_user_features,
     preset_vectors,
     scale_where,
     with_review_lengths,
 )
-from starcast.operators.imputation import missing_value_report
+from starcast.operators.friends import friendships, with_friend_ratings
+from starcast.operators.imputation import coverage_report, missing_value_report, warn_of_missing
 from starcast.operators.profiling import approx_percentiles, correlation_matrix
 from starcast.operators.tabulate import stack
 from starcast.plans.inputs import Data, Inputs
 from starcast.sources.outputs import write_table
-from starcast.sources.scratch import scratch_path
+from starcast.sources.scratch import materialize, scratch_path
 
-_LOW_SCORE = 2
 _PERCENTILES = (1, 10, 25, 50, 75, 90, 99)
 
 
@@ -69,6 +71,16 @@ def imputation_report(spark: SparkSession, data: Data) -> DataFrame:
     return stack("side", reports)
 
 
+def feature_coverage(spark: SparkSession, data: Data) -> DataFrame:
+    """Check that the profile files yield every feature, and warn of any that no rating gets."""
+    inputs = Inputs(spark, data)
+    featured = inputs.profiles().attach(inputs.ratings, FINAL_FEATURES)
+    report = materialize(coverage_report(featured, FINAL_FEATURES), "coverage")
+    for line in report.where("is_wholly_missing").collect():
+        warn_of_missing(line.feature, line.n_rows)
+    return report
+
+
 def approx_feature_quantiles(spark: SparkSession, data: Data) -> DataFrame:
     """Profile the filled features by approximate percentiles, for ratings and for requests."""
     inputs = Inputs(spark, data)
@@ -95,6 +107,13 @@ def rating_stat_features(spark: SparkSession, data: Data) -> DataFrame:
     return stack("side", {side: stats.filled(rows) for side, rows in inputs.sides.items()})
 
 
+def friend_rating_features(spark: SparkSession, data: Data) -> DataFrame:
+    """Give ratings and requests the number and mean of the scores that the user's friends gave."""
+    inputs = Inputs(spark, data)
+    friends = friendships(inputs.raw("user_profiles"))
+    return with_friend_ratings(stack("side", inputs.sides), friends, inputs.matrix)
+
+
 def review_length_features(spark: SparkSession, data: Data) -> DataFrame:
     """Give each rating the length in code points of every review written for its pair."""
     inputs = Inputs(spark, data)
@@ -106,9 +125,8 @@ def low_score_scaled_features(spark: SparkSession, data: Data) -> DataFrame:
 
     The rule reads the label, so it is for experiments on training rows and never for requests.
     """
-    stars = ["business_stars", "user_average_stars"]
-    rows = Inputs(spark, data).training_rows(stars).drop(*PAIR)
-    return scale_where(rows, F.col("score") <= _LOW_SCORE, stars)
+    rows = Inputs(spark, data).training_rows(STAR_FEATURES).drop(*PAIR)
+    return scale_where(rows, F.col("score") <= LOW_SCORE, STAR_FEATURES)
 
 
 def leave_one_out_user_average(spark: SparkSession, data: Data) -> DataFrame:
@@ -117,8 +135,7 @@ def leave_one_out_user_average(spark: SparkSession, data: Data) -> DataFrame:
     features = ["user_review_count", "user_average_stars", "business_stars"]
     profiles = inputs.profiles(features)
     sides = {side: profiles.filled(rows, features) for side, rows in inputs.sides.items()}
-    adjusted = leave_one_out_mean(*map(F.col, features)).alias("adjusted_average")
-    return stack("side", sides).select("side", "line_no", "user_average_stars", adjusted)
+    return stack("side", sides).select("side", "line_no", "user_average_stars", adjusted_average())
 
 
 def business_attributes_flat(spark: SparkSession, data: Data) -> DataFrame:

@@ -8,12 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starcast.operators.cleaning import true_ratings, usable_ratings, usable_requests
 from starcast.operators.evaluation import with_truth
-from starcast.operators.features import (
-    FINAL_FEATURES,
-    ProfileFeatures,
-    derive_business_features,
-    derive_user_features,
-)
+from starcast.operators.features import FINAL_FEATURES, ProfileFeatures
 from starcast.operators.matrix import RatingMatrix
 from starcast.operators.requested_pairs import RequestedPairs
 from starcast.settings import files_per_batch
@@ -23,13 +18,20 @@ from starcast.sources.tables import read_table, stream_table, table_path
 
 @dataclass(frozen=True)
 class DataFolder:
-    """A folder of tables, and the paths of any tables that are kept elsewhere."""
+    """A folder of tables.
+
+    Attributes:
+        path: The folder.
+        elsewhere: The paths of any tables that are kept outside it.
+        renamed: Per table, the names that declared fields have in its files.
+    """
 
     path: str
     elsewhere: Mapping[str, str] = field(default_factory=dict)
+    renamed: Mapping[str, Mapping[str, str]] = field(default_factory=dict)
 
     def __post_init__(self):
-        if unknown := set(self.elsewhere) - set(SCHEMAS):
+        if unknown := {*self.elsewhere, *self.renamed} - set(SCHEMAS):
             raise ValueError(f"unknown tables {sorted(unknown)}; known are {sorted(SCHEMAS)}")
 
 
@@ -47,12 +49,14 @@ class Inputs:
     def raw(self, name: str) -> DataFrame:
         """A table as it was delivered."""
         if name not in self._tables:
-            self._tables[name] = read_table(self.spark, self._path(name), name)
+            renamed = self._folder.renamed.get(name)
+            self._tables[name] = read_table(self.spark, self._path(name), name, renamed)
         return self._tables[name]
 
     def stream(self, name: str) -> DataFrame:
         """A table as a stream of its files."""
-        return stream_table(self.spark, self._path(name), name, files_per_batch(self.spark))
+        n_files, renamed = files_per_batch(self.spark), self._folder.renamed.get(name)
+        return stream_table(self.spark, self._path(name), name, n_files, renamed)
 
     @cached_property
     def ratings(self) -> DataFrame:
@@ -87,9 +91,8 @@ class Inputs:
     def profiles(self, features: Sequence[str] = FINAL_FEATURES) -> ProfileFeatures:
         """The given features of all users and businesses, derived once for all their joins."""
         checkins = self.raw("checkins") if "checkin" in features else None
-        businesses = derive_business_features(self.raw("businesses"), checkins)
-        users = derive_user_features(self.raw("user_profiles"))
-        return ProfileFeatures(businesses, users).stored(features)
+        profiles = ProfileFeatures.of(self.raw("businesses"), self.raw("user_profiles"), checkins)
+        return profiles.stored(features)
 
     def training_rows(self, features: Sequence[str] = FINAL_FEATURES) -> DataFrame:
         """Every rating with the given features, filled with their training means."""

@@ -3,18 +3,28 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starcast.columns import USER
 from starcast.functions.numeric import comparable
 from starcast.operators.audience import shared_audience_links
 from starcast.operators.components import connected_components
-from starcast.operators.recommendations import nearest_neighbours, recommend
+from starcast.operators.recommendations import (
+    nearest_neighbours,
+    newly_liked,
+    ranking_quality,
+    recommend,
+    recommend_popular,
+)
 from starcast.operators.similarity import (
     all_ratings_similarity,
+    all_ratings_weights,
     corated_similarity,
     running_similarity,
+    without_loops,
 )
+from starcast.operators.tabulate import stack
 from starcast.plans.inputs import Data, Inputs
 from starcast.sources.outputs import write_table
-from starcast.sources.scratch import scratch_path
+from starcast.sources.scratch import materialize, scratch_path
 
 
 def item_similarity_corated(
@@ -28,11 +38,18 @@ def item_similarity_corated(
 def item_similarity_all_ratings(spark: SparkSession, data: Data) -> DataFrame:
     """Weigh every two businesses with a common rater, centred on their overall means.
 
-    The result itself grows with the square of the longest history.
+    The result itself grows with the square of the longest history. Predictions need only the links
+    of ``requested_similarity_all_ratings``.
     """
     return all_ratings_similarity(Inputs(spark, data).matrix)
 
 
+def requested_similarity_all_ratings(spark: SparkSession, data: Data) -> DataFrame:
+    """Weigh each requested business against those that its users rated, around overall means."""
+    requested = Inputs(spark, data).requested_pairs
+    return all_ratings_weights(without_loops(requested.needed_sums()), requested.matrix)
+
+
 def running_pearson_weights(spark: SparkSession, data: Data) -> DataFrame:
     """List the common raters of well-supported businesses, with the similarity after each."""
     return running_similarity(Inputs(spark, data).matrix).drop("support")
@@ -49,6 +66,19 @@ def top_recommendations(spark: SparkSession, data: Data) -> DataFrame:
     return recommend(matrix, nearest_neighbours(corated_similarity(matrix)))
 
 
+def recommendation_quality_job(spark: SparkSession, data: Data) -> DataFrame:
+    """Judge the recommendations by what users liked in the holdout, against the most rated ones."""
+    inputs = Inputs(spark, data)
+    matrix = inputs.matrix
+    liked = materialize(newly_liked(inputs.truth, matrix), "liked")
+    lists = {
+        "neighbours": recommend(matrix, nearest_neighbours(corated_similarity(matrix))),
+        "popular": recommend_popular(matrix, liked.select(USER).distinct()),
+    }
+    reports = {name: ranking_quality(ranked, liked, (1, 5, 10)) for name, ranked in lists.items()}
+    return stack("recommender", reports)
+
+
 def similarity_components(spark: SparkSession, data: Data, min_weight: float = 0.7) -> DataFrame:
     """Group the businesses that chains of strong similarity connect, to reveal separate markets."""
     matrix = Inputs(spark, data).matrix

@@ -4,7 +4,10 @@ A table is kept as ``<name>.parquet`` or in the text file that it is delivered a
 one file or a folder of files.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructField, StructType
 
 from starcast.sources.filesystem import escape_glob, exists, is_file
 from starcast.sources.line_numbers import number_lines
@@ -34,13 +37,19 @@ def table_path(spark: SparkSession, folder: str, name: str) -> str:
     raise FileNotFoundError(f"table {name} not found: expected {' or '.join(candidates)}")
 
 
-def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read a table as Parquet if the path says so, and otherwise in its text format."""
+def read_table(
+    spark: SparkSession, path: str, name: str, renamed: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Read a table as Parquet if the path says so, and otherwise in its text format.
+
+    ``renamed`` maps declared fields to the names that they have in Parquet or JSON files.
+    """
+    schema, declared = _file_schema(name, renamed or {})
     if _is_parquet(path):
-        return spark.read.schema(SCHEMAS[name]).parquet(path)
+        return spark.read.schema(schema).parquet(path).toDF(*declared)
     if name in CSV_FIELDS:
         return read_csv(spark, path, CSV_FIELDS[name])
-    return read_json_lines(spark, path, SCHEMAS[name])
+    return read_json_lines(spark, path, schema).toDF(*declared)
 
 
 def read_csv(spark: SparkSession, path: str, fields: str) -> DataFrame:
@@ -52,12 +61,18 @@ def read_csv(spark: SparkSession, path: str, fields: str) -> DataFrame:
     return number_lines(spark.read.csv(path, schema=fields, escape='"'), "line_no")
 
 
-def read_json_lines(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_json_lines(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read one JSON object per line. A damaged line fails the job; the ingest jobs sift them."""
     return spark.read.json(path, schema=schema, mode="FAILFAST")
 
 
-def stream_table(spark: SparkSession, path: str, name: str, files_per_batch: int) -> DataFrame:
+def stream_table(
+    spark: SparkSession,
+    path: str,
+    name: str,
+    files_per_batch: int,
+    renamed: Mapping[str, str] | None = None,
+) -> DataFrame:
     """Read a table of Parquet or JSON lines as a stream that picks up files as they land."""
     if _is_parquet(path):
         reader = spark.readStream.format("parquet")
@@ -69,7 +84,17 @@ def stream_table(spark: SparkSession, path: str, name: str, files_per_batch: int
         # A file stream takes a folder or a glob, so a lone file is named by a glob of its own.
         folder, separator, file_name = escape_glob(path).rpartition("/")
         path = f"{folder}{separator}{{{file_name}}}"
-    return reader.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).load(path)
+    schema, declared = _file_schema(name, renamed or {})
+    return reader.load(path, schema=schema, maxFilesPerTrigger=files_per_batch).toDF(*declared)
+
+
+def _file_schema(name: str, renamed: Mapping[str, str]) -> tuple[StructType, list[str]]:
+    """A table's schema under the field names of its files, and the declared names."""
+    declared = StructType.fromDDL(SCHEMAS[name])
+    if unknown := set(renamed) - set(declared.names):
+        raise ValueError(f"{name} has no fields {sorted(unknown)}; it has {declared.names}")
+    fields = [StructField(renamed.get(f.name, f.name), f.dataType) for f in declared]
+    return StructType(fields), declared.names
 
 
 def _is_parquet(path: str) -> bool:
