@@ -6,12 +6,15 @@ import json
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import fields, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starcast.models.hybrid import HybridModel
+from starcast.models.boosting import HYBRID_BOOSTING, STANDALONE_BOOSTING
+from starcast.models.hybrid import DEFAULT_SETTINGS, HybridModel, HybridSettings
 from starcast.models.tree_growth import BoostingParams
 from starcast.operators.evaluation import accuracy_report, with_truth
+from starcast.operators.features import PRESETS
 from starcast.operators.item_cf import N_NEIGHBOURS
 from starcast.operators.similarity import Weighting
 from starcast.plans import catalog, collaborative, hybrid, trees
@@ -32,7 +35,7 @@ _PATHS = {
     "csv_output": "folder for the predictions; earlier predictions in it are replaced",
 }
 
-_BOOSTING_OPTIONS = ["n_trees", "max_depth", "learning_rate", "trees_per_pass", "l1"]
+_BOOSTING_OPTIONS = ["n_trees", "max_depth", "learning_rate", "l1"]
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -53,8 +56,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _hybrid(spark: SparkSession, args: Namespace) -> None:
     """Predict with the hybrid, and report its accuracy where true stars are known."""
-    params, weighting = _boosting(args), Weighting(args.weighting)
-    _print(hybrid.hybrid_evaluation_job(spark, _data(args), args.csv_output, params, weighting))
+    params, settings = _boosting(args), _settings(spark, args)
+    _print(hybrid.hybrid_evaluation_job(spark, _data(args), args.csv_output, params, settings))
 
 
 def _tree_model(spark: SparkSession, args: Namespace) -> None:
@@ -65,20 +68,22 @@ def _tree_model(spark: SparkSession, args: Namespace) -> None:
 
 def _item_cf(spark: SparkSession, args: Namespace) -> None:
     """Predict with collaborative filtering alone."""
-    data, weighting = _data(args), Weighting(args.weighting)
+    data, weighting = _data(args), args.weighting or Weighting.CORATED
     collaborative.item_cf_job(spark, data, args.csv_output, weighting, args.k, args.min_support)
 
 
 def _train(spark: SparkSession, args: Namespace) -> None:
     """Train the hybrid and save it."""
-    inputs = Inputs(spark, _data(args))
-    HybridModel.fit(inputs.ratings, inputs.profiles(), _boosting(args)).save(spark, args.model)
+    inputs, settings = Inputs(spark, _data(args)), _settings(spark, args)
+    profiles = inputs.profiles(settings.features)
+    HybridModel.fit(inputs.ratings, profiles, _boosting(args), settings).save(spark, args.model)
 
 
 def _score(spark: SparkSession, args: Namespace) -> None:
     """Predict with a saved hybrid. This needs the profiles, but not the ratings."""
     inputs, model = Inputs(spark, _data(args)), HybridModel.load(spark, args.model)
-    deliver(model.predict(inputs.requests, inputs.profiles()), args.csv_output)
+    profiles = inputs.profiles(model.settings.features)
+    deliver(model.predict(inputs.requests, profiles), args.csv_output)
 
 
 def _evaluate(spark: SparkSession, args: Namespace) -> None:
@@ -110,22 +115,28 @@ def _parser() -> argparse.ArgumentParser:
         for path in paths:
             sub.add_argument(path, help=_PATHS[path])
         sub.add_argument("--table", metavar="NAME=PATH", help="a table kept elsewhere", **repeated)
+        sub.add_argument(
+            "--field", metavar="TABLE.FIELD=NAME", help="a field's name in the files", **repeated
+        )
         sub.add_argument("--conf", metavar="KEY=VALUE", help="a Spark setting", **repeated)
         return sub
 
     blended = command("hybrid", _hybrid, "folder", "request_pairs", "csv_output")
-    _add_boosting_options(blended, hybrid.HYBRID_BOOSTING)
-    _add_weighting_option(blended)
+    _add_boosting_options(blended, HYBRID_BOOSTING)
+    _add_hybrid_options(blended)
 
     model_only = command("tree-model", _tree_model, "folder", "request_pairs", "csv_output")
-    _add_boosting_options(model_only, trees.STANDALONE_BOOSTING)
+    _add_boosting_options(model_only, STANDALONE_BOOSTING)
 
     cf_only = command("item-cf", _item_cf, "ratings", "request_pairs", "csv_output")
     _add_weighting_option(cf_only)
     cf_only.add_argument("-k", type=int, default=N_NEIGHBOURS, help="number of neighbours")
     cf_only.add_argument("--min-support", type=int, help="fewest common raters of two businesses")
 
-    _add_boosting_options(command("train", _train, "folder", "model"), hybrid.HYBRID_BOOSTING)
+    train = command("train", _train, "folder", "model")
+    _add_boosting_options(train, HYBRID_BOOSTING)
+    _add_hybrid_options(train)
+
     command("score", _score, "model", "folder", "request_pairs", "csv_output")
     command("evaluate", _evaluate, "predictions", "holdout_ratings")
 
@@ -144,11 +155,19 @@ def _add_boosting_options(parser: argparse.ArgumentParser, defaults: BoostingPar
         default = getattr(defaults, name)
         flag = "--" + name.replace("_", "-")
         parser.add_argument(flag, type=type(default), default=default, help=f"default {default}")
+    parser.add_argument("--exact", action="store_true", help="grow the trees one after another")
 
 
 def _add_weighting_option(parser: argparse.ArgumentParser) -> None:
-    choices = [weighting.value for weighting in Weighting]
-    parser.add_argument("--weighting", choices=choices, default=Weighting.CORATED.value)
+    names = ", ".join(weighting.value for weighting in Weighting)
+    parser.add_argument("--weighting", type=Weighting, help=f"{names}; default the first")
+
+
+def _add_hybrid_options(parser: argparse.ArgumentParser) -> None:
+    _add_weighting_option(parser)
+    parser.add_argument("--preset", choices=PRESETS, help="the feature set; default final")
+    parser.add_argument("--cf-weight", type=float, help="the collaborative share; default 0.1")
+    parser.add_argument("--settings", help="stored settings that replace these three defaults")
 
 
 def _assignment(text: str) -> tuple[str, str]:
@@ -163,11 +182,22 @@ def _data(args: Namespace) -> DataFolder:
     elsewhere = {name: path for name, path in vars(args).items() if name in SCHEMAS}
     if "request_pairs" in elsewhere:
         elsewhere["holdout_ratings"] = elsewhere["request_pairs"]
-    return DataFolder(getattr(args, "folder", "."), elsewhere | dict(args.table))
+    renamed: dict[str, dict[str, str]] = {}
+    for declared, name in args.field:
+        table, _, field = declared.partition(".")
+        renamed.setdefault(table, {})[field] = name
+    return DataFolder(getattr(args, "folder", "."), elsewhere | dict(args.table), renamed)
 
 
 def _boosting(args: Namespace) -> BoostingParams:
-    return BoostingParams(**{name: getattr(args, name) for name in _BOOSTING_OPTIONS})
+    options = {name: getattr(args, name) for name in _BOOSTING_OPTIONS}
+    return BoostingParams(**options, overlap=not args.exact)
+
+
+def _settings(spark: SparkSession, args: Namespace) -> HybridSettings:
+    defaults = HybridSettings.load(spark, args.settings) if args.settings else DEFAULT_SETTINGS
+    given = {field.name: getattr(args, field.name) for field in fields(HybridSettings)}
+    return replace(defaults, **{name: value for name, value in given.items() if value is not None})
 
 
 def _print(report: DataFrame) -> None:

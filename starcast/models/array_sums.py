@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # Tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -17,6 +18,9 @@ _CHUNK_ROWS = 32_768
 # Up to this many partial sums are fetched as they are. More are first merged by a shuffle.
 _MAX_DIRECT_PARTITIONS = 16
 
+# One task merges up to this many partial sums of an array. More take several levels.
+_MERGE_FAN_IN = 256
+
 _PARTIAL_SUMS = "slot INT, cells BINARY"
 
 Batches = Iterator[pa.RecordBatch]
@@ -39,8 +43,11 @@ def sum_arrays(
         return _encode(_add_up(_decode(batches)))
 
     sums = rows.mapInArrow(measure_partition, _PARTIAL_SUMS)
-    if n_partitions > _MAX_DIRECT_PARTITIONS:
-        sums = sums.repartition("slot").mapInArrow(merge_partition, _PARTIAL_SUMS)
+    n_copies = n_partitions
+    while n_copies > _MAX_DIRECT_PARTITIONS:
+        n_copies = -(-n_copies // _MERGE_FAN_IN)
+        grouped = sums.withColumn("group", F.spark_partition_id() % n_copies)
+        sums = grouped.repartition("slot", "group").mapInArrow(merge_partition, _PARTIAL_SUMS)
     totals = _add_up(_decode(sums.toArrow().to_batches()))
     return [totals[slot] for slot in range(len(totals))]
 

@@ -1,33 +1,48 @@
-"""Gradient-boosted regression trees, trained in a few aggregation passes over all rows.
+"""Gradient-boosted regression trees, trained in aggregation passes over all rows.
 
-MLlib's ``GBTRegressor`` scans the data once per tree and level, which is 3,000 times for 600 trees
-of depth 5, and it has no penalty on leaf values. Here the trees overlap: one pass sums the
-histograms of every open tree, of every model that is being compared, so the same 600 trees take
-25 passes and a whole cross-validated search takes no more than a single model.
+MLlib's ``GBTRegressor`` has no penalty on leaf values and fits one model at a time. Here one pass
+sums the histograms of every model that is being compared, so a whole cross-validated search takes
+no more passes than a single model: one per tree and level. For models of hundreds of trees,
+``BoostingParams.overlap`` cuts that from 3,000 passes to 25, at the price of less exact splits.
 
-A pass depends on nothing but the binned rows and the trees so far. There is no state on the
-executors to lose, and lineage does not grow. Only histograms come back, and their size is set by
-the model's settings, not by the number of rows.
+A pass depends on nothing but a stored table and the latest trees, so there is no state on the
+executors to lose. Every so often the finished trees are subtracted from the labels in that table,
+and are never scored again. Only histograms come back, and their size is set by the model's
+settings, not by the number of rows.
 """
 
+import sys
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.models.array_sums import sum_arrays
 from starcast.models.tree_growth import BoostingParams, GrowingModel
-from starcast.models.trees import N_BINS, BinnedRows, TreeEnsemble, to_bins
+from starcast.models.trees import N_BINS, BinnedRows, Tree, TreeEnsemble, to_bins
 from starcast.settings import loop_partitions
+from starcast.sources.scratch import materialize
+
+# Tasks carry this module's code with them, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 LABEL = "score"
 FOLD = "fold"
 
-# A small model for searches, diagnostics and streams.
-QUICK_BOOSTING = BoostingParams(n_trees=40, learning_rate=0.2, trees_per_pass=4)
+# The models that make predictions.
+HYBRID_BOOSTING = BoostingParams(n_trees=600, overlap=True)
+STANDALONE_BOOSTING = BoostingParams(n_trees=500, overlap=True)
+
+# A small, exact model for searches and diagnostics, where the model itself is the result.
+EXACT_BOOSTING = BoostingParams(n_trees=40, learning_rate=0.2)
+
+# Rewriting the table costs about as much as scoring so many trees.
+_SCORINGS_PER_REWRITE = 400
 
 
 @dataclass(frozen=True)
@@ -39,6 +54,15 @@ class Candidate:
     held_out: int | None = None
 
 
+class _Fit(NamedTuple):
+    """A candidate in training: the place of its labels and those of its features in a row."""
+
+    slot: int
+    places: list[int]
+    held_out: int | None
+    model: GrowingModel
+
+
 def fit_trees(rows: DataFrame, features: Sequence[str], params: BoostingParams) -> TreeEnsemble:
     """Fit one model to the ``score`` of rows whose feature columns hold no nulls."""
     return fit_candidates(rows, [Candidate(features, params)])[0]
@@ -61,17 +85,15 @@ def fit_candidates(rows: DataFrame, candidates: Sequence[Candidate]) -> list[Tre
     features = sorted({name for candidate in candidates for name in candidate.features})
     edges = bin_edges(rows, features)
     n_tasks = loop_partitions(rows.sparkSession, sum(fold.n for fold in folds))
-    label = F.col(LABEL).cast("double")
-    binned = rows.repartition(n_tasks).select(_packed_bins(features, edges), label, FOLD).persist()
-    try:
-        while unfinished := [(c, m) for c, m in zip(candidates, models) if not m.is_finished]:
-            _run_pass(binned, n_tasks, features, unfinished)
-    finally:
-        binned.unpersist()
-
+    labels = F.array_repeat(F.col(LABEL).cast("double"), len(models)).alias("labels")
+    binned = rows.repartition(n_tasks).select(_packed_bins(features, edges), labels, FOLD)
+    work = [
+        _Fit(slot, list(map(features.index, candidate.features)), candidate.held_out, model)
+        for slot, (candidate, model) in enumerate(zip(candidates, models))
+    ]
     return [
-        TreeEnsemble(list(c.features), [edges[name] for name in c.features], m.base, m.trees)
-        for c, m in zip(candidates, models)
+        TreeEnsemble(list(c.features), [edges[name] for name in c.features], model.base, trees)
+        for c, model, trees in zip(candidates, models, _grow(binned, n_tasks, work))
     ]
 
 
@@ -112,21 +134,58 @@ def _packed_bins(features: Sequence[str], edges: Mapping[str, Sequence[float]])
     return pack(*features).alias("bins")
 
 
-def _run_pass(
-    binned: DataFrame,
-    n_tasks: int,
-    features: list[str],
-    unfinished: list[tuple[Candidate, GrowingModel]],
-) -> None:
-    work = [(list(map(features.index, c.features)), c.held_out, model) for c, model in unfinished]
+def _grow(binned: DataFrame, n_tasks: int, work: list[_Fit]) -> list[list[Tree]]:
+    """Run passes until every model is finished, and return the trees of each."""
+    handed_over: list[list[Tree]] = [[] for _ in work]
+    binned, n_scorings = binned.persist(), 0
+    try:
+        while unfinished := [fit for fit in work if not fit.model.is_finished]:
+            n_scorings += max(len(fit.model.finished) for fit in unfinished)
+            if n_scorings > _SCORINGS_PER_REWRITE:
+                finished = [fit.model.hand_over() for fit in work]
+                handed_over = [old + new for old, new in zip(handed_over, finished)]
+                rewritten = materialize(_less_trees(binned, work, finished), "residuals")
+                binned.unpersist()
+                binned, n_scorings = rewritten.persist(), 0
+            _run_pass(binned, n_tasks, unfinished)
+    finally:
+        binned.unpersist()
+    return [trees + fit.model.finished for trees, fit in zip(handed_over, work)]
 
+
+def _run_pass(binned: DataFrame, n_tasks: int, work: list[_Fit]) -> None:
     def measure(chunk: pa.Table) -> Iterator[np.ndarray]:
-        packed, labels, folds = (column.to_numpy() for column in chunk.columns)
-        bins = np.frombuffer(b"".join(packed), np.int8).reshape(-1, len(features)).T.copy()
-        for places, held_out, model in work:
+        packed, labels, folds = (column.combine_chunks() for column in chunk.columns)
+        (bins, labels), folds = _unpacked(packed, labels), folds.to_numpy()
+        for slot, places, held_out, model in work:
             seen = np.full(len(folds), True) if held_out is None else folds != held_out
-            yield from model.measure(BinnedRows(bins[places].compress(seen, axis=1)), labels[seen])
+            rows = BinnedRows(bins[places].compress(seen, axis=1))
+            yield from model.measure(rows, labels[slot][seen])
 
     totals = iter(sum_arrays(binned, n_tasks, measure))
-    for _, model in unfinished:
-        model.advance(totals)
+    for fit in work:
+        fit.model.advance(totals)
+
+
+def _less_trees(binned: DataFrame, work: list[_Fit], trees: list[list[Tree]]) -> DataFrame:
+    """The rows with some trees of each model subtracted from its labels."""
+    places = [fit.places for fit in work]
+
+    @F.arrow_udf("array<double>")
+    def subtract(packed: pa.Array, labels: pa.Array) -> pa.Array:
+        bins, labels = _unpacked(packed, labels)
+        for own_labels, own_places, own_trees in zip(labels, places, trees):
+            rows = BinnedRows(bins[own_places])
+            for tree in own_trees:
+                own_labels -= tree.values(tree.leaves(rows))
+        starts = np.arange(0, labels.size + 1, len(labels))
+        return pa.ListArray.from_arrays(starts, labels.T.ravel())
+
+    return binned.withColumn("labels", subtract("bins", "labels"))
+
+
+def _unpacked(packed: pa.Array, labels: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A features-by-rows array of bins and a models-by-rows array of labels."""
+    bins = np.frombuffer(b"".join(packed.to_numpy(zero_copy_only=False)), np.int8)
+    labels = labels.flatten().to_numpy()
+    return bins.reshape(len(packed), -1).T.copy(), labels.reshape(len(packed), -1).T.copy()

@@ -20,6 +20,10 @@ MAX_DEPTH = 8
 # so a model depends neither on partitioning nor on the order in which tasks finish.
 _RESOLUTION = 2.0**-24
 
+# Trees that begin in the same pass together correct at most this share of the residuals.
+_RATE_PER_PASS = 0.5
+_MAX_TREES_PER_PASS = 30
+
 
 @dataclass(frozen=True)
 class BoostingParams:
@@ -29,7 +33,9 @@ class BoostingParams:
         n_trees: The number of trees.
         max_depth: The most splits on the way from a root to a leaf.
         learning_rate: The share of its leaves' mean residual that each tree corrects.
-        trees_per_pass: The number of trees begun in each pass over the rows.
+        overlap: Whether trees may begin before earlier ones are final. Without it, boosting is
+            exact and takes a pass over the rows per tree and level. With it, up to 30 trees begin
+            in each pass, fewer at high learning rates, and choose splits on provisional residuals.
         l1: The L1 penalty on leaf values; it shrinks each leaf's residual sum towards 0.
         l2: The L2 penalty on leaf values; it adds to each leaf's row count.
         min_leaf_rows: The fewest rows that a split may leave on either side.
@@ -40,7 +46,7 @@ class BoostingParams:
     n_trees: int = 600
     max_depth: int = 5
     learning_rate: float = 0.015
-    trees_per_pass: int = 30
+    overlap: bool = False
     l1: float = 0.0
     l2: float = 1.0
     min_leaf_rows: int = 20
@@ -48,78 +54,96 @@ class BoostingParams:
     seed: int = 100
 
     def __post_init__(self):
-        if min(self.n_trees, self.trees_per_pass, self.min_leaf_rows) < 1:
-            raise ValueError("n_trees, trees_per_pass and min_leaf_rows must be at least 1")
+        if min(self.n_trees, self.min_leaf_rows) < 1:
+            raise ValueError("n_trees and min_leaf_rows must be at least 1")
         if not 1 <= self.max_depth <= MAX_DEPTH:
             raise ValueError(f"max_depth must lie between 1 and {MAX_DEPTH}")
-        if not 0 < self.learning_rate * self.trees_per_pass <= 1:
-            raise ValueError("learning_rate * trees_per_pass must be positive and at most 1")
+        if not 0 < self.learning_rate <= 1:
+            raise ValueError("learning_rate must be positive and at most 1")
         if min(self.l1, self.l2) < 0 or not 0 < self.feature_fraction <= 1:
             raise ValueError("penalties must not be negative; feature_fraction must be in (0, 1]")
 
+    @property
+    def trees_per_pass(self) -> int:
+        """The number of overlapping trees that begin in one pass."""
+        return max(1, min(_MAX_TREES_PER_PASS, int(_RATE_PER_PASS / self.learning_rate)))
+
 
 class GrowingModel:
     """Finished trees, followed by open ones that each gain a level per pass.
 
-    Open trees carry provisional leaf values, so each chooses its splits on what the trees before
-    it leave unexplained so far. Once at full depth, a tree gets its final values from the exact
-    residuals of all earlier trees, just as if the trees had been fitted one after another.
+    Without overlap one tree is open, and its last level leaves it with its final values. With
+    overlap, open trees carry provisional leaf values, so each chooses its splits on what the trees
+    before it leave unexplained so far. Once at full depth, such a tree gets its final values from
+    the exact residuals of all earlier trees.
     """
 
     def __init__(self, params: BoostingParams, n_features: int, mean_label: float):
         self.params = params
         self.n_features = n_features
         self.base = float(_snapped(mean_label))
-        self.trees: list[Tree] = []
-        self.n_finished = 0
-        self._drawn: dict[int, list[int]] = {}
+        self.finished: list[Tree] = []
+        self._open: list[Tree] = []
+        self._n_finished = 0
+        self._drawn: list[list[int]] = []
         self._prepare_pass()
 
     @property
     def is_finished(self) -> bool:
-        return self.n_finished == self.params.n_trees
+        return self._n_finished == self.params.n_trees
+
+    def hand_over(self) -> list[Tree]:
+        """Give up the finished trees. From now on, labels must come with their sum taken off."""
+        finished, self.finished = self.finished, []
+        return finished
 
     def measure(self, rows: BinnedRows, labels: np.ndarray) -> Iterator[np.ndarray]:
         """One array of additive statistics per open tree, for some of the rows."""
         residuals = labels - self.base
+        for tree in self.finished:
+            residuals -= tree.values(tree.leaves(rows))
         full_grown = []
-        for number, tree in enumerate(self.trees):
+        for tree, features in zip(self._open, self._drawn):
             leaves, n_leaves = tree.leaves(rows), len(tree.leaf_values)
             if tree.depth < self.params.max_depth:
-                yield _histograms(leaves, n_leaves, rows.bins[self._drawn[number]], residuals)
-            elif number >= self.n_finished:
+                yield _histograms(leaves, n_leaves, rows.bins[features], residuals)
+            else:
                 yield _leaf_totals(leaves, n_leaves, full_grown, residuals)
                 full_grown.append(leaves * n_leaves)
             residuals -= tree.values(leaves)
 
     def advance(self, totals: Iterator[np.ndarray]) -> None:
         """Take the sums of ``measure`` over all rows, and deepen or finish each open tree."""
-        revisions = np.empty(0)
+        revisions, n_final = np.empty(0), 0
         claimed = np.zeros((self.n_features, N_BINS))
-        for number in range(self.n_finished, len(self.trees)):
-            tree = self.trees[number]
+        for tree, features in zip(self._open, self._drawn):
             if tree.depth < self.params.max_depth:
-                self._deepen(tree, self._drawn[number], next(totals), claimed)
+                self._deepen(tree, features, next(totals), claimed)
+                n_final += tree.depth == self.params.max_depth and not self.params.overlap
                 continue
             # Residuals were measured against provisional values that have since been revised.
             table = next(totals).reshape(-1, len(tree.leaf_values))
             values = self._leaf_values(table[0], table[1] - revisions @ table[2:])
             revisions = np.append(revisions, values - tree.leaf_values)
             tree.leaf_values = values.tolist()
-            self.n_finished += 1
+            n_final += 1
+        self.finished += self._open[:n_final]
+        self._open = self._open[n_final:]
+        self._n_finished += n_final
         self._prepare_pass()
 
     def _prepare_pass(self) -> None:
         """Begin the next trees, and draw the features that each open tree may split on next."""
         params = self.params
-        n_new = min(params.trees_per_pass, params.n_trees - len(self.trees))
-        self.trees += [Tree() for _ in range(n_new)]
+        n_allowed = params.trees_per_pass if params.overlap else 1 - len(self._open)
+        n_missing = params.n_trees - self._n_finished - len(self._open)
+        self._open += [Tree() for _ in range(min(n_allowed, n_missing))]
 
         n_drawn = math.ceil(params.feature_fraction * self.n_features)
-        self._drawn = {}
-        for number in range(self.n_finished, len(self.trees)):
-            random = np.random.default_rng([params.seed, number, self.trees[number].depth])
-            self._drawn[number] = random.permutation(self.n_features)[:n_drawn].tolist()
+        self._drawn = []
+        for number, tree in enumerate(self._open, self._n_finished):
+            random = np.random.default_rng([params.seed, number, tree.depth])
+            self._drawn.append(random.permutation(self.n_features)[:n_drawn].tolist())
 
     def _deepen(
         self, tree: Tree, features: list[int], histograms: np.ndarray, claimed: np.ndarray

@@ -7,13 +7,19 @@ applies only what is new, so a repeated delivery changes nothing.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.columns import BUSINESS, LINK, USER
+from starcast.columns import BUSINESS, LINK, PAIR, USER
+from starcast.concurrency import side_by_side
 from starcast.functions.numeric import null_if_nan
+from starcast.models.boosting import HYBRID_BOOSTING
+from starcast.models.hybrid import predict_hybrid
+from starcast.models.tree_growth import BoostingParams
 from starcast.operators import ingest, updates
 from starcast.operators.cleaning import usable_updates
-from starcast.operators.features import FINAL_FEATURES, derive_user_features
+from starcast.operators.features import FINAL_FEATURES, ProfileFeatures, derive_user_features
+from starcast.operators.tabulate import stack
+from starcast.plans.delivery import deliver
 from starcast.plans.inputs import Data, Inputs
-from starcast.sources.scratch import materialize, scratch_path
+from starcast.sources.scratch import materialize, materialize_all, scratch_path
 from starcast.sources.versioned_table import VersionedTable
 
 
@@ -68,6 +74,50 @@ def refresh_item_similarity(
     return updates.with_starting_weights(similarity)
 
 
+def delivery_scoring_job(
+    spark: SparkSession,
+    data: Data,
+    output: str | None = None,
+    params: BoostingParams = HYBRID_BOOSTING,
+) -> DataFrame:
+    """Take in a delivery of ratings and profiles, retrain the hybrid and answer its requests.
+
+    Keeps the tables ``ratings``, ``businesses``, ``user_profiles``, ``checkins`` and ``rejected``,
+    and writes ``predictions`` as CSV. Delivered ratings follow all of the training file, and the
+    last delivered line of an id replaces its whole profile.
+    """
+    inputs, folder = Inputs(spark, data), output or scratch_path(spark, "delivery")
+    inbox = inputs.raw("inbox_lines")
+    parsed = {
+        "ratings": ingest.parse_rating_lines(inbox),
+        "request_pairs": ingest.parse_request_lines(inbox),
+        "businesses": ingest.parse_business_lines(inbox),
+        "user_profiles": ingest.parse_user_lines(inbox),
+        "checkins": ingest.parse_checkin_lines(inbox),
+    }
+    parsed = dict(zip(parsed, materialize_all(**parsed)))
+    rejected = stack("table_name", {name: ingest.rejected(lines) for name, lines in parsed.items()})
+    updates.add_new_rows(VersionedTable(spark, f"{folder}/rejected", ["line_id"]), rejected)
+
+    def merged(name: str, key: str) -> DataFrame:
+        table = updates.open_profile_table(spark, f"{folder}/{name}", inputs.raw(name), key)
+        updates.apply_delivery(table, ingest.accepted(parsed[name]), ["line_id"])
+        return table.read()
+
+    delivered = ingest.accepted(parsed["ratings"])
+    ratings, *profiles = side_by_side(
+        spark,
+        lambda: updates.extend_ratings(spark, f"{folder}/ratings", inputs.ratings, delivered),
+        lambda: merged("businesses", BUSINESS),
+        lambda: merged("user_profiles", USER),
+        lambda: merged("checkins", BUSINESS),
+    )
+    profiles = ProfileFeatures.of(*profiles).stored(FINAL_FEATURES)
+    answers = predict_hybrid(ingest.accepted(parsed["request_pairs"]), ratings, profiles, params)
+    results = ["n_filled", "cf_prediction", "model_prediction", "prediction", "truth"]
+    return deliver(answers.select("line_id", *PAIR, *results), f"{folder}/predictions")
+
+
 def _merge_feed(inputs: Inputs, table: VersionedTable) -> None:
     feed = usable_updates(inputs.raw("rating_updates"))
     updates.apply_delivery(table, feed, updates.UPDATE_ORDER)

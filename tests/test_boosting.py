@@ -11,15 +11,16 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from starcast.functions.numeric import rmse
+from starcast.models import array_sums, boosting
 from starcast.models.array_sums import sum_arrays
 from starcast.models.boosting import Candidate, bin_edges, fit_candidates, fit_trees
 from starcast.models.profile_model import ProfileModel
-from starcast.models.tree_growth import BoostingParams
+from starcast.models.tree_growth import BoostingParams, GrowingModel
 from starcast.models.trees import N_BINS, BinnedRows
 
 FEATURES = ["smooth", "steps", "flag", "noise", "constant"]
-OVERLAPPED = BoostingParams(n_trees=12, max_depth=3, learning_rate=0.2, trees_per_pass=4, l1=2.0)
-SEQUENTIAL = replace(OVERLAPPED, n_trees=1, trees_per_pass=1, feature_fraction=1.0)
+OVERLAPPED = BoostingParams(n_trees=12, max_depth=3, learning_rate=0.2, overlap=True, l1=2.0)
+SEQUENTIAL = replace(OVERLAPPED, n_trees=5, overlap=False, feature_fraction=1.0)
 
 
 def make_examples(n_rows, seed):
@@ -62,9 +63,11 @@ def shrunk(total, penalty):
     return np.sign(total) * max(abs(total) - penalty, 0)
 
 
-def test_each_tree_fits_the_residuals_of_all_earlier_ones(model, rows, examples):
+@pytest.mark.parametrize("params", [OVERLAPPED, SEQUENTIAL], ids=["overlapped", "exact"])
+def test_each_tree_fits_the_residuals_of_all_earlier_ones(params, rows, examples):
+    model = fit_trees(rows, FEATURES, params)
     residuals = examples.score.to_numpy() - examples.score.mean()
-    assert len(model.trees) == OVERLAPPED.n_trees
+    assert len(model.trees) == params.n_trees
     for tree in model.trees:
         leaves = tree.leaves(binned(model, examples))
         for leaf, value in enumerate(tree.leaf_values):
@@ -78,8 +81,8 @@ def test_each_tree_fits_the_residuals_of_all_earlier_ones(model, rows, examples)
 
 def test_splits_are_the_best_of_an_exhaustive_search(rows, examples):
     model = fit_trees(rows, FEATURES, SEQUENTIAL)
-    (tree,), bins = model.trees, binned(model, examples).bins
-    residuals = examples.score.to_numpy() - model.base
+    routed = binned(model, examples)
+    bins, residuals = routed.bins, examples.score.to_numpy() - model.base
 
     def fit(members):
         total = shrunk(residuals[members].sum(), SEQUENTIAL.l1)
@@ -91,14 +94,42 @@ def test_splits_are_the_best_of_an_exhaustive_search(rows, examples):
         large_enough = min(side.sum() for side in sides) >= SEQUENTIAL.min_leaf_rows
         return sum(map(fit, sides)) - fit(members) if large_enough else 0
 
-    level, splits = [np.ones(len(examples), bool)], iter(zip(tree.features, tree.thresholds))
-    for _ in range(SEQUENTIAL.max_depth):
-        rights = []
-        for members, (feature, threshold) in zip(level, splits):
-            best = max(gain(members, f, t) for f in range(len(FEATURES)) for t in range(N_BINS))
-            assert gain(members, feature, threshold) == pytest.approx(best)
-            rights.append(members & (bins[feature] > threshold))
-        level = [members & ~right for members, right in zip(level, rights)] + rights
+    for tree in model.trees:
+        level, splits = [np.ones(len(examples), bool)], iter(zip(tree.features, tree.thresholds))
+        for _ in range(SEQUENTIAL.max_depth):
+            rights = []
+            for members, (feature, threshold) in zip(level, splits):
+                best = max(gain(members, f, t) for f in range(len(bins)) for t in range(N_BINS))
+                assert gain(members, feature, threshold) == pytest.approx(best)
+                rights.append(members & (bins[feature] > threshold))
+            level = [members & ~right for members, right in zip(level, rights)] + rights
+        residuals -= tree.values(tree.leaves(routed))
+
+
+def test_overlap_of_thirty_trees_stays_close_to_exact_boosting(model, examples):
+    holdout = make_examples(8000, seed=2)
+    training, labels = binned(model, examples[:8000]), examples.score.to_numpy()[:8000]
+    unseen = binned(model, holdout)
+
+    def holdout_error(params):
+        growing = GrowingModel(params, len(FEATURES), labels.mean())
+        left, errors = labels.copy(), holdout.score.to_numpy() - growing.base
+        while not growing.is_finished:
+            growing.advance(iter(list(growing.measure(training, left))))
+            for tree in growing.hand_over():
+                left -= tree.values(tree.leaves(training))
+                errors -= tree.values(tree.leaves(unseen))
+        return np.sqrt(np.mean(errors**2))
+
+    overlapped = boosting.HYBRID_BOOSTING
+    assert overlapped.trees_per_pass == 30
+    assert holdout_error(overlapped) < 1.01 * holdout_error(replace(overlapped, overlap=False))
+
+
+def test_subtracting_finished_trees_from_the_labels_changes_no_model(model, rows, monkeypatch):
+    monkeypatch.setattr(boosting, "_SCORINGS_PER_REWRITE", 3)
+    other = Candidate(FEATURES[1:], replace(OVERLAPPED, n_trees=2))
+    assert fit_candidates(rows, [other, Candidate(FEATURES, OVERLAPPED)])[1] == model
 
 
 def test_holdout_error_is_on_a_par_with_mllib(spark, rows):
@@ -161,14 +192,16 @@ def test_training_needs_rows(rows):
         fit_trees(rows.limit(0), FEATURES, OVERLAPPED)
 
 
-@pytest.mark.parametrize("field", [{"n_trees": 0}, {"max_depth": 9}, {"learning_rate": 0.5}])
+@pytest.mark.parametrize("field", [{"n_trees": 0}, {"max_depth": 9}, {"learning_rate": 1.5}])
 def test_impossible_settings_are_refused(field):
     with pytest.raises(ValueError):
         BoostingParams(**field)
 
 
-@pytest.mark.parametrize("n_partitions", [3, 20])
-def test_array_sums_survive_failed_tasks(spark, n_partitions):
+@pytest.mark.parametrize("n_partitions", [3, 20, 40])
+def test_array_sums_survive_failed_tasks(spark, monkeypatch, n_partitions):
+    monkeypatch.setattr(array_sums, "_MERGE_FAN_IN", 2)
+
     def measure(chunk):
         yield np.bincount(chunk["id"].to_numpy() % 4, minlength=4)
         if TaskContext.get().partitionId() == 1 and TaskContext.get().attemptNumber() == 0:

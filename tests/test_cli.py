@@ -1,12 +1,15 @@
 """From delivered text files to written predictions, through the command line."""
 
 import csv
+import functools
 import json
 from pathlib import Path
 
 import pytest
 
 from starcast.cli import main
+from starcast.models.hybrid import HybridModel, HybridSettings
+from starcast.operators.similarity import Weighting
 from starcast.plans import catalog, features, hybrid, streams
 from starcast.plans.inputs import Inputs
 from starcast.sources.predictions_csv import read_predictions
@@ -69,6 +72,49 @@ def test_saved_model_scores_without_the_ratings(spark, folder, odd_data, tmp_pat
     assert predictions.count() == len(run_sql("clean_requests", odd_data))
 
 
+@pytest.fixture(scope="module")
+def predict(folder, tmp_path_factory):
+    """Run the hybrid with a tiny model, and return its predictions."""
+
+    def run(*options):
+        output = str(tmp_path_factory.mktemp("predictions"))
+        main(["hybrid", folder, f"{folder}/requests.csv", output, *TINY_OPTIONS, *options])
+        return [prediction for *_, prediction in written(output)]
+
+    return functools.cache(run)
+
+
+@pytest.mark.parametrize(
+    "option", ["--cf-weight=0.5", "--preset=base", "--weighting=all-ratings", "--exact"]
+)
+def test_each_option_changes_the_predictions(predict, option):
+    assert predict(option) != pytest.approx(predict())
+
+
+def test_saved_model_keeps_its_settings(spark, folder, odd_data, tmp_path):
+    tuned, model, output = (f"{tmp_path}/{name}" for name in ("tuned", "model", "output"))
+    HybridSettings(preset="base", cf_weight=0.5).to_table(spark).write.parquet(tuned)
+    options = f"--settings={tuned}", "--cf-weight=1", "--weighting=running"
+    main(["train", folder, model, *TINY_OPTIONS, *options])
+    assert HybridModel.load(spark, model).settings == HybridSettings(Weighting.RUNNING, "base", 1)
+    main(["score", model, folder, f"{folder}/requests.csv", output, "--table", "checkins=/nowhere"])
+    expected = run_sql("item_cf_running_weights_job", odd_data).select(WRITTEN)
+    assert_same_rows(written(output), expected.to_pylist())
+
+
+def test_renamed_fields_are_mapped_or_else_warned_of(folder, predict, tmp_path, caplog):
+    users = Path(folder, "user.json").read_text("utf-8").replace('"member_since"', '"joined"')
+    (tmp_path / "user.json").write_text(users, "utf-8")
+    elsewhere = f"--table=user_profiles={tmp_path}/user.json"
+    mapped = predict(elsewhere, "--field=user_profiles.member_since=joined")
+    assert mapped == pytest.approx(predict())
+    assert "account_age" not in caplog.text
+    predict(elsewhere)
+    assert "feature account_age is missing in all" in caplog.text
+    with pytest.raises(ValueError, match="has no fields"):
+        predict("--field=user_profiles.joined=member_since")
+
+
 def test_any_job_runs_by_name(spark, folder, odd_data, tmp_path):
     main(["run", "business_engagement_features", folder, "--result", f"{tmp_path}/rows"])
     result = spark.read.parquet(f"{tmp_path}/rows")

@@ -8,9 +8,11 @@ from pyspark.errors import StreamingQueryException
 
 from starcast import settings
 from starcast.columns import PAIR
+from starcast.operators import ingest
 from starcast.operators.evaluation import accuracy_report
-from starcast.plans import catalog, maintenance, streams, trees
+from starcast.plans import catalog, hybrid, ingestion, maintenance, ratings, streams, trees
 from starcast.plans.inputs import DataFolder, Inputs
+from starcast.sources import outputs
 from starcast.sources.versioned_table import VersionedTable
 from starcast.streaming.retraining import load_published_model
 from tests import odd_tables
@@ -77,6 +79,90 @@ def test_stream_survives_stops_and_a_crash(
     assert_matches_sql(run(), job, odd_data)
 
 
+def test_state_is_kept_in_rocksdb_on_any_session(spark, odd_data, tmp_path):
+    streams.stream_latest_ratings(spark, odd_data, str(tmp_path))
+    assert "RocksDBStateStoreProvider" in (tmp_path / "ratings/_checkpoint/offsets/0").read_text()
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+@pytest.mark.parametrize(
+    "job, tables",
+    [
+        (ingestion.ingest_ratings_csv, ["accepted", "rejected"]),
+        (ratings.recode_ratings, ["dictionary", "ratings"]),
+    ],
+)
+def test_rerun_completes_the_tables_after_a_crash(
+    spark, odd_data, monkeypatch, tmp_path, job, tables
+):
+    def rename_and_crash(*arguments):
+        monkeypatch.undo()
+        outputs.rename(*arguments)
+        raise OSError("made-up crash")
+
+    monkeypatch.setattr(outputs, "rename", rename_and_crash)
+    with pytest.raises(OSError, match="made-up crash"):
+        job(spark, odd_data, f"{tmp_path}/crashed")
+    for run in ("crashed", "smooth"):
+        assert_matches_sql(job(spark, odd_data, f"{tmp_path}/{run}"), job.__name__, odd_data)
+    for table in tables:
+        assert_same_rows(*(spark.read.parquet(str(path)) for path in tmp_path.glob(f"*/{table}")))
+
+
+def test_delivery_is_scored_like_inputs_merged_by_hand(spark, small_data, monkeypatch, tmp_path):
+    inputs, output = Inputs(spark, small_data), tmp_path / "output"
+    inbox = inputs.raw("inbox_lines")
+
+    def merged(name, parse):
+        stored = inputs.raw(name)
+        delivered = ingest.accepted(parse(inbox)).orderBy("line_id").select(stored.columns)
+        newest = {row[0]: row for row in stored.collect() + delivered.collect()}
+        return spark.createDataFrame(list(newest.values()), stored.schema)
+
+    later = ingest.accepted(ingest.parse_rating_lines(inbox))
+    requests = ingest.accepted(ingest.parse_request_lines(inbox))
+    tables = {
+        "ratings": inputs.raw("ratings").union(
+            later.selectExpr("line_id + 1000000000", *PAIR, "string(score)")
+        ),
+        "request_pairs": requests.withColumnRenamed("line_id", "line_no"),
+        "businesses": merged("businesses", ingest.parse_business_lines),
+        "user_profiles": merged("user_profiles", ingest.parse_user_lines),
+        "checkins": merged("checkins", ingest.parse_checkin_lines),
+    }
+    for name, table in tables.items():
+        table.write.parquet(f"{tmp_path}/{name}.parquet")
+    expected = hybrid.hybrid_rating_job(spark, str(tmp_path), params=TINY_BOOSTING)
+
+    def run():
+        answers = maintenance.delivery_scoring_job(spark, small_data, str(output), TINY_BOOSTING)
+        assert_same_rows(answers.drop("n_filled", "truth"), expected)
+        return set(output.glob("*/v*"))
+
+    crash_once_after_a_write(monkeypatch)
+    with pytest.raises(OSError, match="made-up crash"):
+        run()
+    assert run() == run()
+    rejected = VersionedTable(spark, f"{output}/rejected", ["line_id"]).read()
+    assert rejected.count() == rejected.select("line_id").distinct().count() > 0
+
+
+def test_saved_hybrid_resumes_without_the_ratings(spark, odd_data, tmp_path):
+    landing = Landing(odd_data, "request_pairs", tmp_path)
+    landing.deliver()
+    streams.saved_hybrid_job(spark, landing.data, landing.output)
+    landing.deliver()
+    landing.deliver()
+    later = DataFolder(odd_data, {**landing.data.elsewhere, "ratings": "/nowhere"})
+    answers = streams.saved_hybrid_job(spark, later, landing.output)
+
+    cf = run_sql("item_cf_running_weights_job", odd_data)
+    cf = cf.select(["line_no", "prediction", "branch"])
+    assert_same_rows(answers.select("line_no", "cf_prediction", "branch"), cf.to_pylist())
+    per_pair = answers.select(*PAIR, "model_prediction").dropna().distinct()
+    assert per_pair.count() == answers.select(PAIR).distinct().count()
+
+
 def test_streamed_lines_land_in_their_tables(spark, odd_data, tmp_path):
     streams.stream_ingest_rating_files(spark, odd_data, str(tmp_path))
     lines = run_sql("ingest_ratings_csv", odd_data).to_pandas()

@@ -2,7 +2,7 @@
 
 from starcast.models.tree_growth import BoostingParams
 
-_SETTINGS = {"n_trees": 4, "max_depth": 2, "learning_rate": 0.2, "trees_per_pass": 4}
+_SETTINGS = {"n_trees": 4, "max_depth": 2, "learning_rate": 0.1}
 
-TINY_BOOSTING = BoostingParams(**_SETTINGS)
+TINY_BOOSTING = BoostingParams(**_SETTINGS, overlap=True)
 TINY_OPTIONS = [f"--{name.replace('_', '-')}={value}" for name, value in _SETTINGS.items()]
