@@ -3,8 +3,8 @@
 Words are runs of ASCII letters, ASCII digits and non-ASCII characters, compared with A-Z in lower
 case. The windows of a benchmark item are its runs of ``window`` words, or the whole item if it has
 fewer. Their hashes are broadcast, every position of every text is tried against them, and each hit
-is verified word by word. A benchmark too large to broadcast is joined by a salted shuffle instead,
-with the same result. All of it runs in Spark's own functions.
+is verified word by word. Windows, or even hashes, that are too many to broadcast are joined by a
+salted shuffle instead, with the same result. All of it runs in Spark's own functions.
 
 In all three operators a null or empty text has no words and is clean, an item without words
 matches nothing, and items with the same id count as one, whose id is empty if it is null.
@@ -32,8 +32,9 @@ from starcast.sources.scratch import materialize
 _WORD_CHARACTER = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 _SEPARATOR = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 
-# A window's words and item ids count as one row of a broadcast for every so many bytes.
-_BYTES_PER_ROW = 64
+# So many bytes count as one row against the limit on broadcasts.
+_BYTES_PER_ROW = 96
+_OPENING_BYTES = 12
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
@@ -95,49 +96,45 @@ def _scan(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
     if window < 1:
         raise ValueError("a window needs at least one word")
     windows = materialize(_windows(benchmark, window), "windows")
-    n_bytes = F.octet_length(F.concat_ws(" ", "phrase", "item_ids"))
-    shortest, weight = windows.agg(
+    shortest, n_windows, n_bytes = windows.agg(
         F.coalesce(F.min(F.size("phrase")), F.lit(window)),
-        F.zeroifnull(F.sum(F.ceil(n_bytes / _BYTES_PER_ROW))),
+        F.count("*"),
+        F.zeroifnull(F.sum(F.octet_length(F.concat_ws(" ", "phrase", "item_ids")))),
     ).first()
-
-    def words_here(width: Column | int) -> Column:
-        return F.slice("words", F.col("start") + 1, width)
-
-    last_start = F.greatest(F.size("words") - shortest, F.lit(0))
-    positions = (
-        docs.select(row_key(docs).alias("row"), _words(whole_text(docs)).alias("words"))
-        .select("*", F.explode_outer(F.sequence(F.lit(0), last_start)).alias("start"))
-        .withColumn("n_words", F.size("words").cast("long"))
-    )
-    is_first = F.col("start") == 0
+    room = _BYTES_PER_ROW * broadcast_max_rows(docs.sparkSession)
 
     # The hash of a window's opening words tells which widths are worth trying at a position.
     opening = F.xxhash64(F.slice("phrase", 1, shortest)).alias("opening")
     openings = windows.select(opening, F.size("phrase").alias("width")).distinct()
-    if weight <= broadcast_max_rows(docs.sparkSession):
-        tries = positions.withColumn("opening", F.xxhash64(words_here(shortest)))
-        tries = tries.join(F.broadcast(openings), "opening", "left")
-        tries = tries.where(is_first | F.col("width").isNotNull())
-        tries = tries.withColumn("phrase", words_here(F.col("width")))
+    positions, is_first = _positions(docs, shortest), F.col("start") == 0
+    ahead = F.slice("words", F.col("start") + 1, window)
+    if n_windows * _OPENING_BYTES <= room:
+        tries = positions.join(F.broadcast(openings), "opening", "left").withColumn("words", ahead)
+    else:
+        tries = store(openings, "openings").look_up(positions.withColumn("words", ahead), "opening")
+    tries = tries.where(is_first | F.col("width").isNotNull())
+    tries = tries.withColumn("phrase", F.slice("words", 1, "width")).drop("words")
+
+    if n_windows * _BYTES_PER_ROW + n_bytes <= room:
         hits = tries.join(F.broadcast(windows), "phrase", "left")
     else:
-        tries = positions.select(
-            "row",
-            "row.id",
-            "n_words",
-            "start",
-            F.xxhash64(words_here(shortest)).alias("opening"),
-            words_here(window).alias("phrase"),
-        )
-        tries = store(openings, "openings").look_up(tries, "opening")
-        tries = tries.where(is_first | F.col("width").isNotNull())
-        tries = materialize(tries.withColumn("phrase", F.slice("phrase", 1, "width")), "tries")
+        tries = materialize(tries, "tries")
         hits = join_keys(tries, "phrase")[0].join(tries, windows)
     hits = hits.where(is_first | F.col("item_ids").isNotNull())
     return hits.select("row", "n_words", "start", F.array_size("phrase").alias("width"), "item_ids")
 
 
+def _positions(docs: DataFrame, n_opening: int) -> DataFrame:
+    """A row for each ``start`` in a text's ``words``, with the hash of the words from there."""
+    last_start = F.greatest(F.size("words") - n_opening, F.lit(0))
+    opening = F.xxhash64(F.slice("words", F.col("start") + 1, n_opening))
+    return (
+        docs.select(row_key(docs).alias("row"), _words(whole_text(docs)).alias("words"))
+        .select("*", "row.id", F.explode_outer(F.sequence(F.lit(0), last_start)).alias("start"))
+        .withColumns({"n_words": F.size("words").cast("long"), "opening": opening})
+    )
+
+
 def _findings(hits: DataFrame) -> DataFrame:
     """Gather each document's hits. Its length bounds its places, and the benchmark its items."""
     is_hit = F.col("item_ids").isNotNull()
