@@ -16,6 +16,7 @@ Shingles are compared by 64-bit hashes.
 """
 
 import itertools
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,7 @@ from starcast.llm.link_groups import label_components
 from starcast.llm.shingles import count_private_shingles, fragment_of, shingle_sets
 from starcast.llm.stored import Stored, store
 from starcast.llm.text_arrays import Batches, offsets_of, small_batches
-from starcast.operators.skew import counted_join_key, many_to_many_key
+from starcast.operators.skew import counted_join_key, many_to_many_key, tiled_self_join
 from starcast.settings import shuffle_partitions
 from starcast.sources.scratch import materialize
 
@@ -37,6 +38,17 @@ _TURN_GROWTH = 32
 _SETS = "row STRUCT<id: LONG, text_hash: LONG>, size LONG, digest BINARY, parts ARRAY<ARRAY<LONG>>"
 
 
+@dataclass(frozen=True)
+class _Index:
+    """The documents that the sieve rules out, and all others prepared for the join."""
+
+    lonely: DataFrame
+    sets: DataFrame
+    nodes: Stored
+    postings: DataFrame
+    percent: int
+
+
 def find_near_duplicates(
     docs: DataFrame, shingle_words: int = 5, min_percent: int = 80, n_fragments: int = 8
 ) -> DataFrame:
@@ -50,11 +62,10 @@ def find_near_duplicates(
     A null, empty or blank text has no shingles and links with nothing. A null id ranks last. Rows
     that share an id are separate documents, and repeated rows each get a row.
     """
-    lonely, members = _components(docs, shingle_words, min_percent, n_fragments)
-    members = members.select("row.id", "size", "keeper.id")
+    index = _indexed(docs, shingle_words, min_percent, n_fragments)
     return (
-        lonely.select("id", "n_shingles", F.col("id").alias("component_id"))
-        .union(members)
+        index.lonely.select("id", "n_shingles", F.col("id").alias("component_id"))
+        .union(_members(index).select("row.id", "size", "keeper.id"))
         .select(
             plain_id(F.col("id")).alias(ID),
             "n_shingles",
@@ -67,15 +78,44 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 5, min_percent: int = 80, n_fragments: int = 8
 ) -> DataFrame:
     """One row, unchanged and with the smallest id, of each component of linked documents."""
-    _, members = _components(docs, shingle_words, min_percent, n_fragments)
+    members = _members(_indexed(docs, shingle_words, min_percent, n_fragments))
     members = members.where(F.col("size") > 0)
     return one_per_group(docs, members.withColumn("kept", F.col("row") == F.col("keeper")))
 
 
-def _components(
-    docs: DataFrame, width: int, percent: int, n_fragments: int
-) -> tuple[DataFrame, DataFrame]:
-    """The documents that the sieve rules out, and ``(row, size, keeper)`` of all others."""
+def find_similar_pairs(
+    docs: DataFrame, shingle_words: int = 5, min_percent: int = 80, n_fragments: int = 8
+) -> DataFrame:
+    """``(doc_id, other_id, jaccard)``: the links of ``find_near_duplicates``, the smaller id first.
+
+    Documents with the same set go by their smallest id, which is paired once with each of the
+    others. Every link between different sets is listed, so the result grows with the square of a
+    group of near copies; where groups are all that is needed, do not build them from it.
+    """
+    index = _indexed(docs, shingle_words, min_percent, n_fragments)
+    holder = ["node", "size", "rest"]
+    with_hub = index.postings.select(*holder, F.col("hub").dropFields("n_rarer").alias("other"))
+    holders = index.postings.select("shingle", "n_holders", *holder)
+    among = tiled_self_join(holders, "shingle", "node", F.col("n_holders")).where("a.node < b.node")
+    among = among.select(*(f"a.{name}" for name in holder), F.col("b").dropFields("n_holders"))
+    links = _verified(index, _candidates(with_hub.union(among), min_percent))
+
+    links, firsts = materialize(links, "links"), index.nodes.rows.select("node", "first.id")
+    for end in "ab":
+        links = Stored(firsts.toDF(end, f"id_{end}"), index.nodes.n_rows).look_up(links, end)
+    copies = index.sets.select("digest", "row", F.col("node").alias("own"))
+    copies = index.nodes.look_up(copies, "digest", "inner").where("row != first")
+    ends = F.least("id_a", "id_b"), F.greatest("id_a", "id_b")
+    return (
+        links.select("id_a", "id_b", "jaccard")
+        .union(copies.select("first.id", "row.id", F.lit(1.0)))
+        .select(*map(plain_id, ends), "jaccard")
+        .toDF(ID, "other_id", "jaccard")
+        .distinct()
+    )
+
+
+def _indexed(docs: DataFrame, width: int, percent: int, n_fragments: int) -> _Index:
     if width < 1 or n_fragments < 1 or not 0 < percent <= 100:
         raise ValueError("need a word per shingle, a fragment, and a percentage from 1 to 100")
     texts = docs.select(row_key(docs).alias("row"), whole_text(docs).alias("text"))
@@ -89,14 +129,18 @@ def _components(
     sets = _fragmented_sets(texts.join(suspects.side, "id", "left_semi"), width, n_fragments)
     nodes = sets.where(F.col("size") > 0).groupBy("digest")
     nodes = store(nodes.agg(F.min("node").alias("node"), F.min("row").alias("first")), "nodes")
-    labels = _link(sets, _postings(sets.join(nodes.side, "node", "left_semi"), percent), percent)
+    postings = _postings(sets.join(nodes.side, "node", "left_semi"), percent)
+    return _Index(census.where(is_lonely), sets, nodes, postings, percent)
+
 
-    labelled = materialize(_labelled(nodes.rows, labels, "node", "label"), "labelled")
+def _members(index: _Index) -> DataFrame:
+    """``(row, size, keeper)`` of the indexed documents; a component's first row is its keeper."""
+    labelled = materialize(_labelled(index.nodes.rows, _link(index)), "labelled")
     keepers = store(labelled.groupBy("label").agg(F.min("first").alias("keeper")), "keepers")
     keepers = store(keepers.look_up(labelled, "label").select("digest", "keeper"), "keepers")
-    members = keepers.look_up(sets.drop("parts"), "digest")
+    members = keepers.look_up(index.sets.drop("parts"), "digest")
     keeper = F.coalesce("keeper", "row").alias("keeper")
-    return census.where(is_lonely), members.select("row", "size", keeper)
+    return members.select("row", "size", keeper)
 
 
 def _fragmented_sets(texts: DataFrame, width: int, n_fragments: int) -> DataFrame:
@@ -157,32 +201,35 @@ def _join_counted(shingles: DataFrame, counts: DataFrame, how: str) -> DataFrame
     return counted_join_key(counts, "shingle", "n_holders", n_rows).join(shingles, counts, how)
 
 
-def _link(sets: DataFrame, postings: DataFrame, percent: int) -> Stored:
+def _link(index: _Index) -> Stored:
     """``(node, label)`` for the nodes that have links, with one label per component."""
+    postings, percent = index.postings, index.percent
     pairs = _candidates(postings.withColumnRenamed("hub", "other"), percent)
-    labels = label_components(_verified(sets, pairs, percent))
+    labels = label_components(_verified(index, pairs).select("a", "b"))
 
     draw = F.pmod(F.xxhash64("node"), F.lit(2**40)) / 2**40 * F.col("n_holders")
     outsiders, n_met = postings.withColumn("hub", F.col("hub.node")), 0
     while True:
         outsiders = outsiders.where(F.col("n_holders") > max(2, n_met))
-        outsiders = _labelled(_labelled(outsiders, labels, "hub", "inside"), labels, "node", "label")
+        outsiders = _labelled(_labelled(outsiders, labels, "hub", "inside"), labels)
         stored = store(outsiders.where(F.col("label") != F.col("inside")), "outsiders")
         if not stored.n_rows:
             return labels
 
         outsiders, n_due = stored.rows, _TURN_GROWTH * max(1, n_met)
-        others = _labelled(postings.where((draw >= n_met) & (draw < n_due)), labels, "node", "label")
+        others = _labelled(postings.where((draw >= n_met) & (draw < n_due)), labels)
         others = others.select("shingle", F.struct("node", "size", "rest", "label").alias("other"))
         sized = outsiders.withColumn("n_others", F.least("n_holders", F.lit(n_due)))
         meetings = many_to_many_key(sized, "shingle", "n_others").join(outsiders, others)
         pairs = _candidates(meetings.where(F.col("label") != F.col("other.label")), percent)
         if pairs.n_rows:
-            labels = label_components(_verified(sets, pairs, percent).union(labels.rows))
+            labels = label_components(_verified(index, pairs).select("a", "b").union(labels.rows))
         n_met = n_due
 
 
-def _labelled(rows: DataFrame, labels: Stored, node: str, label: str) -> DataFrame:
+def _labelled(
+    rows: DataFrame, labels: Stored, node: str = "node", label: str = "label"
+) -> DataFrame:
     """Set a column to the label of a column of nodes. A node without links is its own label."""
     found = Stored(labels.rows.toDF(node, "found"), labels.n_rows).look_up(rows, node)
     return found.withColumn(label, F.coalesce("found", node)).drop("found")
@@ -200,8 +247,9 @@ def _candidates(meetings: DataFrame, percent: int) -> Stored:
     return store(pairs.distinct(), "candidates")
 
 
-def _verified(sets: DataFrame, pairs: Stored, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` that link, by the sum of their overlaps in all fragments."""
+def _verified(index: _Index, pairs: Stored) -> DataFrame:
+    """``(a, b, jaccard)`` of the pairs that link, by the sum of their overlaps in all fragments."""
+    sets, overlap, total = index.sets, F.col("overlap"), F.col("total")
     # A hub's partners are dealt out over salts, and its parts go to each salt that asks for them.
     salt = F.pmod(F.xxhash64("a"), F.lit(shuffle_partitions(sets.sparkSession)))
     salted = pairs.rows.withColumn("salt", salt)
@@ -217,6 +265,6 @@ def _verified(sets: DataFrame, pairs: Stored, percent: int) -> DataFrame:
         .join(theirs.hint("merge"), ["b", "salt", "fragment"])
         .groupBy("a", "b", "total")
         .agg(F.sum(F.size(F.array_intersect("of_a", "of_b"))).alias("overlap"))
-        .where(_is_enough(F.col("overlap"), F.col("total"), percent))
-        .select("a", "b")
+        .where(_is_enough(overlap, total, index.percent))
+        .select("a", "b", (overlap / (total - overlap)).alias("jaccard"))
     )

@@ -8,17 +8,19 @@ from collections import Counter
 import pytest
 
 from starcast.llm import jaccard_join
-from starcast.llm.jaccard_join import drop_near_duplicates, find_near_duplicates
+from starcast.llm.jaccard_join import drop_near_duplicates, find_near_duplicates, find_similar_pairs
 from starcast.llm.link_groups import label_components
 from tests.llm.corpus import ascii_lower, assert_extras_kept, bag, documents, prose
 
 
+def shingles(text, width):
+    words = re.findall(r"[^ \t-\r]+", ascii_lower(text))
+    starts = range(max(len(words) - width + 1, bool(words)))
+    return frozenset(tuple(words[start : start + width]) for start in starts)
+
+
 def brute_force(rows, width, percent):
-    sets = []
-    for _, text in rows:
-        words = re.findall(r"[^ \t-\r]+", ascii_lower(text))
-        starts = range(max(len(words) - width + 1, bool(words)))
-        sets.append({tuple(words[start : start + width]) for start in starts})
+    sets = [shingles(text, width) for _, text in rows]
     groups = [{place} for place in range(len(rows))]
     for (i, a), (j, b) in itertools.combinations(enumerate(sets), 2):
         if j not in groups[i] and a and 100 * len(a & b) >= percent * len(a | b):
@@ -90,6 +92,17 @@ def test_chains_of_near_copies(spark, width, percent, n_fragments):
     assert bag(result) == brute_force(rows, width, percent)
 
 
+def test_every_link_between_different_sets_can_be_listed(spark):
+    rows, firsts, expected = drifting_copies(seed=7), {}, []
+    for doc_id, text in rows:
+        if (first := firsts.setdefault(shingles(text, 3), doc_id)) != doc_id:
+            expected.append((first, doc_id, 1.0))
+    for (a, id_a), (b, id_b) in itertools.combinations(firsts.items(), 2):
+        if 100 * len(a & b) >= 85 * len(a | b):
+            expected.append((id_a, id_b, len(a & b) / len(a | b)))
+    assert bag(find_similar_pairs(documents(spark, rows), 3, 85)) == Counter(expected)
+
+
 def test_odd_rows_and_the_exact_threshold(spark, either_plan):
     found = bag(find_near_duplicates(documents(spark, odd_rows()), 3, 90))
     assert found == brute_force(odd_rows(), 3, 90)
@@ -100,9 +113,9 @@ def test_odd_rows_and_the_exact_threshold(spark, either_plan):
 def test_a_large_group_of_near_copies_is_not_paired_in_full(spark, monkeypatch, with_original):
     compared, verified = [], jaccard_join._verified
 
-    def counting(sets, pairs, percent):
+    def counting(index, pairs):
         compared.append(pairs.n_rows)
-        return verified(sets, pairs, percent)
+        return verified(index, pairs)
 
     monkeypatch.setattr(jaccard_join, "_verified", counting)
     dice = random.Random(2)
