@@ -1,7 +1,6 @@
 """Complete corpus jobs: each applies one operator to the whole tables of a data folder."""
 
 import os
-import secrets
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +13,7 @@ from starcast.llm.jaccard_join import find_near_duplicates
 from starcast.llm.language_id import LanguageIdentifier
 from starcast.llm.line_dedup import remove_boilerplate
 from starcast.llm.packing import pack_best_fit
-from starcast.llm.pii import pseudonymize
+from starcast.llm.pii import corpus_key, pseudonymize
 from starcast.llm.tokenizing import token_pieces
 from starcast.llm.toxicity import ToxicityClassifier
 from starcast.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
@@ -93,11 +92,11 @@ def toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def pii_pseudonyms(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with pseudonyms for its personal data, and where they stand.
 
-    The key is the setting ``spark.starcast.llm.pseudonymSecret``. Without it the job draws a key
-    and forgets it: values stay linked within the result, but nobody can restore them.
+    The key is the setting ``spark.starcast.llm.pseudonymSecret``. Without it the key follows from
+    the texts themselves, so values stay linked within this corpus but not with any other.
     """
-    key = spark.conf.get(PSEUDONYM_SECRET, None) or secrets.token_hex()
-    docs = pseudonymize(read(spark, folder, "documents"), key.encode())
+    docs, secret = read(spark, folder, "documents"), spark.conf.get(PSEUDONYM_SECRET, None)
+    docs = pseudonymize(docs, secret.encode() if secret else corpus_key(docs))
     return docs.select(ID, TEXT, F.size("pii_spans").cast("long").alias("n_replaced"), "pii_spans")
 
 

@@ -19,6 +19,7 @@ phone    8 to 15 digits after ``+``, or US layout   the country code, and all pu
 =======  =========================================  ===========================================
 """
 
+import hashlib
 import itertools
 import math
 import re
@@ -62,6 +63,14 @@ def restore(docs: DataFrame, key: bytes, kinds: Collection[str] | None = None) -
     return _rewritten(docs, Feistel(key, backwards=True), kinds)
 
 
+def corpus_key(docs: DataFrame) -> bytes:
+    """A key that follows from all of the texts, so that only who has them all can compute it."""
+    digests = docs.select(F.sha2(valid_text(docs), 256).alias("digest"))
+    parts = (F.conv(F.substring("digest", start, 16), 16, 10) for start in range(1, 64, 16))
+    sums = digests.agg(*(F.sum(part.cast("decimal(28, 0)")) for part in parts)).first()
+    return hashlib.sha256(" ".join(map(str, sums)).encode()).digest()
+
+
 def _rewritten(docs: DataFrame, cipher: Feistel, kinds: Collection[str] | None) -> DataFrame:
     if len(cipher.key) < MIN_KEY_BYTES:
         raise ValueError(f"the key needs at least {MIN_KEY_BYTES} bytes")
@@ -87,7 +96,9 @@ class Rewriter:
         if unknown := set(kinds) - set(_KINDS):
             raise ValueError(f"unknown kinds {sorted(unknown)}; known are {list(_KINDS)}")
         self._cipher = cipher
-        self._patterns = {name: re.compile(_KINDS[name].pattern) for name in _KINDS if name in kinds}
+        self._patterns = {
+            name: re.compile(kind.pattern) for name, kind in _KINDS.items() if name in kinds
+        }
         either = "|".join(pattern.pattern for pattern in self._patterns.values()) or "(?!)"
         self._next_candidate = re.compile(f"(?<![0-9A-Za-z])(?:{either})").search
 
@@ -108,7 +119,9 @@ class Rewriter:
         return "".join([*parts, text[copied:]]), spans
 
 
-def _permuted(symbols: Sequence, alphabets: Sequence[Sequence], cipher: Feistel, tweak: str) -> list:
+def _permuted(
+    symbols: Sequence, alphabets: Sequence[Sequence], cipher: Feistel, tweak: str
+) -> list:
     """Permute a value among all that take each symbol from the alphabet at its place."""
     number = 0
     for symbol, alphabet in zip(symbols, alphabets):

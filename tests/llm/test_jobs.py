@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import re
 import zlib
 from collections import Counter
 
@@ -36,9 +37,12 @@ def test_jaccard_join(spark, small_data, rows):
 
 
 def test_decontamination(spark, small_data, rows):
+    def digest(item_ids):
+        return hashlib.sha256(",".join(item_ids).encode()).hexdigest()
+
     items = jobs.read(spark, small_data, "benchmark").collect()
     assert bag(jobs.decontamination(spark, small_data)) == Counter(
-        (doc_id, n, len(hit), len(ids), hashlib.sha256(",".join(ids).encode()).hexdigest(), bool(hit))
+        (doc_id, n, len(hit), len(ids), digest(ids), bool(hit))
         for doc_id, n, hit, ids in test_decontamination.brute_force(rows, items, 10)
     )
 
@@ -63,11 +67,15 @@ def test_url_filter(spark, small_data):
 
 
 def test_pseudonyms_follow_the_configured_key(spark, small_data, rows, configure):
-    unkeyed = bag(jobs.pii_pseudonyms(spark, small_data), "doc_id", "text", "n_replaced")
+    def result():
+        return bag(jobs.pii_pseudonyms(spark, small_data), "doc_id", "text", "n_replaced")
+
+    unkeyed = result()
     assert all(((doc_id, text) in rows) == (n == 0) for doc_id, text, n in unkeyed)
+    assert not any(re.search(r"\) 555-", text) for _, text, _ in unkeyed)
+    assert result() == unkeyed
     configure({jobs.PSEUDONYM_SECRET: "a key made up for this test"})
-    first, second = (bag(jobs.pii_pseudonyms(spark, small_data).drop("pii_spans")) for _ in "12")
-    assert first == second != unkeyed
+    assert result() == result() != unkeyed
 
 
 def test_held_out_languages(spark, medium_data):

@@ -44,6 +44,10 @@ INVALID = [
 hide, reveal = Rewriter(Feistel(KEY), VALID), Rewriter(Feistel(KEY, backwards=True), VALID)
 
 
+def shape(text):
+    return [(char.isdigit(), char.isupper(), char.isalnum() or char) for char in text]
+
+
 def digits(text):
     return re.sub(r"\D", "", text)
 
@@ -61,9 +65,7 @@ def test_a_pseudonym_is_another_valid_value_of_the_same_format(kind, value):
     text, [(found, start, length)] = hide(f"😀 ({value}).")
     pseudonym = text[start : start + length]
     assert (found, text) == (kind, f"😀 ({pseudonym}).") and pseudonym != value
-    if kind != "ipv4":
-        shapes = [[(c.isdigit(), c.isupper(), c.isalnum() or c) for c in t] for t in (value, pseudonym)]
-        assert shapes[0] == shapes[1]
+    assert kind == "ipv4" or shape(pseudonym) == shape(value)
     assert reveal(pseudonym) == (value, [(kind, 0, len(value))])
     assert Rewriter(Feistel(KEY[::-1]), VALID)(value)[0] != pseudonym
 
@@ -110,7 +112,8 @@ def test_odd_rows(spark):
     assert bag(result, "doc_id", "text") == Counter(expected)
     assert sorted(len(row.pii_spans) for row in result.collect()) == [0, 0, 0, 1, 1, 1]
     assert bag(restore(result, KEY), "doc_id", "text") == Counter(rows)
-    assert bag(pseudonymize(documents(spark, rows), KEY, ["card"]), "doc_id", "text") == Counter(rows)
+    only_cards = pseudonymize(documents(spark, rows), KEY, ["card"])
+    assert bag(only_cards, "doc_id", "text") == Counter(rows)
     assert_extras_kept(result)
     assert pseudonymize(documents(spark, []), KEY).collect() == []
 
