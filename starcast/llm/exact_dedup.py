@@ -35,6 +35,9 @@ _RUNS = "source LONG, digest_range LONG, run BINARY"
 _ROWS_PER_SOURCE = 250_000
 _BLOCK_BITS = 12
 
+# Should different texts ever share a fingerprint, another seed tells them apart.
+_SEEDS = range(3)
+
 Record = tuple[bytes, int, int, int, int, int]
 
 
@@ -70,8 +73,7 @@ def _grouped(docs: DataFrame, fan_in: int, compare_texts: bool) -> DataFrame:
     if fan_in < 2:
         raise ValueError("a merge needs at least two runs")
     texts = docs.select(row_key(docs).alias("row"), whole_text(docs).alias("text"))
-    # Should different texts ever share a fingerprint, another seed tells them apart.
-    for seed in itertools.count():
+    for seed in _SEEDS:
         place = F.monotonically_increasing_id().alias("place")
         normal = texts.select("row", place, _normalised(F.col("text")).alias("text"))
         prints = normal.select("row", "place", _fingerprint(F.col("text"), seed).alias("print"))
@@ -79,6 +81,8 @@ def _grouped(docs: DataFrame, fan_in: int, compare_texts: bool) -> DataFrame:
         groups = store(_merge_tree(prints, fan_in), "copies")
         if not compare_texts or _texts_agree(texts, prints.rows, groups):
             break
+    else:
+        raise RuntimeError("the documents change from one reading to the next; store them first")
     return groups.look_up(prints.rows, "print").select(
         "row",
         "print.digest",
