@@ -9,6 +9,8 @@ them. Only n-grams whose presence goes with the label therefore get an embedding
 others share the zero vector, and still count in the mean.
 """
 
+import itertools
+import math
 import string
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -58,7 +60,8 @@ class SubwordParams:
     max_examples: int = 20_000
     max_subwords: int = 2000
     min_association: float = 15.0
-    n_steps: int = 300
+    n_steps: int = 400
+    batch_size: int = 1024
     learning_rate: float = 0.1
     sparsity: float = 1e-4
     dropout: float = 0.15
@@ -73,6 +76,11 @@ class Bags(NamedTuple):
     subwords: np.ndarray
     shares: np.ndarray
 
+    def every(self, step: int, start: int) -> "Bags":
+        """The bags of every so many texts."""
+        own, n_texts = self.owners % step == start, len(range(start, self.n_texts, step))
+        return Bags(n_texts, self.owners[own] // step, self.subwords[own], self.shares[own])
+
 
 @dataclass(frozen=True)
 class SubwordNetwork:
@@ -135,9 +143,11 @@ class SubwordNetwork:
         """
         params, weights, random = self.params, self.weights, np.random.default_rng(self.params.seed)
         optimiser = Adam(weights, params.learning_rate, params.n_steps)
-        for _ in range(params.n_steps):
-            is_shown = random.random(len(bags.shares), np.float32) >= params.dropout
-            gradients = self.gradients(bags._replace(shares=bags.shares * is_shown), labels)
+        n_batches = math.ceil(len(labels) / params.batch_size)
+        batches = [(bags.every(n_batches, n), labels[n::n_batches]) for n in range(n_batches)]
+        for batch, truth in itertools.islice(itertools.cycle(batches), params.n_steps):
+            is_shown = random.random(len(batch.shares), np.float32) >= params.dropout
+            gradients = self.gradients(batch._replace(shares=batch.shares * is_shown), truth)
             lengths = np.linalg.norm(weights["embedding"], axis=1, keepdims=True)
             gradients["embedding"] += params.sparsity * weights["embedding"] / (lengths + 0.01)
             gradients["output"] += params.sparsity * weights["output"]
@@ -269,5 +279,5 @@ def _collect_bags(examples: DataFrame, network: SubwordNetwork) -> tuple[Bags, n
     schema = f"{ID} LONG, label INT, subwords ARRAY<INT>, shares ARRAY<FLOAT>"
     rows = examples.mapInArrow(encode, schema).toArrow().sort_by(ID)
     subwords, shares = (rows[name].combine_chunks() for name in ("subwords", "shares"))
-    cells = (pc.list_parent_indices(subwords), subwords.flatten(), shares.flatten())
+    cells = (pc.list_parent_indices(subwords).cast(pa.int32()), subwords.flatten(), shares.flatten())
     return Bags(len(rows), *(column.to_numpy() for column in cells)), rows["label"].to_numpy()
