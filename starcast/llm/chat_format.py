@@ -210,7 +210,8 @@ def _rendered(spans: DataFrame, budget: int, history: int) -> DataFrame:
 
     def mask(so_far: Column, turn: Column) -> Column:
         start, length = so_far["n_chars"] + F.length(turn["head"]), F.length(turn["body"])
-        more = F.array_append(so_far["spans"], F.struct(start.alias("start"), length.alias("length")))
+        span = F.struct(start.alias("start"), length.alias("length"))
+        more = F.array_append(so_far["spans"], span)
         is_learned = turn["is_target"] & (turn["start"] >= low)
         return F.struct(
             (start + length + len(TURN_END)).alias("n_chars"),

@@ -28,12 +28,12 @@ _LARGE_CLASSES = 8
 def pack_best_fit(pieces: DataFrame, capacity: int) -> DataFrame:
     """Add to each piece its ``sequence_id`` and its ``offset`` there, without gaps from 0.
 
-    ``pieces`` needs a ``length`` from 1 to ``capacity``; any other, or null, is refused. All columns
-    are carried along, and repeated rows are separate pieces. Of equal lengths or gaps, the one
-    that was read or opened first goes first. Sequences are numbered from 0.
+    ``pieces`` needs a ``length`` from 1 to ``capacity``; any other, or null, is refused. All
+    columns are carried along, and repeated rows are separate pieces. Of equal lengths, the piece
+    that was read first goes first. Sequences are numbered from 0.
     """
-    numbered = pieces.select(F.monotonically_increasing_id().alias("id"), F.struct("*").alias("all"))
-    numbered = materialize(numbered, "pieces")
+    numbered = pieces.select(F.monotonically_increasing_id(), F.struct("*"))
+    numbered = materialize(numbered.toDF("id", "all"), "pieces")
     items = numbered.select(
         F.lit(True).alias("is_piece"), "id", F.col("all.length").cast("long").alias("size")
     )
@@ -75,7 +75,7 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 
 
 def _sizes(items: DataFrame, capacity: int) -> tuple[Counter, Counter]:
-    """How many pieces and how many gaps there are of each size: ``capacity`` counts each at most."""
+    """How many pieces and how many gaps there are of each size up to the capacity."""
     size = F.when(F.col("size").between(1, capacity), F.col("size")).alias("size")
     waiting, gaps = Counter(), Counter()
     for is_piece, size, n in items.groupBy("is_piece", size).count().collect():

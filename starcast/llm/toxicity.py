@@ -118,7 +118,10 @@ class SubwordNetwork:
     def logits(self, bags: Bags) -> np.ndarray:
         # Both layers are linear, so projecting before averaging gives the same with less work.
         projected = (self.weights["embedding"] @ self.weights["output"]).T
-        sums = [np.bincount(bags.owners, bags.shares * part[bags.subwords], bags.n_texts) for part in projected]
+        sums = [
+            np.bincount(bags.owners, bags.shares * part[bags.subwords], bags.n_texts)
+            for part in projected
+        ]
         return np.stack(sums, axis=1) + self.weights["output_bias"]
 
     def gradients(self, bags: Bags, labels: np.ndarray) -> Weights:
@@ -175,7 +178,8 @@ class ToxicityClassifier:
         labels = labels.where(F.col("label").isin(0, 1)).join(docs.select(ID), ID, "left_semi")
         labels = materialize(labels.groupBy(ID).agg(F.max("label").alias("label")), "labels")
         chosen = store(balanced_sample(labels, params.max_examples), "sample")
-        examples = docs.select(docs[ID].alias(ID), valid_text(docs).alias(TEXT)).join(chosen.side, ID)
+        examples = docs.select(docs[ID].alias(ID), valid_text(docs).alias(TEXT))
+        examples = examples.join(chosen.side, ID)
         examples = materialize(examples.groupBy(ID, "label").agg(F.min(TEXT).alias(TEXT)), "texts")
 
         network = SubwordNetwork.untrained(params, _telling_subwords(examples, params))
@@ -261,7 +265,7 @@ def _telling_subwords(examples: DataFrame, params: SubwordParams) -> np.ndarray:
 
 
 def _collect_bags(examples: DataFrame, network: SubwordNetwork) -> tuple[Bags, np.ndarray]:
-    """The bags and labels of the examples: ``max_examples`` times ``max_subwords`` cells at most."""
+    """The examples' bags and labels: ``max_examples`` times ``max_subwords`` cells at most."""
 
     def encode(batches: Batches) -> Batches:
         for batch in small_batches(batches, _SLICE_BYTES):
@@ -279,5 +283,5 @@ def _collect_bags(examples: DataFrame, network: SubwordNetwork) -> tuple[Bags, n
     schema = f"{ID} LONG, label INT, subwords ARRAY<INT>, shares ARRAY<FLOAT>"
     rows = examples.mapInArrow(encode, schema).toArrow().sort_by(ID)
     subwords, shares = (rows[name].combine_chunks() for name in ("subwords", "shares"))
-    cells = (pc.list_parent_indices(subwords).cast(pa.int32()), subwords.flatten(), shares.flatten())
+    cells = pc.list_parent_indices(subwords).cast(pa.int32()), subwords.flatten(), shares.flatten()
     return Bags(len(rows), *(column.to_numpy() for column in cells)), rows["label"].to_numpy()

@@ -102,7 +102,8 @@ def judge_urls(
     host, path = (F.regexp_extract(url, "://([^/?#]*)([^?#]*)", group) for group in (1, 2))
     host = F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
     judged = judge(url, host, path)
-    return pages.withColumns({"host": host, "path": path} | {name: judged[name] for name in _JUDGED})
+    judgement = {name: judged[name] for name in _JUDGED}
+    return pages.withColumns({"host": host, "path": path, **judgement})
 
 
 class _Judge:

@@ -69,13 +69,15 @@ def test_languages_of_unseen_and_odd_texts(spark):
     dice = random.Random(0)
     rows = [(n, speech(dice, lang, 30), lang) for n, lang in enumerate([*SYLLABLES] * 40)]
     rows += [(None, "kari", "ka"), (1, None, "xx"), (2, "12", "yy"), (3, "kari", None), rows[0]]
-    model = LanguageIdentifier.fit(documents(spark, rows, ", lang STRING"), NetworkParams(n_steps=200))
+    labelled = documents(spark, rows, ", lang STRING")
+    model = LanguageIdentifier.fit(labelled, NetworkParams(n_steps=200))
     assert model.languages == ("ak", "ka", "zh")
 
     unseen = [(n, speech(dice, lang, 1 + n), lang) for n, lang in enumerate([*SYLLABLES] * 10)]
     unseen += [(None, text, "und") for text in (None, None, "", " 12 ?! 😀")]
     unseen += [(-1, speech(dice, "ka", 5000) + " " + speech(dice, "ak", 40_000), "ak")]
-    result = model.predict(documents(spark, unseen, ", truth STRING").withColumn("score", F.lit("")))
+    table = documents(spark, unseen, ", truth STRING").withColumn("score", F.lit("stale"))
+    result = model.predict(table)
     assert all(truth == predicted for truth, predicted in bag(result, "truth", "lang_pred"))
     assert all((lang == "und") == (s == 0) and s <= 1 for lang, s in bag(result, "truth", "score"))
     assert result.count() == len(unseen)
@@ -85,7 +87,8 @@ def test_languages_of_unseen_and_odd_texts(spark):
 
 def test_without_examples_no_language_is_determined(spark):
     model = LanguageIdentifier.fit(documents(spark, [], ", lang STRING"))
-    assert bag(model.predict(documents(spark, [(1, "kari")])), "lang_pred", "score") == {("und", 0): 1}
+    result = model.predict(documents(spark, [(1, "kari")]))
+    assert bag(result, "lang_pred", "score") == {("und", 0): 1}
 
 
 def test_subwords_are_the_character_grams_of_the_bare_word():
