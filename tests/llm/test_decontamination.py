@@ -1,22 +1,15 @@
 """Decontamination agrees with trying every window at every place."""
 
 import random
-import re
-from collections import Counter, defaultdict
+from collections import Counter
 
 from starcast.llm.decontamination import (
     cut_contaminated_spans,
     drop_contaminated,
     find_contamination,
 )
-from tests.llm.corpus import (
-    ascii_lower,
-    assert_extras_kept,
-    assert_native,
-    bag,
-    documents,
-    with_clashing,
-)
+from tests.llm import brute_force
+from tests.llm.corpus import assert_extras_kept, assert_native, bag, documents, with_clashing
 
 ITEMS = [
     (2, "The quick, brown fox jumps over it."),
@@ -47,27 +40,6 @@ def benchmark(spark, items):
     return with_clashing(spark.createDataFrame(items, "item_id LONG, text STRING"))
 
 
-def words_of(text):
-    return tuple(re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", ascii_lower(text)))
-
-
-def brute_force(rows, items, window):
-    phrases = defaultdict(set)
-    for item_id, text in items:
-        words = words_of(text)
-        for start in range(max(len(words) - window + 1, bool(words))):
-            phrases[words[start : start + window]].add("" if item_id is None else str(item_id))
-    widths = set(map(len, phrases))
-    for doc_id, text in set(rows):
-        words, hit, found = words_of(text), set(), set()
-        for width in widths:
-            for start in range(len(words) - width + 1):
-                if item_ids := phrases.get(words[start : start + width]):
-                    hit.update(range(start, start + width))
-                    found |= item_ids
-        yield doc_id, len(words), tuple(sorted(hit)), tuple(sorted(found))
-
-
 def findings(result):
     for doc_id, n_words, spans, item_ids in result.collect():
         assert all(a.start + a.length < b.start for a, b in zip(spans, spans[1:]))
@@ -77,7 +49,7 @@ def findings(result):
 
 def test_odd_rows_and_items(spark, either_plan):
     result = find_contamination(documents(spark, ROWS), benchmark(spark, ITEMS), 4)
-    assert Counter(findings(result)) == Counter(brute_force(ROWS, ITEMS, 4))
+    assert Counter(findings(result)) == Counter(brute_force.benchmark_hits(ROWS, ITEMS, 4))
     assert_native(result)
 
 
@@ -86,7 +58,7 @@ def test_overlapping_windows_of_several_widths(spark, either_plan):
     rows = [(n, " ".join(dice.choices("abcD", k=dice.randrange(60)))) for n in range(150)]
     items = [(n, ",".join(dice.choices("Abcd", k=dice.randint(3, 9)))) for n in range(12)]
     result = find_contamination(documents(spark, rows), benchmark(spark, items), 5)
-    assert Counter(findings(result)) == Counter(brute_force(rows, items, 5))
+    assert Counter(findings(result)) == Counter(brute_force.benchmark_hits(rows, items, 5))
 
 
 def test_only_clean_rows_stay(spark, either_plan):
@@ -115,4 +87,4 @@ def test_spans_are_cut_and_the_rest_is_untouched(spark):
 def test_empty_tables(spark):
     assert find_contamination(documents(spark, []), benchmark(spark, ITEMS)).collect() == []
     result = find_contamination(documents(spark, ROWS), benchmark(spark, []))
-    assert Counter(findings(result)) == Counter(brute_force(ROWS, [], 10))
+    assert Counter(findings(result)) == Counter(brute_force.benchmark_hits(ROWS, [], 10))

@@ -1,15 +1,14 @@
 """Exact dedup agrees with grouping the texts themselves."""
 
-import hashlib
 import random
-import re
-from collections import Counter, defaultdict
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from starcast.llm import exact_dedup
 from starcast.llm.exact_dedup import drop_exact_duplicates, find_exact_duplicates
+from tests.llm import brute_force
 from tests.llm.corpus import assert_extras_kept, bag, documents
 
 LONG = "word " * 200_000
@@ -37,19 +36,9 @@ ODD_ROWS = [
 ]
 
 
-def brute_force(rows):
-    groups = defaultdict(list)
-    for doc_id, text in sorted(rows, key=lambda row: (row[0] is None, row[0])):
-        groups[re.sub(r"[ \t-\r]+", " ", text or "")].append(doc_id)
-    return Counter(
-        (doc_id, ids[0], len(ids), place == 0, hashlib.sha256(text.encode()).hexdigest())
-        for text, ids in groups.items()
-        for place, doc_id in enumerate(ids)
-    )
-
-
 def test_odd_rows(spark, either_plan):
-    assert bag(find_exact_duplicates(documents(spark, ODD_ROWS))) == brute_force(ODD_ROWS)
+    result = find_exact_duplicates(documents(spark, ODD_ROWS))
+    assert bag(result) == brute_force.exact_groups(ODD_ROWS)
 
 
 @pytest.mark.parametrize("fan_in", [2, 3, 8])
@@ -60,7 +49,7 @@ def test_deep_trees_with_a_hot_text(spark, monkeypatch, fan_in):
     rows = [(n, f"text {dice.randrange(900)}" if n % 3 else "hot") for n in range(2000)]
     dice.shuffle(rows)
     result = find_exact_duplicates(documents(spark, rows), fan_in, compare_texts=False)
-    assert bag(result) == brute_force(rows)
+    assert bag(result) == brute_force.exact_groups(rows)
 
 
 def test_colliding_fingerprints_never_merge_different_texts(spark, monkeypatch):
@@ -84,7 +73,8 @@ def test_one_unchanged_row_of_each_group_stays(spark, either_plan):
     docs = documents(spark, ODD_ROWS)
     result = drop_exact_duplicates(docs)
     assert result.columns == docs.columns
-    assert bag(result, "doc_id") == Counter(row[:1] for row in brute_force(ODD_ROWS) if row[3])
+    kept = [row[:1] for row in brute_force.exact_groups(ODD_ROWS) if row[3]]
+    assert bag(result, "doc_id") == Counter(kept)
     assert set(bag(result, "doc_id", "text")) <= set(ODD_ROWS)
     assert_extras_kept(result)
 

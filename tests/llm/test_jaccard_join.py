@@ -2,7 +2,6 @@
 
 import itertools
 import random
-import re
 from collections import Counter
 
 import pytest
@@ -10,27 +9,8 @@ import pytest
 from starcast.llm import jaccard_join
 from starcast.llm.jaccard_join import drop_near_duplicates, find_near_duplicates, find_similar_pairs
 from starcast.llm.link_groups import label_components
-from tests.llm.corpus import ascii_lower, assert_extras_kept, bag, documents, prose
-
-
-def shingles(text, width):
-    words = re.findall(r"[^ \t-\r]+", ascii_lower(text))
-    starts = range(max(len(words) - width + 1, bool(words)))
-    return frozenset(tuple(words[start : start + width]) for start in starts)
-
-
-def brute_force(rows, width, percent):
-    sets = [shingles(text, width) for _, text in rows]
-    groups = [{place} for place in range(len(rows))]
-    for (i, a), (j, b) in itertools.combinations(enumerate(sets), 2):
-        if j not in groups[i] and a and 100 * len(a & b) >= percent * len(a | b):
-            merged = groups[i] | groups[j]
-            for place in merged:
-                groups[place] = merged
-    return Counter(
-        (doc_id, len(own), min({rows[place][0] for place in group} - {None}, default=None))
-        for (doc_id, _), own, group in zip(rows, sets, groups)
-    )
+from tests.llm import brute_force
+from tests.llm.corpus import assert_extras_kept, bag, documents, prose
 
 
 def edited(dice, words, n_edits):
@@ -89,13 +69,13 @@ def odd_rows():
 def test_chains_of_near_copies(spark, width, percent, n_fragments):
     rows = drifting_copies(seed=width)
     result = find_near_duplicates(documents(spark, rows), width, percent, n_fragments)
-    assert bag(result) == brute_force(rows, width, percent)
+    assert bag(result) == brute_force.near_groups(rows, width, percent)
 
 
 def test_every_link_between_different_sets_can_be_listed(spark):
     rows, firsts, expected = drifting_copies(seed=7), {}, []
     for doc_id, text in rows:
-        if (first := firsts.setdefault(shingles(text, 3), doc_id)) != doc_id:
+        if (first := firsts.setdefault(brute_force.shingles(text, 3), doc_id)) != doc_id:
             expected.append((first, doc_id, 1.0))
     for (a, id_a), (b, id_b) in itertools.combinations(firsts.items(), 2):
         if 100 * len(a & b) >= 85 * len(a | b):
@@ -105,7 +85,7 @@ def test_every_link_between_different_sets_can_be_listed(spark):
 
 def test_odd_rows_and_the_exact_threshold(spark, either_plan):
     found = bag(find_near_duplicates(documents(spark, odd_rows()), 3, 90))
-    assert found == brute_force(odd_rows(), 3, 90)
+    assert found == brute_force.near_groups(odd_rows(), 3, 90)
     assert {(10, 9, 9), (11, 8, 11)} <= set(found)
 
 

@@ -13,9 +13,8 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from starcast.llm import jobs
-from tests.llm import test_decontamination, test_exact_dedup, test_jaccard_join, test_line_dedup
+from tests.llm import brute_force
 from tests.llm.corpus import assert_extras_kept, bag, documents, prose
-from tests.llm.test_packing import count_sequences, sequential_best_fit
 
 
 @pytest.fixture(scope="module")
@@ -25,15 +24,15 @@ def rows(spark, small_data):
 
 def test_line_dedup(spark, small_data):
     rows = list(bag(jobs.read(spark, small_data, "documents"), "doc_id", "text", "source"))
-    assert bag(jobs.line_dedup(spark, small_data)) == Counter(test_line_dedup.brute_force(rows, 10))
+    assert bag(jobs.line_dedup(spark, small_data)) == Counter(brute_force.cleaned_texts(rows, 10))
 
 
 def test_exact_dedup(spark, small_data, rows):
-    assert bag(jobs.exact_dedup(spark, small_data)) == test_exact_dedup.brute_force(rows)
+    assert bag(jobs.exact_dedup(spark, small_data)) == brute_force.exact_groups(rows)
 
 
 def test_jaccard_join(spark, small_data, rows):
-    assert bag(jobs.jaccard_join(spark, small_data)) == test_jaccard_join.brute_force(rows, 3, 90)
+    assert bag(jobs.jaccard_join(spark, small_data)) == brute_force.near_groups(rows, 3, 90)
 
 
 def test_decontamination(spark, small_data, rows):
@@ -43,7 +42,7 @@ def test_decontamination(spark, small_data, rows):
     items = jobs.read(spark, small_data, "benchmark").collect()
     assert bag(jobs.decontamination(spark, small_data)) == Counter(
         (doc_id, n, len(hit), len(ids), digest(ids), bool(hit))
-        for doc_id, n, hit, ids in test_decontamination.brute_force(rows, items, 10)
+        for doc_id, n, hit, ids in brute_force.benchmark_hits(rows, items, 10)
     )
 
 
@@ -56,7 +55,8 @@ def test_best_fit_packing(spark, small_data, rows, tokenizer_file):
         assert piece.ids_crc32 == zlib.crc32(np.array(own, "<u4"))
     lengths = [piece.length for piece in pieces]
     assert sum(lengths) == sum(map(len, ids.values()))
-    assert count_sequences(pieces, 2048) <= sequential_best_fit(lengths, 2048)
+    n_sequences = brute_force.count_sequences(pieces, 2048)
+    assert n_sequences <= brute_force.sequential_best_fit(lengths, 2048)
 
 
 def test_url_filter(spark, small_data):
@@ -121,7 +121,7 @@ def test_every_stage_takes_an_empty_table(spark, small_data):
 
 def test_the_pipeline_packs_most_documents_and_no_copies(spark, small_data, rows):
     pieces = corpus_pipeline.run(spark, small_data).collect()
-    count_sequences(pieces, 2048)
+    brute_force.count_sequences(pieces, 2048)
     packed = [row for row in rows if row[0] in {piece.doc_id for piece in pieces}]
     assert 0.6 * len(rows) < len(packed) < len(rows)
-    assert all(own == first for own, _, first in test_jaccard_join.brute_force(packed, 5, 80))
+    assert all(own == first for own, _, first in brute_force.near_groups(packed, 5, 80))

@@ -6,23 +6,12 @@ from collections import Counter, defaultdict
 import pytest
 
 from starcast.llm.line_dedup import remove_boilerplate
+from tests.llm import brute_force
 from tests.llm.corpus import assert_extras_kept, assert_native, bag, documents
 
 RESULT = ["doc_id", "text", "n_lines", "n_removed"]
 
 
-def brute_force(rows, min_sites):
-    sites = defaultdict(set)
-    for _, text, site in rows:
-        for line in (text or "").split("\n"):
-            if line.strip(" \t\r") and site is not None:
-                sites[line.strip(" \t\r")].add(site)
-    for doc_id, text, _ in rows:
-        lines = text.split("\n") if text else []
-        kept = [line for line in lines if len(sites[line.strip(" \t\r")]) < min_sites]
-        yield doc_id, text and "\n".join(kept), len(lines), len(lines) - len(kept)
-
-
 def test_odd_rows(spark, either_plan):
     rows = [
         (1, "menu\nown words\n\n  menu\r\n", "a"),
@@ -37,7 +26,7 @@ def test_odd_rows(spark, either_plan):
         (6, "\n".join(["menu", "one site"] * 30_000), "a"),
     ]
     result = remove_boilerplate(documents(spark, rows, ", source STRING"), min_sites=3)
-    assert bag(result, *RESULT) == Counter(brute_force(rows, 3))
+    assert bag(result, *RESULT) == Counter(brute_force.cleaned_texts(rows, 3))
     assert (1, "own words\n\n", 5, 2) in bag(result, *RESULT)
     assert_extras_kept(result)
     assert_native(result)
@@ -52,7 +41,7 @@ def test_lines_around_the_threshold_are_decided_exactly(spark, sketch_bits):
     rows = [(site, "\n".join(own), f"site{site}") for site, own in lines.items()]
     docs = documents(spark, rows, ", host STRING")
     result = remove_boilerplate(docs, site="host", min_sites=100, sketch_bits=sketch_bits)
-    assert bag(result, *RESULT) == Counter(brute_force(rows, 100))
+    assert bag(result, *RESULT) == Counter(brute_force.cleaned_texts(rows, 100))
 
 
 def test_empty_table(spark):

@@ -1,6 +1,5 @@
 """Pieces hold the tokenizer's own ids, and pack as tightly as sequential best fit."""
 
-import bisect
 import json
 import random
 from collections import Counter, defaultdict
@@ -16,30 +15,12 @@ from tokenizers import Tokenizer
 from starcast.llm import tokenizing
 from starcast.llm.packing import assemble_sequences, pack_best_fit
 from starcast.llm.tokenizing import ID_TYPE, Encoder, token_pieces
+from tests.llm import brute_force
 from tests.llm.corpus import assert_extras_kept, bag, documents, prose, with_clashing
 
 TRICKY = [*" \n\t\r.,'sdAé×÷ß7中😀  \u0085\x1c", "  ", "the", "'ll", "<|endoftext|>"]
 
 
-def sequential_best_fit(lengths, capacity):
-    gaps = []
-    for length in sorted(lengths, reverse=True):
-        place = bisect.bisect_left(gaps, length)
-        bisect.insort(gaps, (gaps.pop(place) if place < len(gaps) else capacity) - length)
-    return len(gaps)
-
-
-def count_sequences(rows, capacity):
-    """The number of sequences, each of which must be gapless and within the capacity."""
-    filled = defaultdict(int)
-    for row in sorted(rows, key=lambda row: row.offset):
-        assert row.offset == filled[row.sequence_id]
-        filled[row.sequence_id] += row.length
-    assert max(filled.values()) <= capacity
-    assert sorted(filled) == list(range(len(filled)))
-    return len(filled)
-
-
 def assert_encodes_alike(encoder, tokenizer, texts):
     expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
     ids, sizes = encoder.encode(pa.array(texts, pa.string()))
@@ -74,7 +55,7 @@ def test_documents_come_back_from_their_sequences(spark, tokenizer_file):
     rows += [(6, "twice"), (6, "twice")]
     packed = pack_best_fit(token_pieces(documents(spark, rows), tokenizer_file, 64, 0), 64)
     pieces = sorted(packed.collect(), key=lambda row: row.piece)
-    count_sequences(pieces, 64)
+    brute_force.count_sequences(pieces, 64)
     assert [(p.start, p.length) for p in pieces if p.doc_id == 4] == [(0, 1), (1, 64)]
     assert [(p.start, p.length) for p in pieces if p.doc_id == 3] == [(0, 64)]
 
@@ -105,7 +86,8 @@ def test_as_few_sequences_as_sequential_best_fit(spark, configure, kind):
     pieces = spark.createDataFrame([(n, "stale") for n in lengths], "length INT, offset STRING")
     packed = pack_best_fit(with_clashing(pieces), 2048)
     assert bag(packed, "length") == Counter((n,) for n in lengths)
-    assert count_sequences(packed.collect(), 2048) <= sequential_best_fit(lengths, 2048) + 1
+    n_sequences = brute_force.count_sequences(packed.collect(), 2048)
+    assert n_sequences <= brute_force.sequential_best_fit(lengths, 2048) + 1
     assert_extras_kept(packed)
 
 
