@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from starcast.llm.documents import ID, whole_text
 from starcast.llm.learning import Adam, Weights, balanced_sample, logit_gradient, softmax
-from starcast.llm.text_arrays import offsets_of, ranges, slices, utf8_bytes
+from starcast.llm.text_arrays import limit_batch_size, offsets_of, ranges, slices, utf8_bytes
 
 UNDETERMINED = "und"
 
@@ -166,6 +166,7 @@ class LanguageIdentifier:
         languages, network = self.languages, self.network
         if not languages:
             return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
+        limit_batch_size(docs.sparkSession)
 
         @F.arrow_udf("lang STRING, score DOUBLE")
         def identify(texts: pa.Array) -> pa.Array:

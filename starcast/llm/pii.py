@@ -36,6 +36,7 @@ from pyspark.sql import functions as F
 
 from starcast.llm.documents import TEXT, valid_text
 from starcast.llm.feistel import Feistel
+from starcast.llm.text_arrays import limit_batch_size
 
 MIN_KEY_BYTES = 16
 
@@ -75,6 +76,7 @@ def _rewritten(docs: DataFrame, cipher: Feistel, kinds: Collection[str] | None)
     if len(cipher.key) < MIN_KEY_BYTES:
         raise ValueError(f"the key needs at least {MIN_KEY_BYTES} bytes")
     rewriter = Rewriter(cipher, _KINDS if kinds is None else kinds)
+    limit_batch_size(docs.sparkSession)
 
     @F.arrow_udf(f"text STRING, spans {_SPANS}")
     def rewrite(texts: pa.Array) -> pa.Array:

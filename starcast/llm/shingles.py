@@ -13,6 +13,7 @@ from starcast.llm.text_arrays import (
     Batches,
     binary_array,
     distinct_per_part,
+    limit_batch_size,
     mix,
     offsets_of,
     ranges,
@@ -63,6 +64,7 @@ def count_private_shingles(texts: DataFrame, width: int) -> DataFrame:
     task of its own, on 32 further bits of each hash. Shingles that agree in those by chance look
     shared, so ``n_private`` is never too high. Rows with the same id are added up.
     """
+    limit_batch_size(texts.sparkSession)
     n_bytes = texts.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
     cores = texts.sparkSession.sparkContext.defaultParallelism
     n_fragments = max(cores, math.ceil(n_bytes / _BYTES_PER_FRAGMENT))

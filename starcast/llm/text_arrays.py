@@ -6,18 +6,33 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 Batches = Iterator[pa.RecordBatch]
 
 # Intermediate arrays take about twenty times the bytes of the texts that they come from.
 SLICE_BYTES = 2 << 20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batch_size(spark: SparkSession) -> None:
+    """Have Spark send Python about a slice at a time, unless the session has a limit of its own.
+
+    By default a batch holds 10,000 texts, and both the JVM and Python keep several copies of it.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, SLICE_BYTES)
+
 
 def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive runs of whole texts, each of ``max_bytes`` at most plus one text."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
     edges = np.append(run_starts(offsets_of(sizes)[:-1] // max_bytes), len(texts)).tolist()
-    return map(slice, edges, edges[1:])
+    for start, end in itertools.pairwise(edges):
+        yield slice(start, end)
+        # Arrow's allocator would hold on to what a slice has used, for the life of the worker.
+        pa.default_memory_pool().release_unused()
 
 
 def small_batches(batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES) -> Batches:

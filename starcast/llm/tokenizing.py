@@ -1,6 +1,5 @@
 """Token ids of whole documents, cut into pieces that fit a training sequence."""
 
-import json
 from pathlib import Path
 
 import numpy as np
@@ -8,11 +7,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from starcast.llm.documents import ID, TEXT, valid_text
 from starcast.llm.text_arrays import (
     Batches,
     binary_array,
+    limit_batch_size,
     offsets_of,
     ranges,
     small_batches,
@@ -44,6 +45,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_length: int, end_id:
     """
     if max_length < 1:
         raise ValueError("a piece needs room for at least one token")
+    limit_batch_size(docs.sparkSession)
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
 
     def cut(batches: Batches) -> Batches:
@@ -77,7 +79,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = _splits_at_words(json.loads(definition))
+        self._by_word = _splits_at_words(self._tokenizer)
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -130,17 +132,17 @@ class Encoder:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
 
-def _splits_at_words(definition: dict) -> bool:
+def _splits_at_words(tokenizer: Tokenizer) -> bool:
     """Whether a tokenizer is a byte-level one that no cut of ``_word_starts`` can disturb."""
-    splitter = definition.get("pre_tokenizer") or {}
+    splitter = tokenizer.pre_tokenizer
     return (
-        definition.get("normalizer") is None
-        and splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter.get("add_prefix_space")
+        tokenizer.normalizer is None
+        and isinstance(splitter, ByteLevel)
+        and splitter.use_regex
+        and not splitter.add_prefix_space
         and not any(
-            token["lstrip"] or token["rstrip"] or _word_starts(_bytes_of(token["content"])).any()
-            for token in definition.get("added_tokens", [])
+            token.lstrip or token.rstrip or _word_starts(_bytes_of(token.content)).any()
+            for token in tokenizer.get_added_tokens_decoder().values()
         )
     )
 

@@ -28,6 +28,7 @@ from starcast.llm.text_arrays import (
     SLICE_BYTES,
     Batches,
     distinct_per_part,
+    limit_batch_size,
     mix,
     offsets_of,
     ranges,
@@ -174,6 +175,7 @@ class ToxicityClassifier:
         Without examples, or without toxic ones, the model calls every text clean.
         """
         params = params or SubwordParams()
+        limit_batch_size(docs.sparkSession)
         labels = labels.select(labels[ID].alias(ID), labels["toxic"].cast("int").alias("label"))
         labels = labels.where(F.col("label").isin(0, 1)).join(docs.select(ID), ID, "left_semi")
         labels = materialize(labels.groupBy(ID).agg(F.max("label").alias("label")), "labels")
@@ -203,6 +205,7 @@ class ToxicityClassifier:
 
     def _score(self, docs: DataFrame) -> Column:
         network = self.network
+        limit_batch_size(docs.sparkSession)
 
         @F.arrow_udf("double")
         def score(texts: pa.Array) -> pa.Array:
