@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.operators.skew import join_keys
@@ -41,7 +41,6 @@ class Stored:
 
 
 def store(rows: DataFrame, label: str) -> Stored:
-    """Write rows to the scratch folder, counting them on the way."""
-    counter = Observation()
-    table = materialize(rows.observe(counter, F.count("*").alias("n")), label)
-    return Stored(table, counter.get["n"])
+    """Write rows to the scratch folder, and count them from the footers of their files."""
+    table = materialize(rows, label)
+    return Stored(table, table.count())
