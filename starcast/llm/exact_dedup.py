@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from starcast.llm.documents import ID, one_per_group, plain_id, row_key, whole_text
 from starcast.llm.stored import Stored, store
 from starcast.llm.text_arrays import Batches
+from starcast.settings import shuffle_partitions
 
 _FINGERPRINT = ["digest", "length", "check"]
 
@@ -42,7 +43,7 @@ Record = tuple[bytes, int, int, int, int, int]
 
 
 def find_exact_duplicates(
-    docs: DataFrame, fan_in: int = 8, compare_texts: bool = True
+    docs: DataFrame, fan_in: int = 4, compare_texts: bool = True
 ) -> DataFrame:
     """``(doc_id, keep_id, group_size, kept, text_sha256)`` for every row.
 
@@ -63,7 +64,7 @@ def find_exact_duplicates(
 
 
 def drop_exact_duplicates(
-    docs: DataFrame, fan_in: int = 8, compare_texts: bool = True
+    docs: DataFrame, fan_in: int = 4, compare_texts: bool = True
 ) -> DataFrame:
     """One row, unchanged and with the smallest id, of each group of ``find_exact_duplicates``."""
     return one_per_group(docs, _grouped(docs, fan_in, compare_texts).where("group_size > 1"))
@@ -107,8 +108,8 @@ def _fingerprint(text: Column, seed: int) -> Column:
 
 def _merge_tree(prints: Stored, fan_in: int) -> DataFrame:
     """The final record of each fingerprint that several rows have."""
-    cores = prints.rows.sparkSession.sparkContext.defaultParallelism
-    n_sources = max(cores, math.ceil(prints.n_rows / _ROWS_PER_SOURCE))
+    n_partitions = shuffle_partitions(prints.rows.sparkSession)
+    n_sources = max(n_partitions, math.ceil(prints.n_rows / _ROWS_PER_SOURCE))
     source = F.pmod(F.xxhash64(F.shiftright("place", _BLOCK_BITS)), F.lit(n_sources))
 
     def sort_leaves(batches: Batches) -> Batches:

@@ -177,8 +177,8 @@ def _postings(sets: DataFrame, percent: int) -> DataFrame:
     holder with the fewest rarer shingles.
     """
     shingles = sets.select("node", "size", F.explode(F.flatten("parts")).alias("shingle"))
-    # Nearly all shingles have one or two holders. Ranking those alike keeps this table small.
     n_holders = F.count("*").alias("n_holders")
+    # Nearly all shingles have one or two holders. Ranking those alike keeps this table small.
     common = shingles.groupBy("shingle").agg(n_holders).where(F.col("n_holders") > 2)
     by_rarity = Window.partitionBy("node").orderBy(F.asc_nulls_first("n_holders"), "shingle")
     rarest = (
@@ -207,6 +207,7 @@ def _link(index: _Index) -> Stored:
     pairs = _candidates(postings.withColumnRenamed("hub", "other"), percent)
     labels = label_components(_verified(index, pairs).select("a", "b"))
 
+    # A holder's draw is about its rank among a shingle's holders, and settles its turn to be met.
     draw = F.pmod(F.xxhash64("node"), F.lit(2**40)) / 2**40 * F.col("n_holders")
     outsiders, n_met = postings.withColumn("hub", F.col("hub.node")), 0
     while True:
