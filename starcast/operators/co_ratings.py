@@ -20,7 +20,7 @@ from starcast.columns import BUSINESS, LINK, NEIGHBOUR, PAIR, USER
 from starcast.functions.pearson import SUMS, co_rating_sums
 from starcast.operators.matrix import RatingMatrix
 from starcast.operators.ranking import top_k
-from starcast.operators.skew import only_asked, tiled_self_join
+from starcast.operators.skew import is_broadcastable, only_asked, tiled_self_join
 from starcast.settings import tile_size
 from starcast.sources.scratch import materialize
 
@@ -50,7 +50,7 @@ class CoRatings:
         self._min_support = min_support
         self._touching = touching
         self._ratings = matrix.latest
-        if touching is not None:
+        if touching is not None and not is_broadcastable(matrix.latest):
             raters = matrix.by_business.join(matrix.latest, touching, "left_semi")
             raters = materialize(raters.select(USER).distinct(), "raters")
             self._ratings = only_asked(matrix.latest, raters, USER)

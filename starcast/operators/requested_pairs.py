@@ -47,8 +47,7 @@ class RequestedPairs:
 
     def businesses(self) -> DataFrame:
         """The distinct businesses that some known user asks for."""
-        asked = self.pairs.where(F.col("n_businesses").isNotNull()).select(BUSINESS).distinct()
-        return materialize(asked, "requested-businesses")
+        return self.pairs.where(F.col("n_businesses").isNotNull()).select(BUSINESS).distinct()
 
     def needed_sums(self) -> DataFrame:
         """The sums of the links between a requested business and one that its user has rated."""

@@ -187,9 +187,15 @@ def only_asked(table: DataFrame, rows: DataFrame, key: Key) -> DataFrame:
     """
     columns = list(_columns_of(key))
     keys = rows.select(columns)
+    if is_broadcastable(table) or not is_broadcastable(keys):
+        return table
+    return table.join(keys, columns, "left_semi").select(table.columns)
+
+
+def is_broadcastable(rows: DataFrame) -> bool:
+    """Whether Spark estimates the rows to be within the session's broadcast threshold."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    is_worthwhile = _estimated_bytes(table) > threshold and _estimated_bytes(keys) <= threshold
-    return table.join(keys, columns, "left_semi").select(table.columns) if is_worthwhile else table
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
 
 
 def tiled_self_join(
@@ -231,10 +237,6 @@ def tiled_self_join(
     return matched.where(across_blocks & is_first_meeting).select(group, a.alias("a"), b.alias("b"))
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
 def _never_broadcast(side: DataFrame) -> DataFrame:
     """Make a join shuffle. Spark's size estimates overlook the copies that ``explode`` makes."""
     return side.hint("merge")

@@ -98,11 +98,13 @@ def test_businesses_with_too_few_raters_are_never_matched(spark, n_matches):
     assert n_matches == [0]
 
 
-def test_few_requests_match_few_rows(spark, medium_data, n_matches):
+def test_few_requests_match_few_rows_for_the_same_answers(spark, medium_data, configure, n_matches):
     inputs = Inputs(spark, medium_data)
-    for requests in (inputs.requests.orderBy("line_no").limit(10), inputs.requests):
-        predict_item_cf(requests, inputs.ratings)
-    assert 0 < 5 * n_matches[0] < n_matches[1]
+    answers = predict_item_cf(inputs.requests, inputs.ratings).orderBy("line_no").take(10)
+    configure({"spark.sql.autoBroadcastJoinThreshold": 100_000})
+    few = spark.createDataFrame([answer[:3] for answer in answers], inputs.requests.schema)
+    assert_same_rows(predict_item_cf(few, inputs.ratings), answers)
+    assert 0 < 5 * n_matches[1] < n_matches[0]
 
 
 def test_a_giant_history_gives_bounded_shards_and_only_the_requested_links(spark):
