@@ -72,7 +72,7 @@ class Vocabulary:
 
     strict: Sequence[str] = STRICT_TERMS
     soft: Mapping[str, float] = field(default_factory=SOFT_TERMS.copy)
-    soft_limit: float = 2.0
+    soft_limit: float = 1.5
 
 
 def judge_urls(

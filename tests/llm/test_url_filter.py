@@ -36,6 +36,7 @@ WORDED = [
     ("http://essex.example.net/alphabet/adulthood", "allow", 0, 0),
     ("http://example.net/casino/casino?casino", "allow", 0, 1),
     ("http://casino.example.net/?q=bonus", "block", 0, 2),
+    ("http://cheap-pills.example.net/", "block", 0, 2),
     ("http://example.net/cheap-free", "allow", 0, 2),
 ]
 
