@@ -24,6 +24,7 @@ STRICT_TERMS = ("porn", "porno", "xxx", "hentai", "camgirls", "warez", "keygen",
 SOFT_TERMS = {
     "adult": 1.0,
     "bet": 0.5,
+    "bets": 1.0,
     "betting": 1.0,
     "bonus": 0.5,
     "casino": 1.5,
@@ -43,6 +44,7 @@ SOFT_TERMS = {
     "torrent": 1.0,
     "viagra": 1.5,
     "webcam": 1.0,
+    "win": 0.5,
 }
 
 _JUDGEMENT = "rule STRING, verdict STRING, n_strict INT, n_soft INT, soft_weight DOUBLE"
