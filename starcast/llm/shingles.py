@@ -51,6 +51,16 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return distinct_per_part(hashes[ranges(starts, sizes)], sizes)
 
 
+def likeness_keys(texts: pa.Array, n_keys: int) -> np.ndarray:
+    """A row of keys per text. Two texts share each key with their similarity squared as chance."""
+    hashes, sizes = shingle_sets(texts, width=3)
+    keys, starts = np.zeros((len(texts), n_keys), np.uint64), offsets_of(sizes)[:-1][sizes > 0]
+    for draw in range(2 * n_keys):
+        hashes = mix(hashes)
+        keys[sizes > 0, draw // 2] += np.minimum.reduceat(hashes, starts)
+    return keys.view(np.int64)
+
+
 def fragment_of(hashes: np.ndarray, n_fragments: int) -> np.ndarray:
     """Cut the order of all hashes into equal ranges, and tell in which one each hash lies."""
     fragments = (hashes >> np.uint64(32)) * np.uint64(n_fragments) >> np.uint64(32)

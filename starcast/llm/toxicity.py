@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from starcast.llm.documents import ID, TEXT, valid_text
 from starcast.llm.learning import Adam, Weights, balanced_sample, logit_gradient, softmax
+from starcast.llm.shingles import likeness_keys
 from starcast.llm.stored import store
 from starcast.llm.text_arrays import (
     SLICE_BYTES,
@@ -37,6 +38,7 @@ from starcast.llm.text_arrays import (
     split_words,
     utf8_bytes,
 )
+from starcast.operators.ranking import top_k
 from starcast.sources.scratch import materialize
 
 THRESHOLD = 0.5
@@ -47,6 +49,10 @@ _GAIN = 1000
 # A text has about three subwords per byte, so it takes smaller slices than usual.
 _SLICE_BYTES = SLICE_BYTES // 2
 
+# Of the examples that share one of so many likeness keys, so many stay in the sample.
+_N_LIKENESS_KEYS = 4
+_MAX_ALIKE = 3
+
 
 @dataclass(frozen=True)
 class SubwordParams:
@@ -77,11 +83,6 @@ class Bags(NamedTuple):
     subwords: np.ndarray
     shares: np.ndarray
 
-    def every(self, step: int, start: int) -> "Bags":
-        """The bags of every so many texts."""
-        own, n_texts = self.owners % step == start, len(range(start, self.n_texts, step))
-        return Bags(n_texts, self.owners[own] // step, self.subwords[own], self.shares[own])
-
 
 @dataclass(frozen=True)
 class SubwordNetwork:
@@ -139,16 +140,14 @@ class SubwordNetwork:
             "output_bias": by_logit.sum(axis=0),
         }
 
-    def train(self, bags: Bags, labels: np.ndarray) -> None:
-        """Fit both layers.
+    def train(self, batches: list[tuple[Bags, np.ndarray]]) -> None:
+        """Fit both layers to batches of bags and their labels.
 
         A penalty on each embedding's length silences the weak subwords. Hiding some subwords in
         each step, as a misspelling does, spreads a word's meaning over all of its own.
         """
         params, weights, random = self.params, self.weights, np.random.default_rng(self.params.seed)
         optimiser = Adam(weights, params.learning_rate, params.n_steps)
-        n_batches = math.ceil(len(labels) / params.batch_size)
-        batches = [(bags.every(n_batches, n), labels[n::n_batches]) for n in range(n_batches)]
         for batch, truth in itertools.islice(itertools.cycle(batches), params.n_steps):
             is_shown = random.random(len(batch.shares), np.float32) >= params.dropout
             gradients = self.gradients(batch._replace(shares=batch.shares * is_shown), truth)
@@ -183,11 +182,11 @@ class ToxicityClassifier:
         examples = docs.select(docs[ID].alias(ID), valid_text(docs).alias(TEXT))
         examples = examples.join(chosen.side, ID)
         examples = materialize(examples.groupBy(ID, "label").agg(F.min(TEXT).alias(TEXT)), "texts")
+        examples = _with_few_copies(examples)
 
         network = SubwordNetwork.untrained(params, _telling_subwords(examples, params))
-        bags, truth = _collect_bags(examples, network)
-        if len(truth):
-            network.train(bags, truth)
+        network.train(_training_batches(examples, network))
+        pa.default_memory_pool().release_unused()
         return cls(network)
 
     def predict(self, docs: DataFrame) -> DataFrame:
@@ -238,6 +237,20 @@ def subword_hashes(words: pa.Array, gram_sizes: tuple[int, ...]) -> tuple[np.nda
     return hashes.view(np.int64), np.maximum(lengths[:, None] - sizes + 1, 0).sum(axis=1)
 
 
+def _with_few_copies(examples: DataFrame) -> DataFrame:
+    """Thin out near copies, or every subword of a much-copied text would seem to tell its label."""
+
+    @F.arrow_udf("array<long>")
+    def keys_of(texts: pa.Array) -> pa.Array:
+        return pa.array(likeness_keys(texts, _N_LIKENESS_KEYS).tolist(), pa.list_(pa.int64()))
+
+    kept = examples.select(ID, "label", keys_of(TEXT).alias("keys"))
+    for place in range(_N_LIKENESS_KEYS):
+        kept = kept.withColumn("key", F.col("keys")[place])
+        kept = top_k(kept, ["label", "key"], [ID], _MAX_ALIKE, "rank")
+    return examples.join(store(kept.select(ID), "varied").side, ID, "left_semi")
+
+
 def _telling_subwords(examples: DataFrame, params: SubwordParams) -> np.ndarray:
     """The hashes of the subwords whose presence in a text says most about its label."""
 
@@ -267,7 +280,9 @@ def _telling_subwords(examples: DataFrame, params: SubwordParams) -> np.ndarray:
     return np.array([row.subword for row in telling.take(params.max_subwords)], np.int64)
 
 
-def _collect_bags(examples: DataFrame, network: SubwordNetwork) -> tuple[Bags, np.ndarray]:
+def _training_batches(
+    examples: DataFrame, network: SubwordNetwork
+) -> list[tuple[Bags, np.ndarray]]:
     """The examples' bags and labels: ``max_examples`` times ``max_subwords`` cells at most."""
 
     def encode(batches: Batches) -> Batches:
@@ -283,8 +298,13 @@ def _collect_bags(examples: DataFrame, network: SubwordNetwork) -> tuple[Bags, n
                 }
             )
 
+    def decode(rows: pa.Table) -> tuple[Bags, np.ndarray]:
+        owners = pc.list_parent_indices(rows["subwords"]).cast(pa.int32())
+        cells = owners, pc.list_flatten(rows["subwords"]), pc.list_flatten(rows["shares"])
+        return Bags(len(rows), *map(np.array, cells)), np.array(rows["label"])
+
     schema = f"{ID} LONG, label INT, subwords ARRAY<INT>, shares ARRAY<FLOAT>"
-    rows = examples.mapInArrow(encode, schema).toArrow().sort_by(ID)
-    subwords, shares = (rows[name].combine_chunks() for name in ("subwords", "shares"))
-    cells = pc.list_parent_indices(subwords).cast(pa.int32()), subwords.flatten(), shares.flatten()
-    return Bags(len(rows), *(column.to_numpy() for column in cells)), rows["label"].to_numpy()
+    rows = examples.mapInArrow(encode, schema).toArrow().combine_chunks()
+    order = np.argsort(rows[ID].to_numpy())
+    n_batches = math.ceil(len(rows) / network.params.batch_size)
+    return [decode(rows.take(order[start::n_batches])) for start in range(n_batches)]

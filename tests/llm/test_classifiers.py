@@ -130,6 +130,20 @@ def test_toxicity_of_unseen_misspelt_and_odd_texts(spark):
     assert model.predict(documents(spark, [])).collect() == []
 
 
+def test_a_much_copied_toxic_text_does_not_crowd_out_the_others(spark):
+    dice = random.Random(1)
+    truth = [(n, int(n % 5 == 0 or n >= 600)) for n in range(900)]
+    copied = remark(dice, INSULTS[:1] * 9, 400)
+    rows = [(n, remark(dice, dice.choices(INSULTS, k=2 * toxic))) for n, toxic in truth[:600]]
+    rows += [(n, f"{copied} edit{n}") for n in range(600, 900)]
+    model = ToxicityClassifier.fit(documents(spark, rows), labels(spark, truth))
+
+    unseen = [(1, remark(dice, [insult] * 2), 1) for insult in INSULTS]
+    unseen += [(2, copied.replace(INSULTS[0], ""), 0), (3, remark(dice, []), 0)]
+    result = model.predict(documents(spark, unseen, ", truth INT"))
+    assert bag(result, "truth", "predicted") == {(0, 0): 2, (1, 1): 3}
+
+
 @pytest.mark.parametrize("known", [[], [(1, 0)]])
 def test_without_toxic_examples_all_is_clean(spark, known):
     docs = documents(spark, [(1, "text"), (2, None)])
