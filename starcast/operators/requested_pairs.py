@@ -45,9 +45,14 @@ class RequestedPairs:
         links = only_asked(links, self.pairs, BUSINESS)
         return (self._by_business + self.matrix.by_neighbour).join(rated, links, "inner")
 
-    def businesses(self) -> DataFrame:
-        """The distinct businesses that some known user asks for."""
-        return self.pairs.where(F.col("n_businesses").isNotNull()).select(BUSINESS).distinct()
+    def businesses(self) -> DataFrame | None:
+        """The distinct businesses that known users ask for, or None if those are most of all.
+
+        A self-join that is restricted to them shuffles each side on its own, which only pays off
+        if it spares many matches.
+        """
+        asked = self.pairs.dropna().select(BUSINESS).distinct()
+        return asked if 2 * asked.count() < self.matrix.businesses.count() else None
 
     def needed_sums(self) -> DataFrame:
         """The sums of the links between a requested business and one that its user has rated."""

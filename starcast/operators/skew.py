@@ -226,15 +226,22 @@ def tiled_self_join(
 
     across_blocks = (F.col("a._block") != F.col("b._block")) | (F.col("_low") == F.col("_high"))
     in_order = F.col(f"a.{member}") <= F.col(f"b.{member}")
-    fields = [name for name in members.columns if name != group]
-    a, b = (F.struct(*(f"{side}.{name}" for name in fields)) for side in "ab")
     left = right = copies(members)
+    is_first_meeting, is_swapped = in_order, F.lit(False)
     if wanted:
         left = copies(members.where(wanted))
-        a, b = F.when(in_order, a).otherwise(b), F.when(in_order, b).otherwise(a)
-    is_first_meeting = in_order | ~F.col(f"b.{wanted}") if wanted else in_order
+        is_first_meeting, is_swapped = in_order | ~F.col(f"b.{wanted}"), ~in_order
+
+    def end(side: str, other: str) -> Column:
+        def field(name: str) -> Column:
+            return F.when(is_swapped, F.col(f"{other}.{name}")).otherwise(F.col(f"{side}.{name}"))
+
+        names = members.drop(group).columns
+        return F.struct(*(field(name).alias(name) for name in names)).alias(side)
+
     matched = left.alias("a").join(_never_broadcast(right.alias("b")), tile)
-    return matched.where(across_blocks & is_first_meeting).select(group, a.alias("a"), b.alias("b"))
+    matched = matched.where(across_blocks & is_first_meeting)
+    return matched.select(group, end("a", "b"), end("b", "a"))
 
 
 def _never_broadcast(side: DataFrame) -> DataFrame:
