@@ -59,7 +59,8 @@ class SubwordParams:
     """The shape of the model and its training, which reads ``max_examples`` texts at most.
 
     An n-gram gets an embedding if its chi-squared statistic against the label reaches
-    ``min_association`` and is among the ``max_subwords`` highest.
+    ``min_association`` and is among the ``max_subwords`` highest, and if the share of toxic texts
+    among those that have it is at least ``min_shift`` away from the overall share.
     """
 
     gram_sizes: tuple[int, ...] = (3, 4, 5, 6)
@@ -67,6 +68,7 @@ class SubwordParams:
     max_examples: int = 20_000
     max_subwords: int = 2000
     min_association: float = 15.0
+    min_shift: float = 0.1
     n_steps: int = 400
     batch_size: int = 1024
     learning_rate: float = 0.1
@@ -270,10 +272,11 @@ def _telling_subwords(examples: DataFrame, params: SubwordParams) -> np.ndarray:
         return np.zeros(0, np.int64)
     n, excess = F.sum("n"), F.sum("n_toxic") - toxic_share * F.sum("n")
     variance = toxic_share * (1 - toxic_share) * n * (total - n) / total
+    matters = F.abs(excess) >= params.min_shift * n
     telling = (
         examples.mapInArrow(count_texts, "subword LONG, n LONG, n_toxic LONG")
         .groupBy("subword")
-        .agg(F.try_divide(excess * excess, variance).alias("association"))
+        .agg(F.when(matters, F.try_divide(excess * excess, variance)).alias("association"))
         .where(F.col("association") >= params.min_association)
         .orderBy(F.desc("association"), "subword")
     )
