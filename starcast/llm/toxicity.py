@@ -246,7 +246,8 @@ def _with_few_copies(examples: DataFrame) -> DataFrame:
     def keys_of(texts: pa.Array) -> pa.Array:
         return pa.array(likeness_keys(texts, _N_LIKENESS_KEYS).tolist(), pa.list_(pa.int64()))
 
-    kept = examples.select(ID, "label", keys_of(TEXT).alias("keys"))
+    # The keys of a bounded sample fit one task, which saves a shuffle for each of them.
+    kept = examples.select(ID, "label", keys_of(TEXT).alias("keys")).repartition(1)
     for place in range(_N_LIKENESS_KEYS):
         kept = kept.withColumn("key", F.col("keys")[place])
         kept = top_k(kept, ["label", "key"], [ID], _MAX_ALIKE, "rank")
