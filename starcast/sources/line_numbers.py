@@ -1,9 +1,9 @@
 """Numbering the records of text files in file order."""
 
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starcast.operators.ranking import running_totals
 from starcast.sources.scratch import materialize
 
 _SPLIT = ["_file", "_split_start"]
@@ -12,8 +12,8 @@ _SPLIT = ["_file", "_split_start"]
 def number_lines(scan: DataFrame, name: str) -> DataFrame:
     """Number the rows of a file scan from 1, over the files in name order, without sorting them.
 
-    Tasks number the rows of their own splits. One summary row per split, which is no more than
-    Spark already holds to plan the scan, then tells by how much each split's numbers must shift.
+    Tasks number the rows of their own splits. A running total over one summary row per split then
+    tells by how much each split's numbers must shift.
     """
     placed = scan.select(
         "*",
@@ -22,13 +22,9 @@ def number_lines(scan: DataFrame, name: str) -> DataFrame:
         F.monotonically_increasing_id().alias("_place"),
     )
     placed = materialize(placed, "lines")
-    splits = (
-        placed.groupBy(_SPLIT)
-        .agg(F.count("*").alias("n_rows"), F.max("_place").alias("last_place"))
-        .toArrow()
-        .sort_by([(column, "ascending") for column in _SPLIT])
-    )
-    shift = pc.subtract(pc.cumulative_sum(splits["n_rows"]), splits["last_place"])
-    shifts = scan.sparkSession.createDataFrame(splits.select(_SPLIT).append_column("_shift", shift))
+    splits = placed.groupBy(_SPLIT).agg(F.count("*").alias("n"), F.max("_place").alias("last"))
+    ends = running_totals(splits, [], _SPLIT, {"end": F.col("n")})
+    shifts = ends.select(*_SPLIT, (F.col("end") - F.col("last")).alias("_shift"))
     number = F.col("_place") + F.col("_shift")
-    return placed.join(shifts, _SPLIT).select(number.alias(name), *scan.columns)
+    shifted = placed.join(materialize(shifts, "line-shifts"), _SPLIT)
+    return shifted.select(number.alias(name), *scan.columns)
