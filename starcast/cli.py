@@ -21,7 +21,7 @@ from starcast.plans import catalog, collaborative, hybrid, trees
 from starcast.plans.delivery import deliver
 from starcast.plans.inputs import DataFolder, Inputs
 from starcast.session import open_session
-from starcast.sources.predictions_csv import read_predictions, require_replaceable
+from starcast.sources.predictions_csv import read_predictions, require_only_runs
 from starcast.sources.schemas import SCHEMAS
 from starcast.sources.scratch import scratch_scope
 
@@ -32,7 +32,7 @@ _PATHS = {
     "holdout_ratings": "CSV of user, business and true stars",
     "predictions": "folder of predictions written earlier",
     "model": "folder of the saved model",
-    "csv_output": "folder for the predictions; earlier predictions in it are replaced",
+    "csv_output": "folder for the predictions; each run adds a numbered subfolder",
 }
 
 _BOOSTING_OPTIONS = ["n_trees", "max_depth", "learning_rate", "l1"]
@@ -49,7 +49,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("starcast").setLevel(logging.INFO)
     spark = open_session(f"starcast {args.command}", dict(args.conf))
     if "csv_output" in args:
-        require_replaceable(spark, args.csv_output)
+        require_only_runs(spark, args.csv_output)
     with scratch_scope(spark):
         args.handler(spark, args)
 

@@ -36,7 +36,7 @@ def report_of(capsys):
 
 def written(output):
     rows = []
-    for path in sorted(Path(output).glob("part-*")):
+    for path in sorted(max(Path(output).glob("run-*")).glob("part-*")):
         with open(path, encoding="utf-8", newline="") as file:
             rows += [(user, business, float(p)) for user, business, p in list(csv.reader(file))[1:]]
     return rows
