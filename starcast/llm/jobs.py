@@ -12,8 +12,12 @@ from starcast.llm.exact_dedup import find_exact_duplicates
 from starcast.llm.jaccard_join import find_near_duplicates
 from starcast.llm.language_id import LanguageIdentifier
 from starcast.llm.line_dedup import remove_boilerplate
+from starcast.llm.lsh_forest import Forest
+from starcast.llm.minhash_dedup import find_minhash_duplicates
 from starcast.llm.packing import pack_best_fit
+from starcast.llm.periodic_runs import audit_runs, collapse_runs
 from starcast.llm.pii import corpus_key, pseudonymize
+from starcast.llm.token_alignment import align_tokens, score_links
 from starcast.llm.tokenizing import token_pieces
 from starcast.llm.toxicity import ToxicityClassifier
 from starcast.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
@@ -21,6 +25,7 @@ from starcast.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
 SEQUENCE_TOKENS = 2048
 END_ID = 0
 TOKENIZER_FILE = "byte_bpe_50k.json"
+PIECE_MODEL_FILE = "piece_bpe_32k.model"
 
 # Spark hides the value of a setting with this word in its name from logs and plans.
 PSEUDONYM_SECRET = "spark.starcast.llm.pseudonymSecret"
@@ -105,6 +110,27 @@ def exact_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return find_exact_duplicates(read(spark, folder, "documents"))
 
 
+def token_alignment(
+    spark: SparkSession, folder: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """How the byte-level and the SentencePiece tokens of every document line up."""
+    files = (tokenizer_path(name, tokenizer_dir) for name in (TOKENIZER_FILE, PIECE_MODEL_FILE))
+    aligned = align_tokens(read(spark, folder, "documents"), *files)
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    scored = score_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return scored.select(*scored.drop("groups_sha256").columns, "groups_sha256")
+
+
+def periodic_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """How many runs of repeated words every document has, and which repeats most."""
+    return audit_runs(collapse_runs(read(spark, folder, "documents")))
+
+
+def minhash_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of near copies, at a similarity of 0.85 over three-word shingles."""
+    return find_minhash_duplicates(read(spark, folder, "documents"), 3, Forest(min_percent=85))
+
+
 def toxicity_classifier(spark: SparkSession, folder: str) -> ToxicityClassifier:
     """A classifier fitted to a folder's labels, but for the fifth that is kept for evaluation."""
     labels = read(spark, folder, "labels").where(_fold(5) != 0)
@@ -112,15 +138,17 @@ def toxicity_classifier(spark: SparkSession, folder: str) -> ToxicityClassifier:
 
 
 def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The packed pieces with a checksum in place of their ids.
-
-    The tokenizer's folder defaults to the environment variable ``TOKENIZER_DIR``.
-    """
-    tokenizer_file = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    pieces = token_pieces(docs, str(tokenizer_file), SEQUENCE_TOKENS, END_ID)
+    """The packed pieces with a checksum in place of their ids."""
+    tokenizer_file = tokenizer_path(TOKENIZER_FILE, tokenizer_dir)
+    pieces = token_pieces(docs, tokenizer_file, SEQUENCE_TOKENS, END_ID)
     pieces = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     return pack_best_fit(pieces, SEQUENCE_TOKENS)
 
 
+def tokenizer_path(name: str, tokenizer_dir: str | None = None) -> str:
+    """A tokenizer's file in a folder, by default the environment variable ``TOKENIZER_DIR``."""
+    return str(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], name))
+
+
 def _fold(n_folds: int) -> Column:
     return F.crc32(F.col(ID).cast("string")) % n_folds

@@ -118,7 +118,7 @@ class Encoder:
     def _encode_words(self, words: pa.Array) -> list[list[int]]:
         """Plain words go straight to the model, which is four times as fast as the whole chain."""
         data, offsets = utf8_bytes(words)
-        spelled, edges = _byte_alphabet()[data].tobytes().decode("utf-16-le"), offsets.tolist()
+        spelled, edges = byte_alphabet()[data].tobytes().decode("utf-16-le"), offsets.tolist()
         are_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
         merge = self._tokenizer.model.tokenize
         return [
@@ -166,7 +166,7 @@ def _word_starts(data: np.ndarray) -> np.ndarray:
     )
 
 
-def _byte_alphabet() -> np.ndarray:
+def byte_alphabet() -> np.ndarray:
     """The characters that spell bytes in a byte-level vocabulary: invisible ones move past 255."""
     alphabet = np.arange(256, dtype="<u2")
     invisible = (alphabet <= 0x20) | ((alphabet >= 0x7F) & (alphabet <= 0xA0)) | (alphabet == 0xAD)

@@ -5,6 +5,10 @@ import hashlib
 import itertools
 import re
 from collections import Counter, defaultdict
+from fractions import Fraction
+
+from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
 
 from tests.llm.corpus import ascii_lower
 
@@ -90,3 +94,75 @@ def count_sequences(rows, capacity):
     assert max(filled.values()) <= capacity
     assert sorted(filled) == list(range(len(filled)))
     return len(filled)
+
+
+def runs(words, min_words=6, min_repeats=4):
+    found = []
+    for period in range(1, len(words) // min_repeats + 1):
+        repeats = "".join("x" if a == b else " " for a, b in zip(words, words[period:]))
+        for match in re.finditer("x+", repeats):
+            stretch = words[match.start() : match.end() + period]
+            if len(stretch) >= max(min_words, min_repeats * period) and not any(
+                stretch[shorter:] == stretch[:-shorter] for shorter in range(1, period)
+            ):
+                found.append((match.start(), len(stretch), period))
+    return sorted(found)
+
+
+def without_repeats(words, found):
+    dropped = {place for start, n, period in found for place in range(start + period, start + n)}
+    return [word for place, word in enumerate(words) if place not in dropped]
+
+
+def run_audit(doc_id, words):
+    found = runs(words)
+    best = min(found, key=lambda run: (-Fraction(*run[1:]), run[0], run[2]), default=None)
+    summary = (*best, 1000 * best[1] // best[2]) if best else (None,) * 4
+    texts = "".join("%d,%d,%d\n" % run for run in found), " ".join(without_repeats(words, found))
+    return doc_id, len(found), *summary, *(hashlib.sha256(t.encode()).hexdigest() for t in texts)
+
+
+def alignments(texts, byte_level_file, piece_file):
+    """Per text, its groups as pairs of id lists and its links as id pairs."""
+    byte_level = Tokenizer.from_file(byte_level_file)
+    byte_level.encode_special_tokens = True
+    pieces = SentencePieceProcessor(model_file=piece_file)
+    visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [byte for byte in range(256) if byte not in visible]
+    byte_of = {chr(b): b for b in visible} | {chr(256 + n): b for n, b in enumerate(hidden)}
+
+    def a_bytes(token):
+        return bytes(map(byte_of.get, byte_level.id_to_token(token)))
+
+    def b_bytes(token):
+        piece = pieces.id_to_piece(token)
+        is_byte = re.fullmatch("<0x..>", piece)
+        return bytes.fromhex(piece[3:5]) if is_byte else piece.replace("\u2581", " ").encode()
+
+    for text in texts:
+        a = byte_level.encode(f" {text}", add_special_tokens=False).ids
+        b = pieces.encode(text or "")
+        spelled = list(map(a_bytes, a)), list(map(b_bytes, b))
+        groups, links = [], []
+        if text and all(b"".join(side) == f" {text}".encode() for side in spelled):
+            owners = ([n for n, token in enumerate(side) for _ in token] for side in spelled)
+            last = (-1, -1)
+            for i, j in dict.fromkeys(zip(*owners)):
+                if i != last[0] and j != last[1]:
+                    groups.append(([], []))
+                groups[-1][0].extend([a[i]] * (i != last[0]))
+                groups[-1][1].extend([b[j]] * (j != last[1]))
+                links.append((a[i], b[j]))
+                last = i, j
+        yield groups, links
+
+
+def scored_alignments(rows, *files):
+    aligned = list(alignments([text for _, text in rows], *files))
+    counts = Counter(pair for _, links in aligned for pair in set(links))
+    highest = {a: n for (a, _), n in reversed(counts.most_common())}
+    for (doc_id, _), (groups, links) in zip(rows, aligned):
+        sizes = (sum(len(group[side]) for group in groups) for side in (0, 1))
+        n_best = sum(counts[pair] == highest[pair[0]] for pair in links)
+        notation = ";".join("|".join(",".join(map(str, ids)) for ids in both) for both in groups)
+        yield doc_id, *sizes, len(groups), len(links), n_best, sum(map(counts.get, links)), notation

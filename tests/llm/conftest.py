@@ -1,12 +1,9 @@
 """Fixtures of the corpus tests."""
 
-import os
-from pathlib import Path
-
 import pytest
 
 from starcast import settings
-from starcast.llm.jobs import TOKENIZER_FILE
+from starcast.llm.jobs import PIECE_MODEL_FILE, TOKENIZER_FILE, tokenizer_path
 from starcast.llm.stored import BROADCAST_MAX_ROWS
 
 
@@ -25,4 +22,10 @@ def either_plan(request, configure):
 
 @pytest.fixture(scope="session")
 def tokenizer_file() -> str:
-    return str(Path(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    return tokenizer_path(TOKENIZER_FILE)
+
+
+@pytest.fixture(scope="session")
+def both_tokenizers(tokenizer_file) -> tuple[str, str]:
+    """A byte-level tokenizer and a SentencePiece model."""
+    return tokenizer_file, tokenizer_path(PIECE_MODEL_FILE)

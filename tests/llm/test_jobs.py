@@ -35,6 +35,23 @@ def test_jaccard_join(spark, small_data, rows):
     assert bag(jobs.jaccard_join(spark, small_data)) == brute_force.near_groups(rows, 3, 90)
 
 
+def test_minhash_dedup(spark, small_data, rows):
+    groups = brute_force.near_groups(rows, 3, 85)
+    assert bag(jobs.minhash_dedup(spark, small_data)) == Counter((*g, g[0] == g[2]) for g in groups)
+
+
+def test_periodic_runs(spark, small_data, rows):
+    expected = (brute_force.run_audit(n, re.findall(r"[^ \t-\r]+", text)) for n, text in rows)
+    assert bag(jobs.periodic_runs(spark, small_data)) == Counter(expected)
+
+
+def test_token_alignment(spark, small_data, rows, both_tokenizers):
+    assert bag(jobs.token_alignment(spark, small_data)) == Counter(
+        (*figures, groups and hashlib.sha256(groups.encode()).hexdigest())
+        for *figures, groups in brute_force.scored_alignments(rows, *both_tokenizers)
+    )
+
+
 def test_decontamination(spark, small_data, rows):
     def digest(item_ids):
         return hashlib.sha256(",".join(item_ids).encode()).hexdigest()
