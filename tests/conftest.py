@@ -16,7 +16,13 @@ def spark(tmp_path_factory):
     session = open_session(
         "starcast tests",
         {
-            "spark.master": "local[*,2]",
+            "spark.master": "local[4,2]",
+            "spark.driver.memory": "4g",
+            # Spark keeps the plans and metrics of past work on the heap, even without its web page.
+            "spark.ui.retainedJobs": "20",
+            "spark.ui.retainedStages": "20",
+            "spark.sql.ui.retainedExecutions": "5",
+            "spark.cleaner.periodicGC.interval": "2min",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.crossJoin.enabled": "false",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
