@@ -3,7 +3,8 @@
 MLlib's ``GBTRegressor`` has no penalty on leaf values and fits one model at a time. Here one pass
 sums the histograms of every model that is being compared, so a whole cross-validated search takes
 no more passes than a single model: one per tree and level. For models of hundreds of trees,
-``BoostingParams.overlap`` cuts that from 3,000 passes to 25, at the price of less exact splits.
+``BoostingParams.overlap`` cuts that from 3,000 passes to 25, at the price of less exact splits, and
+``trees_per_grid`` to about 100 with trees that still follow each other strictly.
 
 A pass depends on nothing but a stored table and the latest trees, so there is no state on the
 executors to lose. Every so often the finished trees are subtracted from the labels in that table,
@@ -23,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.models.array_sums import sum_arrays
+from starcast.models.sequential_growth import start_model
 from starcast.models.tree_growth import BoostingParams, GrowingModel
 from starcast.models.trees import N_BINS, BinnedRows, Tree, TreeEnsemble, to_bins
 from starcast.settings import loop_partitions
@@ -38,6 +40,9 @@ FOLD = "fold"
 HYBRID_BOOSTING = BoostingParams(n_trees=600, overlap=True)
 STANDALONE_BOOSTING = BoostingParams(n_trees=500, overlap=True)
 
+# The main model's trees, grown strictly in sequence so that each can be audited against the rows.
+SEQUENTIAL_BOOSTING = BoostingParams(n_trees=600, trees_per_grid=5)
+
 # A small, exact model for searches and diagnostics, where the model itself is the result.
 EXACT_BOOSTING = BoostingParams(n_trees=40, learning_rate=0.2)
 
@@ -47,11 +52,12 @@ _SCORINGS_PER_REWRITE = 400
 
 @dataclass(frozen=True)
 class Candidate:
-    """One model to fit. It does not see the rows whose ``fold`` equals ``held_out``."""
+    """One model to fit to a ``label``. It does not see the rows whose ``fold`` is ``held_out``."""
 
     features: Sequence[str]
     params: BoostingParams
     held_out: int | None = None
+    label: str = LABEL
 
 
 class _Fit(NamedTuple):
@@ -64,7 +70,7 @@ class _Fit(NamedTuple):
 
 
 def fit_trees(rows: DataFrame, features: Sequence[str], params: BoostingParams) -> TreeEnsemble:
-    """Fit one model to the ``score`` of rows whose feature columns hold no nulls."""
+    """Fit one model to the ``score`` of the rows. Splits learn a side for nulls and NaNs."""
     return fit_candidates(rows, [Candidate(features, params)])[0]
 
 
@@ -72,20 +78,22 @@ def fit_candidates(rows: DataFrame, candidates: Sequence[Candidate]) -> list[Tre
     """Fit several models in the same passes. Each equals the model that it would be alone."""
     if all(candidate.held_out is None for candidate in candidates):
         rows = rows.withColumn(FOLD, F.lit(0))
-    folds = rows.groupBy(FOLD).agg(F.count("*").alias("n"), F.sum(LABEL).alias("total")).collect()
+    totals = (F.sum(label).alias(label) for label in {candidate.label for candidate in candidates})
+    folds = rows.groupBy(FOLD).agg(F.count("*").alias("n"), *totals).collect()
+    features = sorted({name for candidate in candidates for name in candidate.features})
+    edges = bin_edges(rows, features)
 
     models = []
     for candidate in candidates:
         seen = [fold for fold in folds if fold[FOLD] != candidate.held_out]
         if not seen:
             raise ValueError("cannot fit trees without training rows")
-        mean = sum(fold.total for fold in seen) / sum(fold.n for fold in seen)
-        models.append(GrowingModel(candidate.params, len(candidate.features), mean))
+        mean = sum(fold[candidate.label] for fold in seen) / sum(fold.n for fold in seen)
+        n_bins = [len(edges[name]) + 1 for name in candidate.features]
+        models.append(start_model(candidate.params, n_bins, mean))
 
-    features = sorted({name for candidate in candidates for name in candidate.features})
-    edges = bin_edges(rows, features)
     n_tasks = loop_partitions(rows.sparkSession, sum(fold.n for fold in folds))
-    labels = F.array_repeat(F.col(LABEL).cast("double"), len(models)).alias("labels")
+    labels = F.array(*(F.col(c.label).cast("double") for c in candidates)).alias("labels")
     binned = rows.repartition(n_tasks).select(_packed_bins(features, edges), labels, FOLD)
     work = [
         _Fit(slot, list(map(features.index, candidate.features)), candidate.held_out, model)
@@ -101,25 +109,28 @@ def bin_edges(rows: DataFrame, features: Sequence[str]) -> dict[str, list[float]
     """Per feature, the upper edges of all but the last of up to ``N_BINS`` about equal bins.
 
     Values are counted exactly in cells a few tenths of a percent wide. The number of cells is
-    bounded by the range of a double, and unlike a quantile sketch they ignore row order.
+    bounded by the range of a double, and unlike a quantile sketch they ignore row order. An edge lies
+    midway between two values, so rounding moves no row across it. Missing values play no part.
     """
     values = rows.select(
         F.posexplode(F.array(*(F.col(name).cast("double") for name in features))).alias("f", "x")
     )
     cells = (
-        values.groupBy("f", F.signum("x"), F.ceil(F.log2(F.abs("x")) * 256))
-        .agg(F.max("x").alias("top"), F.count("*").alias("n"))
-        .select("f", "top", "n")
+        values.dropna()
+        .groupBy("f", F.signum("x"), F.ceil(F.log2(F.abs("x")) * 256))
+        .agg(F.min("x").alias("bottom"), F.max("x").alias("top"), F.count("*").alias("n"))
+        .select("f", "bottom", "top", "n")
         .toArrow()
         .to_pandas()
     )
-    edges = {}
+    edges = {name: [] for name in features}
     for place, feature_cells in cells.sort_values("top").groupby("f"):
-        tops, ranks = feature_cells["top"].to_numpy(), feature_cells["n"].cumsum().to_numpy()
-        if len(tops) > N_BINS:
-            quantile_ranks = ranks[-1] * np.arange(1, N_BINS + 1) // N_BINS
-            tops = np.unique(tops[np.searchsorted(ranks, quantile_ranks)])
-        edges[features[place]] = tops[:-1].tolist()
+        ranks, lasts = feature_cells["n"].cumsum().to_numpy(), np.arange(len(feature_cells))
+        if len(lasts) > N_BINS:
+            lasts = np.unique(np.searchsorted(ranks, ranks[-1] * np.arange(1, N_BINS + 1) // N_BINS))
+        below, above = feature_cells["top"], feature_cells["bottom"].shift(-1)
+        midway = below / 2 + above / 2
+        edges[features[place]] = midway.where(midway < above, below).iloc[lasts[:-1]].tolist()
     return edges
 
 

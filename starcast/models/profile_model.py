@@ -18,7 +18,10 @@ from starcast.sources.scratch import materialize
 
 @dataclass(frozen=True)
 class ProfileModel:
-    """Predicts stars from the profiles of a pair's user and business."""
+    """Predicts stars from the profiles of a pair's user and business.
+
+    A feature whose fill value is None reaches the trees as it is, missing or not.
+    """
 
     trees: TreeEnsemble
     fill_values: FillValues
@@ -33,8 +36,14 @@ class ProfileModel:
     ) -> "ProfileModel":
         """Fit to the score of every rating, with missing features at their training means."""
         rows = materialize(profiles.attach(ratings, features).select(*features, LABEL), "training")
-        fill_values = column_means(rows, features)
-        return cls(fit_trees(fill_missing(rows, fill_values), features, params), fill_values)
+        return cls.fit_rows(rows, column_means(rows, features), params)
+
+    @classmethod
+    def fit_rows(
+        cls, rows: DataFrame, fill_values: FillValues, params: BoostingParams
+    ) -> "ProfileModel":
+        """Fit to rows that already have the features which the fill values name."""
+        return cls(fit_trees(fill_missing(rows, fill_values), list(fill_values), params), fill_values)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "ProfileModel":
@@ -45,7 +54,7 @@ class ProfileModel:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the trees, the feature order and the fill values as one Parquet row."""
-        fill_values = F.lit([self.fill_values[name] for name in self.features])
+        fill_values = F.lit([self.fill_values[name] for name in self.features]).cast("array<double>")
         write_table(self.trees.to_table(spark).withColumn("fill_values", fill_values), path)
 
     @property
@@ -57,5 +66,12 @@ class ProfileModel:
 
         Features still missing take the training means, so no row's result depends on another row.
         """
-        inputs = [filled(name, self.fill_values[name]) for name in self.features]
-        return clamp(self.trees.prediction(inputs))
+        return clamp(self.raw_output())
+
+    def raw_output(self) -> Column:
+        """The ``prediction`` before it is clamped."""
+        return self.trees.prediction(self.inputs())
+
+    def inputs(self) -> list[Column]:
+        """The feature columns as the trees take them."""
+        return [filled(name, self.fill_values[name]) for name in self.features]

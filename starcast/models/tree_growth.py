@@ -8,7 +8,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark import cloudpickle
 
-from starcast.models.trees import LAST_BIN, N_BINS, BinnedRows, Tree
+from starcast.models.trees import LAST_BIN, MISSING_BIN, N_BINS, BinnedRows, Tree
 
 # Tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -16,6 +16,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Leaves are numbered by one byte.
 MAX_DEPTH = 8
 
+# A histogram has a slot for the missing values, and then one for each bin.
+N_SLOTS = N_BINS + 1
+
 # Model values are multiples of this. Sums of up to about 10^8 residuals in stars are then exact,
 # so a model depends neither on partitioning nor on the order in which tasks finish.
 _RESOLUTION = 2.0**-24
@@ -41,6 +44,8 @@ class BoostingParams:
         min_leaf_rows: The fewest rows that a split may leave on either side.
         feature_fraction: The share of the features, drawn at random, that a level may split on.
         seed: The seed of those draws.
+        trees_per_grid: If above 0, so many trees grow in each pass, strictly one after another,
+            and split at the thresholds of one random grid. It excludes ``overlap``.
     """
 
     n_trees: int = 600
@@ -52,8 +57,11 @@ class BoostingParams:
     min_leaf_rows: int = 20
     feature_fraction: float = 0.5
     seed: int = 100
+    trees_per_grid: int = 0
 
     def __post_init__(self):
+        if self.trees_per_grid < 0 or (self.trees_per_grid and self.overlap):
+            raise ValueError("trees_per_grid must not be negative, nor be combined with overlap")
         if min(self.n_trees, self.min_leaf_rows) < 1:
             raise ValueError("n_trees and min_leaf_rows must be at least 1")
         if not 1 <= self.max_depth <= MAX_DEPTH:
@@ -99,14 +107,11 @@ class GrowingModel:
 
     def measure(self, rows: BinnedRows, labels: np.ndarray) -> Iterator[np.ndarray]:
         """One array of additive statistics per open tree, for some of the rows."""
-        residuals = labels - self.base
-        for tree in self.finished:
-            residuals -= tree.values(tree.leaves(rows))
-        full_grown = []
+        residuals, full_grown = self._residuals(rows, labels), []
         for tree, features in zip(self._open, self._drawn):
             leaves, n_leaves = tree.leaves(rows), len(tree.leaf_values)
             if tree.depth < self.params.max_depth:
-                yield _histograms(leaves, n_leaves, rows.bins[features], residuals)
+                yield histograms_of(leaves, n_leaves, rows.bins[features], residuals)
             else:
                 yield _leaf_totals(leaves, n_leaves, full_grown, residuals)
                 full_grown.append(leaves * n_leaves)
@@ -115,7 +120,7 @@ class GrowingModel:
     def advance(self, totals: Iterator[np.ndarray]) -> None:
         """Take the sums of ``measure`` over all rows, and deepen or finish each open tree."""
         revisions, n_final = np.empty(0), 0
-        claimed = np.zeros((self.n_features, N_BINS))
+        claimed = np.zeros((self.n_features, N_SLOTS))
         for tree, features in zip(self._open, self._drawn):
             if tree.depth < self.params.max_depth:
                 self._deepen(tree, features, next(totals), claimed)
@@ -132,18 +137,27 @@ class GrowingModel:
         self._n_finished += n_final
         self._prepare_pass()
 
+    def _residuals(self, rows: BinnedRows, labels: np.ndarray) -> np.ndarray:
+        """What the finished trees leave unexplained."""
+        residuals = labels - self.base
+        for tree in self.finished:
+            residuals -= tree.values(tree.leaves(rows))
+        return residuals
+
     def _prepare_pass(self) -> None:
         """Begin the next trees, and draw the features that each open tree may split on next."""
         params = self.params
         n_allowed = params.trees_per_pass if params.overlap else 1 - len(self._open)
         n_missing = params.n_trees - self._n_finished - len(self._open)
         self._open += [Tree() for _ in range(min(n_allowed, n_missing))]
+        numbered = enumerate(self._open, self._n_finished)
+        self._drawn = [self._draw(tree_no, tree.depth) for tree_no, tree in numbered]
 
-        n_drawn = math.ceil(params.feature_fraction * self.n_features)
-        self._drawn = []
-        for number, tree in enumerate(self._open, self._n_finished):
-            random = np.random.default_rng([params.seed, number, tree.depth])
-            self._drawn.append(random.permutation(self.n_features)[:n_drawn].tolist())
+    def _draw(self, tree_no: int, depth: int) -> list[int]:
+        """The features that one level of one tree may split on."""
+        n_drawn = math.ceil(self.params.feature_fraction * self.n_features)
+        random = np.random.default_rng([self.params.seed, tree_no, depth])
+        return random.permutation(self.n_features)[:n_drawn].tolist()
 
     def _deepen(
         self, tree: Tree, features: list[int], histograms: np.ndarray, claimed: np.ndarray
@@ -155,14 +169,14 @@ class GrowingModel:
         feature and bin. It is taken out of the histograms, and this tree's own effect is added.
         """
         nodes = np.arange(len(tree.leaf_values))
-        counts, sums = histograms.reshape(-1, 2, len(nodes), N_BINS).transpose(1, 2, 0, 3)
+        counts, sums = histograms.reshape(-1, 2, len(nodes), N_SLOTS).transpose(1, 2, 0, 3)
         sums = sums - counts * _centred(claimed[features], counts)
-        choice, thresholds, gains = self._best_splits(counts, sums)
+        choice, thresholds, missing_right, gains = self._best_splits(counts, sums)
 
         chosen = np.stack([counts, sums])[:, nodes, choice]
-        goes_right = np.arange(N_BINS) > thresholds[:, None]
-        left = self._leaf_values(*chosen.sum(axis=2, where=~goes_right))
-        right = self._leaf_values(*chosen.sum(axis=2, where=goes_right))
+        goes_right = np.column_stack([missing_right, np.arange(N_BINS) > thresholds[:, None]])
+        children = np.hstack([chosen.sum(axis=2, where=side) for side in (~goes_right, goes_right)])
+        left, right = np.split(self._leaf_values(*children), 2)
 
         split_features = np.take(features, choice)
         effect = _centred(np.where(goes_right, right[:, None], left[:, None]), chosen[0])
@@ -172,23 +186,29 @@ class GrowingModel:
         tree.features += split_features.tolist()
         tree.thresholds += thresholds.tolist()
         tree.gains += gains.tolist()
+        tree.missing_right += missing_right.tolist()
         tree.leaf_values = [*left.tolist(), *right.tolist()]
+        tree.leaf_rows = children[0].astype(np.int64).tolist()
 
     def _best_splits(self, counts: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Per node, the feature and threshold that cut the penalised error most, and the gain.
+        """Per node, the feature, threshold and side for missing values that gain most, and the gain.
 
-        The axes are node, feature and bin. The gain is that of Chen and Guestrin (2016).
+        The axes are node, feature and slot. Every threshold is tried with the missing values on
+        either side, and they go left unless right is better (Chen and Guestrin, 2016).
         """
-        left = np.stack([counts, sums]).cumsum(axis=3)
-        whole = left[..., -1:]
+        so_far = np.stack([counts, sums]).cumsum(axis=3)[:, :, None]
+        missing, whole = so_far[..., :1], so_far[..., -1:]
+        left = so_far[..., 1:]
+        if missing.any():
+            left = np.concatenate([left, left - missing], axis=2)
         right = whole - left
         gains = self._fit(*left) + self._fit(*right) - self._fit(*whole)
         gains[np.minimum(left[0], right[0]) < self.params.min_leaf_rows] = 0
 
-        gains = gains.reshape(len(counts), -1)
-        choice, thresholds = np.divmod(gains.argmax(axis=1), N_BINS)
-        best = gains.max(axis=1)
-        return choice, np.where(best > 0, thresholds, LAST_BIN), best
+        flat = gains.reshape(len(counts), -1)
+        side, choice, thresholds = np.unravel_index(flat.argmax(axis=1), gains.shape[1:])
+        best = flat.max(axis=1)
+        return choice, np.where(best > 0, thresholds, LAST_BIN), (best > 0) & (side == 1), best
 
     def _fit(self, counts: np.ndarray, sums: np.ndarray) -> np.ndarray:
         return self._shrunk(sums) ** 2 / np.maximum(counts + self.params.l2, 1)
@@ -201,12 +221,19 @@ class GrowingModel:
         return sums - np.clip(sums, -self.params.l1, self.params.l1)
 
 
-def _histograms(
-    leaves: np.ndarray, n_leaves: int, bins: np.ndarray, residuals: np.ndarray
+def histograms_of(
+    leaves: np.ndarray,
+    n_leaves: int,
+    bins: np.ndarray,
+    residuals: np.ndarray,
+    counts: np.ndarray | None = None,
 ) -> np.ndarray:
-    """Per feature, the row count and the residual sum of every leaf and bin."""
-    starts = leaves * N_BINS
-    return np.array([_count_and_sum(starts + row, n_leaves * N_BINS, residuals) for row in bins])
+    """Per feature, the row count and the residual sum of every leaf and slot.
+
+    With ``counts``, each entry stands for so many rows, and its residual for their sum.
+    """
+    starts, n_cells = leaves * N_SLOTS - MISSING_BIN, n_leaves * N_SLOTS
+    return np.array([_count_and_sum(starts + row, n_cells, residuals, counts) for row in bins])
 
 
 def _leaf_totals(
@@ -217,8 +244,10 @@ def _leaf_totals(
     return np.concatenate([*_count_and_sum(leaves, n_leaves, residuals), *shared])
 
 
-def _count_and_sum(cells: np.ndarray, n_cells: int, residuals: np.ndarray) -> list[np.ndarray]:
-    return [np.bincount(cells, minlength=n_cells), np.bincount(cells, residuals, n_cells)]
+def _count_and_sum(
+    cells: np.ndarray, n_cells: int, residuals: np.ndarray, counts: np.ndarray | None = None
+) -> list[np.ndarray]:
+    return [np.bincount(cells, counts, n_cells), np.bincount(cells, residuals, n_cells)]
 
 
 def _centred(per_bin: np.ndarray, counts: np.ndarray) -> np.ndarray:

@@ -16,11 +16,16 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 N_BINS = 32
 LAST_BIN = N_BINS - 1
 
+# The bin of null and NaN.
+MISSING_BIN = -1
+
 
 def to_bins(features: Sequence[pa.Array], edges: Sequence[Sequence[float]]) -> np.ndarray:
     """A features-by-rows array of bins. A value's bin is the number of edges below it."""
-    values = (feature.to_numpy(zero_copy_only=False) for feature in features)
-    return np.array(list(map(np.searchsorted, edges, values)), np.int8)
+    values = [feature.to_numpy(zero_copy_only=False) for feature in features]
+    bins = np.array(list(map(np.searchsorted, edges, values)), np.int8)
+    bins[np.isnan(values)] = MISSING_BIN
+    return bins
 
 
 class BinnedRows:
@@ -31,6 +36,7 @@ class BinnedRows:
         self.n_rows = bins.shape[1]
         thresholds = np.arange(N_BINS, dtype=np.int8)[:, None]
         self.exceeds = np.packbits(bins[:, None, :] > thresholds, axis=2)
+        self.is_missing = np.packbits(bins == MISSING_BIN, axis=1)
 
 
 @dataclass
@@ -38,13 +44,17 @@ class Tree:
     """A complete binary tree, listed level by level.
 
     A row goes right if its feature's bin exceeds the node's threshold, so a node that does not
-    split has the threshold ``LAST_BIN``. Each level lists all left children, then all right ones.
+    split has the threshold ``LAST_BIN``. A row that lacks the feature goes right where
+    ``missing_right`` says so. Each level lists all left children, then all right ones.
+    ``leaf_rows`` counts the training rows of each leaf.
     """
 
     features: list[int] = field(default_factory=list)
     thresholds: list[int] = field(default_factory=list)
     gains: list[float] = field(default_factory=list)
     leaf_values: list[float] = field(default_factory=lambda: [0.0])
+    missing_right: list[bool] = field(default_factory=list)
+    leaf_rows: list[int] = field(default_factory=lambda: [0])
 
     @property
     def depth(self) -> int:
@@ -53,6 +63,8 @@ class Tree:
     def leaves(self, rows: BinnedRows) -> np.ndarray:
         """The leaf of every row."""
         outcomes = rows.exceeds[self.features, self.thresholds]
+        if any(self.missing_right):
+            outcomes[self.missing_right] |= rows.is_missing[self.features][self.missing_right]
         in_node = np.full((1, outcomes.shape[1]), 0xFF, np.uint8)
         leaves = np.zeros(rows.n_rows, np.uint8)
         for level in range(self.depth):
@@ -66,6 +78,10 @@ class Tree:
         """The value of each of the given leaves."""
         return np.array(self.leaf_values).take(leaves, mode="clip")
 
+    def level_sums(self, per_leaf: Sequence[float]) -> list[np.ndarray]:
+        """Per level from the root down, each node's sum of some numbers over its leaves."""
+        return [np.reshape(per_leaf, (-1, 2**level)).sum(axis=0) for level in range(self.depth + 1)]
+
 
 @dataclass(frozen=True)
 class TreeEnsemble:
@@ -81,7 +97,7 @@ class TreeEnsemble:
         return replace(self, trees=self.trees[:n_trees])
 
     def prediction(self, inputs: Sequence[Column] | None = None) -> Column:
-        """The unclamped prediction from inputs without nulls, by default the feature columns."""
+        """The unclamped prediction from some inputs, by default the feature columns."""
 
         @F.arrow_udf("double")
         def predict(*features: pa.Array) -> pa.Array:
@@ -114,7 +130,8 @@ class TreeEnsemble:
         schema = (
             "features ARRAY<STRING>, edges ARRAY<ARRAY<DOUBLE>>, base DOUBLE, "
             "trees ARRAY<STRUCT<features ARRAY<INT>, thresholds ARRAY<INT>, "
-            "gains ARRAY<DOUBLE>, leaf_values ARRAY<DOUBLE>>>"
+            "gains ARRAY<DOUBLE>, leaf_values ARRAY<DOUBLE>, "
+            "missing_right ARRAY<BOOLEAN>, leaf_rows ARRAY<BIGINT>>>"
         )
         row = {**vars(self), "trees": [vars(tree) for tree in self.trees]}
         return spark.createDataFrame(pa.Table.from_pylist([row]), schema)

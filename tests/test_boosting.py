@@ -176,7 +176,7 @@ def test_importance_goes_to_the_informative_features(model):
 
 def test_few_values_get_a_bin_each_and_many_get_even_bins(rows, examples):
     edges = bin_edges(rows, FEATURES)
-    assert (edges["constant"], edges["steps"]) == ([], [0, 1, 2, 3])
+    assert (edges["constant"], edges["steps"]) == ([], [0.5, 1.5, 2.5, 3.5])
     sizes = np.bincount(np.searchsorted(edges["smooth"], examples.smooth))
     assert len(sizes) == N_BINS and sizes.max() < 1.2 * sizes.min()
 
@@ -192,7 +192,15 @@ def test_training_needs_rows(rows):
         fit_trees(rows.limit(0), FEATURES, OVERLAPPED)
 
 
-@pytest.mark.parametrize("field", [{"n_trees": 0}, {"max_depth": 9}, {"learning_rate": 1.5}])
+@pytest.mark.parametrize(
+    "field",
+    [
+        {"n_trees": 0},
+        {"max_depth": 9},
+        {"learning_rate": 1.5},
+        {"overlap": True, "trees_per_grid": 5},
+    ],
+)
 def test_impossible_settings_are_refused(field):
     with pytest.raises(ValueError):
         BoostingParams(**field)
