@@ -12,10 +12,14 @@ from starcast.functions.numeric import zero_if_noise
 SUMS = ["support", "sum_x", "sum_y", "sum_xx", "sum_yy", "sum_xy"]
 
 
+def co_rating_terms(x: Column, y: Column) -> list[Column]:
+    """What one common rater adds to each of the ``SUMS``."""
+    return [F.lit(1), x, y, x * x, y * y, x * y]
+
+
 def co_rating_sums(x: Column, y: Column) -> list[Column]:
     """The aggregates named in ``SUMS``."""
-    totals = [F.count("*"), F.sum(x), F.sum(y), F.sum(x * x), F.sum(y * y), F.sum(x * y)]
-    return [total.alias(name) for total, name in zip(totals, SUMS)]
+    return [F.sum(term).alias(name) for term, name in zip(co_rating_terms(x, y), SUMS)]
 
 
 def correlation(xy: Column, xx: Column, yy: Column) -> Column:

@@ -65,15 +65,10 @@ class CoRatings:
         complete = _combined(candidates, _summed(self._looked_up(candidates)))
         return complete.where(F.col("support") >= self._min_support)
 
-    def sums_of(self, links: DataFrame) -> DataFrame:
-        """The ``SUMS`` of those of the given distinct links that have any common rater."""
-        matched = _summed(self._matched(_ends(links))).join(links.select(LINK), LINK)
-        return _combined(matched, _summed(self._looked_up(links)))
-
     def raters_of(self, links: DataFrame) -> DataFrame:
         """Each of the given distinct links once per common rater, with ``user_id, x, y``."""
         by_link = self._matrix.by_business + self._matrix.by_neighbour
-        matched = self._matched(_ends(links)).drop("n_held")
+        matched = self._matched(link_ends(links)).drop("n_held")
         return by_link.join(matched.unionByName(self._looked_up(links)), links, "inner")
 
     def _find_long_histories(self) -> DataFrame:
@@ -152,7 +147,8 @@ def one_way(links: DataFrame) -> DataFrame:
     return links.select(*ends).distinct()
 
 
-def _ends(links: DataFrame) -> DataFrame:
+def link_ends(links: DataFrame) -> DataFrame:
+    """The distinct businesses at either end of some links."""
     return links.select(F.explode(F.array(*LINK)).alias(BUSINESS)).distinct()
 
 

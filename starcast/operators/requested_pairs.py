@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.columns import BUSINESS, NEIGHBOUR, PAIR, USER
-from starcast.operators.co_ratings import CoRatings, one_way
+from starcast.operators.co_ratings import one_way
 from starcast.operators.matrix import RatingMatrix
+from starcast.operators.rater_bitmaps import link_sums
 from starcast.operators.skew import ManyToManyKey, join_keys, many_to_many_key, only_asked
 from starcast.sources.scratch import materialize
 
@@ -58,8 +59,7 @@ class RequestedPairs:
         """The sums of the links between a requested business and one that its user has rated."""
         known = self.pairs.where(F.col("business_mean").isNotNull())
         rated = with_history(known.select(PAIR), self.matrix.latest, history_key(known))
-        links = materialize(one_way(rated), "needed-links")
-        return CoRatings(self.matrix, touching=self.businesses()).sums_of(links)
+        return link_sums(self.matrix, materialize(one_way(rated), "needed-links"))
 
     def rated_neighbours(self, links: DataFrame) -> DataFrame:
         """Each pair once per directed link to a business that its user has rated, with the score.

@@ -1,5 +1,6 @@
 """Common raters are exact, whichever ratings are held back from matching."""
 
+import random
 from collections import Counter
 from itertools import combinations_with_replacement
 
@@ -10,8 +11,9 @@ from pyspark.sql import functions as F
 
 from starcast.columns import LINK
 from starcast.operators import co_ratings as matching
+from starcast.operators import rater_bitmaps
 from starcast.operators.co_ratings import CoRatings
-from starcast.operators.item_cf import predict_item_cf
+from starcast.operators.item_cf import predict_item_cf, support_report
 from starcast.operators.matrix import RatingMatrix, history_shards
 from starcast.operators.requested_pairs import RequestedPairs
 from starcast.operators.similarity import corated_similarity
@@ -113,3 +115,29 @@ def test_a_giant_history_gives_bounded_shards_and_only_the_requested_links(spark
     sizes = [n for (n,) in history_shards(matrix).select(F.size("history")).collect()]
     assert sum(sizes) == 100_000 and max(sizes) < 1200
     assert RequestedPairs(ratings.where("line_no = 7"), matrix).needed_sums().count() == 100_000
+
+
+def test_bitmaps_give_the_common_raters_of_just_the_wanted_links(spark, as_if_huge, monkeypatch):
+    monkeypatch.setattr(rater_bitmaps, "_SHARD_RATERS", 8)
+    dice = random.Random(0)
+    sizes = {"hub": 700, "large": 300, "twin": 300, "small": 20, "tiny": 3, "unasked": 500}
+    scores = {
+        business: {f"u{n}": dice.randint(2, 10) / 2 for n in dice.sample(range(700), size)}
+        for business, size in sizes.items()
+    }
+    rows = [(0, user, b, score) for b, rated in scores.items() for user, score in rated.items()]
+    links = list(combinations_with_replacement(["hub", "large", "small", "tiny", "twin"], 2))[1:]
+    wanted = spark.createDataFrame([*links, ("hub", "unrated")], LINK)
+    matrix = RatingMatrix.of(spark.createDataFrame(rows, RATINGS))
+    assert_same_rows(
+        rater_bitmaps.common_ratings(matrix, wanted),
+        [(a, b, scores[a][u], scores[b][u]) for a, b in links for u in scores[a].keys() & scores[b]],
+    )
+
+
+def test_twelve_giant_histories_cost_only_the_requested_links(spark, n_matches):
+    """Pairing these histories would take 240 billion rows."""
+    ratings = rating_everything(spark, 12, 200_000)
+    requested = RequestedPairs(ratings.where("line_no < 2"), RatingMatrix.of(ratings))
+    assert_same_rows(support_report(requested), [(user, "0", 200_000, 12, 0, True) for user in "01"])
+    assert n_matches == []
