@@ -32,10 +32,10 @@ _PATHS = {
     "holdout_ratings": "CSV of user, business and true stars",
     "predictions": "folder of predictions written earlier",
     "model": "folder of the saved model",
-    "csv_output": "folder for the predictions; each run adds a numbered subfolder",
+    "csv_output": "folder for the predictions; each run commits a numbered subfolder",
 }
 
-_BOOSTING_OPTIONS = ["n_trees", "max_depth", "learning_rate", "l1"]
+_BOOSTING_OPTIONS = ["n_trees", "max_depth", "learning_rate", "l1", "trees_per_grid"]
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -81,7 +81,8 @@ def _train(spark: SparkSession, args: Namespace) -> None:
 
 def _score(spark: SparkSession, args: Namespace) -> None:
     """Predict with a saved hybrid. This needs the profiles, but not the ratings."""
-    inputs, model = Inputs(spark, _data(args)), HybridModel.load(spark, args.model)
+    inputs = Inputs(spark, _data(args))
+    model = HybridModel.load(spark, args.model, only_for=inputs.requests)
     profiles = inputs.profiles(model.settings.features)
     deliver(model.predict(inputs.requests, profiles), args.csv_output)
 
@@ -155,7 +156,7 @@ def _add_boosting_options(parser: argparse.ArgumentParser, defaults: BoostingPar
         default = getattr(defaults, name)
         flag = "--" + name.replace("_", "-")
         parser.add_argument(flag, type=type(default), default=default, help=f"default {default}")
-    parser.add_argument("--exact", action="store_true", help="grow the trees one after another")
+    parser.add_argument("--exact", action="store_true", help="try every split, tree after tree")
 
 
 def _add_weighting_option(parser: argparse.ArgumentParser) -> None:
@@ -191,7 +192,7 @@ def _data(args: Namespace) -> DataFolder:
 
 def _boosting(args: Namespace) -> BoostingParams:
     options = {name: getattr(args, name) for name in _BOOSTING_OPTIONS}
-    return BoostingParams(**options, overlap=not args.exact)
+    return BoostingParams(**options, overlap=not (args.exact or args.trees_per_grid))
 
 
 def _settings(spark: SparkSession, args: Namespace) -> HybridSettings:

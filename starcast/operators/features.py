@@ -3,15 +3,17 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.columns import BUSINESS, PAIR, USER
+from starcast.concurrency import side_by_side
 from starcast.functions import profile
 from starcast.functions.numeric import leave_one_out_mean, null_if_nan
-from starcast.operators.imputation import fill_with_means
+from starcast.operators.imputation import FillValues, column_means, fill_with_means
 from starcast.operators.matrix import latest_per_pair, score_stats
 from starcast.operators.skew import look_up, many_to_many_key
+from starcast.sources.buckets import buckets_of, read_bucketed, write_bucketed
 from starcast.sources.scratch import materialize, materialize_all
 
 # All profile features, in the order that they take in any feature vector.
@@ -90,6 +92,21 @@ class ProfileFeatures:
         """Derive the features from the three profile tables."""
         return cls(derive_business_features(businesses, checkins), derive_user_features(users))
 
+    @classmethod
+    def load(
+        cls, spark: SparkSession, path: str, only_for: DataFrame | None = None
+    ) -> "ProfileFeatures":
+        """Read what ``save`` wrote, or only the buckets that some pairs need of it."""
+        return cls(
+            read_bucketed(spark, f"{path}/businesses", buckets_of(only_for, BUSINESS)),
+            read_bucketed(spark, f"{path}/users", buckets_of(only_for, USER)),
+        )
+
+    def save(self, path: str) -> None:
+        """Write both tables below an unused path, each bucketed by its id."""
+        write_bucketed(self.businesses, f"{path}/businesses", BUSINESS)
+        write_bucketed(self.users, f"{path}/users", USER)
+
     def stored(self, features: Sequence[str]) -> "ProfileFeatures":
         """Only the given features, derived once. Profiles are wide and costly to parse again."""
         businesses = _narrow(self.businesses, BUSINESS, features)
@@ -104,6 +121,21 @@ class ProfileFeatures:
             (USER, _narrow(self.users, USER, features)),
         ).select(*rows.columns, *features)
 
+    def means(self, rows: DataFrame, features: Sequence[str]) -> FillValues:
+        """Each feature's mean over some rows, from their count per id and without joining them."""
+
+        def side(key: str, table: DataFrame) -> FillValues:
+            table = _narrow(table, key, features)
+            counted = rows.groupBy(key).agg(F.count("*").alias("n_rows")).join(table, key, "left")
+            return column_means(counted, table.columns[1:], copies=F.col("n_rows"))
+
+        of_businesses, of_users = side_by_side(
+            rows.sparkSession,
+            lambda: side(BUSINESS, self.businesses),
+            lambda: side(USER, self.users),
+        )
+        return of_businesses | of_users
+
     def filled(self, rows: DataFrame, features: Sequence[str]) -> DataFrame:
         """Like ``attach``, with each missing value replaced by its mean over these rows."""
         return fill_with_means(materialize(self.attach(rows, features), "features"), features)

@@ -15,10 +15,17 @@ FillValues = Mapping[str, float | None]
 
 
 def column_means(
-    rows: DataFrame, columns: Sequence[str], default: float | None = 0.0
+    rows: DataFrame,
+    columns: Sequence[str],
+    default: float | None = 0.0,
+    copies: Column | int = 1,
 ) -> FillValues:
-    """The mean of each column over the rows that have it, or else ``default`` and a warning."""
-    n_rows, *means = rows.agg(F.count("*"), *(_mean(name, None) for name in columns)).first()
+    """The mean of each column over the rows that have it, or else ``default`` and a warning.
+
+    Each row stands for so many ``copies`` of itself.
+    """
+    means = (_mean(name, None, copies) for name in columns)
+    n_rows, *means = rows.agg(F.sum(F.lit(copies)), *means).first()
     for name, mean in zip(columns, means):
         if n_rows and mean is None:
             warn_of_missing(name, n_rows)
@@ -82,8 +89,9 @@ def _known(name: str) -> Column:
     return null_if_nan(F.col(name).cast("double"))
 
 
-def _mean(name: str, default: float | None) -> Column:
-    # Summing can move the mean of equal values by a hair, which would make a constant column vary.
+def _mean(name: str, default: float | None, copies: Column | int = 1) -> Column:
     value = _known(name)
-    mean = F.when(F.min(value) == F.max(value), F.min(value)).otherwise(null_if_nan(F.avg(value)))
+    average = F.sum(value * copies) / F.sum(F.when(value.isNotNull(), copies))
+    # Summing can move the mean of equal values by a hair, which would make a constant column vary.
+    mean = F.when(F.min(value) == F.max(value), F.min(value)).otherwise(null_if_nan(average))
     return F.coalesce(mean, F.lit(default))

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.columns import LINK, NEIGHBOUR, PAIR, USER
+from starcast.columns import BUSINESS, LINK, NEIGHBOUR, PAIR, USER
 from starcast.functions.numeric import comparable, zero_if_noise
 from starcast.operators.baselines import fallback_prediction
 from starcast.operators.co_ratings import MIN_SUPPORT, CoRatings, both_ways, one_way
@@ -20,6 +20,7 @@ from starcast.operators.similarity import (
     running_weights,
 )
 from starcast.operators.skew import ManyToManyKey, only_asked
+from starcast.sources.buckets import buckets_of, read_bucketed, write_bucketed
 from starcast.sources.outputs import write_table
 from starcast.sources.scratch import materialize
 
@@ -93,15 +94,17 @@ class ItemCF:
         return cls(matrix, materialize(both_ways(links), "links"), k)
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "ItemCF":
-        """Read a filter that ``save`` wrote."""
+    def load(cls, spark: SparkSession, path: str, only_for: DataFrame | None = None) -> "ItemCF":
+        """Read a filter that ``save`` wrote, or only the buckets that some requests need of it."""
         k = spark.read.parquet(f"{path}/settings").first().k
-        return cls(RatingMatrix.load(spark, path), spark.read.parquet(f"{path}/links"), k)
+        wanted = {key: buckets_of(only_for, key) for key in PAIR}
+        links = read_bucketed(spark, f"{path}/links", wanted[BUSINESS])
+        return cls(RatingMatrix.load(spark, path, wanted), links, k)
 
     def save(self, path: str) -> None:
         """Write all that predictions need to an unused folder."""
         self.matrix.save(path)
-        write_table(self.links, f"{path}/links")
+        write_bucketed(self.links, f"{path}/links", BUSINESS)
         settings = self.links.sparkSession.range(1).select(F.lit(self.k).alias("k"))
         write_table(settings, f"{path}/settings")
 

@@ -4,7 +4,8 @@ A pair may be rated more than once. The user's side remembers every rating, beca
 something about how the user rates. The business's side counts each rater once, by the last one.
 """
 
-from dataclasses import dataclass, fields
+from collections.abc import Mapping
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -12,9 +13,13 @@ from pyspark.sql import functions as F
 
 from starcast.columns import BUSINESS, NEIGHBOUR, PAIR, USER
 from starcast.operators.skew import JoinKey, counted_join_key
+from starcast.sources.buckets import WantedBuckets, read_bucketed, write_bucketed
 from starcast.sources.outputs import write_table
 from starcast.sources.scratch import materialize, materialize_all
 
+# The tables of a saved matrix, and the ids by which requests look into them.
+_BUCKETED_BY = {"latest": USER, "history": USER, "users": USER, "businesses": BUSINESS}
+
 
 @dataclass(frozen=True)
 class RatingMatrix:
@@ -25,12 +30,14 @@ class RatingMatrix:
         history: ``(user_id, business_id, score, copies)``, every rating with equal ones counted.
         users: ``(user_id, n_businesses, n_ratings, score_total, user_mean)``.
         businesses: ``(business_id, n_raters, score_total, business_mean)``.
+        totals: One row with the ``mean`` of all ratings and the number ``n_pairs`` of rated pairs.
     """
 
     latest: DataFrame
     history: DataFrame
     users: DataFrame
     businesses: DataFrame
+    totals: DataFrame
 
     @classmethod
     def of(cls, ratings: DataFrame) -> "RatingMatrix":
@@ -51,17 +58,30 @@ class RatingMatrix:
             F.avg("score").alias("business_mean"),
         )
         users, businesses = materialize_all(users=users, businesses=businesses)
-        return cls(cells.select(*PAIR, "score"), _counted_ratings(ratings), users, businesses)
+        totals = users.agg(
+            (F.sum("score_total") / F.sum("n_ratings")).alias("mean"),
+            F.zeroifnull(F.sum("n_businesses")).alias("n_pairs"),
+        )
+        latest = cells.select(*PAIR, "score")
+        return cls(latest, _counted_ratings(ratings), users, businesses, totals)
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "RatingMatrix":
-        """Read a matrix that ``save`` wrote."""
-        return cls(*(spark.read.parquet(f"{path}/{table.name}") for table in fields(cls)))
+    def load(
+        cls, spark: SparkSession, path: str, wanted: Mapping[str, WantedBuckets | None]
+    ) -> "RatingMatrix":
+        """Read what ``save`` wrote, but only the buckets that are ``wanted`` for each kind of id."""
+        tables = {
+            name: read_bucketed(spark, f"{path}/{name}", wanted.get(key))
+            for name, key in _BUCKETED_BY.items()
+        }
+        return cls(**tables, totals=spark.read.parquet(f"{path}/totals"))
 
     def save(self, path: str) -> None:
         """Write each table to a folder of its name."""
-        for table in fields(self):
-            write_table(getattr(self, table.name), f"{path}/{table.name}")
+        estimates = dict.fromkeys(["latest", "history"], self._totals.n_pairs)
+        for name, key in _BUCKETED_BY.items():
+            write_bucketed(getattr(self, name), f"{path}/{name}", key, estimates.get(name))
+        write_table(self.totals, f"{path}/totals")
 
     @property
     def global_mean(self) -> Column:
@@ -82,9 +102,7 @@ class RatingMatrix:
 
     @cached_property
     def _totals(self) -> Row:
-        mean = F.sum("score_total") / F.sum("n_ratings")
-        n_pairs = F.zeroifnull(F.sum("n_businesses"))
-        return self.users.agg(mean.alias("mean"), n_pairs.alias("n_pairs")).first()
+        return self.totals.first()
 
 
 def latest_per_pair(ratings: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Complete jobs. Each takes a session and a data folder, and returns its result as a DataFrame.
 
 A job that writes something also takes an ``output`` path, and uses scratch space without one.
-Predictions become its newest run, upserts and streams resume, and any other path must be new.
+Predictions become its newest run. A job that resumes on a used path refuses one that was begun from
+other input, and for any other job the path must be new.
 """

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.columns import PAIR
+from starcast.columns import BUSINESS, PAIR
 from starcast.operators.attributes import attribute_flags, flatten_attributes
 from starcast.operators.engagement import engagement_features
 from starcast.operators.features import (
@@ -12,6 +12,7 @@ from starcast.operators.features import (
     LOW_SCORE,
     PRESETS,
     STAR_FEATURES,
+    ProfileFeatures,
     RatingStatFeatures,
     adjusted_average,
     derive_business_features,
@@ -21,11 +22,18 @@ from starcast.operators.features import (
     with_review_lengths,
 )
 from starcast.operators.friends import friendships, with_friend_ratings
-from starcast.operators.imputation import coverage_report, missing_value_report, warn_of_missing
+from starcast.operators.imputation import (
+    coverage_report,
+    fill_missing,
+    missing_value_report,
+    warn_of_missing,
+)
 from starcast.operators.profiling import approx_percentiles, correlation_matrix
 from starcast.operators.tabulate import stack
+from starcast.operators.wide_attributes import MAX_COLUMNS, attribute_cells, widen_attributes
 from starcast.plans.inputs import Data, Inputs
-from starcast.sources.outputs import write_table
+from starcast.sources.fingerprints import fingerprint
+from starcast.sources.outputs import folder_once, table_once, write_table
 from starcast.sources.scratch import materialize, scratch_path
 
 _PERCENTILES = (1, 10, 25, 50, 75, 90, 99)
@@ -44,7 +52,11 @@ def user_features(spark: SparkSession, data: Data) -> DataFrame:
 
 def training_feature_table(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Store every rating with the model's features, gaps filled with the training means."""
-    rows = Inputs(spark, data).training_rows().select("line_no", *PAIR, *FINAL_FEATURES, "score")
+    inputs = Inputs(spark, data)
+    profiles = inputs.profiles()
+    rows = profiles.attach(inputs.ratings, FINAL_FEATURES)
+    rows = fill_missing(rows, profiles.means(inputs.ratings, FINAL_FEATURES))
+    rows = rows.select("line_no", *PAIR, *FINAL_FEATURES, "score")
     return write_table(rows, output or scratch_path(spark, "training-features"))
 
 
@@ -54,6 +66,20 @@ def scoring_feature_table(spark: SparkSession, data: Data) -> DataFrame:
     return inputs.profiles().filled(inputs.requests, FINAL_FEATURES)
 
 
+def stored_feature_lookup(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
+    """Store the profile features by bucket, and look up those of each request, gaps left open.
+
+    Later runs on the same profiles find the store ``features``, and read only the buckets they need.
+    """
+    inputs, folder = Inputs(spark, data), output or scratch_path(spark, "feature-store")
+    source = inputs.fingerprint("businesses", "user_profiles", "checkins")
+    store = folder_once(
+        spark, f"{folder}/features", source, lambda path: inputs.profiles().save(path)
+    )
+    profiles = ProfileFeatures.load(spark, store, only_for=inputs.requests)
+    return profiles.attach(inputs.requests, FINAL_FEATURES)
+
+
 def preset_feature_vectors(spark: SparkSession, data: Data) -> DataFrame:
     """Build each rating's feature vector and label for all nine feature sets."""
     vectors = preset_vectors(Inputs(spark, data).training_rows(FEATURE_ORDER))
@@ -143,6 +169,18 @@ def business_attributes_flat(spark: SparkSession, data: Data) -> DataFrame:
     return flatten_attributes(Inputs(spark, data).raw("businesses"))
 
 
+def business_attributes_wide(
+    spark: SparkSession, data: Data, output: str | None = None, max_columns: int = MAX_COLUMNS
+) -> DataFrame:
+    """Store the table ``attributes`` with a column per key found, and return all of its cells."""
+    businesses = Inputs(spark, data).raw("businesses").select(BUSINESS, "attributes")
+    folder, source = output or scratch_path(spark, "wide"), fingerprint(businesses)
+    wide = table_once(
+        spark, f"{folder}/attributes", source, lambda: widen_attributes(businesses, max_columns)
+    )
+    return attribute_cells(wide)
+
+
 def business_attribute_flags(spark: SparkSession, data: Data) -> DataFrame:
     """Encode bike parking and the acceptance of credit cards as 0/1 features."""
     return attribute_flags(Inputs(spark, data).raw("businesses"))

@@ -3,15 +3,15 @@
 Each writes the typed table ``accepted`` and the table ``rejected``, which keeps the file name, text
 and status of every bad line. Each returns the status of every line, with the fields of good ones.
 
-An output folder belongs to one delivery: a rerun writes only the tables that it still lacks.
+An output folder belongs to one delivery: a rerun writes only the tables that it still lacks, and a
+run on other lines is refused.
 """
 
-import functools
-
 from pyspark.sql import DataFrame, SparkSession
 
 from starcast.operators import ingest
 from starcast.plans.inputs import Data, Inputs
+from starcast.sources.fingerprints import fingerprint
 from starcast.sources.outputs import table_once
 from starcast.sources.scratch import materialize, scratch_path
 
@@ -48,7 +48,8 @@ def _inbox(spark: SparkSession, data: Data) -> DataFrame:
 def _load(parsed: DataFrame, output: str | None) -> DataFrame:
     spark = parsed.sparkSession
     folder = output or scratch_path(spark, "ingested")
-    lines = functools.cache(lambda: materialize(parsed, "parsed-lines"))
-    table_once(spark, f"{folder}/accepted", lambda: ingest.accepted(lines()))
-    table_once(spark, f"{folder}/rejected", lambda: ingest.rejected(lines()))
-    return lines().drop("file_name", "raw_line")
+    lines = materialize(parsed, "parsed-lines")
+    source = fingerprint(lines)
+    table_once(spark, f"{folder}/accepted", source, lambda: ingest.accepted(lines))
+    table_once(spark, f"{folder}/rejected", source, lambda: ingest.rejected(lines))
+    return lines.drop("file_name", "raw_line")

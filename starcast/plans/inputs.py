@@ -12,6 +12,7 @@ from starcast.operators.features import FINAL_FEATURES, ProfileFeatures
 from starcast.operators.matrix import RatingMatrix
 from starcast.operators.requested_pairs import RequestedPairs
 from starcast.settings import files_per_batch
+from starcast.sources.fingerprints import Fingerprint, fingerprint
 from starcast.sources.schemas import SCHEMAS
 from starcast.sources.tables import read_table, stream_table, table_path
 
@@ -37,6 +38,9 @@ class DataFolder:
 
 Data = str | DataFolder
 
+# What a tree model over profiles is trained on.
+TRAINING_TABLES = ("ratings", "businesses", "user_profiles", "checkins")
+
 
 class Inputs:
     """The tables of one data folder. A job needs only those that it touches."""
@@ -58,6 +62,10 @@ class Inputs:
         n_files, renamed = files_per_batch(self.spark), self._folder.renamed.get(name)
         return stream_table(self.spark, self._path(name), name, n_files, renamed)
 
+    def fingerprint(self, *names: str, settings: object = None) -> Fingerprint:
+        """The fingerprint of some tables as they were delivered, and of a job's settings."""
+        return fingerprint(*map(self.raw, names), settings=settings)
+
     @cached_property
     def ratings(self) -> DataFrame:
         return usable_ratings(self.raw("ratings"))

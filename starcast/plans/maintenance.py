@@ -1,13 +1,14 @@
 """Jobs that apply deliveries to stored tables.
 
 A new ``output`` folder is begun from the base tables. Running a job again on the same folder
-applies only what is new, so a repeated delivery changes nothing.
+applies only what is new, so a repeated delivery changes nothing. A folder that was begun from
+other base tables is refused.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.columns import BUSINESS, LINK, PAIR, USER
+from starcast.columns import BUSINESS, PAIR, USER
 from starcast.concurrency import side_by_side
 from starcast.functions.numeric import null_if_nan
 from starcast.models.boosting import HYBRID_BOOSTING
@@ -16,9 +17,14 @@ from starcast.models.tree_growth import BoostingParams
 from starcast.operators import ingest, updates
 from starcast.operators.cleaning import usable_updates
 from starcast.operators.features import FINAL_FEATURES, ProfileFeatures, derive_user_features
+from starcast.operators.item_cf import predict_item_cf
+from starcast.operators.prediction_changes import compare_answers
+from starcast.operators.similarity_updates import StoredSimilarity, changed_histories, sum_deltas
 from starcast.operators.tabulate import stack
 from starcast.plans.delivery import deliver
 from starcast.plans.inputs import Data, Inputs
+from starcast.sources.outputs import table_once
+from starcast.sources.predictions_csv import commits, tables_of, write_predictions
 from starcast.sources.scratch import materialize, materialize_all, scratch_path
 from starcast.sources.versioned_table import VersionedTable
 
@@ -62,16 +68,58 @@ def refresh_item_similarity(
 ) -> DataFrame:
     """Update the stored similarities that new ratings touch, and show them beside the first ones.
 
-    Keeps the tables ``ratings`` and ``similarity``. The result equals a rebuild from scratch.
+    Keeps the tables ``ratings``, ``sums`` and ``similarity``. The result equals a rebuild.
     """
     inputs = Inputs(spark, data)
     folder = output or scratch_path(spark, "similarity")
     ratings = updates.open_rating_table(spark, f"{folder}/ratings", inputs.ratings)
-    similarity = VersionedTable(spark, f"{folder}/similarity", LINK)
-    updates.refresh_similarity(similarity, ratings)
+    similarity = StoredSimilarity(spark, folder)
+    similarity.refresh(ratings)
     _merge_feed(inputs, ratings)
-    updates.refresh_similarity(similarity, ratings)
-    return updates.with_starting_weights(similarity)
+    similarity.refresh(ratings)
+    return similarity.beside_first_weights()
+
+
+def similarity_sum_deltas(spark: SparkSession, data: Data) -> DataFrame:
+    """List by how much the updates move the six sums of each link, for copies kept elsewhere."""
+    return sum_deltas(changed_histories(_merged_afresh(Inputs(spark, data)), since=0))
+
+
+def prediction_refresh_job(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
+    """Publish collaborative predictions, supersede them after the updates, and list what changed.
+
+    Both runs are committed to the output path. The tables ``answers`` and ``changes`` lie in its
+    folder ``_tables``, under the ``source`` that the second commit names. The same input again
+    changes nothing, while other input gets tables and runs of its own.
+    """
+    inputs, folder = Inputs(spark, data), output or scratch_path(spark, "refreshed")
+    start, source = side_by_side(
+        spark,
+        lambda: inputs.fingerprint("ratings", "request_pairs"),
+        lambda: inputs.fingerprint("ratings", "request_pairs", "rating_updates"),
+    )
+
+    def answer_twice() -> DataFrame:
+        ratings = _merged_afresh(inputs)
+
+        def answer(version: int | None) -> DataFrame:
+            answers = predict_item_cf(inputs.requests, updates.as_ratings(ratings.read(version)))
+            return materialize(answers, "answers")
+
+        return compare_answers(*side_by_side(spark, lambda: answer(0), lambda: answer(None)))
+
+    tables = tables_of(spark, folder, source.digest)
+    answers = table_once(spark, f"{tables}/answers", source, answer_twice)
+    table_once(spark, f"{tables}/changes", source, lambda: answers.where("is_changed"))
+
+    # Publishing the starting run a second time would take readers back to before the updates.
+    published = [commit.source for commit in commits(spark, folder)]
+    if start.digest not in published:
+        old = answers.withColumn("prediction", F.col("old_prediction"))
+        write_predictions(old, folder, start.digest)
+    if published[-1:] != [source.digest]:
+        write_predictions(answers, folder, source.digest)
+    return answers
 
 
 def delivery_scoring_job(
@@ -123,6 +171,14 @@ def _merge_feed(inputs: Inputs, table: VersionedTable) -> None:
     updates.apply_delivery(table, feed, updates.UPDATE_ORDER)
 
 
+def _merged_afresh(inputs: Inputs) -> VersionedTable:
+    """A scratch table of the ratings, with the feed's updates after its version 0."""
+    path = scratch_path(inputs.spark, "ratings")
+    table = updates.open_rating_table(inputs.spark, path, inputs.ratings)
+    _merge_feed(inputs, table)
+    return table
+
+
 def _good_lines(parsed: DataFrame) -> DataFrame:
     # Filtering before the write would make Spark parse each line once more per checked field.
     return ingest.accepted(materialize(parsed, "parsed-lines"))

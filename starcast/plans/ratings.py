@@ -13,10 +13,13 @@ from starcast.operators.matrix import (
     rater_maps,
     score_stats,
 )
+from starcast.operators.skew import join_keys
 from starcast.operators.tabulate import stack
-from starcast.plans.inputs import Data, Inputs
-from starcast.sources.outputs import table_once
-from starcast.sources.scratch import scratch_path
+from starcast.plans.inputs import TRAINING_TABLES, Data, Inputs
+from starcast.sources.buckets import buckets_of, read_bucketed, write_bucketed
+from starcast.sources.fingerprints import digest_rows, fingerprint
+from starcast.sources.outputs import folder_once, table_once
+from starcast.sources.scratch import materialize, scratch_path
 
 
 def clean_ratings(spark: SparkSession, data: Data) -> DataFrame:
@@ -49,6 +52,27 @@ def business_rater_maps(spark: SparkSession, data: Data) -> DataFrame:
     return rater_maps(Inputs(spark, data).matrix)
 
 
+def requested_business_raters(
+    spark: SparkSession, data: Data, output: str | None = None
+) -> DataFrame:
+    """Store each business's raters by bucket, and look up those of the requested businesses.
+
+    Later runs on the same ratings find the table ``raters``, and read only the buckets they need.
+    """
+    inputs, folder = Inputs(spark, data), output or scratch_path(spark, "rater-store")
+    source = fingerprint(inputs.ratings)
+
+    def store(path: str) -> None:
+        raters = latest_per_pair(inputs.ratings).select(BUSINESS, USER, "score")
+        write_bucketed(raters, path, BUSINESS, source.n_rows)
+
+    stored = folder_once(spark, f"{folder}/raters", source, store)
+    asked = materialize(inputs.requests.select(BUSINESS).distinct(), "asked")
+    raters = read_bucketed(spark, stored, buckets_of(asked, BUSINESS))
+    (by_business,) = join_keys(raters, BUSINESS)
+    return by_business.join(raters, asked, "left_semi")
+
+
 def user_histories(spark: SparkSession, data: Data) -> DataFrame:
     """Export each user's whole history as one sorted list of businesses and scores."""
     return history_lists(Inputs(spark, data).ratings)
@@ -96,6 +120,12 @@ def input_integrity_report(spark: SparkSession, data: Data) -> DataFrame:
     return stack("table_name", reports)
 
 
+def input_fingerprints(spark: SparkSession, data: Data) -> DataFrame:
+    """Digest each input of the main job, whatever its row order, to see which ones have changed."""
+    inputs, names = Inputs(spark, data), [*TRAINING_TABLES, "request_pairs"]
+    return stack("table_name", {name: digest_rows(inputs.raw(name)) for name in names})
+
+
 def referenced_profiles(spark: SparkSession, data: Data) -> DataFrame:
     """List the profiles and check-in rows that some rating or request has a use for."""
     inputs = Inputs(spark, data)
@@ -117,13 +147,14 @@ def recode_ratings(spark: SparkSession, data: Data, output: str | None = None) -
     """Store the ratings under integer ids, and return them with the text ids restored.
 
     Writes the tables ``dictionary`` and ``ratings``; the result is read from those alone. A rerun
-    writes only those that the folder still lacks.
+    writes only those that the folder still lacks, and a run on other ratings or requests is refused.
     """
     inputs = Inputs(spark, data)
     folder = output or scratch_path(spark, "recoded")
-    dictionary = table_once(spark, f"{folder}/dictionary", lambda: _dictionary(inputs))
+    source = fingerprint(inputs.ratings, inputs.requests)
+    dictionary = table_once(spark, f"{folder}/dictionary", source, lambda: _dictionary(inputs))
     encoded = table_once(
-        spark, f"{folder}/ratings", lambda: ids.encode_ids(inputs.ratings, dictionary)
+        spark, f"{folder}/ratings", source, lambda: ids.encode_ids(inputs.ratings, dictionary)
     )
     restored = ids.decode_ids(encoded, dictionary)
     return restored.select("line_no", "user_idx", "business_idx", "score", *PAIR)

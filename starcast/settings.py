@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 HOT_KEY_MIN_ROWS = "spark.starcast.hotKeyMinRows"
 TILE_SIZE = "spark.starcast.tileSize"
+ROWS_PER_BUCKET = "spark.starcast.rowsPerBucket"
 FILES_PER_BATCH = "spark.starcast.stream.filesPerBatch"
 POLL_INTERVAL = "spark.starcast.stream.pollInterval"
 
@@ -23,6 +24,11 @@ def tile_size(spark: SparkSession) -> int:
     return int(spark.conf.get(TILE_SIZE, "128"))
 
 
+def rows_per_bucket(spark: SparkSession) -> int:
+    """The most rows that a bucket of a stored table should have; a lookup reads whole buckets."""
+    return int(spark.conf.get(ROWS_PER_BUCKET, "1000000"))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's number of shuffle partitions."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -1,6 +1,8 @@
 """Looking at paths through the session's Hadoop configuration, so any URI scheme works."""
 
 import re
+import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -58,3 +60,20 @@ def mark_finished(spark: SparkSession, folder: str) -> None:
     """Record that a folder of several tables has been written in full."""
     filesystem, location = resolve(spark, f"{folder}/{_FINISHED}")
     filesystem.createNewFile(location)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Put a short text at an unused path, where it appears whole or not at all."""
+    folder, separator, name = path.rpartition("/")
+    draft = f"{folder}{separator}.{name}-{uuid.uuid4().hex}"
+    filesystem, location = resolve(spark, draft)
+    with closing(filesystem.create(location, False)) as stream:
+        stream.write(text.encode())
+    rename(spark, draft, path)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a short text file."""
+    filesystem, location = resolve(spark, path)
+    with closing(filesystem.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()

@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from starcast.sources.filesystem import exists, finished_folders, is_finished, mark_finished, rename
+from starcast.sources.fingerprints import Fingerprint, record_source, require_source
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
@@ -14,25 +15,41 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def table_once(spark: SparkSession, path: str, compute: Callable[[], DataFrame]) -> DataFrame:
-    """The table at a path, which is computed and written only if no earlier run has finished it.
+def folder_once(
+    spark: SparkSession, path: str, source: Fingerprint, write: Callable[[str], None]
+) -> str:
+    """Have ``write`` fill a folder from a source, unless an earlier run has. Returns the path.
 
-    The table takes its name once it is complete, so what a crash leaves behind does no harm.
+    The folder takes its name once it is complete, so what a crash leaves behind does no harm. It
+    keeps the source's fingerprint, and a run on any other source raises ``OtherInputError``.
     """
-    if not is_finished(spark, path):
-        if exists(spark, path):
-            raise FileExistsError(f"{path} holds something other than a finished table")
-        parent, separator, name = path.rstrip("/").rpartition("/")
-        attempt = f"{parent}{separator}_{name}-{uuid.uuid4().hex}"
-        compute().write.parquet(attempt)
-        rename(spark, attempt, path)
+    if is_finished(spark, path):
+        require_source(spark, path, source)
+        return path
+    if exists(spark, path):
+        raise FileExistsError(f"{path} holds something other than a finished table")
+    parent, separator, name = path.rstrip("/").rpartition("/")
+    attempt = f"{parent}{separator}_{name}-{uuid.uuid4().hex}"
+    write(attempt)
+    record_source(spark, attempt, source)
+    mark_finished(spark, attempt)
+    rename(spark, attempt, path)
+    return path
+
+
+def table_once(
+    spark: SparkSession, path: str, source: Fingerprint, compute: Callable[[], DataFrame]
+) -> DataFrame:
+    """The table at a path, computed and written by the rules of ``folder_once``."""
+    folder_once(spark, path, source, lambda attempt: compute().write.parquet(attempt))
     return spark.read.parquet(path)
 
 
 def write_once(spark: SparkSession, path: str, write: Callable[[str], None]) -> str:
     """The subfolder of a path that ``write`` has filled, now or in an earlier run.
 
-    Each attempt gets a subfolder of its own, so what a crash leaves behind does no harm.
+    This is for what is meant to outlive its input, such as the model of a stream. Each attempt gets
+    a subfolder of its own, so what a crash leaves behind does no harm.
     """
     if finished := finished_folders(spark, path):
         return finished[0]

@@ -10,6 +10,11 @@ from starcast.session import open_session
 from starcast.sources.scratch import CHECKPOINT_DIR
 from tests import odd_tables
 
+# Thousands of tiny jobs run fastest with the quick compiler and the plain collector.
+_SHORT_JOBS_JVM = (
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn400m"
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -18,6 +23,7 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[4,2]",
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": _SHORT_JOBS_JVM,
             # Spark keeps the plans and metrics of past work on the heap, even without its web page.
             "spark.ui.retainedJobs": "20",
             "spark.ui.retainedStages": "20",
@@ -29,7 +35,7 @@ def spark(tmp_path_factory):
             CHECKPOINT_DIR: str(tmp_path_factory.mktemp("scratch")),
         },
     )
-    session.sparkContext.setLogLevel("OFF")
+    session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
 
@@ -71,5 +77,5 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_huge(configure):
-    """Make a few rows take the paths that are meant for hot keys and giant histories."""
-    configure({settings.HOT_KEY_MIN_ROWS: 5, settings.TILE_SIZE: 4})
+    """Make a few rows take the paths that are meant for hot keys, giant histories and buckets."""
+    configure({settings.HOT_KEY_MIN_ROWS: 5, settings.TILE_SIZE: 4, settings.ROWS_PER_BUCKET: 50})

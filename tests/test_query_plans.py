@@ -74,3 +74,14 @@ def test_every_step_runs_in_the_jvm_and_forces_no_broadcast(
     plans.append(executed_plan(catalog.jobs()[job](spark, small_data)))
     assert len(plans) > 1
     assert not re.search("Broadcast|Cartesian|Python|SinglePartition", "".join(plans))
+
+
+def test_the_training_table_is_written_once(spark, small_data, monkeypatch):
+    widths, write_table = [], scratch.write_table
+
+    def record(rows, path):
+        widths.append(len(rows.columns))
+        return write_table(rows, path)
+
+    monkeypatch.setattr(scratch, "write_table", record)
+    assert len(features.training_feature_table(spark, small_data).columns) > 5 + max(widths)
