@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.columns import BUSINESS, NEIGHBOUR, PAIR, USER
+from starcast.concurrency import side_by_side
 from starcast.operators.skew import JoinKey, counted_join_key
 from starcast.sources.buckets import WantedBuckets, read_bucketed, write_bucketed
 from starcast.sources.outputs import write_table
@@ -20,6 +21,9 @@ from starcast.sources.scratch import materialize, materialize_all
 # The tables of a saved matrix, and the ids by which requests look into them.
 _BUCKETED_BY = {"latest": USER, "history": USER, "users": USER, "businesses": BUSINESS}
 
+# The scores that cleaning gives, and the columns that count a pair's ratings of each.
+_DIGIT_COUNTS = {float(digit): f"n_{digit}" for digit in range(10)}
+
 
 @dataclass(frozen=True)
 class RatingMatrix:
@@ -41,9 +45,15 @@ class RatingMatrix:
 
     @classmethod
     def of(cls, ratings: DataFrame) -> "RatingMatrix":
-        """Build the matrix from ``(line_no, user_id, business_id, score)`` rows."""
+        """Build the matrix from ``(line_no, user_id, business_id, score)`` rows.
+
+        One aggregate gives both ``latest`` and ``history``, since it counts a pair's ratings digit
+        by digit. Only scores that are no digits, if there are any, are read a second time.
+        """
+        score = F.col("score")
+        counts = (F.count_if(score == digit).alias(name) for digit, name in _DIGIT_COUNTS.items())
         cells = ratings.groupBy(PAIR).agg(
-            _last_score(), F.count("*").alias("n"), F.sum("score").alias("total")
+            _last_score(), F.count("*").alias("n"), F.sum(score).alias("total"), *counts
         )
         cells = materialize(cells, "matrix")
         users = cells.groupBy(USER).agg(
@@ -57,13 +67,19 @@ class RatingMatrix:
             F.sum("score").alias("score_total"),
             F.avg("score").alias("business_mean"),
         )
-        users, businesses = materialize_all(users=users, businesses=businesses)
+        sides = {"users": users, "businesses": businesses}
+        uncounted = cells.where(F.col("n") > sum(map(F.col, _DIGIT_COUNTS.values())))
+        (users, businesses), has_only_digits = side_by_side(
+            ratings.sparkSession, lambda: materialize_all(**sides), uncounted.isEmpty
+        )
+        history = _digit_history(cells)
+        if not has_only_digits:
+            history = history.union(_counted_ratings(ratings.where(~score.isin(*_DIGIT_COUNTS))))
         totals = users.agg(
             (F.sum("score_total") / F.sum("n_ratings")).alias("mean"),
             F.zeroifnull(F.sum("n_businesses")).alias("n_pairs"),
         )
-        latest = cells.select(*PAIR, "score")
-        return cls(latest, _counted_ratings(ratings), users, businesses, totals)
+        return cls(cells.select(*PAIR, score), history, users, businesses, totals)
 
     @classmethod
     def load(
@@ -183,5 +199,11 @@ def _last_score() -> Column:
     return F.max_by("score", "line_no").alias("score")
 
 
+def _digit_history(cells: DataFrame) -> DataFrame:
+    entries = (part for digit, name in _DIGIT_COUNTS.items() for part in (F.lit(digit), name))
+    stacked = F.stack(F.lit(len(_DIGIT_COUNTS)), *entries).alias("score", "copies")
+    return cells.select(*PAIR, stacked).where(F.col("copies") > 0)
+
+
 def _counted_ratings(ratings: DataFrame) -> DataFrame:
     return ratings.groupBy(*PAIR, "score").agg(F.count("*").alias("copies"))

@@ -6,12 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from starcast.columns import PAIR
+from starcast.operators.matrix import RatingMatrix
 from starcast.operators.ranking import top_k
 from starcast.operators.skew import look_up, tiled_self_join
 from starcast.operators.updates import UPDATE_ORDER, newer_rows, open_rating_table
 from starcast.plans import catalog, features, ratings
 from starcast.sources import scratch
-from tests.comparison import executed_plan
+from tests.comparison import assert_same_rows, executed_plan
 
 
 def test_scans_are_pruned_and_filtered(spark, small_data):
@@ -85,3 +86,12 @@ def test_the_training_table_is_written_once(spark, small_data, monkeypatch):
 
     monkeypatch.setattr(scratch, "write_table", record)
     assert len(features.training_feature_table(spark, small_data).columns) > 5 + max(widths)
+
+
+@pytest.mark.parametrize("step, reads_again", [(1, False), (0.5, True)])
+def test_the_history_of_cleaned_ratings_needs_no_second_scan(spark, small_data, step, reads_again):
+    rated = ratings.clean_ratings(spark, small_data).withColumn("score", step * F.col("score"))
+    history = RatingMatrix.of(rated).history
+    assert_same_rows(history, rated.groupBy(*PAIR, "score").count())
+    assert set(rated.inputFiles()).issubset(history.inputFiles()) == reads_again
+    assert ("Exchange" in executed_plan(history)) == reads_again
