@@ -5,6 +5,7 @@ highest response, and a softmax turns those into languages (Kim, 2014). A text i
 of a fixed length, which run through the network in batches, and all of them vote.
 """
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,20 +13,30 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.llm.documents import ID, whole_text
-from starcast.llm.learning import Adam, Weights, balanced_sample, logit_gradient, softmax
-from starcast.llm.text_arrays import limit_batch_size, offsets_of, ranges, slices, utf8_bytes
+from starcast.llm.documents import ID, TEXT, row_key, whole_text
+from starcast.llm.learning import (
+    Adam,
+    Weights,
+    balanced_sample,
+    logit_gradient,
+    softmax,
+    train_in_shards,
+)
+from starcast.llm.stored import store
+from starcast.llm.text_arrays import limit_batch_size, ranges, run_starts, slices, utf8_bytes
+from starcast.sources.scratch import materialize
 
 UNDETERMINED = "und"
 
 _LETTER = r"\p{L}"
 _PADDING = 256
 _BATCH_WINDOWS = 64
+_SHORT_CUTS = 16
 
 
 @dataclass(frozen=True)
 class NetworkParams:
-    """The shape of the network and its training, which reads one window per sampled document."""
+    """The shape of the network and its training, which reads ``max_examples`` whole texts."""
 
     window: int = 128
     widths: tuple[int, ...] = (2, 3, 5)
@@ -57,30 +68,32 @@ class ByteNetwork:
         return cls(params, {name: values.astype(np.float32) for name, values in weights.items()})
 
     def train(self, texts: pa.Array, labels: np.ndarray) -> None:
-        """Fit to texts of one window each. Half are cut short, so that short texts work too."""
+        """Fit to every window of the texts, in whole epochs of at least ``n_steps`` steps in all.
+
+        Each step adds short cuts of some of its windows, so that short texts work too.
+        """
         params, random = self.params, np.random.default_rng(self.params.seed)
-        data, offsets = utf8_bytes(texts)
-        optimiser = Adam(self.weights, params.learning_rate, params.n_steps)
-        for _ in range(params.n_steps):
-            chosen = random.integers(len(labels), size=_BATCH_WINDOWS)
-            whole = offsets[chosen + 1] - offsets[chosen]
-            lengths = np.minimum(whole, random.integers(4, 2 * params.window, _BATCH_WINDOWS))
-            starts = offsets[chosen] + random.integers(whole - lengths + 1)
-            optimiser.descend(self.gradients(self._windows(data, starts, lengths), labels[chosen]))
+        data, owners, starts, lengths = self._cut(texts)
+        n_epochs = math.ceil(params.n_steps * _BATCH_WINDOWS / len(owners))
+        order = np.concatenate([random.permutation(len(owners)) for _ in range(n_epochs)])
+        steps = np.array_split(order, len(order) // _BATCH_WINDOWS)
+        optimiser = Adam(self.weights, params.learning_rate, len(steps))
+        for whole in steps:
+            cut = whole[:_SHORT_CUTS]
+            kept = np.minimum(lengths[cut], random.integers(4, params.window, _SHORT_CUTS))
+            shifts = random.integers(lengths[cut] - kept + 1)
+            windows = self._windows(
+                data, np.append(starts[whole], starts[cut] + shifts), np.append(lengths[whole], kept)
+            )
+            optimiser.descend(self.gradients(windows, labels[owners[np.append(whole, cut)]]))
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """Per text, the mean probabilities of all its windows, weighted by their lengths."""
-        window = self.params.window
-        data, offsets = utf8_bytes(texts)
-        n_windows = np.maximum(1, -(-np.diff(offsets) // window))
-        owners = np.repeat(np.arange(len(texts)), n_windows)
-        starts = offsets[owners] + window * ranges(np.zeros_like(n_windows), n_windows)
-        lengths = np.minimum(window, offsets[owners + 1] - starts)
-
+        data, owners, starts, lengths = self._cut(texts)
         batches = (slice(at, at + _BATCH_WINDOWS) for at in range(0, len(starts), _BATCH_WINDOWS))
         logits = [self.logits(self._windows(data, starts[at], lengths[at])) for at in batches]
         votes = softmax(np.concatenate(logits).astype(float)) * np.maximum(lengths, 1)[:, None]
-        votes = np.add.reduceat(votes, offsets_of(n_windows)[:-1])
+        votes = np.add.reduceat(votes, run_starts(owners))
         return votes / votes.sum(axis=1, keepdims=True)
 
     def logits(self, windows: np.ndarray) -> np.ndarray:
@@ -109,6 +122,15 @@ class ByteNetwork:
             "output_bias": by_logit.sum(axis=0),
         }
 
+    def _cut(self, texts: pa.Array) -> tuple[np.ndarray, ...]:
+        """The bytes of all texts, and the text, start and length of each window."""
+        window = self.params.window
+        data, offsets = utf8_bytes(texts)
+        n_windows = np.maximum(1, -(-np.diff(offsets) // window))
+        owners = np.repeat(np.arange(len(texts)), n_windows)
+        starts = offsets[owners] + window * ranges(np.zeros_like(n_windows), n_windows)
+        return data, owners, starts, np.minimum(window, offsets[owners + 1] - starts)
+
     def _windows(self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         places = np.arange(self.params.window + max(self.params.widths) - 1)[:, None]
         windows = np.full((len(places), len(starts)), _PADDING)
@@ -136,32 +158,36 @@ class LanguageIdentifier:
 
     @classmethod
     def fit(cls, docs: DataFrame, params: NetworkParams | None = None) -> "LanguageIdentifier":
-        """Learn from the ``text`` and ``lang`` of at most ``params.max_examples`` documents.
+        """Learn from the ``lang`` and the whole ``text`` of at most ``params.max_examples`` rows.
 
-        Rows without a language or a letter are ignored, and a repeated row is a repeated example.
-        With nothing to learn from, the model calls every text undetermined.
+        Rows without a language or a letter are ignored, and a repeated row is one example. With
+        nothing to learn from, the model calls every text undetermined.
         """
         params = params or NetworkParams()
-        data = whole_text(docs).cast("binary")
-        n_starts = F.greatest(F.octet_length(data) - params.window + 1, F.lit(1))
-        start = (F.pmod(F.xxhash64(data), n_starts) + 1).cast("int")
+        limit_batch_size(docs.sparkSession)
         labelled = docs.where(whole_text(docs).rlike(_LETTER)).select(
+            row_key(docs).alias("row"),
             docs[ID].alias(ID),
             docs["lang"].cast("string").alias("label"),
-            F.substring(data, start, F.lit(params.window)).alias("window"),
+            whole_text(docs).cast("binary").alias(TEXT),
         )
-        examples = sorted(balanced_sample(labelled, params.max_examples).drop(ID).collect())
-        languages, labels = np.unique([row.label for row in examples], return_inverse=True)
-        network = ByteNetwork.untrained(params, len(languages))
-        if examples:
-            network.train(pa.array([row.window for row in examples], pa.binary()), labels)
-        return cls(tuple(languages.tolist()), network)
+        chosen = store(balanced_sample(labelled.drop(TEXT), params.max_examples), "sample")
+        languages = sorted(label for (label,) in chosen.rows.select("label").distinct().collect())
+        examples = labelled.join(chosen.side, ["row", "label"], "left_semi")
+        examples = materialize(examples.dropDuplicates(["row", "label"]).drop("row"), "texts")
+
+        def train(weights: Weights, shard: pa.Table) -> None:
+            labels = np.array(list(map(languages.index, shard["label"].to_pylist())))
+            ByteNetwork(params, weights).train(shard[TEXT].combine_chunks(), labels)
+
+        untrained = ByteNetwork.untrained(params, len(languages)).weights
+        return cls(tuple(languages), ByteNetwork(params, train_in_shards(examples, untrained, train)))
 
     def predict(self, docs: DataFrame) -> DataFrame:
         """Add ``lang_pred`` and its probability ``score`` to every row, from its whole text alone.
 
         A text that is null or has no letter is ``und`` with score 0. Of tied languages, the first
-        in the alphabet wins.
+        in the alphabet wins. A very long text is read in full, and an empty table stays empty.
         """
         languages, network = self.languages, self.network
         if not languages:

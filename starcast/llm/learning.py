@@ -1,15 +1,21 @@
-"""What the text classifiers share: a bounded sample of labelled rows, softmax and Adam."""
+"""What the text classifiers share: a bounded sample of labelled rows, and how to train on it."""
 
-from collections.abc import Mapping
+import math
+from collections.abc import Callable, Mapping
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.llm.documents import ID
+from starcast.llm.documents import ID, TEXT
+from starcast.llm.text_arrays import Batches
 
 MAX_CLASSES = 1000
 
+# The text that one task trains on.
+SHARD_BYTES = 8 << 20
+
 Weights = dict[str, np.ndarray]
 
 
@@ -35,6 +41,41 @@ def balanced_sample(rows: DataFrame, max_rows: int) -> DataFrame:
     return rows.where(draw < 1).orderBy(draw).limit(max_rows)
 
 
+def train_in_shards(
+    examples: DataFrame, weights: Weights, train: Callable[[Weights, pa.Table], None]
+) -> Weights:
+    """Train on the executors, on the whole ``text`` of all of a bounded sample of examples.
+
+    ``train`` updates weights in place from one shard of the examples. The first shard trains the
+    given weights, and all others go on from its result side by side. Starting from there, they stay
+    close enough to be averaged (McDonald, Hall and Mann, 2010). Partitioning plays no part.
+    """
+    n_bytes = examples.agg(F.zeroifnull(F.sum(F.octet_length(TEXT)))).first()[0]
+    n_shards = max(1, math.ceil(n_bytes / SHARD_BYTES))
+    sharded = examples.withColumn("shard", F.pmod(F.xxhash64(ID, TEXT), F.lit(n_shards)).cast("int"))
+
+    def trained(start: Weights, shards: range) -> list[Weights]:
+        def train_shard(batches: Batches) -> Batches:
+            if batches := list(batches):
+                own = {name: values.copy() for name, values in start.items()}
+                order = [(name, "ascending") for name in (ID, "label", TEXT)]
+                train(own, pa.Table.from_batches(batches).sort_by(order))
+                yield pa.record_batch({name: [values.tobytes()] for name, values in own.items()})
+
+        rows = sharded.where(F.col("shard").between(shards[0], shards[-1]))
+        rows = rows.repartitionById(len(shards), "shard")
+        results = rows.mapInArrow(train_shard, ", ".join(f"{name} BINARY" for name in start))
+        return [
+            {name: np.frombuffer(row[name], w.dtype).reshape(w.shape) for name, w in start.items()}
+            for row in results.collect()
+        ]
+
+    models = trained(weights, range(1))
+    if n_shards > 1:
+        models += trained(models[0] if models else weights, range(1, n_shards))
+    return {name: np.mean([model[name] for model in models or [weights]], 0) for name in weights}
+
+
 def softmax(logits: np.ndarray) -> np.ndarray:
     """Probabilities of the classes, row by row."""
     odds = np.exp(logits - logits.max(axis=1, keepdims=True))
@@ -56,11 +97,19 @@ class Adam:
         self._means = {name: np.zeros_like(values) for name, values in weights.items()}
         self._squares = {name: np.zeros_like(values) for name, values in weights.items()}
 
-    def descend(self, gradients: Mapping[str, np.ndarray]) -> None:
+    def descend(
+        self, gradients: Mapping[str, np.ndarray], shrink: Mapping[str, float] | None = None
+    ) -> None:
+        """Take a step. ``shrink`` names L1 penalties, which pull weights to zero but not past it."""
         rate = self._rate * (1 - self._step / self._n_steps)
         self._step += 1
         rate *= (1 - 0.99**self._step) ** 0.5 / (1 - 0.9**self._step)
         for name, gradient in gradients.items():
+            values = self._weights[name]
             self._means[name] += 0.1 * (gradient - self._means[name])
             self._squares[name] += 0.01 * (gradient**2 - self._squares[name])
-            self._weights[name] -= rate * self._means[name] / (np.sqrt(self._squares[name]) + 1e-8)
+            rates = rate / (np.sqrt(self._squares[name]) + 1e-8)
+            values -= rates * self._means[name]
+            if shrink and name in shrink:
+                pull = rates * shrink[name]
+                values -= np.minimum(np.maximum(values, -pull), pull)

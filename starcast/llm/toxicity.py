@@ -4,9 +4,9 @@ A word stands for its character n-grams, and a text for the mean of the embeddin
 A linear softmax turns that mean into a score, and both layers are trained together. A misspelling
 that was never seen shares most of its n-grams with the word it hides, and so most of its vector.
 
-A few abusive words make a long text toxic, and chance weights on all other n-grams would drown
-them. Only n-grams whose presence goes with the label therefore get an embedding of their own. All
-others share the zero vector, and still count in the mean.
+Every n-gram is hashed into one table of embeddings, so there is no vocabulary to choose. A few
+abusive words make a long text toxic, and chance weights on all other n-grams would drown them, so
+each step of the training shrinks the embeddings towards zero.
 """
 
 import itertools
@@ -18,27 +18,29 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starcast.llm.documents import ID, TEXT, valid_text
-from starcast.llm.learning import Adam, Weights, balanced_sample, logit_gradient, softmax
+from starcast.llm.learning import (
+    Adam,
+    Weights,
+    balanced_sample,
+    logit_gradient,
+    softmax,
+    train_in_shards,
+)
 from starcast.llm.shingles import likeness_keys
 from starcast.llm.stored import store
 from starcast.llm.text_arrays import (
     SLICE_BYTES,
-    Batches,
-    distinct_per_part,
     limit_batch_size,
     mix,
     offsets_of,
-    ranges,
     slices,
-    small_batches,
     split_words,
     utf8_bytes,
 )
-from starcast.operators.ranking import top_k
 from starcast.sources.scratch import materialize
 
 THRESHOLD = 0.5
@@ -49,28 +51,24 @@ _GAIN = 1000
 # A text has about three subwords per byte, so it takes smaller slices than usual.
 _SLICE_BYTES = SLICE_BYTES // 2
 
-# Of the examples that share one of so many likeness keys, so many stay in the sample.
+# Examples count as copies of each other if they share one of so many likeness keys.
 _N_LIKENESS_KEYS = 4
-_MAX_ALIKE = 3
 
 
 @dataclass(frozen=True)
 class SubwordParams:
-    """The shape of the model and its training, which reads ``max_examples`` texts at most.
+    """The shape of the model and its training, which reads ``max_examples`` whole texts at most.
 
-    An n-gram gets an embedding if its chi-squared statistic against the label reaches
-    ``min_association`` and is among the ``max_subwords`` highest, and if the share of toxic texts
-    among those that have it is at least ``min_shift`` away from the overall share.
+    Every bag also holds ``padding`` zero vectors, so that the few subwords of a short text do not
+    outweigh those of all others.
     """
 
     gram_sizes: tuple[int, ...] = (3, 4, 5, 6)
-    embedding_size: int = 8
+    hash_bits: int = 18
+    embedding_size: int = 4
+    padding: int = 2000
     max_examples: int = 20_000
-    max_subwords: int = 2000
-    min_association: float = 15.0
-    min_shift: float = 0.1
-    n_steps: int = 400
-    batch_size: int = 1024
+    n_steps: int = 150
     learning_rate: float = 0.1
     sparsity: float = 1e-4
     dropout: float = 0.15
@@ -78,85 +76,97 @@ class SubwordParams:
 
 
 class Bags(NamedTuple):
-    """Sparse rows: text ``owners[i]`` has known subword ``subwords[i]`` with a weight."""
+    """Texts as bags of subwords, by way of their distinct words.
+
+    Text ``owners[i]`` has word ``words[i]``, and word ``spellers[j]`` has the subword with the
+    embedding ``subwords[j]``. ``shares`` is what one subword weighs in the mean of each text.
+    """
 
-    n_texts: int
+    shares: np.ndarray
     owners: np.ndarray
+    words: np.ndarray
+    n_words: int
+    spellers: np.ndarray
     subwords: np.ndarray
-    shares: np.ndarray
+
+    def means(self, per_subword: np.ndarray) -> np.ndarray:
+        """Each text's mean of a number per embedding."""
+        per_word = np.bincount(self.spellers, per_subword[self.subwords], self.n_words)
+        return self.shares * np.bincount(self.owners, per_word[self.words], len(self.shares))
+
+    def spread(self, per_text: np.ndarray, n_embeddings: int) -> np.ndarray:
+        """The transpose of ``means``."""
+        per_word = np.bincount(self.words, (self.shares * per_text)[self.owners], self.n_words)
+        return np.bincount(self.subwords, per_word[self.spellers], n_embeddings)
 
 
 @dataclass(frozen=True)
 class SubwordNetwork:
-    """The hashes of the subwords that have embeddings, and the weights."""
+    """The table of embeddings, one in each column, and the softmax on top of their mean."""
 
     params: SubwordParams
-    vocabulary: np.ndarray
     weights: Weights
 
     @classmethod
-    def untrained(cls, params: SubwordParams, vocabulary: np.ndarray) -> "SubwordNetwork":
+    def untrained(cls, params: SubwordParams) -> "SubwordNetwork":
         weights = {
-            "embedding": np.zeros((len(vocabulary), params.embedding_size)),
-            "output": np.random.default_rng(params.seed).normal(0, 0.1, (params.embedding_size, 2)),
+            "embedding": np.zeros((params.embedding_size, 2**params.hash_bits)),
+            "output": np.random.default_rng(params.seed).normal(0, 0.1, (2, params.embedding_size)),
             "output_bias": np.array([1.0, -1.0]),
         }
-        return cls(params, vocabulary, weights)
+        return cls(params, {name: values.astype(np.float32) for name, values in weights.items()})
 
     def bags(self, texts: pa.Array) -> Bags:
-        """Each known subword's share of all subwords of each text."""
-        words, places, n_words = split_words(texts)
-        hashes, sizes = subword_hashes(words, self.params.gram_sizes)
-        found = pc.index_in(hashes, pa.array(self.vocabulary)).fill_null(-1).to_numpy()
-        hits = np.flatnonzero(found >= 0)
-        edges = np.searchsorted(hits, offsets_of(sizes))
-
-        owners, n_known = np.repeat(np.arange(len(texts)), n_words), np.diff(edges)[places]
-        totals = np.bincount(owners, sizes[places], len(texts))
-        subwords = found[hits[ranges(edges[places], n_known)]]
-        width = max(1, len(self.vocabulary))
-        cells, counts = np.unique(np.repeat(owners, n_known) * width + subwords, return_counts=True)
-        owners, subwords = np.divmod(cells, width)
-        return Bags(len(texts), owners, subwords, _GAIN * counts / totals[owners])
-
-    def logits(self, bags: Bags) -> np.ndarray:
-        # Both layers are linear, so projecting before averaging gives the same with less work.
-        projected = (self.weights["embedding"] @ self.weights["output"]).T
-        sums = [
-            np.bincount(bags.owners, bags.shares * part[bags.subwords], bags.n_texts)
-            for part in projected
-        ]
-        return np.stack(sums, axis=1) + self.weights["output_bias"]
-
-    def gradients(self, bags: Bags, labels: np.ndarray) -> Weights:
-        """The gradient of the mean cross-entropy by both layers."""
-        by_logit = logit_gradient(self.logits(bags), labels)
-        sums = [
-            np.bincount(bags.subwords, bags.shares * part[bags.owners], len(self.vocabulary))
-            for part in by_logit.T
-        ]
-        by_projected = np.stack(sums, axis=1)
+        """All subwords of each text."""
+        spellings, words, n_words = split_words(texts)
+        hashes, sizes = subword_hashes(spellings, self.params.gram_sizes)
+        subwords = (hashes.view(np.uint64) >> np.uint64(64 - self.params.hash_bits)).astype(np.int32)
+        owners, spellers = (np.repeat(np.arange(len(n), dtype=np.int32), n) for n in (n_words, sizes))
+        totals = np.bincount(owners, sizes[words], len(texts)) + self.params.padding
+        return Bags(_GAIN / np.maximum(totals, 1), owners, words, len(spellings), spellers, subwords)
+
+    def logits(self, bags: Bags, shown: np.ndarray | float = 1.0) -> np.ndarray:
+        """Class scores of texts, with each embedding scaled by ``shown``."""
+        # Both layers are linear, and two classes differ by one direction. Projecting on it before
+        # averaging therefore gives the same softmax with less work.
+        margins = bags.means(self._direction @ self.weights["embedding"] * shown)
+        return np.outer(margins, [0, 1]) + self.weights["output_bias"]
+
+    def gradients(
+        self, bags: Bags, labels: np.ndarray, importance: np.ndarray, shown: np.ndarray | float = 1.0
+    ) -> Weights:
+        """The gradient by both layers of the mean cross-entropy, weighted by ``importance``."""
+        embedding = self.weights["embedding"]
+        by_logit = logit_gradient(self.logits(bags, shown), labels) * importance[:, None]
+        by_margin = bags.spread(by_logit[:, 1], embedding.shape[1]).astype(embedding.dtype) * shown
         return {
-            "embedding": by_projected @ self.weights["output"].T,
-            "output": self.weights["embedding"].T @ by_projected,
+            "embedding": np.outer(self._direction, by_margin),
+            "output": np.outer([-1, 1], embedding @ by_margin),
             "output_bias": by_logit.sum(axis=0),
         }
 
-    def train(self, batches: list[tuple[Bags, np.ndarray]]) -> None:
-        """Fit both layers to batches of bags and their labels.
+    def train(self, texts: pa.Array, labels: np.ndarray, importance: np.ndarray) -> None:
+        """Fit both layers to labelled texts.
 
         A penalty on each embedding's length silences the weak subwords. Hiding some subwords in
         each step, as a misspelling does, spreads a word's meaning over all of its own.
         """
         params, weights, random = self.params, self.weights, np.random.default_rng(self.params.seed)
+        n_batches = min(len(texts), math.ceil(texts.nbytes / _SLICE_BYTES))
+        parts = np.array_split(random.permutation(len(texts)), n_batches)
+        importance = importance / importance.mean()
+        batches = [(self.bags(texts.take(part)), labels[part], importance[part]) for part in parts]
+
         optimiser = Adam(weights, params.learning_rate, params.n_steps)
-        for batch, truth in itertools.islice(itertools.cycle(batches), params.n_steps):
-            is_shown = random.random(len(batch.shares), np.float32) >= params.dropout
-            gradients = self.gradients(batch._replace(shares=batch.shares * is_shown), truth)
-            lengths = np.linalg.norm(weights["embedding"], axis=1, keepdims=True)
-            gradients["embedding"] += params.sparsity * weights["embedding"] / (lengths + 0.01)
+        for batch in itertools.islice(itertools.cycle(batches), params.n_steps):
+            is_shown = random.random(2**params.hash_bits, np.float32) >= params.dropout
+            gradients = self.gradients(*batch, is_shown / np.float32(1 - params.dropout))
             gradients["output"] += params.sparsity * weights["output"]
-            optimiser.descend(gradients)
+            optimiser.descend(gradients, shrink={"embedding": params.sparsity})
+
+    @property
+    def _direction(self) -> np.ndarray:
+        return self.weights["output"][1] - self.weights["output"][0]
 
 
 @dataclass(frozen=True)
@@ -184,18 +194,20 @@ class ToxicityClassifier:
         examples = docs.select(docs[ID].alias(ID), valid_text(docs).alias(TEXT))
         examples = examples.join(chosen.side, ID)
         examples = materialize(examples.groupBy(ID, "label").agg(F.min(TEXT).alias(TEXT)), "texts")
-        examples = _with_few_copies(examples)
 
-        network = SubwordNetwork.untrained(params, _telling_subwords(examples, params))
-        network.train(_training_batches(examples, network))
-        pa.default_memory_pool().release_unused()
-        return cls(network)
+        def train(weights: Weights, shard: pa.Table) -> None:
+            truth, importance = (shard[name].to_numpy() for name in ("label", "importance"))
+            SubwordNetwork(params, weights).train(shard[TEXT].combine_chunks(), truth, importance)
+
+        untrained = SubwordNetwork.untrained(params).weights
+        return cls(SubwordNetwork(params, train_in_shards(_weighted(examples), untrained, train)))
 
     def predict(self, docs: DataFrame) -> DataFrame:
         """Add the ``score`` from 0 to 1 and ``predicted``, which is 1 from a score of 0.5.
 
         A null, empty or blank text has the zero vector, and so the score of a text in which
-        nothing stands out. Rows are scored one by one, so ids and repeats play no part.
+        nothing stands out. Rows are scored one by one, so ids and repeats play no part. A very long
+        text is read in full, and an empty table stays empty.
         """
         score = self._score(docs)
         return docs.withColumns({"score": score, "predicted": (score >= THRESHOLD).cast("int")})
@@ -239,76 +251,22 @@ def subword_hashes(words: pa.Array, gram_sizes: tuple[int, ...]) -> tuple[np.nda
     return hashes.view(np.int64), np.maximum(lengths[:, None] - sizes + 1, 0).sum(axis=1)
 
 
-def _with_few_copies(examples: DataFrame) -> DataFrame:
-    """Thin out near copies, or every subword of a much-copied text would seem to tell its label."""
+def _weighted(examples: DataFrame) -> DataFrame:
+    """Add an ``importance`` by which near copies together count as one example.
+
+    Otherwise every subword of a much-copied text would seem to tell its label.
+    """
 
     @F.arrow_udf("array<long>")
     def keys_of(texts: pa.Array) -> pa.Array:
         return pa.array(likeness_keys(texts, _N_LIKENESS_KEYS).tolist(), pa.list_(pa.int64()))
 
-    # The keys of a bounded sample fit one task, which saves a shuffle for each of them.
-    kept = examples.select(ID, "label", keys_of(TEXT).alias("keys")).repartition(1)
-    for place in range(_N_LIKENESS_KEYS):
-        kept = kept.withColumn("key", F.col("keys")[place])
-        kept = top_k(kept, ["label", "key"], [ID], _MAX_ALIKE, "rank")
-    return examples.join(store(kept.select(ID), "varied").side, ID, "left_semi")
-
-
-def _telling_subwords(examples: DataFrame, params: SubwordParams) -> np.ndarray:
-    """The hashes of the subwords whose presence in a text says most about its label."""
-
-    def count_texts(batches: Batches) -> Batches:
-        for batch in small_batches(batches, _SLICE_BYTES):
-            for label in (0, 1):
-                texts = batch[TEXT].filter(pc.equal(batch["label"], label))
-                words, places, n_words = split_words(texts)
-                hashes, sizes = subword_hashes(words, params.gram_sizes)
-                hashes = hashes[ranges(offsets_of(sizes)[places], sizes[places])]
-                per_text = np.diff(offsets_of(sizes[places])[offsets_of(n_words)])
-                hashes, n = np.unique(distinct_per_part(hashes, per_text)[0], return_counts=True)
-                yield pa.record_batch({"subword": hashes, "n": n, "n_toxic": n * label})
-
-    total, toxic_share = examples.agg(F.count("*"), F.avg("label")).first()
-    if not total or toxic_share in (0, 1):
-        return np.zeros(0, np.int64)
-    n, excess = F.sum("n"), F.sum("n_toxic") - toxic_share * F.sum("n")
-    variance = toxic_share * (1 - toxic_share) * n * (total - n) / total
-    matters = F.abs(excess) >= params.min_shift * n
-    telling = (
-        examples.mapInArrow(count_texts, "subword LONG, n LONG, n_toxic LONG")
-        .groupBy("subword")
-        .agg(F.when(matters, F.try_divide(excess * excess, variance)).alias("association"))
-        .where(F.col("association") >= params.min_association)
-        .orderBy(F.desc("association"), "subword")
+    n_alike = F.count("*").over(Window.partitionBy("label", "key"))
+    importance = (
+        examples.select(ID, "label", keys_of(TEXT).alias("keys"))
+        .withColumn("key", F.explode_outer("keys"))
+        .withColumn("n_alike", n_alike)
+        .groupBy(ID)
+        .agg((1 / F.max("n_alike")).alias("importance"))
     )
-    return np.array([row.subword for row in telling.take(params.max_subwords)], np.int64)
-
-
-def _training_batches(
-    examples: DataFrame, network: SubwordNetwork
-) -> list[tuple[Bags, np.ndarray]]:
-    """The examples' bags and labels: ``max_examples`` times ``max_subwords`` cells at most."""
-
-    def encode(batches: Batches) -> Batches:
-        for batch in small_batches(batches, _SLICE_BYTES):
-            bags = network.bags(batch[TEXT])
-            edges = offsets_of(np.bincount(bags.owners, minlength=len(batch)))
-            yield pa.record_batch(
-                {
-                    ID: batch[ID].cast(pa.int64()),
-                    "label": batch["label"],
-                    "subwords": pa.ListArray.from_arrays(edges, bags.subwords.astype(np.int32)),
-                    "shares": pa.ListArray.from_arrays(edges, bags.shares.astype(np.float32)),
-                }
-            )
-
-    def decode(rows: pa.Table) -> tuple[Bags, np.ndarray]:
-        owners = pc.list_parent_indices(rows["subwords"]).cast(pa.int32())
-        cells = owners, pc.list_flatten(rows["subwords"]), pc.list_flatten(rows["shares"])
-        return Bags(len(rows), *map(np.array, cells)), np.array(rows["label"])
-
-    schema = f"{ID} LONG, label INT, subwords ARRAY<INT>, shares ARRAY<FLOAT>"
-    rows = examples.mapInArrow(encode, schema).toArrow().combine_chunks()
-    order = np.argsort(rows[ID].to_numpy())
-    n_batches = math.ceil(len(rows) / network.params.batch_size)
-    return [decode(rows.take(order[start::n_batches])) for start in range(n_batches)]
+    return examples.join(store(importance, "importance").side, ID)

@@ -11,8 +11,9 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from starcast.llm import learning
 from starcast.llm.language_id import ByteNetwork, LanguageIdentifier, NetworkParams
-from starcast.llm.learning import balanced_sample, softmax
+from starcast.llm.learning import balanced_sample, softmax, train_in_shards
 from starcast.llm.toxicity import SubwordNetwork, SubwordParams, ToxicityClassifier, subword_hashes
 from tests.llm.corpus import assert_extras_kept, bag, documents, prose, with_clashing
 
@@ -57,6 +58,54 @@ def test_the_sample_is_bounded_and_keeps_rare_classes(spark):
     assert bag(balanced_sample(rows.repartition(7), 500)) == bag(balanced_sample(rows, 500))
 
 
+def test_every_example_is_trained_on_in_exactly_one_shard(spark, monkeypatch):
+    def train(weights, shard):
+        weights["seen"][shard["doc_id"].to_numpy()] += 1
+        weights["own"][:] = len(shard)
+
+    monkeypatch.setattr(learning, "SHARD_BYTES", 100)
+    examples = spark.range(100).selectExpr("id AS doc_id", "0 AS label", "'text' AS text")
+    trained = train_in_shards(examples, {"seen": np.zeros(100), "own": np.zeros(1)}, train)
+    assert set(trained["seen"]) == {1, 1 / 4} and trained["own"] == 100 / 4
+
+
+def test_byte_network_equals_a_plain_loop():
+    params = NetworkParams(window=6, filters_per_width=2)
+    network = ByteNetwork.untrained(params, n_classes=3)
+    weights, text = network.weights, "fifteen bytes é".encode()
+
+    def votes(window):
+        vectors = weights["embedding"][[*window, *[256] * 10]]
+        peaks = [
+            max(vectors[at : at + width].ravel() @ taps[: 8 * width] for at in range(params.window))
+            for width, taps in zip(np.repeat(params.widths, 2), weights["filters"].T)
+        ]
+        return len(window) * softmax(np.maximum([peaks], 0) @ weights["output"])
+
+    expected = sum(votes(text[at : at + 6]) for at in range(0, len(text), 6)) / len(text)
+    assert np.allclose(network.probabilities(pa.array([text])), expected)
+
+
+def test_text_anywhere_in_a_training_document_counts():
+    params = NetworkParams(window=8, n_steps=1)
+
+    def trained(text):
+        network = ByteNetwork.untrained(params, n_classes=2)
+        network.train(pa.array([text]), np.array([1]))
+        return network.weights["embedding"][ord("z")]
+
+    plain = trained(b"a" * 4000)
+    for start in range(0, 4000, 200):
+        assert not np.array_equal(trained(b"a" * start + b"z" * 8 + b"a" * (3992 - start)), plain)
+
+
+def test_tied_languages_go_by_the_alphabet(spark):
+    network = ByteNetwork.untrained(NetworkParams(), n_classes=2)
+    network.weights["output"][:] = 0
+    result = LanguageIdentifier(("ak", "ka"), network).predict(documents(spark, [(1, "kari")]))
+    assert bag(result, "lang_pred", "score") == {("ak", 0.5): 1}
+
+
 def test_byte_network_gradients():
     network = ByteNetwork.untrained(NetworkParams(window=12), n_classes=3)
     network = replace(network, weights={k: v.astype(float) for k, v in network.weights.items()})
@@ -98,14 +147,37 @@ def test_subwords_are_the_character_grams_of_the_bare_word():
     assert len(set(hashes[6:12]) & set(hashes[12:18])) == 2
 
 
-def test_subword_network_gradients():
-    texts, truth = pa.array(["good day", "", "bad bad day", "bad"]), np.array([0, 0, 1, 1])
-    vocabulary = np.unique(subword_hashes(pa.array(["good", "bad"]), (3, 4))[0])
-    network = SubwordNetwork.untrained(SubwordParams(), vocabulary)
-    network.weights["embedding"] += np.random.default_rng(1).normal(0, 0.01, (len(vocabulary), 8))
-    bags = network.bags(texts)
-    gradients = network.gradients(bags, truth)
+@pytest.fixture
+def random_network():
+    network = SubwordNetwork.untrained(SubwordParams(hash_bits=12, padding=5))
+    weights = {name: values.astype(float) for name, values in network.weights.items()}
+    weights["embedding"] += np.random.default_rng(1).normal(0, 0.01, weights["embedding"].shape)
+    return replace(network, weights=weights)
+
+
+def columns_of(text, params):
+    hashes, _ = subword_hashes(pa.array(text.split(), pa.string()), params.gram_sizes)
+    return [int(value) % 2**64 >> (64 - params.hash_bits) for value in hashes]
+
+
+def test_subword_network_equals_a_plain_loop(random_network):
+    texts, weights = ["good day", "", "Bad, bad day"], random_network.weights
+    expected = []
+    for text in texts:
+        vectors = [weights["embedding"][:, n] for n in columns_of(text, random_network.params)]
+        mean = np.mean(vectors + [np.zeros(4)] * 5, axis=0)
+        expected.append(weights["output"] @ (1000 * mean) + weights["output_bias"])
+    found = random_network.logits(random_network.bags(pa.array(texts)))
+    assert np.allclose(softmax(found), softmax(np.array(expected)))
+
+
+def test_subword_network_gradients_reach_every_subword(random_network):
+    texts, truth = ["good day", "", "bad bad day", "bad"], np.array([0, 0, 1, 1])
+    network, bags = random_network, random_network.bags(pa.array(texts))
+    gradients = network.gradients(bags, truth, np.ones(4))
     assert_gradients_match(network.weights, gradients, lambda: network.logits(bags), truth)
+    reached = np.flatnonzero(gradients["embedding"].any(axis=0))
+    assert set(reached) == set(columns_of(" ".join(texts), network.params))
 
 
 def test_toxicity_of_unseen_misspelt_and_odd_texts(spark):
