@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from starcast.llm.documents import plain_id, ranked_id, whole_text
 from starcast.llm.stored import store
 from starcast.operators.ranking import running_totals
-from starcast.sources.scratch import materialize
+from starcast.sources.scratch import materialize, materialize_all
 
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>\n"
@@ -21,14 +21,20 @@ TURN_END = "<|im_end|>\n"
 # Two markers, the role and two line feeds.
 TEMPLATE_TOKENS = 5
 
-# A longer conversation is cut into sections of so many budgets, which tasks format independently.
-_SECTION_BUDGETS = 16
-
 _ORDER = ["no_turn", "turn", "role", "text_md5"]
+_SECTION = ["conv_id", "section"]
+
+# A section with the offset of a window that may be open at its start.
+_STATE = [*_SECTION, "open"]
+
+
+def most_tokens(text: Column) -> Column:
+    """One token for every byte, which no byte-level tokenizer exceeds."""
+    return F.octet_length(text)
 
 
 def estimated_tokens(text: Column) -> Column:
-    """One token for every three bytes, which errs on the high side for most vocabularies."""
+    """One token for every three bytes. That suits prose, but is far too few for hex or Chinese."""
     return F.ceil(F.octet_length(text) / 3)
 
 
@@ -36,7 +42,8 @@ def format_conversations(
     conversations: DataFrame,
     budget: int = 2048,
     history: int = 512,
-    count_tokens: Callable[[Column], Column] = estimated_tokens,
+    count_tokens: Callable[[Column], Column] | str = most_tokens,
+    section_budgets: int = 16,
 ) -> DataFrame:
     """Cut rows ``(conv_id, turn, role, text)`` into windows of at most ``budget`` tokens.
 
@@ -46,23 +53,29 @@ def format_conversations(
     ``text``, ``n_tokens``, ``n_repeated`` (turns at the start that are not new) and ``loss_spans``:
     the ``start`` (from 0) and ``length`` in code points of each new assistant text.
 
+    ``count_tokens`` measures an escaped text, or names a column of counts. The default is an upper
+    bound, so windows keep their budget in real tokens. Tasks share a very long conversation in
+    sections of ``section_budgets`` budgets, which never changes its windows.
+
     Turns are never cut, so one that cannot fit gets a window of its own with ``n_tokens`` above the
     budget. A null text or role is empty, and rows with a null ``conv_id`` form one conversation.
     Null turn numbers come last; ties go by role and then by the MD5 of the text. Repeated rows are
-    repeated turns.
+    repeated turns. An empty table gives no windows.
     """
-    if not 0 <= history < budget:
-        raise ValueError("the history must be shorter than the budget")
+    if not 0 <= history < budget or section_budgets < 1:
+        raise ValueError("the history must be shorter than the budget, and a section no shorter")
+    body = F.regexp_replace(whole_text(conversations), r"<(?=\\*+\|)", r"<\\")
+    tokens = conversations[count_tokens] if isinstance(count_tokens, str) else count_tokens(body)
     turns = conversations.select(
         ranked_id(conversations, "conv_id").alias("conv_id"),
         conversations["turn"].isNull().alias("no_turn"),
         conversations["turn"].alias("turn"),
         F.coalesce(conversations["role"].cast("string"), F.lit("")).alias("role"),
         F.md5(whole_text(conversations)).alias("text_md5"),
-        F.regexp_replace(whole_text(conversations), r"<(?=\\*+\|)", r"<\\").alias("body"),
+        body.alias("body"),
+        (F.coalesce(tokens, most_tokens(body)).cast("long") + TEMPLATE_TOKENS).alias("tokens"),
     )
-    turns = turns.withColumn("tokens", count_tokens(F.col("body")).cast("long") + TEMPLATE_TOKENS)
-    sections = _gathered(_in_sections(turns, _SECTION_BUDGETS * budget, history))
+    sections = _gathered(_in_sections(turns, section_budgets * budget, budget, history))
     return _rendered(_spans(sections, budget, history), budget, history)
 
 
@@ -127,9 +140,16 @@ def _unescaped(body: Column) -> Column:
     return F.regexp_replace(body, r"<\\(?=\\*+\|)", "<")
 
 
-def _in_sections(turns: DataFrame, size: int, history: int) -> DataFrame:
+def _opens_window(start: Column, end: Column, low: Column, budget: int, history: int) -> Column:
+    """Whether a turn no longer fits the window that opened at ``low``. All three are prefix sums."""
+    system = F.col("system")
+    return (F.least(low, system + history) + end - low > budget) & (start > system)
+
+
+def _in_sections(turns: DataFrame, size: int, budget: int, history: int) -> DataFrame:
     """Deal turns to sections, with copies of what the first window of a later one repeats.
 
+    A section holds the windows that open within its ``size`` tokens, wherever they end.
     ``offset`` counts the conversation's earlier tokens. It is null where one section holds all.
     """
     totals = turns.groupBy("conv_id").agg(F.sum("tokens").alias("total"))
@@ -144,10 +164,18 @@ def _in_sections(turns: DataFrame, size: int, history: int) -> DataFrame:
     cut = materialize(cut.withColumn("section", F.floor(F.col("offset") / size)), "sections")
 
     is_system = (F.col("offset") == 0) & (F.col("role") == "system")
-    later_sections = cut.where(F.col("section") > 0).select("conv_id", "section").distinct()
-    systems = cut.where(is_system).drop("section").join(later_sections, "conv_id")
-    recent = cut.where(~is_system & (F.col("offset") % size >= size - history))
-    copies = systems.unionByName(recent.withColumn("section", F.col("section") + 1))
+    systems = cut.where(is_system).drop("section")
+    borders = _borders(cut, systems, size, budget, history)
+    later = borders.where(F.col("border") > 0).select(*_SECTION, "border")
+    recent = (
+        cut.where(~is_system)
+        .withColumn("section", F.explode(F.array("section", F.col("section") + 1)))
+        .join(later, _SECTION)
+        .where(F.col("offset").between(F.col("border") - history, F.col("border") - 1))
+    )
+    copies = systems.join(later, "conv_id").unionByName(recent).drop("border")
+    low = F.when(F.col("offset") >= F.col("border"), F.col("border")).otherwise(F.col("open"))
+    cut = cut.join(borders, _SECTION).withColumn("section", F.floor(low / size)).select(cut.columns)
     return (
         long.look_up(turns, "conv_id", "left_anti")
         .withColumns(whole)
@@ -156,6 +184,49 @@ def _in_sections(turns: DataFrame, size: int, history: int) -> DataFrame:
     )
 
 
+def _borders(cut: DataFrame, systems: DataFrame, size: int, budget: int, history: int) -> DataFrame:
+    """Per section, the window that is ``open`` at its start, and the ``border`` of its first own one.
+
+    Every section is walked from each window that could be open at its start, where 0 stands for any
+    that is already full. These walks are then chained, in steps that double in length.
+    """
+    offset, section = F.col("offset"), F.col("section")
+    last_budget = (section + 1) * size - budget
+    turn = F.struct(offset.alias("start"), (offset + F.col("tokens")).alias("end"))
+    sections = cut.groupBy(_SECTION).agg(
+        F.sort_array(F.collect_list(turn)).alias("turns"),
+        F.collect_list(F.when(offset >= last_budget, offset)).alias("tail"),
+    )
+    before = sections.select("conv_id", (section + 1).alias("section"), "tail")
+    sections = sections.drop("tail").join(before, _SECTION, "left")
+    lengths = store(systems.select("conv_id", F.col("tokens").alias("system")), "system-turns")
+    zero = F.lit(0).cast("long")
+    sections = lengths.look_up(sections, "conv_id").fillna(0, "system")
+    states = F.explode(F.array_union(F.coalesce("tail", F.array()), F.array(zero)))
+
+    def step(so_far: Column, turn: Column) -> Column:
+        opens = _opens_window(turn["start"], turn["end"], so_far["low"], budget, history)
+        opened = F.named_struct(
+            F.lit("low"), turn["start"], F.lit("border"), F.coalesce(so_far["border"], turn["start"])
+        )
+        return F.when(opens, opened).otherwise(so_far)
+
+    start = F.struct(F.col("open").alias("low"), F.when(section == 0, zero).alias("border"))
+    walks = sections.withColumn("open", states).withColumn("walk", F.aggregate("turns", start, step))
+    walks = materialize(walks.select(*_STATE, "walk.*", F.isnull("tail").alias("is_first")), "walks")
+
+    still_open = F.when(F.col("low") >= last_budget, F.col("low")).otherwise(zero)
+    following = F.struct("conv_id", (section + 1).alias("section"), still_open.alias("open"))
+    jumps = walks.select(F.struct(*_STATE).alias("state"), following.alias("later"))
+    reached = walks.where("is_first").select(F.struct(*_STATE).alias("state"))
+    while not jumps.isEmpty():
+        reached, jumps = materialize_all(
+            reached=reached.union(reached.join(jumps, "state").select("later")),
+            jumps=jumps.toDF("state", "via").join(jumps.toDF("via", "later"), "via").drop("via"),
+        )
+    return walks.join(reached.select("state.*"), _STATE, "left_semi").select(*_STATE, "border")
+
+
 def _gathered(turns: DataFrame) -> DataFrame:
     """One row per section: its ``turns`` with their prefix sums, and its ``system`` tokens."""
     so_far = Window.partitionBy("conv_id", "section").orderBy("offset", *_ORDER)
@@ -179,12 +250,11 @@ def _gathered(turns: DataFrame) -> DataFrame:
 
 def _spans(sections: DataFrame, budget: int, history: int) -> DataFrame:
     """One row per window, whose new turns lie between the prefix sums ``low`` and ``high``."""
-    system = F.col("system")
 
     def extend(lows: Column, turn: Column) -> Column:
-        low = F.try_element_at(lows, F.lit(-1))
-        needed = F.least(low, system + history) + turn["end"] - low
-        opens = low.isNull() | ((needed > budget) & (turn["start"] > system))
+        shift = turn["offset"] - turn["start"]
+        low, end = F.try_element_at(lows, F.lit(-1)) + shift, turn["end"] + shift
+        opens = low.isNull() | _opens_window(turn["offset"], end, low, budget, history)
         return F.when(opens & ~turn["is_copy"], F.array_append(lows, turn["start"])).otherwise(lows)
 
     def bounds(lows: Column) -> Column:

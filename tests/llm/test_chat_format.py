@@ -10,10 +10,12 @@ from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from starcast.llm.chat_format import (
     TEMPLATE_TOKENS,
     audit_windows,
+    estimated_tokens,
     format_conversations,
     masked_text,
     parse_turns,
@@ -68,10 +70,27 @@ def tokens(turns):
     return sum(-(-len(text.encode()) // 3) + TEMPLATE_TOKENS for _, text in turns)
 
 
+def odd_windows(spark):
+    return format_conversations(conversations(spark, odd_rows()), BUDGET, HISTORY, estimated_tokens)
+
+
+def greedy_windows(sizes, has_system):
+    """The first token and the size of each window, from one walk over a conversation's turns."""
+    system, starts = sizes[0] * has_system, [0, *itertools.accumulate(sizes)]
+    lows = [0]
+    for start, end in itertools.pairwise(starts):
+        if start > system and min(lows[-1], system + HISTORY) + end - lows[-1] > BUDGET:
+            lows.append(start)
+    for low, high in itertools.pairwise([*lows, starts[-1]]):
+        room = max(0, min(HISTORY, BUDGET - system - (high - low)))
+        yield low, system + high - min(s for s in starts if s >= max(system, low - room))
+
+
 def test_a_worked_example(spark):
     said = ["system", "s"], ["user", "a"], ["assistant", "b"], ["user", "c"], ["assistant", "<|"]
     table = conversations(spark, [(1, turn, *both) for turn, both in enumerate(said)])
-    first, second = format_conversations(table, 24, 6).orderBy("start_token").collect()
+    windows = format_conversations(table, 24, 6, estimated_tokens)
+    first, second = windows.orderBy("start_token").collect()
     assert (first.n_tokens, first.n_repeated, len(first.loss_spans)) == (24, 0, 1)
     assert second.text == (
         "<|im_start|>system\ns<|im_end|>\n"
@@ -83,7 +102,7 @@ def test_a_worked_example(spark):
 
 
 def test_windows_hold_system_history_and_new_turns(spark, either_plan):
-    windows = format_conversations(conversations(spark, odd_rows()), BUDGET, HISTORY)
+    windows = odd_windows(spark)
     assert_native(windows)
     text = F.col("text")
     read = {"turns": parse_turns(text), "masked": masked_text(text, F.col("loss_spans"))}
@@ -105,12 +124,41 @@ def test_windows_hold_system_history_and_new_turns(spark, either_plan):
 
 
 def test_the_audit_matches_the_source(spark):
-    audit = audit_windows(format_conversations(conversations(spark, odd_rows()), BUDGET, HISTORY))
+    audit = audit_windows(odd_windows(spark))
     assert set(bag(audit, *audit.columns[:5])) == set(digests(odd_rows()))
     n_windows = dict(audit.select("conv_id", "n_windows").collect())
     assert n_windows[7] < 1.3 * tokens(in_order(odd_rows())[7]) / (BUDGET - HISTORY)
 
 
+@pytest.mark.parametrize("section_budgets", [1, 3, 10_000])
+def test_any_section_size_gives_the_windows_of_a_plain_loop(spark, section_budgets):
+    dice = random.Random(1)
+    usual = [[dice.randrange(40) for _ in range(150)] for _ in range(2)]
+    huge = [dice.choice([0, 10, 90, 700]) for _ in range(60)]
+    rows, expected = [], set()
+    for conv_id, counts in enumerate([*usual, huge, [800, *huge], [5] * 200, [80] + [5] * 50]):
+        roles = itertools.chain(["system"] * (conv_id % 2), itertools.repeat("user"))
+        rows += [(conv_id, turn, next(roles), "x" * n) for turn, n in enumerate(counts)]
+        sizes = [n + TEMPLATE_TOKENS for n in counts]
+        expected |= {(conv_id, *window) for window in greedy_windows(sizes, conv_id % 2)}
+    table = conversations(spark, rows).withColumns({"tokens": F.length("text"), "text": F.lit("")})
+    windows = format_conversations(table, BUDGET, HISTORY, "tokens", section_budgets)
+    assert bag(windows, "conv_id", "start_token", "n_tokens") == dict.fromkeys(expected, 1)
+
+
+def test_windows_keep_their_budget_in_real_tokens(spark, tokenizer_file):
+    dice, tokenizer = random.Random(2), Tokenizer.from_file(tokenizer_file)
+    tokenizer.add_special_tokens(["<|im_start|>", "<|im_end|>"])
+    alphabets = "0123456789abcdef", list(map(chr, range(0x4E00, 0x9FFF)))
+    rows = [
+        (conv_id, turn, ("user", "assistant")[turn % 2], "".join(dice.choices(alphabet, k=100)))
+        for conv_id, alphabet in enumerate(alphabets)
+        for turn in range(60)
+    ]
+    windows = format_conversations(conversations(spark, rows)).collect()
+    assert 1500 < max(len(tokenizer.encode(window.text)) for window in windows) <= 2048
+
+
 def test_empty_table(spark):
     assert audit_windows(format_conversations(conversations(spark, []))).collect() == []
 
