@@ -13,7 +13,7 @@ email    its form and lengths                       the domain, punctuation and
 iban     ISO 7064 check digits                      the country
 card     13 to 19 digits and the Luhn check digit   the grouping
 ssn      the issued US areas, groups and serials    the hyphens
-date     the calendar, from 1900 to 2099            the order of day, month and year
+date     the calendar, from 1900 to 2099            its layout, and whether the day is over 12
 ipv4     four numbers up to 255                     nothing; the length may change
 phone    8 to 15 digits after ``+``, or US layout   the country code, and all punctuation
 =======  =========================================  ===========================================
@@ -25,7 +25,7 @@ import math
 import re
 import string
 import unicodedata
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from datetime import date, timedelta
 from ipaddress import IPv4Address
 from typing import NamedTuple
@@ -43,6 +43,9 @@ MIN_KEY_BYTES = 16
 _FIRST_DAY, _END_DAY = date(1900, 1, 1), date(2100, 1, 1)
 _SSN_AREAS = [area for area in range(1, 900) if area != 666]
 
+# The most digits of a telephone number, its country code included, where a country fixes that.
+_PHONE_DIGITS = {"7": 11, "31": 11, "33": 11, "34": 11, "41": 11, "44": 12, "61": 11, "91": 12}
+
 _SPANS = "ARRAY<STRUCT<kind: STRING, start: INT, length: INT>>"
 
 
@@ -51,8 +54,9 @@ def pseudonymize(docs: DataFrame, key: bytes, kinds: Collection[str] | None = No
 
     Adds ``pii_spans``: the ``kind``, ``start`` (from 0) and ``length`` of each pseudonym in the new
     text, in code points. Values that fail validation stay, as does everything else. Of two values
-    that overlap, the earlier is replaced. A null text stays null and, like an empty one, has no
-    spans. Rows are rewritten one by one without a shuffle, so ids and repeats play no part.
+    that overlap, the earlier and then the longer is replaced. A null text stays null and, like an
+    empty one, has no spans. Rows are rewritten one by one and in full, however long, so ids and
+    repeats play no part and an empty table stays empty.
 
     The key travels to the executors inside the tasks, and appears in no plan.
     """
@@ -60,7 +64,10 @@ def pseudonymize(docs: DataFrame, key: bytes, kinds: Collection[str] | None = No
 
 
 def restore(docs: DataFrame, key: bytes, kinds: Collection[str] | None = None) -> DataFrame:
-    """The inverse of ``pseudonymize`` with the same key and kinds."""
+    """The inverse of ``pseudonymize`` with the same key and kinds.
+
+    It goes wrong only where a pseudonym and digits next to it happen to form another valid value.
+    """
     return _rewritten(docs, Feistel(key, backwards=True), kinds)
 
 
@@ -110,16 +117,31 @@ class Rewriter:
         while candidate := self._next_candidate(text, place):
             start = candidate.start()
             place = start + 1
-            for kind, pattern in self._patterns.items():
-                found = pattern.match(text, start)
-                if found and (pseudonym := _KINDS[kind].replace(found[0], self._cipher)):
+            for kind, value in self._readings(text, start, bool(spans) and copied == start - 1):
+                if pseudonym := _KINDS[kind].replace(value, self._cipher):
                     parts += [text[copied:start], pseudonym]
                     spans.append((kind, start + growth, len(pseudonym)))
-                    growth += len(pseudonym) - len(found[0])
-                    place = copied = found.end()
+                    growth += len(pseudonym) - len(value)
+                    place = copied = start + len(value)
                     break
         return "".join([*parts, text[copied:]]), spans
 
+    def _readings(self, text: str, start: int, follows_value: bool) -> Iterator[tuple[str, str]]:
+        """Each kind and value that could begin at a place, the longer ones of a kind first.
+
+        A number is no value if its own punctuation continues it, unless into another value.
+        """
+        for kind, pattern in self._patterns.items():
+            found = pattern.match(text, start)
+            while found:
+                value, end = found[0], found.end()
+                marks = "." if value.isdigit() else set(value) & set(_KINDS[kind].continued_by)
+                before, after = text[max(0, start - 2) : start][::-1], text[end : end + 2]
+                joins = [side[1:].isdigit() and side[0] in marks for side in (before, after)]
+                if (follows_value or not joins[0]) and (not joins[1] or pattern.match(text, end + 1)):
+                    yield kind, value
+                found = pattern.match(text, start, max(start, text.rfind(" ", start, end)))
+
 
 def _permuted(
     symbols: Sequence, alphabets: Sequence[Sequence], cipher: Feistel, tweak: str
@@ -199,17 +221,29 @@ def _ssn(value: str, cipher: Feistel) -> str | None:
 
 
 def _date(value: str, cipher: Feistel) -> str | None:
+    def looks(day: date) -> tuple[bool, ...]:
+        """What decides how a date is written and read: its widths, and if its day may be a month."""
+        return day.month < 10, day.day < 10, day.day <= 12
+
+    def following(day: date) -> date:
+        days = cipher.permute((day - _FIRST_DAY).days, (_END_DAY - _FIRST_DAY).days, "date")
+        return _FIRST_DAY + timedelta(days)
+
     separator = next(char for char in value if not char.isdigit())
-    order = {"-": "Ymd", ".": "dmY", "/": "mdY"}[separator]
-    fields = dict(zip(order, map(int, value.split(separator))))
+    fields = value.split(separator)
+    order = ["year", "month", "day"] if separator == "-" else ["day", "month", "year"]
+    if separator == "/" and int(fields[0]) <= 12:
+        order = ["month", "day", "year"]
     try:
-        day = date(fields["Y"], fields["m"], fields["d"])
+        day = date(**dict(zip(order, map(int, fields))))
     except ValueError:
         return None
     if not _FIRST_DAY <= day < _END_DAY:
         return None
-    days = cipher.permute((day - _FIRST_DAY).days, (_END_DAY - _FIRST_DAY).days, "date")
-    return (_FIRST_DAY + timedelta(days)).strftime(separator.join(f"%{field}" for field in order))
+    other = following(day)
+    while looks(other) != looks(day):
+        other = following(other)
+    return separator.join(f"{getattr(other, name):0{len(old)}}" for name, old in zip(order, fields))
 
 
 def _ipv4(value: str, cipher: Feistel) -> str | None:
@@ -222,7 +256,10 @@ def _ipv4(value: str, cipher: Feistel) -> str | None:
 
 def _phone(value: str, cipher: Feistel) -> str | None:
     digits = _symbols(value)
-    if not 8 <= len(digits) <= 15:
+    most = _PHONE_DIGITS.get(digits[:1]) or _PHONE_DIGITS.get(digits[:2], 15)
+    # A short group after a long one that has completed a number is some other figure.
+    has_stray_end = len(digits) > 11 and re.search(r"\d{4} \d\d?$", value)
+    if not 8 <= len(digits) <= most or has_stray_end:
         return None
     # Country codes 1 and 7 have one digit, and all others three at most.
     n_kept = 0 if value[0] != "+" else 1 if digits[0] in "17" else 3
@@ -232,11 +269,12 @@ def _phone(value: str, cipher: Feistel) -> str | None:
 class _Kind(NamedTuple):
     pattern: str
     replace: Callable[[str, Feistel], str | None]
+    continued_by: str = "-./"
 
 
 def _number(pattern: str) -> str:
-    """Match a number only where it is not part of a longer number or of a word."""
-    return rf"(?a:(?<!\d[-./])(?:{pattern})(?![0-9A-Za-z]|[-./]\d))"
+    """Match a number only where it is not the beginning of a longer number or of a word."""
+    return rf"(?a:(?:{pattern})(?![0-9A-Za-z]))"
 
 
 _KINDS = {
@@ -244,17 +282,19 @@ _KINDS = {
     "iban": _Kind(
         _number(r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: \d{1,3})?)"), _iban
     ),
-    "card": _Kind(_number(r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}"), _card),
+    "card": _Kind(
+        _number(r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}"), _card, continued_by=""
+    ),
     "ssn": _Kind(_number(r"\d{3}-\d\d-\d{4}"), _ssn),
     "date": _Kind(
-        _number(r"\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4}|\d{4}-\d\d-\d\d")
+        _number(r"\d\d?\.\d\d?\.\d{4}|\d\d?/\d\d?/\d{4}|\d{4}-\d\d-\d\d")
         + r"|(?a:\d{4}-\d\d-\d\d(?=T\d\d))",
         _date,
     ),
     "ipv4": _Kind(r"(?a:(?<!\d\.)\d{1,3}(?:\.\d{1,3}){3}(?![0-9A-Za-z]|\.\d))", _ipv4),
     "phone": _Kind(
         _number(
-            r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}"
+            r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}|\d{3} \d{3} \d{4}"
             r"|\+1(?:[ .-]?\d){10}|\+[2-9](?:[ .-]?\(?\d\)?){6,13}\d"
         ),
         _phone,

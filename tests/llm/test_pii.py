@@ -22,9 +22,9 @@ VALID = {
     "iban": ["DE89370400440532013000", "GB82 WEST 1234 5698 7654 32"],
     "card": ["4111111111111111", "4111-1111-1111-1111", "3782 822463 10005"],
     "ssn": ["078-05-1120"],
-    "date": ["1984-02-29", "29.02.1984", "02/29/1984"],
+    "date": ["1984-02-29", "29.02.1984", "02/29/1984", "29/02/1984", "2/9/1984"],
     "ipv4": ["192.0.2.17"],
-    "phone": ["+1 (202) 555-0143", "202-555-0143", "+44 20 7946 0958"],
+    "phone": ["+1 (202) 555-0143", "202-555-0143", "+44 20 7946 0958", "202 555 0143"],
 }
 
 INVALID = [
@@ -84,7 +84,7 @@ def test_what_fails_validation_stays(text):
 
 
 def test_a_value_stays_linked_however_it_is_written():
-    (plain, grouped, _), (full, local, _), (iso, dotted, _) = (
+    (plain, grouped, _), (full, local, *_), (iso, dotted, *_) = (
         [hide(value)[0] for value in VALID[kind]] for kind in ("card", "phone", "date")
     )
     assert plain == digits(grouped) and digits(full) == "1" + digits(local)
@@ -92,6 +92,35 @@ def test_a_value_stays_linked_however_it_is_written():
     assert hide("JO.7@EXAMPLE.COM")[0].lower() == hide("jo.7@example.com")[0]
 
 
+@pytest.mark.parametrize(
+    "template, values",
+    [
+        ("{}/12/27", ["4111111111111111"]),
+        ("no. 7-{}-12-27", ["4111-1111-1111-1111"]),
+        ("{}/{}", ["078-05-1120", "078-05-1121"]),
+        ("{}/{}", ["202-555-0143", "202-555-0144"]),
+        ("{}-{}", ["01.02.1984", "03.04.1985"]),
+        ("{}-{}", ["1984-02-01", "1985-04-03"]),
+        ("{} 100 EUR", ["BE68 5390 0754 7034"]),
+        ("{} 24 hours", ["+44 20 7946 0958"]),
+        ("{} 365 days, or {} 24 hours", ["+44 20 7946 0958", "+49 30 1234567"]),
+    ],
+)
+def test_a_value_beside_other_digits_gets_the_pseudonym_that_it_has_alone(template, values):
+    text, spans = hide(template.format(*values))
+    assert text == template.format(*(hide(value)[0] for value in values))
+    assert len(spans) == len(values) and reveal(text)[0] == template.format(*values)
+
+
+@given(
+    st.sampled_from([value for kind in ("card", "iban") for value in VALID[kind]]),
+    st.from_regex(r"([0-9]{1,3}[ /,;:-]){0,3}", fullmatch=True),
+    st.from_regex(r"([ /,;:-][0-9]{1,3}){0,3}", fullmatch=True),
+)
+def test_no_account_number_stays_among_other_figures(value, before, after):
+    assert value not in hide(before + value + after)[0]
+
+
 @settings(max_examples=300, deadline=None)
 @given(
     st.lists(st.sampled_from([*(v for values in VALID.values() for v in values), *INVALID, "é"])),
