@@ -109,8 +109,8 @@ def bin_edges(rows: DataFrame, features: Sequence[str]) -> dict[str, list[float]
     """Per feature, the upper edges of all but the last of up to ``N_BINS`` about equal bins.
 
     Values are counted exactly in cells a few tenths of a percent wide. The number of cells is
-    bounded by the range of a double, and unlike a quantile sketch they ignore row order. An edge lies
-    midway between two values, so rounding moves no row across it. Missing values play no part.
+    bounded by the range of a double, and unlike a quantile sketch they ignore row order. An edge
+    lies midway between two values, so rounding moves no row across it. Missing values play no part.
     """
     values = rows.select(
         F.posexplode(F.array(*(F.col(name).cast("double") for name in features))).alias("f", "x")
@@ -127,7 +127,8 @@ def bin_edges(rows: DataFrame, features: Sequence[str]) -> dict[str, list[float]
     for place, feature_cells in cells.sort_values("top").groupby("f"):
         ranks, lasts = feature_cells["n"].cumsum().to_numpy(), np.arange(len(feature_cells))
         if len(lasts) > N_BINS:
-            lasts = np.unique(np.searchsorted(ranks, ranks[-1] * np.arange(1, N_BINS + 1) // N_BINS))
+            quantile_ranks = ranks[-1] * np.arange(1, N_BINS + 1) // N_BINS
+            lasts = np.unique(np.searchsorted(ranks, quantile_ranks))
         below, above = feature_cells["top"], feature_cells["bottom"].shift(-1)
         midway = below / 2 + above / 2
         edges[features[place]] = midway.where(midway < above, below).iloc[lasts[:-1]].tolist()

@@ -1,7 +1,7 @@
 """How much each feature raises or lowers a prediction of boosted trees.
 
-A node's *expectation* is its tree's mean output over the training rows that reach it. Each step of a
-row's path changes the expectation, and the change is credited to the feature that the step splits
+A node's *expectation* is its tree's mean output over the training rows that reach it. Each step of
+a row's path changes the expectation, and the change is credited to the feature that the step splits
 on. The credits of all trees add up to the row's output less the mean output over the training rows.
 """
 
@@ -26,7 +26,7 @@ def base_value(model: TreeEnsemble) -> float:
 
 
 def contributions(model: TreeEnsemble, inputs: Sequence[Column] | None = None) -> Column:
-    """An array of each feature's credit, in the model's order. A row needs only its leaves for it."""
+    """An array of each feature's credit, in the model's order. It follows from the row's leaves."""
     credits = [_leaf_credits(tree, len(model.features)) for tree in model.trees]
 
     @F.arrow_udf("array<double>")
@@ -42,7 +42,8 @@ def contributions(model: TreeEnsemble, inputs: Sequence[Column] | None = None) -
 def strongest_feature(credits: Column, features: Sequence[str]) -> Column:
     """The name of the feature with the greatest absolute credit; ties go to the earlier."""
     sizes = F.transform(credits, F.abs)
-    return F.element_at(F.lit(list(features)), F.array_position(sizes, F.array_max(sizes)).cast("int"))
+    place = F.array_position(sizes, F.array_max(sizes)).cast("int")
+    return F.element_at(F.lit(list(features)), place)
 
 
 def _expectations(tree: Tree) -> list[np.ndarray]:

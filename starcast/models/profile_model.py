@@ -43,7 +43,8 @@ class ProfileModel:
         cls, rows: DataFrame, fill_values: FillValues, params: BoostingParams
     ) -> "ProfileModel":
         """Fit to rows that already have the features which the fill values name."""
-        return cls(fit_trees(fill_missing(rows, fill_values), list(fill_values), params), fill_values)
+        trees = fit_trees(fill_missing(rows, fill_values), list(fill_values), params)
+        return cls(trees, fill_values)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "ProfileModel":
@@ -54,7 +55,8 @@ class ProfileModel:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the trees, the feature order and the fill values as one Parquet row."""
-        fill_values = F.lit([self.fill_values[name] for name in self.features]).cast("array<double>")
+        in_order = [self.fill_values[name] for name in self.features]
+        fill_values = F.lit(in_order).cast("array<double>")
         write_table(self.trees.to_table(spark).withColumn("fill_values", fill_values), path)
 
     @property

@@ -17,7 +17,7 @@ _GRID_CELLS = 2**15
 
 
 def start_model(params: BoostingParams, n_bins: Sequence[int], mean_label: float) -> GrowingModel:
-    """A model without trees that grows as its settings say. ``n_bins`` are those of each feature."""
+    """A model without trees that grows as its settings say. ``n_bins`` go by feature."""
     if params.trees_per_grid:
         return GridModel(params, n_bins, mean_label)
     return (GrowingModel if params.overlap else SubtractingModel)(params, len(n_bins), mean_label)
@@ -77,9 +77,9 @@ class GridModel(GrowingModel):
 
     Each pass draws some features and a few thresholds of each, and sums the rows and residuals in
     every cell of the grid that these span. A tree that splits only at those thresholds is constant
-    on each cell, so the sums say all that the rows would: it is grown from them alone, its values are
-    taken off them, and the next tree starts from exact residuals. Only the choice of thresholds is
-    narrowed, at random and anew for each pass (as by Geurts, Ernst and Wehenkel, 2006). Missing
+    on each cell, so the sums say all that the rows would: it is grown from them alone, its values
+    are taken off them, and the next tree starts from exact residuals. Only the choice of thresholds
+    is narrowed, at random and anew for each pass (as by Geurts, Ernst and Wehenkel, 2006). Missing
     values always go left.
     """
 

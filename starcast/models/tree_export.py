@@ -36,10 +36,13 @@ _NODES = pa.schema(
 )
 
 
-def export_model(spark: SparkSession, model: ProfileModel, params: BoostingParams, path: str) -> None:
+def export_model(
+    spark: SparkSession, model: ProfileModel, params: BoostingParams, path: str
+) -> None:
     """Write the tables ``nodes`` and ``fill_values`` below an unused path."""
     node_table(spark, model.trees, params).write.parquet(f"{path}/nodes")
-    fill_values = {"feature": list(model.fill_values), "fill_value": list(model.fill_values.values())}
+    features, values = zip(*model.fill_values.items())
+    fill_values = {"feature": features, "fill_value": values}
     spark.createDataFrame(pa.table(fill_values)).coalesce(1).write.parquet(f"{path}/fill_values")
 
 
@@ -62,7 +65,7 @@ def node_table(spark: SparkSession, model: TreeEnsemble, params: BoostingParams)
 
 
 def exported_output(spark: SparkSession, path: str) -> Column:
-    """The unclamped prediction from the feature columns, by the exported tables and nothing else."""
+    """The unclamped prediction from the feature columns, by the exported tables alone."""
     fill_values = dict(spark.read.parquet(f"{path}/fill_values").collect())
     nodes = spark.read.parquet(f"{path}/nodes").toArrow().to_pandas()
     base = nodes.base_score[0]

@@ -191,7 +191,7 @@ class GrowingModel:
         tree.leaf_rows = children[0].astype(np.int64).tolist()
 
     def _best_splits(self, counts: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Per node, the feature, threshold and side for missing values that gain most, and the gain.
+        """Per node, the best feature, threshold and side for missing values, and their gain.
 
         The axes are node, feature and slot. Every threshold is tried with the missing values on
         either side, and they go left unless right is better (Chen and Guestrin, 2016).

@@ -85,7 +85,7 @@ class RatingMatrix:
     def load(
         cls, spark: SparkSession, path: str, wanted: Mapping[str, WantedBuckets | None]
     ) -> "RatingMatrix":
-        """Read what ``save`` wrote, but only the buckets that are ``wanted`` for each kind of id."""
+        """Read what ``save`` wrote, but only the ``wanted`` buckets of each kind of id."""
         tables = {
             name: read_bucketed(spark, f"{path}/{name}", wanted.get(key))
             for name, key in _BUCKETED_BY.items()

@@ -35,7 +35,7 @@ def link_sums(matrix: RatingMatrix, links: DataFrame) -> DataFrame:
 
 
 def common_ratings(matrix: RatingMatrix, links: DataFrame) -> DataFrame:
-    """Each of the given links once per common rater, with the scores ``x`` and ``y`` of its ends."""
+    """Each of the given links once per common rater, with its ends' scores ``x`` and ``y``."""
     links = _oriented(matrix, links)
     probes, bitmaps = _both_ends(matrix, links)
 
@@ -67,7 +67,7 @@ def common_ratings(matrix: RatingMatrix, links: DataFrame) -> DataFrame:
 def _oriented(matrix: RatingMatrix, links: DataFrame) -> DataFrame:
     """The links between rated businesses, by their ``small`` and ``large`` end.
 
-    ``n_shards`` are those of the large end, and the small one's raters fall into ``n_probes`` at most.
+    The large end has ``n_shards``, and the small one's raters fall into ``n_probes`` at most.
     """
     sizes = matrix.businesses.select(BUSINESS, "n_raters")
     sized = look_up(links.select(LINK), *((end, sizes.toDF(end, f"n_{end}")) for end in LINK))
@@ -86,7 +86,7 @@ def _oriented(matrix: RatingMatrix, links: DataFrame) -> DataFrame:
 
 
 def _both_ends(matrix: RatingMatrix, links: DataFrame) -> list[DataFrame]:
-    """The small ends as lists of raters, cut in each way that a link needs, and the large as bitmaps."""
+    """The small ends as lists of raters, cut as their links need, and the large ends as bitmaps."""
     roles = (
         F.struct(F.col(end).alias(BUSINESS), "n_shards", F.lit(end == "large").alias("is_large"))
         for end in ("small", "large")

@@ -1,8 +1,8 @@
 """Keeping similarities current by signed changes to the six sums behind each weight.
 
-A changed rating withdraws its old products from every link to another business of its user, and adds
-its new ones. Only the histories of the users whose ratings changed are read for that. The sums are
-whole numbers, so any number of refreshes gives exactly what a rebuild would.
+A changed rating withdraws its old products from every link to another business of its user, and
+adds its new ones. Only the histories of the users whose ratings changed are read for that. The sums
+are whole numbers, so any number of refreshes gives exactly what a rebuild would.
 
 Keeping the sums of all links would mean a row for every two businesses of any history. They are
 therefore *complete* only for links that began with some support. Any other link keeps count of the
@@ -56,7 +56,8 @@ class StoredSimilarity:
         known = self.similarity.version()
         if known != target:
             sums = self.sums.read() if known is None else self.sums.changes_since(known)
-            self.similarity.write(corated_weights(sums.where(F.col("support") >= MIN_SUPPORT)), target)
+            supported = sums.where(F.col("support") >= MIN_SUPPORT)
+            self.similarity.write(corated_weights(supported), target)
 
     def beside_first_weights(self) -> DataFrame:
         """The current links with the ``old_support`` and ``old_weight`` of version 0."""

@@ -69,7 +69,7 @@ def scoring_feature_table(spark: SparkSession, data: Data) -> DataFrame:
 def stored_feature_lookup(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Store the profile features by bucket, and look up those of each request, gaps left open.
 
-    Later runs on the same profiles find the store ``features``, and read only the buckets they need.
+    Later runs on the same profiles find the store ``features``, and read only some of its buckets.
     """
     inputs, folder = Inputs(spark, data), output or scratch_path(spark, "feature-store")
     source = inputs.fingerprint("businesses", "user_profiles", "checkins")

@@ -147,7 +147,7 @@ def recode_ratings(spark: SparkSession, data: Data, output: str | None = None) -
     """Store the ratings under integer ids, and return them with the text ids restored.
 
     Writes the tables ``dictionary`` and ``ratings``; the result is read from those alone. A rerun
-    writes only those that the folder still lacks, and a run on other ratings or requests is refused.
+    writes only those that the folder still lacks, and a run on other input is refused.
     """
     inputs = Inputs(spark, data)
     folder = output or scratch_path(spark, "recoded")

@@ -2,7 +2,8 @@
 
 A table has as many buckets as its size calls for, always a power of two. Their number stands in the
 name of the partition column, as in ``bucket_of_64=17``, so the folder describes itself and needs no
-metastore. A table that fits one bucket is plain Parquet. Within a bucket rows are sorted by the key.
+metastore. A table that fits one bucket is plain Parquet. Within a bucket rows are sorted by the
+key.
 """
 
 import math

@@ -98,7 +98,7 @@ def test_ten_requests_read_only_their_buckets(spark, medium_data, configure, tmp
     assert_same_rows(*(both.attach(requests, FINAL_FEATURES) for both in (stored, profiles)))
 
 
-def test_ten_updates_read_only_the_histories_of_their_users(spark, medium_data, configure, tmp_path):
+def test_ten_updates_read_only_their_users_histories(spark, medium_data, configure, tmp_path):
     configure({settings.ROWS_PER_BUCKET: 1000})
     ratings = Inputs(spark, medium_data).ratings
     table = updates.open_rating_table(spark, f"{tmp_path}/ratings", ratings)

@@ -131,7 +131,7 @@ def test_bitmaps_give_the_common_raters_of_just_the_wanted_links(spark, as_if_hu
     matrix = RatingMatrix.of(spark.createDataFrame(rows, RATINGS))
     assert_same_rows(
         rater_bitmaps.common_ratings(matrix, wanted),
-        [(a, b, scores[a][u], scores[b][u]) for a, b in links for u in scores[a].keys() & scores[b]],
+        [(a, b, x, scores[b][u]) for a, b in links for u, x in scores[a].items() if u in scores[b]],
     )
 
 
@@ -139,5 +139,6 @@ def test_twelve_giant_histories_cost_only_the_requested_links(spark, n_matches):
     """Pairing these histories would take 240 billion rows."""
     ratings = rating_everything(spark, 12, 200_000)
     requested = RequestedPairs(ratings.where("line_no < 2"), RatingMatrix.of(ratings))
-    assert_same_rows(support_report(requested), [(user, "0", 200_000, 12, 0, True) for user in "01"])
+    expected = [(user, "0", 200_000, 12, 0, True) for user in "01"]
+    assert_same_rows(support_report(requested), expected)
     assert n_matches == []

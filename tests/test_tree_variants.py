@@ -27,7 +27,7 @@ N_ROWS = 4000
 
 @pytest.fixture(scope="module")
 def gappy():
-    """Binned rows and labels. A gap acts as a high value in one feature and a low one in another."""
+    """Binned rows and labels. A gap acts as high in one feature and as low in another."""
     rng = np.random.default_rng(0)
     bins = rng.integers(0, N_BINS, (5, N_ROWS)).astype(np.int8)
     bins[:3][rng.random((3, N_ROWS)) < 0.2] = MISSING_BIN
@@ -198,18 +198,22 @@ def test_explanations_equal_a_walk_down_each_path(spark, medium_data, tmp_path):
     assert rows.top_feature.tolist() == np.take(FINAL_FEATURES, abs(credits).argmax(1)).tolist()
 
     model = ProfileModel.load(spark, f"{tmp_path}/model").trees
-    tables = [by_line(run_sql(f"{side}_feature_table", medium_data)) for side in ("training", "scoring")]
+    sides = (run_sql(f"{side}_feature_table", medium_data) for side in ("training", "scoring"))
+    tables = list(map(by_line, sides))
     for name in ("business_stars", "user_average_stars"):
         assert np.corrcoef(tables[1][name], credits[:, FINAL_FEATURES.index(name)])[0, 1] > 0.8
 
-    training, scoring = (to_bins([pa.array(t[n]) for n in FINAL_FEATURES], model.edges) for t in tables)
+    training, scoring = (
+        to_bins([pa.array(table[name]) for name in FINAL_FEATURES], model.edges) for table in tables
+    )
     routed, expected = BinnedRows(training), np.zeros((3, len(FINAL_FEATURES)))
     for tree in model.trees:
         outputs = tree.values(tree.leaves(routed))
         for own_bins, own_credits in zip(scoring.T, expected):
             place, members = 0, np.arange(len(outputs))
             for width in (1, 2, 4, 8, 16):
-                feature, threshold = (v[width - 1 + place] for v in (tree.features, tree.thresholds))
+                node = width - 1 + place
+                feature, threshold = tree.features[node], tree.thresholds[node]
                 is_right, before = own_bins[feature] > threshold, outputs[members].mean()
                 members = members[(training[feature, members] > threshold) == is_right]
                 own_credits[feature] += outputs[members].mean() - before

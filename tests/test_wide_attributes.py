@@ -22,7 +22,8 @@ def folder_of(tmp_path, *attributes):
 @pytest.mark.parametrize("tables", ["odd_data", "small_data"])
 def test_cells_equal_a_plain_pivot_of_the_flat_rows(spark, request, tables):
     data, values = request.getfixturevalue(tables), {}
-    for business, attribute, value in sorted(features.business_attributes_flat(spark, data).collect()):
+    flat = features.business_attributes_flat(spark, data).collect()
+    for business, attribute, value in sorted(flat):
         values[business, attribute] = {"True": "1", "False": "0"}.get(value, value)
     defaults = {"BikeParking": "0", "BusinessAcceptsCreditCards": "0"}
     expected = [
