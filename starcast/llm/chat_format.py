@@ -141,7 +141,7 @@ def _unescaped(body: Column) -> Column:
 
 
 def _opens_window(start: Column, end: Column, low: Column, budget: int, history: int) -> Column:
-    """Whether a turn no longer fits the window that opened at ``low``. All three are prefix sums."""
+    """Whether a turn no longer fits the window that opened at ``low``. All are prefix sums."""
     system = F.col("system")
     return (F.least(low, system + history) + end - low > budget) & (start > system)
 
@@ -185,7 +185,7 @@ def _in_sections(turns: DataFrame, size: int, budget: int, history: int) -> Data
 
 
 def _borders(cut: DataFrame, systems: DataFrame, size: int, budget: int, history: int) -> DataFrame:
-    """Per section, the window that is ``open`` at its start, and the ``border`` of its first own one.
+    """Per section, the window that is ``open`` at its start, and the ``border`` of its first own.
 
     Every section is walked from each window that could be open at its start, where 0 stands for any
     that is already full. These walks are then chained, in steps that double in length.
@@ -206,14 +206,15 @@ def _borders(cut: DataFrame, systems: DataFrame, size: int, budget: int, history
 
     def step(so_far: Column, turn: Column) -> Column:
         opens = _opens_window(turn["start"], turn["end"], so_far["low"], budget, history)
-        opened = F.named_struct(
-            F.lit("low"), turn["start"], F.lit("border"), F.coalesce(so_far["border"], turn["start"])
-        )
+        border = F.coalesce(so_far["border"], turn["start"])
+        opened = F.struct(turn["start"].alias("low"), border.alias("border"))
         return F.when(opens, opened).otherwise(so_far)
 
     start = F.struct(F.col("open").alias("low"), F.when(section == 0, zero).alias("border"))
-    walks = sections.withColumn("open", states).withColumn("walk", F.aggregate("turns", start, step))
-    walks = materialize(walks.select(*_STATE, "walk.*", F.isnull("tail").alias("is_first")), "walks")
+    walk = F.aggregate("turns", start, step).alias("walk")
+    walks = sections.withColumn("open", states).select(*_STATE, walk, "tail")
+    walks = walks.select(*_STATE, "walk.*", F.isnull("tail").alias("is_first"))
+    walks = materialize(walks, "walks")
 
     still_open = F.when(F.col("low") >= last_budget, F.col("low")).otherwise(zero)
     following = F.struct("conv_id", (section + 1).alias("section"), still_open.alias("open"))

@@ -43,7 +43,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10)
     ``benchmark`` has ``item_id`` and ``text``. ``spans`` lists the maximal runs of words that lie
     inside an occurrence of a window, as ``start`` (from 0) and ``length``. ``item_ids`` are those
     of the windows that occur, as sorted strings. A null id is reported as such, and rows that are
-    equal in id and text give one row.
+    equal in id and text give one row. A null or empty text has no words, a very long one is scanned
+    in full, and an empty table gives no rows.
     """
     return _findings(_scan(docs, benchmark, window)).select(
         plain_id(F.col("row.id")).alias(ID), "n_words", "spans", "item_ids"

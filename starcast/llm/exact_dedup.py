@@ -52,7 +52,8 @@ def find_exact_duplicates(
     over the texts and relies on SHA-256, the length and the second hash alone.
 
     A null text is empty. A null id ranks last. Repeated rows each count and each get a row, and
-    exactly one row of every group is kept, even if several have its smallest id.
+    exactly one row of every group is kept, even if several have its smallest id. A very long text
+    counts in full, and an empty table gives no rows.
     """
     return _grouped(docs, fan_in, compare_texts).select(
         plain_id(F.col("row.id")).alias(ID),

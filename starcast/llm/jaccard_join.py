@@ -60,7 +60,8 @@ def find_near_duplicates(
     ``component_id`` is the smallest id that links lead to.
 
     A null, empty or blank text has no shingles and links with nothing. A null id ranks last. Rows
-    that share an id are separate documents, and repeated rows each get a row.
+    that share an id are separate documents, and repeated rows each get a row. A very long text
+    counts in full, and an empty table gives no rows.
     """
     index = _indexed(docs, shingle_words, min_percent, n_fragments)
     return (

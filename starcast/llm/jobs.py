@@ -14,7 +14,7 @@ from starcast.llm.language_id import LanguageIdentifier
 from starcast.llm.line_dedup import remove_boilerplate
 from starcast.llm.lsh_forest import Forest
 from starcast.llm.minhash_dedup import find_minhash_duplicates
-from starcast.llm.packing import pack_best_fit
+from starcast.llm.packing import assemble_sequences, pack_best_fit
 from starcast.llm.periodic_runs import audit_runs, collapse_runs
 from starcast.llm.pii import corpus_key, pseudonymize
 from starcast.llm.token_alignment import align_tokens, score_links
@@ -145,6 +145,13 @@ def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataF
     return pack_best_fit(pieces, SEQUENCE_TOKENS)
 
 
+def packed_sequences(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The training sequences themselves, with their token ids; see ``assemble_sequences``."""
+    tokenizer_file = tokenizer_path(TOKENIZER_FILE, tokenizer_dir)
+    pieces = token_pieces(docs, tokenizer_file, SEQUENCE_TOKENS, END_ID)
+    return assemble_sequences(pack_best_fit(pieces, SEQUENCE_TOKENS))
+
+
 def tokenizer_path(name: str, tokenizer_dir: str | None = None) -> str:
     """A tokenizer's file in a folder, by default the environment variable ``TOKENIZER_DIR``."""
     return str(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], name))

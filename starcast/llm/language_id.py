@@ -83,7 +83,9 @@ class ByteNetwork:
             kept = np.minimum(lengths[cut], random.integers(4, params.window, _SHORT_CUTS))
             shifts = random.integers(lengths[cut] - kept + 1)
             windows = self._windows(
-                data, np.append(starts[whole], starts[cut] + shifts), np.append(lengths[whole], kept)
+                data,
+                np.append(starts[whole], starts[cut] + shifts),
+                np.append(lengths[whole], kept),
             )
             optimiser.descend(self.gradients(windows, labels[owners[np.append(whole, cut)]]))
 
@@ -181,7 +183,8 @@ class LanguageIdentifier:
             ByteNetwork(params, weights).train(shard[TEXT].combine_chunks(), labels)
 
         untrained = ByteNetwork.untrained(params, len(languages)).weights
-        return cls(tuple(languages), ByteNetwork(params, train_in_shards(examples, untrained, train)))
+        weights = train_in_shards(examples, untrained, train)
+        return cls(tuple(languages), ByteNetwork(params, weights))
 
     def predict(self, docs: DataFrame) -> DataFrame:
         """Add ``lang_pred`` and its probability ``score`` to every row, from its whole text alone.

@@ -52,7 +52,8 @@ def train_in_shards(
     """
     n_bytes = examples.agg(F.zeroifnull(F.sum(F.octet_length(TEXT)))).first()[0]
     n_shards = max(1, math.ceil(n_bytes / SHARD_BYTES))
-    sharded = examples.withColumn("shard", F.pmod(F.xxhash64(ID, TEXT), F.lit(n_shards)).cast("int"))
+    shard = F.pmod(F.xxhash64(ID, TEXT), F.lit(n_shards)).cast("int")
+    sharded = examples.withColumn("shard", shard)
 
     def trained(start: Weights, shards: range) -> list[Weights]:
         def train_shard(batches: Batches) -> Batches:
@@ -100,7 +101,7 @@ class Adam:
     def descend(
         self, gradients: Mapping[str, np.ndarray], shrink: Mapping[str, float] | None = None
     ) -> None:
-        """Take a step. ``shrink`` names L1 penalties, which pull weights to zero but not past it."""
+        """Take a step. ``shrink`` names L1 penalties, which pull weights as far as zero."""
         rate = self._rate * (1 - self._step / self._n_steps)
         self._step += 1
         rate *= (1 - 0.99**self._step) ** 0.5 / (1 - 0.9**self._step)

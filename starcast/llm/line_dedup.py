@@ -30,7 +30,8 @@ def remove_boilerplate(
 
     Blank lines always stay. A null text stays null and, like an empty one, has no lines; a text
     of nothing but boilerplate becomes empty. A null site counts for no line, but its texts are
-    cleaned too. Ids play no part, and repeated rows are all returned.
+    cleaned too. Ids play no part, and repeated rows are all returned. A very long text is cleaned
+    in full, and an empty table stays empty.
     """
     lines = materialize(_occurrences(docs, site), "lines")
     boilerplate = _widespread(lines, min_sites, sketch_bits)

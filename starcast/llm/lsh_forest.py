@@ -2,13 +2,13 @@
 
 A tree is the sorted order of all signatures, each read from the tree's own starting digit. The more
 two sets resemble each other, the longer the prefix that they tend to share, so a set's candidates
-are its neighbours in these orders. A *region* is a stretch of an order that shares the prefix of the
-least depth. Where a region is crowded, the depth grows until no more than a leaf's worth of sets
-share the prefix. The candidates are therefore linear in the number of sets, however alike those are.
+are its neighbours in these orders. A *region* is a stretch of an order that shares the prefix of
+the least depth. Where a region is crowded, the depth grows until no more than a leaf's worth of
+sets share the prefix. The candidates are therefore linear in the number of sets, however alike
+those are.
 """
 
 import itertools
-import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starcast.llm.text_arrays import Batches, mix, offsets_of, utf8_bytes
+from starcast.llm.text_arrays import mix, offsets_of, utf8_bytes
 
 _DIGIT = np.dtype("<u2")
 

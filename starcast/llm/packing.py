@@ -30,7 +30,7 @@ def pack_best_fit(pieces: DataFrame, capacity: int) -> DataFrame:
 
     ``pieces`` needs a ``length`` from 1 to ``capacity``; any other, or null, is refused. All
     columns are carried along, and repeated rows are separate pieces. Of equal lengths, the piece
-    that was read first goes first. Sequences are numbered from 0.
+    that was read first goes first. Sequences are numbered from 0. An empty table stays empty.
     """
     numbered = pieces.select(F.monotonically_increasing_id(), F.struct("*"))
     numbered = materialize(numbered.toDF("id", "all"), "pieces")

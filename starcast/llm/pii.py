@@ -138,7 +138,8 @@ class Rewriter:
                 marks = "." if value.isdigit() else set(value) & set(_KINDS[kind].continued_by)
                 before, after = text[max(0, start - 2) : start][::-1], text[end : end + 2]
                 joins = [side[1:].isdigit() and side[0] in marks for side in (before, after)]
-                if (follows_value or not joins[0]) and (not joins[1] or pattern.match(text, end + 1)):
+                ends_here = not joins[1] or pattern.match(text, end + 1)
+                if ends_here and (follows_value or not joins[0]):
                     yield kind, value
                 found = pattern.match(text, start, max(start, text.rfind(" ", start, end)))
 
@@ -222,7 +223,7 @@ def _ssn(value: str, cipher: Feistel) -> str | None:
 
 def _date(value: str, cipher: Feistel) -> str | None:
     def looks(day: date) -> tuple[bool, ...]:
-        """What decides how a date is written and read: its widths, and if its day may be a month."""
+        """What decides how a date is written: its widths, and if its day may be a month."""
         return day.month < 10, day.day < 10, day.day <= 12
 
     def following(day: date) -> date:
@@ -283,7 +284,9 @@ _KINDS = {
         _number(r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: \d{1,3})?)"), _iban
     ),
     "card": _Kind(
-        _number(r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}"), _card, continued_by=""
+        _number(r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}"),
+        _card,
+        continued_by="",
     ),
     "ssn": _Kind(_number(r"\d{3}-\d\d-\d{4}"), _ssn),
     "date": _Kind(

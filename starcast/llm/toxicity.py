@@ -120,10 +120,11 @@ class SubwordNetwork:
         """All subwords of each text."""
         spellings, words, n_words = split_words(texts)
         hashes, sizes = subword_hashes(spellings, self.params.gram_sizes)
-        subwords = (hashes.view(np.uint64) >> np.uint64(64 - self.params.hash_bits)).astype(np.int32)
-        owners, spellers = (np.repeat(np.arange(len(n), dtype=np.int32), n) for n in (n_words, sizes))
+        subwords = hashes.view(np.uint64) >> np.uint64(64 - self.params.hash_bits)
+        owners, spellers = (np.arange(len(n), dtype=np.int32).repeat(n) for n in (n_words, sizes))
         totals = np.bincount(owners, sizes[words], len(texts)) + self.params.padding
-        return Bags(_GAIN / np.maximum(totals, 1), owners, words, len(spellings), spellers, subwords)
+        shares = _GAIN / np.maximum(totals, 1)
+        return Bags(shares, owners, words, len(spellings), spellers, subwords.astype(np.int32))
 
     def logits(self, bags: Bags, shown: np.ndarray | float = 1.0) -> np.ndarray:
         """Class scores of texts, with each embedding scaled by ``shown``."""
@@ -133,7 +134,11 @@ class SubwordNetwork:
         return np.outer(margins, [0, 1]) + self.weights["output_bias"]
 
     def gradients(
-        self, bags: Bags, labels: np.ndarray, importance: np.ndarray, shown: np.ndarray | float = 1.0
+        self,
+        bags: Bags,
+        labels: np.ndarray,
+        importance: np.ndarray,
+        shown: np.ndarray | float = 1.0,
     ) -> Weights:
         """The gradient by both layers of the mean cross-entropy, weighted by ``importance``."""
         embedding = self.weights["embedding"]

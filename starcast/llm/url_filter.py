@@ -90,7 +90,8 @@ def judge_urls(
 
     A null URL, or one without ``://``, has an empty host and path and fits no rule. Rows are judged
     one by one without a shuffle, so ids and repeats play no part. Rules and terms travel with
-    each task, and must fit in its memory.
+    each task, and must fit in its memory. A very long URL is read in full, and an empty table stays
+    empty.
     """
     vocabulary = vocabulary or Vocabulary()
 

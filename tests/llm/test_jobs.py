@@ -4,7 +4,7 @@ import hashlib
 import random
 import re
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -142,3 +142,20 @@ def test_the_pipeline_packs_most_documents_and_no_copies(spark, small_data, rows
     packed = [row for row in rows if row[0] in {piece.doc_id for piece in pieces}]
     assert 0.6 * len(rows) < len(packed) < len(rows)
     assert all(own == first for own, _, first in brute_force.near_groups(packed, 5, 80))
+
+
+def test_written_sequences_decode_to_the_kept_documents(
+    spark, small_data, rows, tokenizer_file, tmp_path
+):
+    corpus_pipeline.write_sequences(spark, small_data, f"{tmp_path}/sequences")
+    pieces, ids = {}, defaultdict(list)
+    for sequence in spark.read.parquet(f"{tmp_path}/sequences").collect():
+        cuts = [part.offset for part in sequence.documents[1:]]
+        parts = np.split(np.frombuffer(sequence.ids, "<u4"), cuts)
+        pieces |= {(part.doc_id, part.piece): own for part, own in zip(sequence.documents, parts)}
+    for doc_id, piece in sorted(pieces):
+        ids[doc_id] += pieces[doc_id, piece].tolist()
+
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+    assert {(doc_id, tokenizer.decode(own[:-1])) for doc_id, own in ids.items()} < set(rows)
+    assert len(ids) > 0.6 * len(rows) and {own[-1] for own in ids.values()} == {jobs.END_ID}

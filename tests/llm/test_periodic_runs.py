@@ -71,7 +71,8 @@ def test_collapsing_keeps_all_rows_and_the_first_periods(spark, either_plan):
 
 
 def test_other_white_space_stays(spark):
-    rows = [(1, " Go\n\n" + "on and\t" * 4 + "stop. ", "old"), (2, "a  b\n", "old"), (3, None, None)]
+    repeated = " Go\n\n" + "on and\t" * 4 + "stop. "
+    rows = [(1, repeated, "old"), (2, "a  b\n", "old"), (3, None, None)]
     result = collapse_runs(documents(spark, rows, ", runs STRING")).orderBy("doc_id").collect()
     assert [row.text for row in result] == [" Go\n\non and\tstop. ", "a  b\n", None]
     assert [list(map(tuple, row.runs)) for row in result] == [[(1, 8, 2)], [], []]
