@@ -5,12 +5,14 @@ What remains is packed. Each stage reads the Parquet table that the one before i
 all but the last return their input's columns, with every row that they keep unchanged.
 
 Null and empty texts are clean, and are copies of each other, so one of them reaches the end. Null
-ids rank last among copies, repeated rows are copies, and an empty table stays empty.
+ids rank last among copies, repeated rows are copies, and an empty table stays empty. Every stage
+reads very long texts in full, and extra columns pass through the filters whatever their names.
 
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py FOLDER OUTPUT
 """
 
 import argparse
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -59,8 +61,18 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` of a folder that has ``labels`` and a ``benchmark``."""
+    return _through(STAGES, spark, sf_dir)
+
+
+def write_sequences(spark: SparkSession, sf_dir: str, output: str) -> None:
+    """Like ``run``, but write the sequences with their token ids instead of the pieces' places."""
+    with scratch_scope(spark):
+        write_table(jobs.packed_sequences(_through(STAGES[:-1], spark, sf_dir)), output)
+
+
+def _through(stages: Sequence[tuple[str, Callable]], spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = jobs.read(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+    for name, stage in stages:
         path = scratch_path(spark, name)
         with scratch_scope(spark):
             docs = write_table(stage(spark, docs, sf_dir), path)
@@ -70,11 +82,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("folder", help="holds documents, labels and benchmark as Parquet")
-    parser.add_argument("output", help="a new path for the table of packed pieces")
+    parser.add_argument("output", help="a new path for the table of token sequences")
     arguments = parser.parse_args()
-    spark = open_session("starcast corpus pipeline")
-    with scratch_scope(spark):
-        write_table(run(spark, arguments.folder), arguments.output)
+    write_sequences(open_session("starcast corpus pipeline"), arguments.folder, arguments.output)
 
 
 if __name__ == "__main__":
