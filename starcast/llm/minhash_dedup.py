@@ -5,12 +5,13 @@
 3. Candidates are confirmed in turns, the likeliest first. Those whose ends have meanwhile been
    connected are skipped, so a large group of near copies costs about one comparison per member.
 4. A crowded region has proposed only some of its pairs. If it still holds several components, the
-   nodes outside its largest one meet the rest, so the adaptive depth loses no link.
+   nodes outside its largest one meet ever more of the rest, until they have joined it or met them
+   all. The adaptive depth therefore loses no link.
 
-A pair is only confirmed if its sketches agree and both sets have enough shingles that some other
-candidate has too. The latter keeps texts that merely share a passage out of step 4. No link is
-false, and each is missed with a chance of at most ``Forest.max_miss``. Shingles are compared by
-64-bit hashes.
+Whole sets travel only for pairs whose small profiles allow a link: the sketches must agree, both
+sets need enough shingles that some other node has too, and their parity bitmaps must differ in few
+enough bits (Sandes, Teodoro and Melo, 2020). No link is false, and each is missed with a chance of
+at most ``Forest.max_miss``. Shingles are compared by 64-bit hashes.
 """
 
 import itertools
@@ -31,6 +32,7 @@ from starcast.llm.text_arrays import (
     Batches,
     binary_array,
     limit_batch_size,
+    mix,
     offsets_of,
     small_batches,
 )
@@ -38,13 +40,21 @@ from starcast.operators.ranking import top_k
 from starcast.operators.skew import join_keys, many_to_many_key
 from starcast.sources.scratch import materialize
 
-# Each turn lets a component confirm so many times the candidates of the turn before.
-_TURN_GROWTH = 8
+# The candidates that each component confirms in the first turns. The last turn takes all the rest.
+_TURN_QUOTAS = (1, 8, 64)
+
+# An outsider first meets about so many nodes of a region, and then so many times more in each step.
+_FIRST_MEETINGS = 2048
+_MEETING_GROWTH = 16
+
+# A parity bitmap has at least four bits per shingle.
+_SHINGLES_PER_WORD = 16
 
 _SIGNED = (
     "row STRUCT<id: LONG, text_hash: LONG>, size LONG, digest BINARY, "
     "signature BINARY, sketch ARRAY<LONG>"
 )
+_SETS = "node LONG, shingles ARRAY<LONG>, parity ARRAY<LONG>"
 
 
 def find_minhash_duplicates(
@@ -78,6 +88,20 @@ def drop_minhash_duplicates(
     return one_per_group(docs, members.withColumn("kept", F.col("row") == F.col("keeper")))
 
 
+def parity_bitmaps(hashes: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Per set, a power of two of words in which each hash has flipped one bit.
+
+    Two sets differ in at least as many hashes as their bitmaps do in bits. Combining the two halves
+    of a bitmap by exclusive or gives that of the next smaller width.
+    """
+    widths = 2 ** np.ceil(np.log2(np.maximum(sizes / _SHINGLES_PER_WORD, 1))).astype(np.int64)
+    offsets, bits = offsets_of(widths), (mix(hashes) >> np.uint64(24)).astype(np.int64)
+    places = np.repeat(64 * offsets[:-1], sizes) + (bits & np.repeat(64 * widths - 1, sizes))
+    words = np.zeros(offsets[-1], np.int64)
+    np.bitwise_xor.at(words, places >> 6, 1 << (places & 63))
+    return pa.ListArray.from_arrays(offsets, words)
+
+
 def _members(docs: DataFrame, width: int, forest: Forest) -> DataFrame:
     """``(row, size, keeper)`` for every row; a component's first row is its keeper."""
     if width < 1:
@@ -90,7 +114,7 @@ def _members(docs: DataFrame, width: int, forest: Forest) -> DataFrame:
 
     linker = _Linker.of(texts, nodes, entries, width, forest)
     labels = linker.connect(linker.neighbours(entries), linker.no_labels())
-    labels = linker.connect(linker.strangers(entries, labels), labels)
+    labels = linker.close_regions(entries, labels)
 
     members = materialize(_labelled(signed.select("row", "size", "node"), labels), "members")
     groups = members.groupBy("label").agg(F.min("row").alias("keeper"), F.count("*").alias("n"))
@@ -131,7 +155,7 @@ class _Linker:
     Attributes:
         sets: ``(node, shingles)``.
         profiles: ``(node, profile)`` of the nodes that can link at all. A profile has the set's
-            ``size``, its ``sketch`` and ``n_shared``: how many of its shingles other nodes have.
+            ``size``, ``sketch``, ``parity`` and ``n_shared``: the shingles that others have too.
         proposed: The pairs ``(a, b)`` that earlier calls of ``connect`` have settled.
     """
 
@@ -148,13 +172,14 @@ class _Linker:
             for batch in small_batches(batches):
                 hashes, sizes = shingle_sets(batch[TEXT], width)
                 shingles = pa.ListArray.from_arrays(offsets_of(sizes), hashes.view(np.int64))
-                yield pa.record_batch({"node": batch["node"], "shingles": shingles})
+                columns = [batch["node"], shingles, parity_bitmaps(hashes, sizes)]
+                yield pa.record_batch(columns, ["node", "shingles", "parity"])
 
         listed = store(entries.select("node").distinct(), "listed")
         listed = listed.look_up(nodes.select("node", "row", "size", "sketch"), "node", "left_semi")
         listed = store(listed, "listed")
         own_texts = texts.join(listed.side, "row").groupBy("node").agg(F.first(TEXT).alias(TEXT))
-        sets = materialize(own_texts.mapInArrow(shingle, "node LONG, shingles ARRAY<LONG>"), "sets")
+        sets = materialize(own_texts.mapInArrow(shingle, _SETS), "sets")
 
         private = (
             sets.select("node", F.explode("shingles").alias("shingle"))
@@ -165,12 +190,13 @@ class _Linker:
             .agg(F.count("*").alias("n_private"))
         )
         profiles = (
-            listed.rows.join(private, "node", "left")
+            listed.rows.join(sets.select("node", "parity"), "node")
+            .join(private, "node", "left")
             .withColumn("n_shared", F.col("size") - F.zeroifnull("n_private"))
             .where(100 * F.col("n_shared") >= forest.min_percent * F.col("size"))
-            .select("node", F.struct("size", "n_shared", "sketch").alias("profile"))
+            .select("node", F.struct("size", "n_shared", "sketch", "parity").alias("profile"))
         )
-        return cls(forest, sets, store(profiles, "profiles"))
+        return cls(forest, sets.drop("parity"), store(profiles, "profiles"))
 
     def no_labels(self) -> Stored:
         return Stored(self.sets.select("node", F.col("node").alias("label")).limit(0), 0)
@@ -178,15 +204,37 @@ class _Linker:
     def neighbours(self, entries: DataFrame) -> DataFrame:
         """The candidates among the neighbours in the trees."""
         pairs = entries.select("node", F.explode("neighbours").alias("other"))
-        others = Stored(self.profiles.rows.toDF("other", "theirs"), self.profiles.n_rows)
-        pairs = others.look_up(self.profiles.look_up(pairs, "node", "inner"), "other", "inner")
-        return self._candidates(pairs)
-
-    def strangers(self, entries: DataFrame, labels: Stored) -> DataFrame:
-        """The candidates among the nodes that share an open region, but not yet a component."""
-        members = entries.where("is_open").select("region", "node")
-        members = _labelled(self.profiles.look_up(members, "node", "inner"), labels)
-        members = materialize(members, "open-regions")
+        pairs = pairs.distinct().join(self.profiles.rows, "node")
+        return self._candidates(pairs.join(self.profiles.rows.toDF("other", "theirs"), "other"))
+
+    def close_regions(self, entries: DataFrame, labels: Stored) -> Stored:
+        """The labels once the links count that the open regions have not proposed."""
+        members = entries.where("is_open").select("region", "node").join(self.profiles.rows, "node")
+        members = self._mixed(materialize(_labelled(members, labels), "open-regions"))
+        least_total = F.col("profile.size") + F.col("least_size")
+        outsiders = members.where(self._is_enough(F.col("profile.n_shared"), least_total))
+
+        # A node's draw is about its rank in the region, and settles the step in which it is met.
+        draw, n_met = F.pmod(F.xxhash64("node"), F.lit(2**40)) / 2**40 * F.col("n_members"), 0
+        while True:
+            outsiders = _labelled(_labelled(outsiders, labels), labels, "largest", "inside")
+            is_left = (F.col("label") != F.col("inside")) & (F.col("n_members") > n_met)
+            left = store(outsiders.where(is_left), "outsiders")
+            if not left.n_rows:
+                return labels
+
+            outsiders, n_due = left.rows, max(_FIRST_MEETINGS, _MEETING_GROWTH * n_met)
+            others = members.where((draw >= n_met) & (draw < n_due))
+            others = others.select("region", "node", "profile").toDF("region", "other", "theirs")
+            sized = outsiders.withColumn("n_others", F.least("n_members", F.lit(n_due)))
+            meetings = many_to_many_key(sized, "region", "n_others").join(
+                outsiders, _labelled(others, labels, "other", "other_label")
+            )
+            strangers = meetings.where(F.col("label") != F.col("other_label"))
+            labels, n_met = self.connect(self._candidates(strangers), labels), n_due
+
+    def _mixed(self, members: DataFrame) -> DataFrame:
+        """The members of regions with several components, and the label of the ``largest``."""
         mixed = (
             members.groupBy("region", "label")
             .agg(F.count("*").alias("n"), F.min("profile.size").alias("size"))
@@ -197,18 +245,9 @@ class _Linker:
                 F.min("size").alias("least_size"),
             )
             .where(F.col("largest.n") < F.col("n_members"))
+            .withColumn("largest", F.col("largest.label"))
         )
-        least_total = F.col("profile.size") + F.col("least_size")
-        outsiders = (
-            store(mixed, "mixed-regions")
-            .look_up(members, "region", "inner")
-            .where(F.col("label") != F.col("largest.label"))
-            .where(self._is_enough(F.col("profile.n_shared"), least_total))
-        )
-        outsiders = materialize(outsiders.select(*members.columns, "n_members"), "outsiders")
-        others = members.withColumnsRenamed({"node": "other", "profile": "theirs", "label": "kin"})
-        meetings = many_to_many_key(outsiders, "region", "n_members").join(outsiders, others)
-        return self._candidates(meetings.where(F.col("label") != F.col("kin")))
+        return store(mixed, "mixed-regions").look_up(members, "region", "inner")
 
     def connect(self, candidates: DataFrame, labels: Stored) -> Stored:
         """The labels ``(node, label)`` of the components, once all links among candidates count."""
@@ -217,14 +256,14 @@ class _Linker:
         pending = self._apart(candidates, labels)
         self.proposed += (pending.rows.select("a", "b"),)
 
-        quota = 1
-        while pending.n_rows > self.profiles.n_rows:
+        for quota in _TURN_QUOTAS:
+            if pending.n_rows <= self.profiles.n_rows:
+                break
             asking = pending.rows.withColumn("label", F.explode(F.array("label_a", "label_b")))
             best = top_k(asking, ["label"], ["distance", "a", "b"], quota, "rank")
             due = store(best.select("a", "b").distinct(), "due")
             labels = label_components(self._confirmed(due).union(labels.rows))
             pending = self._apart(pending.rows.join(due.side, ["a", "b"], "left_anti"), labels)
-            quota *= _TURN_GROWTH
         if not pending.n_rows:
             return labels
         return label_components(self._confirmed(pending).union(labels.rows))
@@ -232,17 +271,16 @@ class _Linker:
     def _candidates(self, pairs: DataFrame) -> DataFrame:
         """``(a, b, distance)``, once for each pair whose two profiles allow a link."""
         own, theirs = F.col("profile"), F.col("theirs")
-        most_overlap = F.least(own["n_shared"], theirs["n_shared"])
-        return (
-            pairs.where(self._is_enough(most_overlap, own["size"] + theirs["size"]))
-            .select(
-                F.least("node", "other").alias("a"),
-                F.greatest("node", "other").alias("b"),
-                self.forest.distance(own["sketch"], theirs["sketch"]).alias("distance"),
-            )
-            .where(F.col("distance") <= self.forest.max_distance)
-            .distinct()
+        total = own["size"] + theirs["size"]
+        distance = self.forest.distance(own["sketch"], theirs["sketch"])
+        difference = _least_difference(own["parity"], theirs["parity"])
+        may_link = (
+            self._is_enough(F.least(own["n_shared"], theirs["n_shared"]), total)
+            & (distance <= self.forest.max_distance)
+            & self._is_enough((total - difference) / 2, total)
         )
+        ends = F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")
+        return pairs.where(may_link).select(*ends, distance.alias("distance")).distinct()
 
     def _apart(self, pairs: DataFrame, labels: Stored) -> Stored:
         labelled = _labelled(_labelled(pairs, labels, "a", "label_a"), labels, "b", "label_b")
@@ -263,6 +301,21 @@ class _Linker:
         return (100 + percent) * overlap >= percent * total_size.cast("long")
 
 
+def _least_difference(parity: Column, other: Column) -> Column:
+    """The bits in which two parity bitmaps differ, or 0 if one is more than twice as wide."""
+    width = F.least(F.size(parity), F.size(other))
+
+    def add(total: Column, place: Column) -> Column:
+        own, theirs = (
+            words[place].bitwiseXOR(F.zeroifnull(F.get(words, place + width)))
+            for words in (parity, other)
+        )
+        return total + F.bit_count(own.bitwiseXOR(theirs))
+
+    bits = F.aggregate(F.sequence(F.lit(0), width - 1), F.lit(0), add)
+    return F.when(F.size(parity) + F.size(other) <= 3 * width, bits).otherwise(0)
+
+
 def _labelled(
     rows: DataFrame, labels: Stored, node: str = "node", label: str = "label"
 ) -> DataFrame:

@@ -36,7 +36,8 @@ def odd_rows():
     texts = [edited(dice, base, n % 6) for n in range(120)] + chain + pairs
     rows = numbered(texts + [edited(dice, words, 1 + n % 2) for n, words in enumerate(pairs)])
     rows += [(500, None), (501, ""), (502, " \n"), (503, "Two words"), (504, "two\tWORDS")]
-    return [*rows, (None, rows[3][1]), (None, "alone"), (3, "same id"), rows[150], (505, "É"), (506, "é")]
+    rows += [(505, "É"), (506, "é")]
+    return [*rows, (None, rows[3][1]), (None, "alone"), (3, "same id"), rows[150]]
 
 
 @pytest.fixture
@@ -55,7 +56,8 @@ def n_confirmed(monkeypatch):
 def test_digits_and_sketches_agree_as_often_as_sets_do():
     hashes = np.random.default_rng(0).integers(2**64, size=(400, 100), dtype=np.uint64)
     sides = (hashes[:, :90].ravel(), hashes[:, 10:].ravel())
-    (digits, sketches), (others, other_sketches) = (Forest().sign(h, np.full(400, 90)) for h in sides)
+    sizes = np.full(400, 90)
+    (digits, sketches), (others, other_sketches) = (Forest().sign(side, sizes) for side in sides)
     agreement = (digits == others).mean(axis=1)
     assert agreement.mean() == pytest.approx(0.8, abs=0.005)
     assert agreement.std() == pytest.approx((0.8 * 0.2 / 256) ** 0.5, rel=0.15)
@@ -64,15 +66,24 @@ def test_digits_and_sketches_agree_as_often_as_sets_do():
     assert distances.max() <= Forest().max_distance < 64
 
 
+def test_parity_bitmaps_bound_the_difference_closely_across_widths():
+    hashes = np.random.default_rng(1).integers(2**64, size=300, dtype=np.uint64)
+    sets = np.append(hashes[:250], hashes[20:])
+    narrow, wide = map(np.array, minhash_dedup.parity_bitmaps(sets, np.array([250, 280])).tolist())
+    differing = narrow ^ wide[: len(narrow)] ^ wide[len(narrow) :]
+    assert 60 <= np.bitwise_count(differing.view(np.uint64)).sum() <= 20 + 50
+
+
 def test_components_equal_brute_force(spark, either_plan):
     result = find_minhash_duplicates(documents(spark, odd_rows()), 3, Forest(85))
     assert bag(result, *GROUPS) == brute_force.near_groups(odd_rows(), 3, 85)
     assert all(kept == (own == first) for own, _, first, kept in bag(result))
 
 
-def test_links_inside_crowded_regions_are_not_lost(spark, configure):
-    """Edits repeat, so no set has shingles of its own. Tiny batches part neighbours in the trees."""
+def test_links_inside_crowded_regions_are_not_lost(spark, configure, monkeypatch, n_confirmed):
+    """Edits repeat, so no set has shingles of its own. Tiny batches part the trees' neighbours."""
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 50})
+    monkeypatch.setattr(minhash_dedup, "_FIRST_MEETINGS", 16)
     dice = random.Random(1)
     base = prose(dice, 40)
     rows = numbered(edited(dice, base, 3, ["x"]) for _ in range(250))
@@ -80,6 +91,7 @@ def test_links_inside_crowded_regions_are_not_lost(spark, configure):
     assert 20 < len({first for *_, first in expected}) < 230
     result = find_minhash_duplicates(documents(spark, rows), 3, Forest(85, leaf_size=2))
     assert bag(result, *GROUPS) == expected
+    assert sum(n_confirmed) < 3 * len(rows)
 
 
 def test_a_large_group_costs_few_comparisons_and_templates_none(spark, n_confirmed):
