@@ -2,11 +2,11 @@
 
 Both encode each whole text. Wherever both begin a token with a space, and the bytes before it are
 verified to be equally many, there is an *anchor*. Anchors cut a document into windows of token ids,
-mostly a word each, that can be aligned on their own. Words repeat, so a window's alignment is worked
-out once per slice of texts and looked up by its two tuples of ids.
+mostly a word each, that can be aligned on their own. Words repeat, so a window's alignment is
+worked out once per slice of texts and looked up by its two tuples of ids.
 
-Within a window, the byte offsets at which both tokenizers end a token cut the ids into *groups*, and
-two tokens whose bytes overlap make a *link*.
+Within a window, the byte offsets at which both tokenizers end a token cut the ids into *groups*,
+and two tokens whose bytes overlap make a *link*.
 """
 
 import itertools
@@ -35,7 +35,7 @@ from starcast.llm.vocabularies import Vocabulary, shipped_vocabulary, with_leadi
 from starcast.sources.scratch import materialize
 
 # Two tokenizations and their alignment take several times the memory of one.
-_SLICE_BYTES = SLICE_BYTES // 4
+_SLICE_BYTES = SLICE_BYTES // 2
 
 _ALIGNED = (
     f"{ID} LONG, n_a LONG, n_b LONG, n_groups LONG, n_links LONG, groups STRING, "
@@ -51,8 +51,8 @@ def align_tokens(docs: DataFrame, a_file: str, b_file: str) -> DataFrame:
     order, with the number ``n`` of their links.
 
     A text has no tokens if it is null or empty, or if either tokenizer's tokens do not spell it
-    exactly. A very long text is aligned whole, in one task. Every row is aligned on its own, so null
-    ids and repeated rows stay. An empty table gives no rows, and other columns are ignored.
+    exactly. A very long text is aligned whole, in one task. Every row is aligned on its own, so
+    null ids and repeated rows stay. An empty table gives no rows, and other columns are ignored.
     """
     limit_batch_size(docs.sparkSession)
     openers = [shipped_vocabulary(docs.sparkSession, file) for file in (a_file, b_file)]
@@ -182,7 +182,7 @@ class _Aligner:
         ]
 
     def _anchors(self, *sides: _Tokens) -> list[np.ndarray]:
-        """Per side, the first token of each window and the end of the last. Texts begin with one."""
+        """Per side, the first token of each window and the end of the last. A text opens one."""
         votes = np.zeros(sides[0].ends[-1:].sum(), np.int8)
         marked = []
         for vocabulary, side in zip(self._vocabularies, sides):
@@ -245,4 +245,5 @@ def _counted(pairs: np.ndarray, places: np.ndarray, sizes: np.ndarray) -> pa.Arr
     found = distinct[cells.astype(np.uint32)]
     columns = [values.astype(np.int32) for values in (found >> 32, found, n)]
     edges = np.searchsorted(cells, np.arange(len(sizes) + 1) << 32)
-    return pa.ListArray.from_arrays(edges, pa.StructArray.from_arrays(columns, ["a_id", "b_id", "n"]))
+    links = pa.StructArray.from_arrays(columns, ["a_id", "b_id", "n"])
+    return pa.ListArray.from_arrays(edges, links)

@@ -1,5 +1,7 @@
 """Token ids of whole documents, cut into pieces that fit a training sequence."""
 
+import functools
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
@@ -72,22 +74,27 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_length: int, end_id:
     return texts.mapInArrow(cut, _PIECES)
 
 
-class Encoder:
-    """A tokenizer that encodes each distinct word once, if its rules allow cutting at words."""
+class WordCache:
+    """Encodes whole texts as a tokenizer would, but asks it about each distinct word only once.
 
-    def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._by_word = _splits_at_words(self._tokenizer)
+    Args:
+        word_starts: Marks the bytes before which a cut cannot change the tokenizer's result.
+        encode_words: Gives the ids of each of some words.
+    """
+
+    def __init__(
+        self,
+        word_starts: Callable[[np.ndarray], np.ndarray],
+        encode_words: Callable[[pa.Array], list[list[int]]],
+    ):
+        self._word_starts = word_starts
+        self._encode_words = encode_words
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and how many each text has."""
-        if not self._by_word:
-            return _flattened([self._ids_of(text) for text in texts.to_pylist()])
         data, offsets = utf8_bytes(texts)
-        is_cut = np.append(_word_starts(data), True)
+        is_cut = np.append(self._word_starts(data), True)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = binary_array(data, cuts).view(pa.string()).dictionary_encode()
@@ -98,7 +105,7 @@ class Encoder:
 
     def _forget(self) -> None:
         self._words = pa.array([], pa.string())
-        self._ids, self._sizes = _flattened([])
+        self._ids, self._sizes = flattened([])
 
     def _learn(self, words: pa.Array) -> np.ndarray:
         """The places of distinct words among the known ones, after encoding those that are new."""
@@ -110,26 +117,46 @@ class Encoder:
         new = words.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
 
-        ids, sizes = _flattened(self._encode_words(new))
+        ids, sizes = flattened(self._encode_words(new))
         self._words = pa.concat_arrays([self._words, new])
         self._ids, self._sizes = np.append(self._ids, ids), np.append(self._sizes, sizes)
         return places
 
-    def _encode_words(self, words: pa.Array) -> list[list[int]]:
-        """Plain words go straight to the model, which is four times as fast as the whole chain."""
-        data, offsets = utf8_bytes(words)
-        spelled, edges = byte_alphabet()[data].tobytes().decode("utf-16-le"), offsets.tolist()
-        are_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
-        merge = self._tokenizer.model.tokenize
-        return [
-            [token.id for token in merge(spelled[start:end])]
-            if is_plain
-            else self._ids_of(data[start:end].tobytes().decode())
-            for start, end, is_plain in zip(edges, edges[1:], are_plain.tolist())
-        ]
 
-    def _ids_of(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
+class Encoder:
+    """A tokenizer that encodes each distinct word once, if its rules allow cutting at words."""
+
+    def __init__(self, definition: str):
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        encode_words = functools.partial(_encode_words, self._tokenizer)
+        by_word = _splits_at_words(self._tokenizer)
+        self._cache = WordCache(_word_starts, encode_words) if by_word else None
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in one array, and how many each text has."""
+        if self._cache:
+            return self._cache.encode(texts)
+        return flattened([_ids_of(self._tokenizer, text) for text in texts.to_pylist()])
+
+
+def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> list[list[int]]:
+    """Plain words go straight to the model, which is four times as fast as the whole chain."""
+    data, offsets = utf8_bytes(words)
+    spelled, edges = byte_alphabet()[data].tobytes().decode("utf-16-le"), offsets.tolist()
+    are_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+    merge = tokenizer.model.tokenize
+    return [
+        [token.id for token in merge(spelled[start:end])]
+        if is_plain
+        else _ids_of(tokenizer, data[start:end].tobytes().decode())
+        for start, end, is_plain in zip(edges, edges[1:], are_plain.tolist())
+    ]
+
+
+def _ids_of(tokenizer: Tokenizer, text: str) -> list[int]:
+    return tokenizer.encode(text, add_special_tokens=False).ids
 
 
 def _splits_at_words(tokenizer: Tokenizer) -> bool:
@@ -178,6 +205,7 @@ def _bytes_of(text: str) -> np.ndarray:
     return np.frombuffer(text.encode(), np.uint8)
 
 
-def _flattened(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+def flattened(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """Lists of ids as one array, and the length of each."""
     ids = np.array([token for ids in lists for token in ids], ID_TYPE)
     return ids, np.fromiter(map(len, lists), np.int64, len(lists))

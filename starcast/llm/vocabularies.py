@@ -1,6 +1,5 @@
 """Tokenizers of two libraries behind one interface, with the bytes that each token stands for."""
 
-import functools
 import itertools
 import json
 from collections.abc import Callable
@@ -13,11 +12,14 @@ from pyspark.sql import SparkSession
 from sentencepiece import SentencePieceProcessor
 
 from starcast.llm.text_arrays import binary_array, offsets_of, utf8_bytes
-from starcast.llm.tokenizing import ID_TYPE, Encoder, byte_alphabet
+from starcast.llm.tokenizing import Encoder, WordCache, byte_alphabet, flattened
 
 # SentencePiece writes this character for a space.
 _PIECE_SPACE = "▁"
 
+# Each of SentencePiece's normalisation rules would change this text.
+_UNNORMALISED = " A  \tﬁe\u0301 "
+
 
 class Vocabulary:
     """A tokenizer that adds no special tokens, and reads their strings in a text as plain text.
@@ -84,11 +86,24 @@ def _sentence_piece(content: bytes) -> Vocabulary:
             return bytes([int(piece.strip("<>"), 16)])
         return piece.replace(_PIECE_SPACE, " ").encode()
 
-    spellings = list(map(spelling, range(model.get_piece_size())))
-    return Vocabulary(functools.partial(_encode_pieces, model), spellings)
+    def encode_each(texts: pa.Array) -> list[list[int]]:
+        return model.encode(texts.to_pylist(), num_threads=1) if len(texts) else []
 
+    def encode_words(words: pa.Array) -> list[list[int]]:
+        """Each word begins with a space, which the model puts back unless nothing else is left."""
+        space = [model.piece_to_id(_PIECE_SPACE)]
+        return [ids or space for ids in encode_each(pc.utf8_slice_codeunits(words, 1))]
 
-def _encode_pieces(model: SentencePieceProcessor, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    ids = model.encode(texts.to_pylist(), num_threads=1)
-    sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-    return np.fromiter(itertools.chain.from_iterable(ids), ID_TYPE, sizes.sum()), sizes
+    spellings = list(map(spelling, range(model.get_piece_size())))
+    if model.normalize(_UNNORMALISED) != f" {_UNNORMALISED}".replace(" ", _PIECE_SPACE):
+        return Vocabulary(lambda texts: flattened(encode_each(texts)), spellings)
+    cache = WordCache(_unspanned_spaces(spellings), encode_words)
+    return Vocabulary(lambda texts: cache.encode(with_leading_space(texts)), spellings)
+
+
+def _unspanned_spaces(spellings: list[bytes]) -> Callable[[np.ndarray], np.ndarray]:
+    """What marks the spaces of a text that no token can join to the byte before them."""
+    pairs = (pair for spelling in spellings for pair in itertools.pairwise(spelling))
+    is_free = np.ones(256, bool)
+    is_free[[before for before, byte in pairs if byte == ord(" ")]] = False
+    return lambda data: (data == ord(" ")) & is_free[np.roll(data, 1)]
