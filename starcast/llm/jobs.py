@@ -17,10 +17,11 @@ from starcast.llm.minhash_dedup import find_minhash_duplicates
 from starcast.llm.packing import assemble_sequences, pack_best_fit
 from starcast.llm.periodic_runs import audit_runs, collapse_runs
 from starcast.llm.pii import corpus_key, pseudonymize
+from starcast.llm.site_rules import ALLOW, BLOCK, Rule
 from starcast.llm.token_alignment import align_tokens, score_links
 from starcast.llm.tokenizing import token_pieces
 from starcast.llm.toxicity import ToxicityClassifier
-from starcast.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
+from starcast.llm.url_filter import judge_urls
 
 SEQUENCE_TOKENS = 2048
 END_ID = 0

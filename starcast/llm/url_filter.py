@@ -15,57 +15,34 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ALLOW, BLOCK = "allow", "block"
-
-# Words that mark adult, pirated and spam sites.
-STRICT_TERMS = ("porn", "porno", "xxx", "hentai", "camgirls", "warez", "keygen", "spam-farm")
-
-# Words that such sites, and gambling and pill shops, share with harmless ones, with their weights.
-SOFT_TERMS = {
-    "adult": 1.0,
-    "bet": 0.5,
-    "bets": 1.0,
-    "betting": 1.0,
-    "bonus": 0.5,
-    "casino": 1.5,
-    "cheap": 0.5,
-    "crack": 1.0,
-    "dating": 0.5,
-    "escort": 1.5,
-    "free": 0.5,
-    "jackpot": 1.0,
-    "loans": 0.5,
-    "nude": 1.5,
-    "payday": 1.5,
-    "pills": 1.0,
-    "poker": 1.0,
-    "sex": 1.0,
-    "slots": 1.0,
-    "torrent": 1.0,
-    "viagra": 1.5,
-    "webcam": 1.0,
-    "win": 0.5,
-}
-
-_JUDGEMENT = "rule STRING, verdict STRING, n_strict INT, n_soft INT, soft_weight DOUBLE"
-_JUDGED = [column.split()[0] for column in _JUDGEMENT.split(", ")]
-
-
-@dataclass(frozen=True)
-class Rule:
-    """A verdict for a lower-case host and its subdomains, on the paths that start with ``path``."""
-
-    verdict: str
-    host: str
-    path: str = "/"
+from starcast.llm.site_rules import ALLOW, BLOCK, Rules, apply_rules
 
-    def __post_init__(self):
-        if self.verdict not in (ALLOW, BLOCK) or not self.host:
-            raise ValueError(f"a rule needs a host and must {ALLOW} or {BLOCK} it: {self}")
+# Words that mark adult and pirate sites, and have no harmless use in an address.
+STRICT_TERMS = tuple(
+    """
+    blowjob bukkake camgirl camgirls camsex cumshot gangbang handjob hentai keygen keygens livesex
+    porn porno pornos pornstar pornstars sexcam sexcams sexchat sextape upskirt warez xxx
+    """.split()
+)
+
+# Words that adult, pirate, gambling, pill and loan sites share with harmless ones, by weight:
+# 1.5 if they are seldom harmless, 1 if often, and 0.5 if they are mere advertising.
+_SOFT_WORDS = {
+    1.5: """
+        baccarat bdsm casino casinos cialis erotic erotica escort escorts fetish levitra milf nsfw
+        nude nudes nulled payday pills pokies sportsbook striptease swingers topless viagra
+        """,
+    1.0: """
+        adult betting blackjack bookmaker crack cracked gambling hookup jackpot lottery naked
+        poker replica roulette serials sex sexy slots steroids torrent torrents uncensored wager
+        webcam webcams
+        """,
+    0.5: "bet bonus cash cheap dating discount download free instant loan loans odds spins",
+}
+SOFT_TERMS = {term: weight for weight, words in _SOFT_WORDS.items() for term in words.split()}
+SOFT_LIMIT = 2.0
 
-    @property
-    def name(self) -> str:
-        return self.host + self.path
+_HITS = {"n_strict": "INT", "n_soft": "INT", "soft_weight": "DOUBLE"}
 
 
 @dataclass(frozen=True)
@@ -74,72 +51,76 @@ class Vocabulary:
 
     strict: Sequence[str] = STRICT_TERMS
     soft: Mapping[str, float] = field(default_factory=SOFT_TERMS.copy)
-    soft_limit: float = 1.5
+    soft_limit: float = SOFT_LIMIT
+
+    @classmethod
+    def from_table(
+        cls, terms: DataFrame, soft_limit: float = SOFT_LIMIT, max_bytes: int = 4 << 20
+    ) -> "Vocabulary":
+        """The vocabulary of the rows ``(term, weight)``, in which a null weight means strict.
+
+        Terms are put in lower case, and null or empty ones ignored. Of a repeated term the
+        severest row counts. Every task holds the whole automaton, so terms of more than
+        ``max_bytes`` in all raise ``ValueError``.
+        """
+        term, strict = F.col("term"), float("inf")
+        weight = F.max(F.coalesce(F.col("weight").cast("double"), F.lit(strict)))
+        terms = terms.where(term != "").groupBy(F.lower(term).alias("term")).agg(weight)
+        n_bytes = terms.agg(F.zeroifnull(F.sum(F.octet_length(term)))).first()[0]
+        if n_bytes > max_bytes:
+            raise ValueError(f"the terms take {n_bytes} bytes, but max_bytes is {max_bytes}")
+        rows = sorted(terms.collect())
+        soft = {term: weight for term, weight in rows if weight != strict}
+        return cls(tuple(term for term, _ in rows if term not in soft), soft, soft_limit)
 
 
 def judge_urls(
-    pages: DataFrame, rules: Sequence[Rule] = (), vocabulary: Vocabulary | None = None
+    pages: DataFrame, rules: Rules = (), vocabulary: Vocabulary | None = None
 ) -> DataFrame:
     """Add ``host``, ``path``, ``rule`` and ``verdict`` for the ``url`` of every row.
 
     The host follows the first ``://`` up to ``/``, ``?`` or ``#``, with A-Z in lower case; the path
-    goes on up to ``?`` or ``#``. The longest rule that fits decides; of equal ones, that with the
-    longer host, and then a blocking one. Without a rule the vocabulary decides. Its hits in the
-    percent-decoded URL are counted, once per term, as ``n_strict``, ``n_soft`` and ``soft_weight``.
-    A term counts only if no letter touches it, so ``sex`` does not hit ``essex``.
-
-    A null URL, or one without ``://``, has an empty host and path and fits no rule. Rows are judged
-    one by one without a shuffle, so ids and repeats play no part. Rules and terms travel with
-    each task, and must fit in its memory. A very long URL is read in full, and an empty table stays
-    empty.
+    goes on up to ``?`` or ``#``. The rules, a list or a table of any size, decide as in
+    ``apply_rules``. Without a rule the vocabulary decides. Its hits in the percent-decoded URL are
+    counted, once per term, as ``n_strict``, ``n_soft`` and ``soft_weight``. A term counts only if
+    no letter touches it, so ``sex`` does not hit ``essex``.
+
+    A null URL, or one without ``://``, has an empty host and path and fits no rule. Ids play no
+    part, and repeated rows each get their verdict. A very long URL is read in full, and an empty
+    table stays empty. Columns with the names of the results are replaced, and all others kept.
     """
     vocabulary = vocabulary or Vocabulary()
 
-    @F.pandas_udf(_JUDGEMENT)
-    def judge(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
-        verdict_on = _Judge(rules, vocabulary)
-        for columns in batches:
-            yield pd.DataFrame(map(verdict_on, *columns), columns=_JUDGED)
+    @F.pandas_udf(", ".join(f"{name} {kind}" for name, kind in _HITS.items()))
+    def count_hits(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        hits_in = _TermCounter(vocabulary)
+        for urls in batches:
+            yield pd.DataFrame(map(hits_in, urls), columns=list(_HITS))
 
-    url = F.make_valid_utf8(F.coalesce(pages["url"].cast("string"), F.lit("")))
+    url = F.make_valid_utf8(F.coalesce(F.col("url").cast("string"), F.lit("")))
     host, path = (F.regexp_extract(url, "://([^/?#]*)([^?#]*)", group) for group in (1, 2))
     host = F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
-    judged = judge(url, host, path)
-    judgement = {name: judged[name] for name in _JUDGED}
-    return pages.withColumns({"host": host, "path": path, **judgement})
-
-
-class _Judge:
-    def __init__(self, rules: Sequence[Rule], vocabulary: Vocabulary):
-        self._vocabulary, self._strict = vocabulary, set(vocabulary.strict)
-        self._rules: dict[str, list[Rule]] = {}
-        for rule in rules:
-            self._rules.setdefault(rule.host, []).append(rule)
-        self._max_labels = max((host.count(".") + 1 for host in self._rules), default=0)
+    ruled = apply_rules(pages.withColumns({"host": host, "path": path}), rules)
+
+    hits = count_hits(url)
+    is_heavy = (F.col("n_soft") > 1) & (F.col("soft_weight") >= vocabulary.soft_limit)
+    by_terms = F.when((F.col("n_strict") > 0) | is_heavy, BLOCK).otherwise(ALLOW)
+    counted = ruled.withColumns({name: hits[name] for name in _HITS})
+    return counted.withColumn("verdict", F.coalesce("verdict", by_terms))
+
+
+class _TermCounter:
+    def __init__(self, vocabulary: Vocabulary):
+        self._strict, self._weights = set(vocabulary.strict), vocabulary.soft
         self._automaton = ahocorasick.Automaton()
         for term in (*vocabulary.strict, *vocabulary.soft):
             self._automaton.add_word(term, term)
         self._automaton.make_automaton()
 
-    def __call__(self, url: str, host: str, path: str) -> tuple:
+    def __call__(self, url: str) -> tuple[int, int, float]:
         terms = self._terms_in(unquote(url).lower())
         strict, soft = terms & self._strict, terms - self._strict
-        weight = float(sum(self._vocabulary.soft[term] for term in sorted(soft)))
-        counts = len(strict), len(soft), weight
-        if rule := self._rule_for(host, path):
-            return rule.name, rule.verdict, *counts
-        is_rejected = strict or (len(soft) > 1 and weight >= self._vocabulary.soft_limit)
-        return None, BLOCK if is_rejected else ALLOW, *counts
-
-    def _rule_for(self, host: str, path: str) -> Rule | None:
-        labels = host.rsplit(".", self._max_labels)
-        domains = (".".join(labels[start:]) for start in range(len(labels)))
-        rules = (rule for domain in domains for rule in self._rules.get(domain, ()))
-        return max(
-            (rule for rule in rules if path.startswith(rule.path)),
-            key=lambda rule: (len(rule.name), len(rule.host), rule.verdict == BLOCK),
-            default=None,
-        )
+        return len(strict), len(soft), float(sum(self._weights[term] for term in sorted(soft)))
 
     def _terms_in(self, url: str) -> set[str]:
         if not len(self._automaton):

@@ -5,6 +5,7 @@ import hashlib
 import itertools
 import re
 from collections import Counter, defaultdict
+from urllib.parse import unquote
 from fractions import Fraction
 
 from sentencepiece import SentencePieceProcessor
@@ -166,3 +167,33 @@ def scored_alignments(rows, *files):
         n_best = sum(counts[pair] == highest[pair[0]] for pair in links)
         notation = ";".join("|".join(",".join(map(str, ids)) for ids in both) for both in groups)
         yield doc_id, *sizes, len(groups), len(links), n_best, sum(map(counts.get, links)), notation
+
+
+def url_judgement(url, rules, weights, soft_limit):
+    """``(host, path, rule, verdict, n_strict, n_soft, soft_weight)``; strict terms weigh None."""
+    address = (url or "").partition("://")[2].split("?")[0].split("#")[0]
+    host = address.split("/")[0]
+    host, path = ascii_lower(host), address[len(host) :]
+    text = f" {unquote(url or '').lower()} "
+    hits = [
+        weight
+        for term, weight in weights.items()
+        if term in text
+        and any(
+            text.startswith(term, start)
+            and not (text[start - 1].isalpha() or text[start + len(term)].isalpha())
+            for start in range(1, len(text) - len(term))
+        )
+    ]
+    soft = [weight for weight in hits if weight is not None]
+    counts = hits.count(None), len(soft), sum(soft)
+    fitting = [
+        (len(rule.name), len(rule.host), rule.verdict, rule.name)
+        for rule in rules
+        if (host == rule.host or host.endswith(f".{rule.host}")) and path.startswith(rule.path)
+    ]
+    if fitting:
+        *_, verdict, name = max(fitting)
+        return host, path, name, verdict, *counts
+    is_rejected = None in hits or (len(soft) > 1 and sum(soft) >= soft_limit)
+    return host, path, None, "block" if is_rejected else "allow", *counts

@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from starcast.llm import jobs
+from starcast.llm.url_filter import Vocabulary
 from tests.llm import brute_force
 from tests.llm.corpus import assert_extras_kept, bag, documents, prose
 
@@ -77,10 +78,12 @@ def test_best_fit_packing(spark, small_data, rows, tokenizer_file):
 
 
 def test_url_filter(spark, small_data):
-    verdicts = jobs.url_filter(spark, small_data)
-    assert bag(verdicts, "page_id") == bag(jobs.read(spark, small_data, "pages"), "page_id")
-    ruled = set(bag(verdicts.dropna(subset="rule"), "rule", "verdict"))
-    assert ruled and ruled <= {(rule.name, rule.verdict) for rule in jobs.SITE_RULES}
+    terms = Vocabulary()
+    weights = {**terms.soft, **dict.fromkeys(terms.strict)}
+    assert bag(jobs.url_filter(spark, small_data)) == Counter(
+        (page_id, *brute_force.url_judgement(url, jobs.SITE_RULES, weights, terms.soft_limit))
+        for page_id, url in jobs.read(spark, small_data, "pages").select("page_id", "url").collect()
+    )
 
 
 def test_pseudonyms_follow_the_configured_key(spark, small_data, rows, configure):

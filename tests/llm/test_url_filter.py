@@ -1,12 +1,16 @@
-"""Rules and vocabulary on hand-worked URLs, all of them made up for these tests."""
+"""Rules and vocabulary on hand-worked and random URLs, all of them made up for these tests."""
 
+import random
 from collections import Counter
+from dataclasses import astuple
 
 import pytest
 
 from starcast.llm.jobs import SITE_RULES
-from starcast.llm.url_filter import Rule, Vocabulary, judge_urls
-from tests.llm.corpus import assert_extras_kept, bag, with_clashing
+from starcast.llm.site_rules import RULE_TABLE, Rule, apply_rules
+from starcast.llm.url_filter import Vocabulary, judge_urls
+from tests.llm import brute_force
+from tests.llm.corpus import assert_extras_kept, assert_native, bag, prose, with_clashing
 
 LONG_HOST = "a." * 100_000 + "org"
 
@@ -38,8 +42,12 @@ WORDED = [
     ("http://casino.example.net/?q=bonus", "block", 0, 2),
     ("http://cheap-pills.example.net/", "block", 0, 2),
     ("http://example.net/cheap-free", "allow", 0, 2),
+    ("http://example.net/free-adult-education", "allow", 0, 2),
+    ("http://example.net/crack-free-concrete", "allow", 0, 2),
 ]
 
+JUDGED = ["url", "host", "path", "rule", "verdict", "n_strict", "n_soft", "soft_weight"]
+
 
 def pages(spark, urls):
     rows = [(url, "stale") for url in urls]
@@ -70,3 +78,60 @@ def test_empty_table(spark):
 def test_a_rule_must_allow_or_block():
     with pytest.raises(ValueError, match="allow or block"):
         Rule("deny", "net")
+
+
+def test_a_table_of_rules_decides_like_a_list(spark, either_plan):
+    rules = spark.createDataFrame([astuple(rule) for rule in SITE_RULES] * 2, RULE_TABLE)
+    table = pages(spark, [case[0] for case in RULED])
+    result = judge_urls(table, with_clashing(rules))
+    assert bag(result, "url", "host", "path", "rule", "verdict") == Counter(RULED)
+    assert result.columns == judge_urls(table, SITE_RULES).columns
+    assert_extras_kept(result)
+
+
+def test_odd_tables_of_rules(spark):
+    def rules_found(rows):
+        rules = spark.createDataFrame(rows, RULE_TABLE)
+        return set(bag(judge_urls(pages(spark, ["http://example.net/a"]), rules), "rule"))
+
+    assert rules_found([]) == {(None,)}
+    assert rules_found([("block", "net", None)]) == {("net/",)}
+    with pytest.raises(ValueError, match="3 do not"):
+        rules_found([(None, "net", "/"), ("block", None, "/"), ("deny", "net", "/")])
+
+
+def test_rules_are_matched_without_python(spark):
+    sites = spark.createDataFrame([("example.org", "/")], "host STRING, path STRING")
+    assert_native(apply_rules(sites, SITE_RULES))
+
+
+@pytest.mark.parametrize("n_rules", [20, 400])
+def test_random_urls_get_the_verdicts_of_a_naive_matcher(spark, n_rules):
+    dice = random.Random(n_rules)
+    terms = dice.sample(sorted(set(prose(dice, 40_000, "abcdef"))), 10_000)
+    weights = [(term, dice.choice([None, *[0.5, 1.0, 1.5] * 3])) for term in terms]
+    table = spark.createDataFrame(weights, "term STRING, weight DOUBLE")
+
+    def site(least_labels):
+        host = ".".join(dice.choices(["a", "b", "ab", "é", "😀"], k=dice.randint(least_labels, 4)))
+        return host, "/"[: dice.randrange(9)] + "".join(dice.choices("aB/", k=dice.randrange(4)))
+
+    def url():
+        words = dice.sample(terms, 2) + prose(dice, 2, "abcdefA")
+        tail = "".join(dice.choice(["-", "", "7", "%2F", "%61", "?", "é"]) + word for word in words)
+        return "http://{}{}/{}".format(*site(1), tail)
+
+    rules = [Rule(dice.choice(["allow", "block"]), *site(2)) for _ in range(n_rules)]
+    urls = [url() for _ in range(600)]
+    expected = [(url, *brute_force.url_judgement(url, rules, dict(weights), 2.0)) for url in urls]
+    result = judge_urls(pages(spark, urls), rules, Vocabulary.from_table(table))
+    assert bag(result, *JUDGED) == Counter(expected)
+    assert len({(rule is None, verdict) for _, _, _, rule, verdict, *_ in expected}) == 4
+
+
+def test_a_table_of_terms_is_cleaned_and_never_cut(spark):
+    rows = [("A", 1.0), ("a", 2.0), ("b", None), ("b", 1.0), (None, 1.0), ("", None)]
+    table = spark.createDataFrame(rows, "term STRING, weight DOUBLE")
+    assert Vocabulary.from_table(table) == Vocabulary(("b",), {"a": 2.0})
+    with pytest.raises(ValueError, match="max_bytes"):
+        Vocabulary.from_table(table, max_bytes=1)
