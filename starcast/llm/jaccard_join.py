@@ -2,20 +2,24 @@
 
 The order of all shingle hashes is cut into fragments, and every set into its part of each. The
 overlap of two sets is counted fragment by fragment, wherever those parts meet, and summed per pair
-(Rong and others, 2017). Four filters, none of which can lose a link, keep the pairs few:
+(Rong and others, 2017). Five filters, none of which can lose a link, keep the pairs few:
 
 1. A document with too many shingles that nobody else has is linked with nothing.
 2. Documents with the same set are one node.
 3. Linked sets share one of their rarest shingles, early enough in both (Xiao and others, 2008).
+   Of shingles that have the very same holders, such as those of a passage, the first will do.
 4. Sets that are already connected need no comparison. The sets that share a rare shingle first meet
    its most typical holder, the hub. Only those left outside the hub's component go on to meet the
    other holders, 32 times as many in each turn. A large group of near copies thus costs about one
    comparison per member.
+5. Cut finely into 2,048 fragments, two sets differ wherever one part is odd and the other even.
+   Texts that only draw on the same passages are told apart by these parities, without their sets.
 
-Shingles are compared by 64-bit hashes.
+No pair is counted twice. Shingles are compared by 64-bit hashes.
 """
 
 import itertools
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,17 +29,24 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starcast.llm.documents import ID, one_per_group, plain_id, row_key, whole_text
+from starcast.llm.fragment_overlaps import count_overlaps
+from starcast.llm.fragment_parities import parities_of, screen
 from starcast.llm.link_groups import label_components
 from starcast.llm.shingles import count_private_shingles, fragment_of, shingle_sets
 from starcast.llm.stored import Stored, store
 from starcast.llm.text_arrays import Batches, offsets_of, small_batches
 from starcast.operators.skew import counted_join_key, many_to_many_key, tiled_self_join
-from starcast.settings import shuffle_partitions
 from starcast.sources.scratch import materialize
 
 _TURN_GROWTH = 32
 
-_SETS = "row STRUCT<id: LONG, text_hash: LONG>, size LONG, digest BINARY, parts ARRAY<ARRAY<LONG>>"
+# The holders of a shingle meet in packs of about this many.
+_PACK_SIZE = 128
+
+_SETS = (
+    "row STRUCT<id: LONG, text_hash: LONG>, size LONG, digest BINARY, "
+    "parts ARRAY<ARRAY<LONG>>, parities ARRAY<LONG>"
+)
 
 
 @dataclass(frozen=True)
@@ -139,7 +150,7 @@ def _members(index: _Index) -> DataFrame:
     labelled = materialize(_labelled(index.nodes.rows, _link(index)), "labelled")
     keepers = store(labelled.groupBy("label").agg(F.min("first").alias("keeper")), "keepers")
     keepers = store(keepers.look_up(labelled, "label").select("digest", "keeper"), "keepers")
-    members = keepers.look_up(index.sets.drop("parts"), "digest")
+    members = keepers.look_up(index.sets.drop("parts", "parities"), "digest")
     keeper = F.coalesce("keeper", "row").alias("keeper")
     return members.select("row", "size", keeper)
 
@@ -164,6 +175,7 @@ def _fragmented_sets(texts: DataFrame, width: int, n_fragments: int) -> DataFram
                     "parts": pa.ListArray.from_arrays(
                         np.arange(len(sizes) + 1) * n_fragments, parts
                     ),
+                    "parities": parities_of(hashes, sizes),
                 }
             )
 
@@ -175,18 +187,20 @@ def _postings(sets: DataFrame, percent: int) -> DataFrame:
     """The rarest shingles of each set, where another set has them among its rarest too.
 
     ``rest`` counts the set's shingles from this one on, in the order of rarity. The ``hub`` is the
-    holder with the fewest rarer shingles.
+    holder with the fewest rarer shingles. Shingles with the same holders go by one digest of those.
     """
     shingles = sets.select("node", "size", F.explode(F.flatten("parts")).alias("shingle"))
     n_holders = F.count("*").alias("n_holders")
     # Nearly all shingles have one or two holders. Ranking those alike keeps this table small.
-    common = shingles.groupBy("shingle").agg(n_holders).where(F.col("n_holders") > 2)
+    common = shingles.groupBy("shingle").agg(n_holders, F.bit_xor(F.xxhash64("node")).alias("kin"))
     by_rarity = Window.partitionBy("node").orderBy(F.asc_nulls_first("n_holders"), "shingle")
+    rank, place = F.rank().over(by_rarity), F.row_number().over(by_rarity)
     rarest = (
-        _join_counted(shingles, common, "left")
-        .withColumn("rest", F.col("size") + 1 - F.row_number().over(by_rarity))
-        .where(100 * F.col("rest") >= percent * F.col("size"))
-        .drop("n_holders")
+        _join_counted(shingles, common.where(F.col("n_holders") > 2), "left")
+        .select("node", "size", "n_holders", F.coalesce("kin", "shingle").alias("shingle"))
+        .withColumns({"rest": F.col("size") + 1 - rank, "is_first": rank == place})
+        .where(F.col("is_first") & (100 * F.col("rest") >= percent * F.col("size")))
+        .drop("n_holders", "is_first")
     )
     rarest = materialize(rarest, "rarest")
     holder = F.struct((F.col("size") - F.col("rest")).alias("n_rarer"), "node", "size", "rest")
@@ -206,7 +220,7 @@ def _link(index: _Index) -> Stored:
     """``(node, label)`` for the nodes that have links, with one label per component."""
     postings, percent = index.postings, index.percent
     pairs = _candidates(postings.withColumnRenamed("hub", "other"), percent)
-    labels = label_components(_verified(index, pairs).select("a", "b"))
+    labels, counted = label_components(_verified(index, pairs).select("a", "b")), [pairs]
 
     # A holder's draw is about its rank among a shingle's holders, and settles its turn to be met.
     draw = F.pmod(F.xxhash64("node"), F.lit(2**40)) / 2**40 * F.col("n_holders")
@@ -219,16 +233,33 @@ def _link(index: _Index) -> Stored:
             return labels
 
         outsiders, n_due = stored.rows, _TURN_GROWTH * max(1, n_met)
-        others = _labelled(postings.where((draw >= n_met) & (draw < n_due)), labels)
-        others = others.select("shingle", F.struct("node", "size", "rest", "label").alias("other"))
-        sized = outsiders.withColumn("n_others", F.least("n_holders", F.lit(n_due)))
-        meetings = many_to_many_key(sized, "shingle", "n_others").join(outsiders, others)
-        pairs = _candidates(meetings.where(F.col("label") != F.col("other.label")), percent)
+        others = postings.where((draw >= n_met) & (draw < n_due))
+        asked = Stored(outsiders.select("shingle").distinct(), stored.n_rows)
+        others = _labelled(asked.look_up(others, "shingle", "left_semi"), labels)
+        pairs = _candidates(_meetings(index, outsiders, others, n_due), percent, counted)
         if pairs.n_rows:
             labels = label_components(_verified(index, pairs).select("a", "b").union(labels.rows))
+            counted.append(pairs)
         n_met = n_due
 
 
+def _meetings(index: _Index, outsiders: DataFrame, others: DataFrame, n_due: int) -> DataFrame:
+    """Each outsider with every ``other`` holder that is apart from it and alike in parities."""
+
+    def packed(holders: DataFrame, n_most: Column, side: str) -> DataFrame:
+        pack = F.pmod(F.xxhash64("shingle", "node"), F.ceil(n_most / _PACK_SIZE))
+        return (
+            holders.join(index.sets.select("node", "parities"), "node")
+            .groupBy("shingle", pack.alias(f"pack_of_{side}"))
+            .agg(F.collect_list(F.struct("node", "size", "rest", "label", "parities")).alias(side))
+        )
+
+    n_others = F.least("n_holders", F.lit(n_due))
+    ours, theirs = packed(outsiders, F.col("n_holders"), "ours"), packed(others, n_others, "theirs")
+    key = many_to_many_key(outsiders.withColumn("n_others", n_others), "shingle", "n_others")
+    return screen(key.join(ours, theirs.hint("merge")), index.percent)
+
+
 def _labelled(
     rows: DataFrame, labels: Stored, node: str = "node", label: str = "label"
 ) -> DataFrame:
@@ -238,35 +269,32 @@ def _labelled(
 
 
 def _is_enough(overlap: Column, total_size: Column, percent: int) -> Column:
-    return 100 * overlap >= percent * (total_size - overlap)
+    return (100 + percent) * overlap >= percent * total_size
 
 
-def _candidates(meetings: DataFrame, percent: int) -> Stored:
-    """The pairs that could link if the shingle at which they meet is the first that they share."""
+def _candidates(meetings: DataFrame, percent: int, counted: Sequence[Stored] = ()) -> Stored:
+    """The pairs that could link if the shingle at which they meet is the first that they share.
+
+    Each comes in one direction, and not at all if it has been counted in either.
+    """
     total = (F.col("size") + F.col("other.size")).alias("total")
-    possible = meetings.where(_is_enough(F.least("rest", "other.rest"), total, percent))
-    pairs = possible.select(F.col("node").alias("a"), F.col("other.node").alias("b"), total)
-    return store(pairs.distinct(), "candidates")
+    ends = F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high")
+    pairs = (
+        meetings.where(_is_enough(F.least("rest", "other.rest"), total, percent))
+        .select(F.col("node").alias("a"), F.col("other.node").alias("b"), total)
+        .groupBy(*ends)
+        .agg(F.min("a").alias("a"), F.max("b").alias("b"), F.max("total").alias("total"))
+    )
+    for earlier in counted:
+        pairs = pairs.join(earlier.rows.select(*ends), ["low", "high"], "left_anti")
+    return store(pairs.select("a", "b", "total"), "candidates")
 
 
 def _verified(index: _Index, pairs: Stored) -> DataFrame:
     """``(a, b, jaccard)`` of the pairs that link, by the sum of their overlaps in all fragments."""
-    sets, overlap, total = index.sets, F.col("overlap"), F.col("total")
-    # A hub's partners are dealt out over salts, and its parts go to each salt that asks for them.
-    salt = F.pmod(F.xxhash64("a"), F.lit(shuffle_partitions(sets.sparkSession)))
-    salted = pairs.rows.withColumn("salt", salt)
-
-    def parts(end: str, requests: DataFrame) -> DataFrame:
-        asked = sets.select(F.col("node").alias(end), "parts")
-        asked = asked.join(Stored(requests, pairs.n_rows).side, end)
-        return asked.select(*requests.columns, F.posexplode("parts").alias("fragment", f"of_{end}"))
-
-    theirs = parts("b", salted.select("b", "salt").distinct())
+    overlap, total = F.col("overlap"), F.col("total")
     return (
-        parts("a", salted)
-        .join(theirs.hint("merge"), ["b", "salt", "fragment"])
-        .groupBy("a", "b", "total")
-        .agg(F.sum(F.size(F.array_intersect("of_a", "of_b"))).alias("overlap"))
+        count_overlaps(index.sets, pairs.rows)
         .where(_is_enough(overlap, total, index.percent))
         .select("a", "b", (overlap / (total - overlap)).alias("jaccard"))
     )

@@ -1,6 +1,8 @@
 """Sets of word shingles, and a sieve for the documents that cannot resemble any other."""
 
+import itertools
 import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,9 +28,15 @@ from starcast.llm.text_arrays import (
 # Text whose shingles make one fragment of the sieve. A task needs about five times that in memory.
 _BYTES_PER_FRAGMENT = 12 << 20
 
-# What tasks send each other is packed into arrays, a row for each receiving task.
-_SHINGLES = "task INT, marks BINARY, owners BINARY, tallies BINARY"
-_TALLIES = "task INT, tallies BINARY"
+# Beyond so many fragments, a task takes several in turn from Spark's sorter, which can spill.
+_MAX_TASKS = 20_000
+
+# What has come for a fragment is combined on reaching this size, so that no repeats pile up.
+_FOLD_BYTES = 32 << 20
+
+# What tasks send each other is packed into arrays, a row for each fragment.
+_SHINGLES = "fragment INT, marks BINARY, owners BINARY, tallies BINARY"
+_TALLIES = "fragment INT, tallies BINARY"
 _TALLY = np.dtype([("id", "<i8"), ("n_rows", "<i4"), ("n_shingles", "<i4"), ("n_private", "<i4")])
 
 
@@ -67,12 +75,14 @@ def fragment_of(hashes: np.ndarray, n_fragments: int) -> np.ndarray:
     return fragments.astype(np.min_scalar_type(n_fragments))
 
 
-def count_private_shingles(texts: DataFrame, width: int) -> DataFrame:
+def count_private_shingles(
+    texts: DataFrame, width: int, fold_bytes: int = _FOLD_BYTES
+) -> DataFrame:
     """``(id, n_rows, n_shingles, n_private)`` for each id of the rows ``(id, text)``.
 
-    A shingle is private if no other row has it. Each fragment of the shingle order is counted in a
-    task of its own, on 32 further bits of each hash. Shingles that agree in those by chance look
-    shared, so ``n_private`` is never too high. Rows with the same id are added up.
+    A shingle is private if no other row has it. Each fragment of the shingle order is counted by
+    itself, on 32 further bits of each hash. Shingles that agree in those by chance look shared, so
+    ``n_private`` is never too high. Rows with the same id are added up, to 2 ** 31 - 1 at most.
     """
     limit_batch_size(texts.sparkSession)
     n_bytes = texts.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
@@ -83,76 +93,113 @@ def count_private_shingles(texts: DataFrame, width: int) -> DataFrame:
         for batch in small_batches(batches):
             yield from _dealt(batch["id"].to_numpy(), batch["text"], width, n_fragments)
 
+    def by_fragment(rows: DataFrame) -> DataFrame:
+        n_tasks = min(n_fragments, _MAX_TASKS)
+        dealt = rows.repartitionById(n_tasks, F.col("fragment") % n_tasks)
+        return dealt.sortWithinPartitions("fragment") if n_tasks < n_fragments else dealt
+
     return (
         texts.select("id", "text")
         .mapInArrow(deal, _SHINGLES)
-        .repartitionById(n_fragments, "task")
-        .mapInArrow(lambda batches: _tally(batches, n_fragments), _TALLIES)
-        .repartitionById(n_fragments, "task")
-        .mapInArrow(_add_up, ", ".join(f"{name} LONG" for name in _TALLY.names))
+        .transform(by_fragment)
+        .mapInArrow(lambda batches: _tally(batches, n_fragments, fold_bytes), _TALLIES)
+        .transform(by_fragment)
+        .mapInArrow(
+            lambda batches: _add_up(batches, fold_bytes),
+            ", ".join(f"{name} LONG" for name in _TALLY.names),
+        )
     )
 
 
 def _dealt(ids: np.ndarray, texts: pa.Array, width: int, n_fragments: int) -> list[pa.RecordBatch]:
     hashes, sizes = shingle_sets(texts, width)
-
-    # Two occurrences show that a shingle is shared, so a batch sends no more of it than that.
-    by_hash = np.argsort(hashes)
-    in_order = hashes[by_hash]
-    is_sent = np.ones(len(hashes), bool)
-    is_sent[by_hash[2:][in_order[2:] == in_order[:-2]]] = False
-    hashes, owners = hashes[is_sent], np.repeat(ids, sizes)[is_sent]
-
+    hashes, owners = _at_most_twice(hashes, np.repeat(ids, sizes))
     shingles = _addressed(
         fragment_of(hashes, n_fragments), marks=hashes.astype(np.uint32), owners=owners
     )
-    rows = _tallies(ids, n_fragments, n_rows=1, n_shingles=sizes)
+    rows = _to_their_ids(_summed(_tallies(ids, n_rows=1, n_shingles=sizes)), n_fragments)
     return pa.concat_tables([shingles, rows], promote_options="default").to_batches()
 
 
-def _addressed(tasks: np.ndarray, **columns: np.ndarray) -> pa.Table:
-    """One row per task with its share of each column, in order so that equal ids compress."""
-    order = np.argsort(tasks, kind="stable")
-    starts = run_starts(tasks[order])
+def _at_most_twice(shingles: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Two occurrences show that a shingle is shared, so no more of them need be kept."""
+    order = np.argsort(shingles)
+    in_order = shingles[order]
+    is_kept = np.ones(len(shingles), bool)
+    is_kept[order[2:][in_order[2:] == in_order[:-2]]] = False
+    return shingles[is_kept], owners[is_kept]
+
+
+def _addressed(fragments: np.ndarray, **columns: np.ndarray) -> pa.Table:
+    """One row per fragment with its share of each column, in order so that equal ids compress."""
+    order = np.argsort(fragments, kind="stable")
+    starts = run_starts(fragments[order])
     edges = np.append(starts, len(order))
     shares = {name: binary_array(values[order], edges) for name, values in columns.items()}
-    return pa.table({"task": tasks[order[starts]].astype(np.int32), **shares})
+    return pa.table({"fragment": fragments[order[starts]].astype(np.int32), **shares})
 
 
-def _tallies(ids: np.ndarray, n_tasks: int, **counts: np.ndarray | int) -> pa.Table:
+def _tallies(ids: np.ndarray, **counts: np.ndarray | int) -> np.ndarray:
     tallies = np.zeros(len(ids), _TALLY)
     for name, values in {"id": ids, **counts}.items():
         tallies[name] = values
-    return _addressed(fragment_of(mix(ids.view(np.uint64)), n_tasks), tallies=tallies)
-
-
-def _received(batches: Batches, *names: str) -> list[bytearray]:
-    columns = [bytearray() for _ in names]
-    for batch in batches:
-        for column, name in zip(columns, names):
-            column.extend(utf8_bytes(batch[name].drop_null())[0])
-    return columns
-
-
-def _tally(batches: Batches, n_tasks: int) -> Batches:
-    """Count each owner's private shingles in one fragment, and pass on the tallies of rows."""
-    marks, owners, rows = _received(batches, "marks", "owners", "tallies")
-    rows = np.frombuffer(rows, _TALLY)
-    yield from _tallies(rows["id"], n_tasks, n_rows=1, n_shingles=rows["n_shingles"]).to_batches()
-
-    # Each mark takes its place along in its lower half, as a plain sort is the fastest.
-    entries = np.frombuffer(marks, np.uint32).astype(np.uint64) << np.uint64(32)
-    entries |= np.arange(len(entries), dtype=np.uint32)
-    entries.sort()
-    is_edge = np.ones(len(entries) + 1, bool)
-    is_edge[1:-1] = (entries[1:] ^ entries[:-1]) >= 2**32
-    alone = entries[is_edge[:-1] & is_edge[1:]].astype(np.uint32)
-    ids, n_private = np.unique(np.frombuffer(owners, np.int64)[alone], return_counts=True)
-    yield from _tallies(ids, n_tasks, n_private=n_private).to_batches()
+    return tallies
 
 
-def _add_up(batches: Batches) -> Batches:
-    tallies = np.frombuffer(*_received(batches, "tallies"), _TALLY)
+def _summed(tallies: np.ndarray) -> np.ndarray:
     ids, places = np.unique(tallies["id"], return_inverse=True)
-    sums = (np.bincount(places, tallies[name]).astype(np.int64) for name in _TALLY.names[1:])
-    yield pa.record_batch([ids, *sums], list(_TALLY.names))
+    sums = {name: np.bincount(places, tallies[name]) for name in _TALLY.names[1:]}
+    return _tallies(ids, **{name: np.minimum(total, 2**31 - 1) for name, total in sums.items()})
+
+
+def _to_their_ids(tallies: np.ndarray, n_fragments: int) -> pa.Table:
+    fragments = fragment_of(mix(tallies["id"].astype(np.uint64)), n_fragments)
+    return _addressed(fragments, tallies=tallies)
+
+
+def _received(
+    batches: Batches, fold: Callable[..., tuple], fold_bytes: int, **kinds: np.dtype
+) -> Iterator[list[np.ndarray]]:
+    """The named columns of one fragment after another, folded whenever they have grown large."""
+
+    def runs() -> Batches:
+        for batch in batches:
+            edges = [*run_starts(batch["fragment"].to_numpy()).tolist(), len(batch)]
+            yield from (batch[start:end] for start, end in itertools.pairwise(edges))
+
+    for _, fragment in itertools.groupby(runs(), lambda run: run["fragment"][0].as_py()):
+        columns, limit = [bytearray() for _ in kinds], fold_bytes
+        for run in fragment:
+            for column, name in zip(columns, kinds):
+                column.extend(utf8_bytes(run[name].drop_null())[0])
+            if sum(map(len, columns)) > limit:
+                folded = fold(*map(np.frombuffer, columns, kinds.values()))
+                columns = [bytearray(values.tobytes()) for values in folded]
+                limit = max(fold_bytes, 2 * sum(map(len, columns)))
+        yield list(map(np.frombuffer, columns, kinds.values()))
+
+
+def _tally(batches: Batches, n_fragments: int, fold_bytes: int) -> Batches:
+    """Count each owner's private shingles in each fragment, and pass on the tallies of rows."""
+
+    def fold(marks: np.ndarray, owners: np.ndarray, rows: np.ndarray) -> tuple:
+        return *_at_most_twice(marks, owners), _summed(rows)
+
+    kinds = {"marks": np.dtype(np.uint32), "owners": np.dtype(np.int64), "tallies": _TALLY}
+    for marks, owners, rows in _received(batches, fold, fold_bytes, **kinds):
+        # Each mark takes its place along in its lower half, as a plain sort is the fastest.
+        entries = marks.astype(np.uint64) << np.uint64(32)
+        entries |= np.arange(len(entries), dtype=np.uint32)
+        entries.sort()
+        is_edge = np.ones(len(entries) + 1, bool)
+        is_edge[1:-1] = (entries[1:] ^ entries[:-1]) >= 2**32
+        alone = entries[is_edge[:-1] & is_edge[1:]].astype(np.uint32)
+        ids, n_private = np.unique(owners[alone], return_counts=True)
+        tallies = np.concatenate([_summed(rows), _tallies(ids, n_private=n_private)])
+        yield from _to_their_ids(tallies, n_fragments).to_batches()
+
+
+def _add_up(batches: Batches, fold_bytes: int) -> Batches:
+    for (tallies,) in _received(batches, lambda rows: (_summed(rows),), fold_bytes, tallies=_TALLY):
+        sums = _summed(tallies)
+        yield pa.record_batch({name: sums[name].astype(np.int64) for name in _TALLY.names})

@@ -4,9 +4,12 @@ import itertools
 import random
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from starcast.llm import jaccard_join
+from starcast.llm import fragment_overlaps, jaccard_join, shingles
 from starcast.llm.jaccard_join import drop_near_duplicates, find_near_duplicates, find_similar_pairs
 from starcast.llm.link_groups import label_components
 from tests.llm import brute_force
@@ -109,6 +112,74 @@ def test_a_large_group_of_near_copies_is_not_paired_in_full(spark, monkeypatch,
     assert sum(compared) < 5 * 1500
 
 
+def components_by_matrix(texts, width, percent):
+    """``(doc_id, n_shingles, component_id)`` from the product of every two shingle sets."""
+    sets, columns = [brute_force.shingles(text, width) for text in texts], {}
+    places = [[columns.setdefault(shingle, len(columns)) for shingle in own] for own in sets]
+    holds = np.zeros((len(sets), len(columns)), np.float32)
+    for row, own in zip(holds, places):
+        row[own] = 1
+    sizes, overlaps, labels = holds.sum(axis=1), holds @ holds.T, np.arange(len(sets))
+    for a, b in np.argwhere(100 * overlaps >= percent * (sizes + sizes[:, None] - overlaps)):
+        labels[labels == max(labels[a], labels[b])] = min(labels[a], labels[b])
+    return Counter(zip(range(len(sets)), map(len, sets), labels.tolist()))
+
+
+def test_texts_that_draw_on_the_same_paragraphs_are_not_paired_in_full(spark, monkeypatch, tmp_path):
+    compared, verified = Counter(), jaccard_join._verified
+
+    def recording(index, pairs):
+        compared.update(frozenset((pair.a, pair.b)) for pair in pairs.rows.collect())
+        return verified(index, pairs)
+
+    monkeypatch.setattr(jaccard_join, "_verified", recording)
+    dice = random.Random(4)
+    paragraphs = [" ".join(prose(dice, 40)) for _ in range(40)]
+    texts = [dice.sample(paragraphs, 20) for _ in range(4800)]
+    texts += [dice.sample(text[:6], 6) + text[6:] for text in dice.choices(texts, k=200)]
+    texts = list(map(" ".join, texts))
+    table = pa.table({"doc_id": range(len(texts)), "text": texts})
+    for start in range(0, len(texts), 625):
+        pq.write_table(table.slice(start, 625), tmp_path / f"{start}.parquet")
+    found = bag(find_near_duplicates(spark.read.parquet(str(tmp_path)), 3, 90))
+    assert found == components_by_matrix(texts, 3, 90)
+    assert len({component for *_, component in found}) == 4800
+    assert set(compared.values()) == {1} and len(compared) < 30 * len(texts)
+
+
+def test_overlaps_are_exact_and_a_set_travels_once_per_lane(spark, monkeypatch, configure):
+    monkeypatch.setattr(fragment_overlaps, "_BLOCK_HOSTS", 25)
+    monkeypatch.setattr(fragment_overlaps, "_LANE_GUESTS", 50)
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 17})
+    dice = random.Random(5)
+    sets = [set(dice.sample(range(-40, 40), dice.randint(1, 30))) for _ in range(100)]
+    parts = [[[n for n in own if n % 3 == fragment] for fragment in range(3)] for own in sets]
+    table = spark.createDataFrame(enumerate(parts), "node LONG, parts ARRAY<ARRAY<LONG>>")
+    pairs = [(a, b, len(sets[a]) + len(sets[b])) for a, b in itertools.combinations(range(100), 2)]
+    asked = spark.createDataFrame(pairs, "a LONG, b LONG, total LONG")
+    assert bag(fragment_overlaps.count_overlaps(table, asked)) == Counter(
+        (a, b, total, len(sets[a] & sets[b])) for a, b, total in pairs if sets[a] & sets[b]
+    )
+    assert fragment_overlaps.plan_trips(asked).count() < len(pairs) / 10
+
+
+def test_the_sieve_takes_many_fragments_in_a_task_and_folds_repeats(spark, monkeypatch, configure):
+    monkeypatch.setattr(shingles, "_BYTES_PER_FRAGMENT", 2000)
+    monkeypatch.setattr(shingles, "_MAX_TASKS", 3)
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 20})
+    dice = random.Random(6)
+    rows = [(max(n, 200), " ".join(["all", "have", *prose(dice, n % 30)])) for n in range(600)]
+    sets = [(doc_id, brute_force.shingles(text, 2)) for doc_id, text in rows]
+    n_holders, expected = Counter(shingle for _, own in sets for shingle in own), {}
+    for doc_id, own in sets:
+        counts = [1, len(own), sum(n_holders[shingle] == 1 for shingle in own)]
+        expected[doc_id] = np.add(expected.get(doc_id, 0), counts).tolist()
+    texts = spark.createDataFrame(rows, "id LONG, text STRING")
+    census = shingles.count_private_shingles(texts, 2, fold_bytes=100)
+    assert bag(census) == Counter((doc_id, *counts) for doc_id, counts in expected.items())
+    assert census.rdd.getNumPartitions() == 3
+
+
 def test_one_unchanged_row_of_each_component_stays(spark):
     docs = documents(spark, odd_rows())
     result = drop_near_duplicates(docs, 3, 90)
