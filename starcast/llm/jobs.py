@@ -1,5 +1,6 @@
 """Complete corpus jobs: each applies one operator to the whole tables of a data folder."""
 
+import logging
 import os
 from pathlib import Path
 
@@ -102,6 +103,10 @@ def pii_pseudonyms(spark: SparkSession, folder: str) -> DataFrame:
     the texts themselves, so values stay linked within this corpus but not with any other.
     """
     docs, secret = read(spark, folder, "documents"), spark.conf.get(PSEUDONYM_SECRET, None)
+    if not secret:
+        logging.getLogger(__name__).warning(
+            "%s is not set, so pseudonyms will not link across deliveries", PSEUDONYM_SECRET
+        )
     docs = pseudonymize(docs, secret.encode() if secret else corpus_key(docs))
     return docs.select(ID, TEXT, F.size("pii_spans").cast("long").alias("n_replaced"), "pii_spans")
 

@@ -86,7 +86,7 @@ def test_url_filter(spark, small_data):
     )
 
 
-def test_pseudonyms_follow_the_configured_key(spark, small_data, rows, configure):
+def test_pseudonyms_follow_the_configured_key(spark, small_data, rows, configure, caplog):
     def result():
         return bag(jobs.pii_pseudonyms(spark, small_data), "doc_id", "text", "n_replaced")
 
@@ -96,6 +96,7 @@ def test_pseudonyms_follow_the_configured_key(spark, small_data, rows, configure
     assert result() == unkeyed
     configure({jobs.PSEUDONYM_SECRET: "a key made up for this test"})
     assert result() == result() != unkeyed
+    assert caplog.text.count("will not link across deliveries") == 2
 
 
 def test_held_out_languages(spark, medium_data):

@@ -3,6 +3,8 @@
 All numbers, addresses and keys are made up for these tests or are published examples.
 """
 
+import itertools
+import random
 import re
 from collections import Counter
 from datetime import date
@@ -152,3 +154,26 @@ def test_short_keys_and_unknown_kinds_are_refused(spark):
         pseudonymize(documents(spark, []), b"short")
     with pytest.raises(ValueError, match="unknown kinds"):
         pseudonymize(documents(spark, []), KEY, ["name"])
+
+
+def test_a_scan_over_all_substrings_finds_the_same_values():
+    rewrite, dice = Rewriter(Feistel(KEY), VALID), random.Random(0)
+    pieces = [*itertools.chain(*VALID.values()), *INVALID[:6], "call", "EUR", "ref 100"]
+
+    def scanned(text):
+        """The leftmost and then longest substrings that split no word and are values alone."""
+        cuts = [n for n in range(len(text) + 1) if not f" {text} "[n : n + 2].isalnum()]
+        found, done = [], 0
+        for start, end in itertools.product(cuts, reversed(cuts)):
+            if done <= start < end:
+                pseudonym, spans = rewrite(text[start:end])
+                if [span[1:] for span in spans] == [(0, len(pseudonym))]:
+                    found.append(pseudonym)
+                    done = end
+        return found
+
+    for _ in range(150):
+        gaps = dice.choices([" ", ", ", ";", "\n", " and ", "|"], k=3)
+        text = "".join(dice.choice(pieces) + gap for gap in gaps)
+        new, spans = rewrite(text)
+        assert [new[start : start + length] for _, start, length in spans] == scanned(text), text
