@@ -14,6 +14,7 @@ from starcast.plans import catalog, hybrid, ingestion, maintenance, ratings, str
 from starcast.plans.inputs import DataFolder, Inputs
 from starcast.sources import outputs
 from starcast.sources.versioned_table import VersionedTable
+from starcast.streaming.feed import first_arrivals
 from starcast.streaming.retraining import load_published_model
 from tests import odd_tables
 from tests.comparison import assert_matches_sql, assert_same_rows, run_sql
@@ -79,6 +80,24 @@ def test_stream_survives_stops_and_a_crash(
     assert_matches_sql(run(), job, odd_data)
 
 
+def test_copies_are_combined_before_the_shuffle_and_arrive_once(spark, tmp_path):
+    folder, arrived = tmp_path / "feed", []
+    folder.mkdir()
+    for n in range(2):
+        pq.write_table(pa.table({"update_id": [7] * 30_000 + [n]}), folder / f"{n}.parquet")
+    stream = spark.readStream.schema("update_id LONG").option("maxFilesPerTrigger", 1)
+    query = (
+        first_arrivals(stream.parquet(str(folder)))
+        .writeStream.foreachBatch(lambda batch, _: arrived.extend(batch.collect()))
+        .trigger(availableNow=True)
+        .start(outputMode="update", checkpointLocation=str(tmp_path / "checkpoint"))
+    )
+    query.awaitTermination()
+    assert sorted(row.update_id for row in arrived) == [0, 1, 7]
+    plan = query._jsq.explainInternal(False)
+    assert "partial_min" in plan.split("Exchange")[-1] and "Arrow" not in plan
+
+
 def test_state_is_kept_in_rocksdb_on_any_session(spark, odd_data, tmp_path):
     streams.stream_latest_ratings(spark, odd_data, str(tmp_path))
     assert "RocksDBStateStoreProvider" in (tmp_path / "ratings/_checkpoint/offsets/0").read_text()
