@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starcast.operators import ingest
 from starcast.plans.inputs import Data, Inputs
-from starcast.sources.fingerprints import fingerprint
+from starcast.sources.fingerprints import write_with_fingerprint
 from starcast.sources.outputs import table_once
 from starcast.sources.scratch import materialize, scratch_path
 
@@ -48,8 +48,7 @@ def _inbox(spark: SparkSession, data: Data) -> DataFrame:
 def _load(parsed: DataFrame, output: str | None) -> DataFrame:
     spark = parsed.sparkSession
     folder = output or scratch_path(spark, "ingested")
-    lines = materialize(parsed, "parsed-lines")
-    source = fingerprint(lines)
+    lines, source = write_with_fingerprint(parsed, lambda rows: materialize(rows, "parsed-lines"))
     table_once(spark, f"{folder}/accepted", source, lambda: ingest.accepted(lines))
     table_once(spark, f"{folder}/rejected", source, lambda: ingest.rejected(lines))
     return lines.drop("file_name", "raw_line")

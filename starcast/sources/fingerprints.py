@@ -1,9 +1,10 @@
 """Telling a rerun on the same input from a run on other input."""
 
 import hashlib
+from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, DataType, MapType
 
@@ -31,18 +32,25 @@ def fingerprint(*tables: DataFrame, settings: object = None) -> Fingerprint:
     Row order, files and partitions play no part. Every value does, and how often a row occurs.
     """
     lines = sorted(stack("place", dict(enumerate(map(digest_rows, tables)))).collect())
-    described = repr(([line.digest for line in lines], settings)).encode()
-    n_rows = sum(line.n_rows for line in lines)
-    return Fingerprint(n_rows, hashlib.sha256(described).hexdigest()[:32])
+    return _combined(lines, settings)
+
+
+def write_with_fingerprint(
+    table: DataFrame, write: Callable[[DataFrame], DataFrame]
+) -> tuple[DataFrame, Fingerprint]:
+    """What ``write`` returns for a table, and the table's ``fingerprint`` without another scan.
+
+    ``write`` must store all rows as they come, with no shuffle. They are then digested in the job's
+    last stage, where Spark counts each partition once however often its task is run.
+    """
+    seen, rows = Observation(), _by_place(table)
+    written = write(rows.observe(seen, *_count_and_digest(table)).toDF(*table.columns))
+    return written, _combined([Row(**seen.get)], None)
 
 
 def digest_rows(table: DataFrame) -> DataFrame:
     """One row ``(n_rows, digest)``, from the schema and the exact sum of a hash of every row."""
-    rows = table.toDF(*(f"_{place}" for place in range(len(table.columns))))
-    values = [part for f in rows.schema for part in _hashable(rows[f.name], f.dataType)]
-    total = F.sum(F.xxhash64(*values).cast("decimal(28, 0)"))
-    described = F.concat_ws(" ", F.lit(table.schema.simpleString()), F.count("*"), total)
-    return rows.agg(F.count("*").alias("n_rows"), F.sha2(described, 256).alias("digest"))
+    return _by_place(table).agg(*_count_and_digest(table))
 
 
 def record_source(spark: SparkSession, folder: str, source: Fingerprint) -> None:
@@ -60,6 +68,25 @@ def require_source(spark: SparkSession, folder: str, source: Fingerprint) -> Non
         raise OtherInputError(f"{folder} was made from other input; choose a new output folder")
 
 
+def _combined(lines: list[Row], settings: object) -> Fingerprint:
+    described = repr(([line.digest for line in lines], settings)).encode()
+    n_rows = sum(line.n_rows for line in lines)
+    return Fingerprint(n_rows, hashlib.sha256(described).hexdigest()[:32])
+
+
+def _by_place(table: DataFrame) -> DataFrame:
+    return table.toDF(*(f"_{place}" for place in range(len(table.columns))))
+
+
+def _count_and_digest(table: DataFrame) -> tuple[Column, Column]:
+    """The aggregates of ``digest_rows``, over the table's columns as ``_by_place`` names them."""
+    fields = _by_place(table).schema
+    values = [part for field in fields for part in _hashable(F.col(field.name), field.dataType)]
+    total = F.sum(F.xxhash64(*values).cast("decimal(28, 0)"))
+    described = F.concat_ws(" ", F.lit(table.schema.simpleString()), F.count("*"), total)
+    return F.count("*").alias("n_rows"), F.sha2(described, 256).alias("digest")
+
+
 def _hashable(value: Column, kind: DataType) -> tuple[Column, Column]:
     """Spark's hash skips nulls, also nested ones, and takes no maps."""
     if isinstance(kind, MapType):
