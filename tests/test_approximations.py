@@ -5,10 +5,13 @@ from itertools import combinations
 import pytest
 
 from starcast.columns import PAIR
+from starcast.operators import audience
 from starcast.operators.inventory import approx_counts
+from starcast.operators.matrix import RatingMatrix
 from starcast.plans import cf_evaluation, features, ratings, similarity
 from starcast.plans.inputs import Inputs
 from tests.comparison import assert_same_rows, run_sql
+from tests.traffic import are_free_of_text, record_scratch_tables
 
 RANK_ERROR = 0.005
 
@@ -74,3 +77,14 @@ def test_shared_audiences_are_exact_and_nearly_complete(spark, data, as_if_huge)
     found = [tuple(row) for row in similarity.approx_shared_audience_pairs(spark, data).collect()]
     assert len(found) == len(set(found)) and set(found) <= qualifying
     assert len(found) >= 0.95 * len(qualifying) > 0
+
+
+def test_audiences_in_different_numbers_of_shards_are_counted_exactly(spark, monkeypatch):
+    monkeypatch.setattr(audience, "_SHARD_RATERS", 16)
+    raters = {"a": range(130), "b": range(50, 110), "c": range(90, 105), "d": range(500, 600)}
+    rows = [(0, f"u{n}", business, 3.0) for business, users in raters.items() for n in users]
+    matrix = RatingMatrix.of(spark.createDataFrame(rows, ["line_no", *PAIR, "score"]))
+    expected = [("a", "b", 60, 60 / 130), ("b", "c", 15, 0.25)]
+    tables = record_scratch_tables(monkeypatch)
+    assert_same_rows(audience.shared_audience_links(matrix), expected)
+    assert are_free_of_text(tables["buckets"]) and are_free_of_text(tables["audience-candidates"])
