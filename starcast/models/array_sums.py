@@ -12,9 +12,6 @@ from pyspark.sql import functions as F
 # Tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Rows that are measured at a time: enough to hide the cost of a call, few enough to stay in cache.
-_CHUNK_ROWS = 32_768
-
 # Up to this many partial sums are fetched as they are. More are first merged by a shuffle.
 _MAX_DIRECT_PARTITIONS = 16
 
@@ -27,16 +24,16 @@ Batches = Iterator[pa.RecordBatch]
 
 
 def sum_arrays(
-    rows: DataFrame, n_partitions: int, measure: Callable[[pa.Table], Iterable[np.ndarray]]
+    rows: DataFrame, n_partitions: int, measure: Callable[[pa.RecordBatch], Iterable[np.ndarray]]
 ) -> list[np.ndarray]:
-    """Add up what ``measure`` yields for each chunk of rows, array by array. Results are flat.
+    """Add up what ``measure`` yields for each batch of rows, array by array. Results are flat.
 
     Every task sends one copy of each array, however many rows it has seen, and holds one at most
     while merging. ``n_partitions`` is the number of partitions of ``rows``.
     """
 
     def measure_partition(batches: Batches) -> Batches:
-        arrays = (item for chunk in _chunks(batches) for item in enumerate(measure(chunk)))
+        arrays = (item for batch in batches for item in enumerate(measure(batch)))
         return _encode(_add_up(arrays))
 
     def merge_partition(batches: Batches) -> Batches:
@@ -52,15 +49,9 @@ def sum_arrays(
     return [totals[slot] for slot in range(len(totals))]
 
 
-def _chunks(batches: Batches) -> Iterator[pa.Table]:
-    pending = []
-    for batch in batches:
-        pending.append(batch)
-        if sum(map(len, pending)) >= _CHUNK_ROWS:
-            yield pa.Table.from_batches(pending)
-            pending = []
-    if pending:
-        yield pa.Table.from_batches(pending)
+def add_up(parts: Iterable[Iterable[np.ndarray]]) -> list[np.ndarray]:
+    """The flat sums of the first arrays of all parts, of their second arrays, and so on."""
+    return list(_add_up(item for part in parts for item in enumerate(part)).values())
 
 
 def _add_up(arrays: Iterable[tuple[int, np.ndarray]]) -> dict[int, np.ndarray]:

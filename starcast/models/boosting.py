@@ -6,35 +6,33 @@ no more passes than a single model: one per tree and level. For models of hundre
 ``BoostingParams.overlap`` cuts that from 3,000 passes to 25, at the price of less exact splits, and
 ``trees_per_grid`` to about 100 with trees that still follow each other strictly.
 
-A pass depends on nothing but a stored table and the latest trees, so there is no state on the
-executors to lose. Every so often the finished trees are subtracted from the labels in that table,
-and are never scored again. Only histograms come back, and their size is set by the model's
-settings, not by the number of rows.
+A pass depends on nothing but cached blocks of rows and the latest trees, so whatever an executor
+loses can be computed again. Every so often the finished trees are subtracted from the labels in a
+copy of those blocks, so that passes need not score them. Only histograms come back, and their size
+is set by the model's settings, not by the number of rows.
 """
 
 import sys
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.models.array_sums import sum_arrays
+from starcast.models.array_sums import add_up, sum_arrays
 from starcast.models.sequential_growth import start_model
+from starcast.models.training_blocks import FOLD, View, pack_blocks, subtract_trees, unpack_blocks
 from starcast.models.tree_growth import BoostingParams, GrowingModel
-from starcast.models.trees import N_BINS, BinnedRows, Tree, TreeEnsemble, to_bins
+from starcast.models.trees import N_BINS, BinnedRows, Tree, TreeEnsemble
 from starcast.settings import loop_partitions
-from starcast.sources.scratch import materialize
 
 # Tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 LABEL = "score"
-FOLD = "fold"
 
 # The models that make predictions.
 HYBRID_BOOSTING = BoostingParams(n_trees=600, overlap=True)
@@ -46,8 +44,8 @@ SEQUENTIAL_BOOSTING = BoostingParams(n_trees=600, trees_per_grid=5)
 # A small, exact model for searches and diagnostics, where the model itself is the result.
 EXACT_BOOSTING = BoostingParams(n_trees=40, learning_rate=0.2)
 
-# Rewriting the table costs about as much as scoring so many trees.
-_SCORINGS_PER_REWRITE = 400
+# Rewriting the blocks costs about as much as scoring so many trees, besides those it subtracts.
+_SCORINGS_PER_REWRITE = 25
 
 
 @dataclass(frozen=True)
@@ -60,15 +58,6 @@ class Candidate:
     label: str = LABEL
 
 
-class _Fit(NamedTuple):
-    """A candidate in training: the place of its labels and those of its features in a row."""
-
-    slot: int
-    places: list[int]
-    held_out: int | None
-    model: GrowingModel
-
-
 def fit_trees(rows: DataFrame, features: Sequence[str], params: BoostingParams) -> TreeEnsemble:
     """Fit one model to the ``score`` of the rows. Splits learn a side for nulls and NaNs."""
     return fit_candidates(rows, [Candidate(features, params)])[0]
@@ -78,8 +67,12 @@ def fit_candidates(rows: DataFrame, candidates: Sequence[Candidate]) -> list[Tre
     """Fit several models in the same passes. Each equals the model that it would be alone."""
     if all(candidate.held_out is None for candidate in candidates):
         rows = rows.withColumn(FOLD, F.lit(0))
-    totals = (F.sum(label).alias(label) for label in {candidate.label for candidate in candidates})
-    folds = rows.groupBy(FOLD).agg(F.count("*").alias("n"), *totals).collect()
+    labels = sorted({candidate.label for candidate in candidates})
+    totals = (F.sum(label).alias(label) for label in labels)
+    n_unlabelled = sum(F.count_if(F.isnull(label)) for label in labels).alias("n_unlabelled")
+    folds = rows.groupBy(FOLD).agg(F.count("*").alias("n"), n_unlabelled, *totals).collect()
+    if any(fold.n_unlabelled for fold in folds):
+        raise ValueError("cannot fit trees to null labels")
     features = sorted({name for candidate in candidates for name in candidate.features})
     edges = bin_edges(rows, features)
 
@@ -93,15 +86,11 @@ def fit_candidates(rows: DataFrame, candidates: Sequence[Candidate]) -> list[Tre
         models.append(start_model(candidate.params, n_bins, mean))
 
     n_tasks = loop_partitions(rows.sparkSession, sum(fold.n for fold in folds))
-    labels = F.array(*(F.col(c.label).cast("double") for c in candidates)).alias("labels")
-    binned = rows.repartition(n_tasks).select(_packed_bins(features, edges), labels, FOLD)
-    work = [
-        _Fit(slot, list(map(features.index, candidate.features)), candidate.held_out, model)
-        for slot, (candidate, model) in enumerate(zip(candidates, models))
-    ]
+    views = [View(tuple(c.features), c.held_out, c.label) for c in candidates]
+    grown = _grow(pack_blocks(rows, views, edges, n_tasks), n_tasks, models)
     return [
         TreeEnsemble(list(c.features), [edges[name] for name in c.features], model.base, trees)
-        for c, model, trees in zip(candidates, models, _grow(binned, n_tasks, work))
+        for c, model, trees in zip(candidates, models, grown)
     ]
 
 
@@ -135,69 +124,35 @@ def bin_edges(rows: DataFrame, features: Sequence[str]) -> dict[str, list[float]
     return edges
 
 
-def _packed_bins(features: Sequence[str], edges: Mapping[str, Sequence[float]]) -> Column:
-    """The column ``bins`` of one byte per feature, which is all that a pass needs of them."""
+def _grow(blocks: DataFrame, n_tasks: int, models: list[GrowingModel]) -> list[list[Tree]]:
+    """Run passes until every model is finished, and return the trees of each."""
+    handed_over: list[list[Tree]] = [[] for _ in models]
+    current, n_scorings = blocks.persist(), 0
+    try:
+        while unfinished := {slot: m for slot, m in enumerate(models) if not m.is_finished}:
+            n_scorings += max(len(model.finished) for model in unfinished.values())
+            if n_scorings > _SCORINGS_PER_REWRITE + max(map(len, handed_over)):
+                handed_over = [old + model.hand_over() for old, model in zip(handed_over, models)]
+                if current is not blocks:
+                    current.unpersist()
+                # Starting from the first blocks keeps the lineage short without writing a table.
+                current, n_scorings = subtract_trees(blocks, handed_over).persist(), 0
+            _run_pass(current, n_tasks, unfinished)
+    finally:
+        current.unpersist()
+        blocks.unpersist()
+    return [trees + model.finished for trees, model in zip(handed_over, models)]
 
-    @F.arrow_udf("binary")
-    def pack(*values: pa.Array) -> pa.Array:
-        bins = to_bins(values, [edges[name] for name in features])
-        return pa.array([row.tobytes() for row in bins.T], pa.binary())
 
-    return pack(*features).alias("bins")
+def _run_pass(blocks: DataFrame, n_tasks: int, models: dict[int, GrowingModel]) -> None:
+    def measure_block(block: list[tuple[np.ndarray, ...]]) -> Iterator[np.ndarray]:
+        for slot, model in models.items():
+            bins, counts, labels = block[slot]
+            yield from model.measure(BinnedRows(bins, counts), labels)
 
+    def measure(batch: pa.RecordBatch) -> list[np.ndarray]:
+        return add_up(map(measure_block, unpack_blocks(batch)))
 
-def _grow(binned: DataFrame, n_tasks: int, work: list[_Fit]) -> list[list[Tree]]:
-    """Run passes until every model is finished, and return the trees of each."""
-    handed_over: list[list[Tree]] = [[] for _ in work]
-    binned, n_scorings = binned.persist(), 0
-    try:
-        while unfinished := [fit for fit in work if not fit.model.is_finished]:
-            n_scorings += max(len(fit.model.finished) for fit in unfinished)
-            if n_scorings > _SCORINGS_PER_REWRITE:
-                finished = [fit.model.hand_over() for fit in work]
-                handed_over = [old + new for old, new in zip(handed_over, finished)]
-                rewritten = materialize(_less_trees(binned, work, finished), "residuals")
-                binned.unpersist()
-                binned, n_scorings = rewritten.persist(), 0
-            _run_pass(binned, n_tasks, unfinished)
-    finally:
-        binned.unpersist()
-    return [trees + fit.model.finished for trees, fit in zip(handed_over, work)]
-
-
-def _run_pass(binned: DataFrame, n_tasks: int, work: list[_Fit]) -> None:
-    def measure(chunk: pa.Table) -> Iterator[np.ndarray]:
-        packed, labels, folds = (column.combine_chunks() for column in chunk.columns)
-        (bins, labels), folds = _unpacked(packed, labels), folds.to_numpy()
-        for slot, places, held_out, model in work:
-            seen = np.full(len(folds), True) if held_out is None else folds != held_out
-            rows = BinnedRows(bins[places].compress(seen, axis=1))
-            yield from model.measure(rows, labels[slot][seen])
-
-    totals = iter(sum_arrays(binned, n_tasks, measure))
-    for fit in work:
-        fit.model.advance(totals)
-
-
-def _less_trees(binned: DataFrame, work: list[_Fit], trees: list[list[Tree]]) -> DataFrame:
-    """The rows with some trees of each model subtracted from its labels."""
-    places = [fit.places for fit in work]
-
-    @F.arrow_udf("array<double>")
-    def subtract(packed: pa.Array, labels: pa.Array) -> pa.Array:
-        bins, labels = _unpacked(packed, labels)
-        for own_labels, own_places, own_trees in zip(labels, places, trees):
-            rows = BinnedRows(bins[own_places])
-            for tree in own_trees:
-                own_labels -= tree.values(tree.leaves(rows))
-        starts = np.arange(0, labels.size + 1, len(labels))
-        return pa.ListArray.from_arrays(starts, labels.T.ravel())
-
-    return binned.withColumn("labels", subtract("bins", "labels"))
-
-
-def _unpacked(packed: pa.Array, labels: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A features-by-rows array of bins and a models-by-rows array of labels."""
-    bins = np.frombuffer(b"".join(packed.to_numpy(zero_copy_only=False)), np.int8)
-    labels = labels.flatten().to_numpy()
-    return bins.reshape(len(packed), -1).T.copy(), labels.reshape(len(packed), -1).T.copy()
+    totals = iter(sum_arrays(blocks, n_tasks, measure))
+    for model in models.values():
+        model.advance(totals)

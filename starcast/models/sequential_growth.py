@@ -41,12 +41,16 @@ class SubtractingModel(GrowingModel):
 
     def measure(self, rows: BinnedRows, labels: np.ndarray) -> Iterator[np.ndarray]:
         (tree,), nodes = self._open, self._measured_nodes()
-        places = np.full(len(tree.leaf_values), -1)
-        places[nodes] = np.arange(len(nodes))
-        places = places[tree.leaves(rows)]
-        inside = np.flatnonzero(places >= 0)
-        bins = rows.bins[self._measured_features()].take(inside, axis=1)
-        yield histograms_of(places[inside], len(nodes), bins, self._residuals(rows, labels)[inside])
+        leaves, residuals = tree.leaves(rows), self._residuals(rows, labels)
+        columns = [rows.bins[self._measured_features()], residuals, rows.counts]
+        if tree.depth:
+            is_measured = np.full(len(tree.leaf_values), False)
+            is_measured[nodes] = True
+            inside = np.flatnonzero(is_measured.take(leaves))
+            # A child's number is its parent's, with one higher bit for its side.
+            leaves = leaves.take(inside) & (len(nodes) - 1)
+            columns = [column.take(inside, axis=-1) for column in columns]
+        yield histograms_of(leaves, len(nodes), *columns)
 
     def advance(self, totals: Iterator[np.ndarray]) -> None:
         (tree,), nodes, features = self._open, self._measured_nodes(), self._measured_features()
@@ -94,7 +98,7 @@ class GridModel(GrowingModel):
             cells = cells * len(tops) + intervals[rows.bins[feature] - MISSING_BIN]
             n_cells *= len(tops)
         residuals = self._residuals(rows, labels)
-        yield np.stack([np.bincount(cells, weights, n_cells) for weights in (None, residuals)])
+        yield np.stack([np.bincount(cells, terms, n_cells) for terms in (rows.counts, residuals)])
 
     def advance(self, totals: Iterator[np.ndarray]) -> None:
         grid, both = self._grid(self._n_finished), next(totals).reshape(2, -1)

@@ -2,13 +2,13 @@
 
 import math
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark import cloudpickle
 
-from starcast.models.trees import LAST_BIN, MISSING_BIN, N_BINS, BinnedRows, Tree
+from starcast.models.trees import LAST_BIN, MISSING_BIN, N_BINS, BinnedRows, Tree, less_trees
 
 # Tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -106,16 +106,22 @@ class GrowingModel:
         return finished
 
     def measure(self, rows: BinnedRows, labels: np.ndarray) -> Iterator[np.ndarray]:
-        """One array of additive statistics per open tree, for some of the rows."""
-        residuals, full_grown = self._residuals(rows, labels), []
+        """One array of additive statistics per open tree, for some rows and their label sums."""
+        residuals, full_grown, roots = self._residuals(rows, labels), [], None
         for tree, features in zip(self._open, self._drawn):
+            # New trees come last and explain nothing yet, so their roots are alike.
+            if not tree.depth:
+                if roots is None:
+                    roots = histograms_of(tree.leaves(rows), 1, rows.bins, residuals, rows.counts)
+                yield roots[features]
+                continue
             leaves, n_leaves = tree.leaves(rows), len(tree.leaf_values)
             if tree.depth < self.params.max_depth:
-                yield histograms_of(leaves, n_leaves, rows.bins[features], residuals)
+                yield histograms_of(leaves, n_leaves, rows.bins[features], residuals, rows.counts)
             else:
-                yield _leaf_totals(leaves, n_leaves, full_grown, residuals)
-                full_grown.append(leaves * n_leaves)
-            residuals -= tree.values(leaves)
+                yield _leaf_totals(leaves, n_leaves, full_grown, residuals, rows.counts)
+                full_grown.append(leaves.astype(np.uint8))
+            residuals -= tree.values(leaves) * rows.counts
 
     def advance(self, totals: Iterator[np.ndarray]) -> None:
         """Take the sums of ``measure`` over all rows, and deepen or finish each open tree."""
@@ -139,10 +145,7 @@ class GrowingModel:
 
     def _residuals(self, rows: BinnedRows, labels: np.ndarray) -> np.ndarray:
         """What the finished trees leave unexplained."""
-        residuals = labels - self.base
-        for tree in self.finished:
-            residuals -= tree.values(tree.leaves(rows))
-        return residuals
+        return less_trees(rows, labels, self.finished, self.base)
 
     def _prepare_pass(self) -> None:
         """Begin the next trees, and draw the features that each open tree may split on next."""
@@ -222,32 +225,56 @@ class GrowingModel:
 
 
 def histograms_of(
-    leaves: np.ndarray,
-    n_leaves: int,
-    bins: np.ndarray,
-    residuals: np.ndarray,
-    counts: np.ndarray | None = None,
+    leaves: np.ndarray, n_leaves: int, bins: np.ndarray, residuals: np.ndarray, counts: np.ndarray
 ) -> np.ndarray:
     """Per feature, the row count and the residual sum of every leaf and slot.
 
-    With ``counts``, each entry stands for so many rows, and its residual for their sum.
+    Each entry stands for ``counts`` rows, and its residual for their sum.
     """
-    starts, n_cells = leaves * N_SLOTS - MISSING_BIN, n_leaves * N_SLOTS
-    return np.array([_count_and_sum(starts + row, n_cells, residuals, counts) for row in bins])
+    slots = (bins - MISSING_BIN).astype(np.uint8)
+    return _cross_sums(leaves, n_leaves, slots, N_SLOTS, [counts, residuals])
 
 
 def _leaf_totals(
-    leaves: np.ndarray, n_leaves: int, earlier_trees: list[np.ndarray], residuals: np.ndarray
+    leaves: np.ndarray,
+    n_leaves: int,
+    earlier_trees: list[np.ndarray],
+    residuals: np.ndarray,
+    counts: np.ndarray,
 ) -> np.ndarray:
     """Per leaf, its row count, its residual sum and the rows it shares with each earlier leaf."""
-    shared = [np.bincount(starts + leaves, minlength=n_leaves**2) for starts in earlier_trees]
-    return np.concatenate([*_count_and_sum(leaves, n_leaves, residuals), *shared])
+    own = [np.bincount(leaves, terms, n_leaves) for terms in (counts, residuals)]
+    shared = _cross_sums(leaves, n_leaves, earlier_trees, n_leaves, [counts])
+    return np.concatenate([*own, shared.swapaxes(2, 3).ravel()])
+
 
+def _cross_sums(
+    leaves: np.ndarray,
+    n_leaves: int,
+    columns: Sequence[np.ndarray],
+    width: int,
+    terms: Sequence[np.ndarray],
+) -> np.ndarray:
+    """Sums by column, term, leaf and the column's value, which is a byte below ``width``.
 
-def _count_and_sum(
-    cells: np.ndarray, n_cells: int, residuals: np.ndarray, counts: np.ndarray | None = None
-) -> list[np.ndarray]:
-    return [np.bincount(cells, counts, n_cells), np.bincount(cells, residuals, n_cells)]
+    Where rows outnumber its cells, one joint table serves two columns, whose sums are its margins.
+    """
+    sums = np.empty((len(columns), len(terms), n_leaves, width))
+    n_joint, ones = n_leaves * width**2, np.ones(width)
+    n_paired = len(columns) // 2 * 2 if len(leaves) > n_joint else 0
+    starts = leaves.astype(np.min_scalar_type(n_joint)) * width
+
+    def table(cells: np.ndarray, *shape: int) -> np.ndarray:
+        cells = cells.astype(np.intp)
+        flat = [np.bincount(cells, term, n_leaves * math.prod(shape)) for term in terms]
+        return np.reshape(flat, (len(terms), n_leaves, *shape))
+
+    for place in range(0, n_paired, 2):
+        joint = table((starts + columns[place]) * width + columns[place + 1], width, width)
+        sums[place], sums[place + 1] = joint @ ones, ones @ joint
+    for place in range(n_paired, len(columns)):
+        sums[place] = table(starts + columns[place], width)
+    return sums
 
 
 def _centred(per_bin: np.ndarray, counts: np.ndarray) -> np.ndarray:

@@ -29,14 +29,22 @@ def to_bins(features: Sequence[pa.Array], edges: Sequence[Sequence[float]]) -> n
 
 
 class BinnedRows:
-    """A features-by-rows array of bins, with the outcome of every possible split as a bit set."""
+    """A features-by-rows array of bins. Each row stands for ``counts`` equal ones."""
 
-    def __init__(self, bins: np.ndarray):
+    def __init__(self, bins: np.ndarray, counts: np.ndarray | None = None):
         self.bins = bins
         self.n_rows = bins.shape[1]
-        thresholds = np.arange(N_BINS, dtype=np.int8)[:, None]
-        self.exceeds = np.packbits(bins[:, None, :] > thresholds, axis=2)
+        self.counts = np.ones(self.n_rows) if counts is None else counts.astype(float)
         self.is_missing = np.packbits(bins == MISSING_BIN, axis=1)
+        self._exceeds = np.empty((len(bins), N_BINS, self.is_missing.shape[1]), np.uint8)
+        self._known_splits: set[tuple[int, int]] = set()
+
+    def exceeds(self, features: Sequence[int], thresholds: Sequence[int]) -> np.ndarray:
+        """Per split, the rows above its threshold as a bit set, which is made on first use."""
+        for feature, threshold in set(zip(features, thresholds)) - self._known_splits:
+            self._exceeds[feature, threshold] = np.packbits(self.bins[feature] > threshold)
+            self._known_splits.add((feature, threshold))
+        return self._exceeds[features, thresholds]
 
 
 @dataclass
@@ -62,7 +70,7 @@ class Tree:
 
     def leaves(self, rows: BinnedRows) -> np.ndarray:
         """The leaf of every row."""
-        outcomes = rows.exceeds[self.features, self.thresholds]
+        outcomes = rows.exceeds(self.features, self.thresholds)
         if any(self.missing_right):
             outcomes[self.missing_right] |= rows.is_missing[self.features][self.missing_right]
         in_node = np.full((1, outcomes.shape[1]), 0xFF, np.uint8)
@@ -83,6 +91,17 @@ class Tree:
         return [np.reshape(per_leaf, (-1, 2**level)).sum(axis=0) for level in range(self.depth + 1)]
 
 
+def less_trees(
+    rows: BinnedRows, labels: np.ndarray, trees: Sequence[Tree], base: float = 0.0
+) -> np.ndarray:
+    """What a base score and some trees leave unexplained of each row's sum of labels."""
+    predicted = np.full(rows.n_rows, base)
+    for tree in trees:
+        predicted += tree.values(tree.leaves(rows))
+    predicted *= rows.counts
+    return np.subtract(labels, predicted, out=predicted)
+
+
 @dataclass(frozen=True)
 class TreeEnsemble:
     """A base score plus the sum of trees over named features, binned at the given edges."""

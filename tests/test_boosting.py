@@ -11,7 +11,7 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from starcast.functions.numeric import rmse
-from starcast.models import array_sums, boosting
+from starcast.models import array_sums, boosting, training_blocks
 from starcast.models.array_sums import sum_arrays
 from starcast.models.boosting import Candidate, bin_edges, fit_candidates, fit_trees
 from starcast.models.profile_model import ProfileModel
@@ -218,3 +218,43 @@ def test_array_sums_survive_failed_tasks(spark, monkeypatch, n_partitions):
 
     sums = sum_arrays(spark.range(0, 200_000, 1, n_partitions), n_partitions, measure)
     assert [total.tolist() for total in sums] == [[50_000] * 4, [200_000]]
+
+
+def test_passes_read_a_few_blocks_in_which_equal_rows_are_merged(rows, examples, monkeypatch):
+    passes = []
+
+    def recording(blocks, n_partitions, measure):
+        passes.append(blocks.toArrow())
+        return sum_arrays(blocks, n_partitions, measure)
+
+    monkeypatch.setattr(boosting, "sum_arrays", recording)
+    stump = replace(SEQUENTIAL, n_trees=1, max_depth=1)
+    fit_candidates(rows, [Candidate(["steps", "flag"], stump, 1), Candidate(FEATURES, stump)])
+    (table,) = passes
+    assert len(table) <= 3
+    narrow, wide = zip(*training_blocks.unpack_blocks(table))
+    assert sum(len(counts) for _, counts, _ in narrow) <= 12
+    assert sum(counts.sum() for _, counts, _ in narrow) == (examples.fold != 1).sum()
+    assert sum(labels.sum() for _, _, labels in wide) == examples.score.sum()
+
+
+@pytest.mark.parametrize("params", [OVERLAPPED, SEQUENTIAL, replace(SEQUENTIAL, trees_per_grid=2)])
+def test_merged_rows_give_the_very_trees_of_single_ones(params):
+    rng = np.random.default_rng(0)
+    bins, labels = rng.integers(-1, 6, (3, 20_000)), rng.integers(1, 6, 20_000).astype(float)
+    distinct, places, counts = np.unique(bins, axis=1, return_inverse=True, return_counts=True)
+
+    def grown(*parts):
+        model = boosting.start_model(params, [6] * 3, labels.mean())
+        while not model.is_finished:
+            model.advance(iter(array_sums.add_up(model.measure(*part) for part in parts)))
+        return model.finished
+
+    merged = BinnedRows(distinct, counts), np.bincount(places, labels)
+    nothing = BinnedRows(bins[:, :0]), labels[:0]
+    assert grown(merged, nothing) == grown((BinnedRows(bins), labels))
+
+
+def test_null_labels_are_refused(rows):
+    with pytest.raises(ValueError, match="null labels"):
+        fit_trees(rows.withColumn("score", F.nullif("score", F.lit(1.0))), FEATURES, OVERLAPPED)
