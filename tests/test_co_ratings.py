@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from starcast.columns import LINK
+from starcast.models.cf_tuning import cross_validate_cf
 from starcast.operators import co_ratings as matching
 from starcast.operators import rater_bitmaps
 from starcast.operators.co_ratings import CoRatings
@@ -19,6 +20,7 @@ from starcast.operators.requested_pairs import RequestedPairs
 from starcast.operators.similarity import corated_similarity
 from starcast.plans.inputs import Inputs
 from tests.comparison import assert_same_rows
+from tests.traffic import are_free_of_text, made_up_ratings, record_scratch_tables
 
 RATINGS = "line_no BIGINT, user_id STRING, business_id STRING, score DOUBLE"
 
@@ -142,3 +144,20 @@ def test_twelve_giant_histories_cost_only_the_requested_links(spark, n_matches):
     expected = [(user, "0", 200_000, 12, 0, True) for user in "01"]
     assert_same_rows(support_report(requested), expected)
     assert n_matches == []
+
+
+def test_cross_validation_repeats_and_matches_numbers_not_text_ids(spark, monkeypatch):
+    ratings, tables = made_up_ratings(spark), record_scratch_tables(monkeypatch)
+    n_scored = sum(fold.n_scored for fold in cross_validate_cf(ratings).collect())
+    assert n_scored == ratings.select("user_id", "business_id").distinct().count()
+    for label in ("matrix", "requested-pairs", "matched-links"):
+        assert are_free_of_text(tables[label])
+
+
+def test_links_to_a_business_without_long_histories_are_not_looked_up(spark, monkeypatch):
+    """Business 0 holds back nine ratings, but none of those users has rated any other end."""
+    others = [(0, f"u{n}", business, 3.0) for n in range(10) for business in ("quiet", f"{n}")]
+    ratings = rating_everything(spark, 9, 2000).union(spark.createDataFrame(others, RATINGS))
+    tables = record_scratch_tables(monkeypatch)
+    assert corated_similarity(RatingMatrix.of(ratings)).isEmpty()
+    assert tables["candidate-links"][0].where("business_id != neighbour_id").isEmpty()
