@@ -7,7 +7,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.columns import BUSINESS, LINK, NEIGHBOUR, PAIR, USER
+from starcast.columns import BUSINESS, NEIGHBOUR, PAIR, USER
 from starcast.functions.numeric import comparable
 from starcast.operators.item_cf import N_NEIGHBOURS, neighbour_average
 from starcast.operators.matrix import RatingMatrix
@@ -36,12 +36,25 @@ def recommend(matrix: RatingMatrix, neighbours: DataFrame, n: int = 10) -> DataF
     Every rating passes its score on to its business's neighbours. ``prediction`` is the weighted
     mean of what a business receives, and ``evidence``, the sum of the weights, breaks ties.
     """
-    neighbours = materialize(neighbours.select(*LINK, "weight"), "neighbours")
+    lists = F.collect_list(F.struct(NEIGHBOUR, "weight")).alias("neighbours")
+    lists = materialize(neighbours.groupBy(BUSINESS).agg(lists), "neighbours")
+
+    # A rating also reaches its own business, without a weight, to mark that as rated. One shuffle
+    # by user then serves for summing, for dropping what was rated, and for ranking.
+    mark = F.array(F.struct(F.col(BUSINESS).alias(NEIGHBOUR), F.lit(None).alias("weight")))
+    reached = F.inline(F.coalesce(F.concat("neighbours", mark), mark))
+    passed_on = matrix.by_business.join(matrix.latest, lists).select(USER, "score", reached)
+    passed_on = passed_on.withColumnRenamed(NEIGHBOUR, BUSINESS)
+    passed_on, _, salt = matrix.by_user.spread(passed_on, passed_on, "_salt")
     unrated = (
-        matrix.by_business.join(matrix.latest, neighbours, "inner")
-        .groupBy(USER, F.col(NEIGHBOUR).alias(BUSINESS))
-        .agg(neighbour_average().alias("prediction"), F.sum("weight").alias("evidence"))
-        .join(matrix.latest, PAIR, "left_anti")
+        passed_on.repartition(USER, *salt)
+        .groupBy(*PAIR, *salt)
+        .agg(
+            neighbour_average().alias("prediction"),
+            F.sum("weight").alias("evidence"),
+            F.bool_or(F.isnull("weight")).alias("is_rated"),
+        )
+        .where(~F.col("is_rated"))
     )
     order = [comparable(F.col("prediction")).desc(), comparable(F.col("evidence")).desc(), BUSINESS]
     ranked = top_k(unrated, [USER], order, n, RANK)

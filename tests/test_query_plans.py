@@ -5,9 +5,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from starcast.columns import PAIR
+from starcast.columns import LINK, PAIR
 from starcast.operators.matrix import RatingMatrix
 from starcast.operators.ranking import top_k
+from starcast.operators.recommendations import recommend
 from starcast.operators.skew import look_up, tiled_self_join
 from starcast.operators.updates import UPDATE_ORDER, newer_rows, open_rating_table
 from starcast.plans import catalog, features, ratings
@@ -95,3 +96,13 @@ def test_the_history_of_cleaned_ratings_needs_no_second_scan(spark, small_data,
     assert_same_rows(history, rated.groupBy(*PAIR, "score").count())
     assert set(rated.inputFiles()).issubset(history.inputFiles()) == reads_again
     assert ("Exchange" in executed_plan(history)) == reads_again
+
+
+def test_recommending_shuffles_the_passed_on_scores_once(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False})
+    rated = [(1, "u", "a", 5.0), (2, "u", "b", 2.0), (3, "u", "lone", 1.0), (4, "v", "lone", 3.0)]
+    links = [("a", "b", 0.5), ("a", "lone", 0.5), ("a", "c", 0.5), ("b", "c", 0.25)]
+    matrix = RatingMatrix.of(spark.createDataFrame(rated, ["line_no", *PAIR, "score"]))
+    lists = recommend(matrix, spark.createDataFrame(links, [*LINK, "weight"]))
+    assert_same_rows(lists, [("u", 1, "c", 4.0, 0.75)])
+    assert executed_plan(lists).count("Exchange hashpartitioning(user_id") == 1
