@@ -5,11 +5,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starcast.columns import BUSINESS, PAIR, USER
+from starcast.columns import BUSINESS, USER
 from starcast.functions.numeric import clamp, zero_if_noise
+from starcast.operators.id_codes import id_codes
 from starcast.operators.matrix import RatingMatrix
 from starcast.operators.skew import look_up
-from starcast.sources.scratch import materialize
+from starcast.sources.scratch import materialize, materialize_all
 
 
 def fallback_prediction(global_mean: Column) -> Column:
@@ -69,21 +70,29 @@ class BiasModel:
         if sweeps < 1:
             raise ValueError("sweeps must be at least 1")
         mean = F.lit(matrix.latest.agg(F.avg("score")).first()[0]).cast("double")
-        centred = matrix.latest.select(*PAIR, (F.col("score") - mean).alias("centred"))
-
-        def offsets(rows: DataFrame, key: str, name: str, other: str, damping: float) -> DataFrame:
-            unexplained = F.sum(F.col("centred") - F.col(other))
-            return rows.groupBy(key).agg((unexplained / (F.count("*") + damping)).alias(name))
-
-        with matrix.by_user.kept_together(centred) as centred:
-            rows = centred.withColumn("user_offset", F.lit(0.0))
+        of_users, of_businesses = id_codes(matrix)
+        centred = (F.col("score") - mean).alias("centred")
+        centred = matrix.latest.select(of_users.code, of_businesses.code, centred)
+
+        def offsets(rows: DataFrame, key: str, damping: float) -> DataFrame:
+            offset = F.sum(F.col("centred") - F.col("offset")) / (F.count("*") + damping)
+            return rows.groupBy(key).agg(offset.alias("offset"))
+
+        # With a copy of the ratings on either side, a sweep moves only offsets and partial sums.
+        with (
+            of_users.key.kept_together(centred) as with_users,
+            of_businesses.key.kept_together(centred) as with_businesses,
+        ):
+            rows = centred.withColumn("offset", F.lit(0.0))
             for _ in range(sweeps):
-                fitted = offsets(rows, BUSINESS, "business_offset", "user_offset", business_damping)
-                businesses = materialize(fitted, "business-offsets")
-                rows = matrix.by_business.join(centred, businesses)
-                users = offsets(rows, USER, "user_offset", "business_offset", user_damping)
-                rows = matrix.by_user.join(centred, users)
-            return cls(mean, materialize(users, "user-offsets"), businesses)
+                businesses = materialize(offsets(rows, BUSINESS, business_damping), "offsets")
+                users = offsets(with_businesses(businesses), USER, user_damping)
+                rows = with_users(users)
+            fitted = materialize_all(
+                users=of_users.decoded(users).toDF(USER, "user_offset"),
+                businesses=of_businesses.decoded(businesses).toDF(BUSINESS, "business_offset"),
+            )
+        return cls(mean, *fitted)
 
     def with_estimate(self, rows: DataFrame) -> DataFrame:
         """Add both offsets, 0 for an id without ratings, and their unclamped ``estimate``."""

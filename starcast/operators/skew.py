@@ -6,7 +6,7 @@ small enough to broadcast is left to Spark's own size check, unless copies would
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from typing import NamedTuple
@@ -67,18 +67,20 @@ class JoinKey:
         return rows.join(table, self.columns + salt, how).drop(*salt)
 
     @contextmanager
-    def kept_together(self, rows: DataFrame) -> Iterator[DataFrame]:
-        """The rows, cached by this key so that a loop can join and group on it without shuffles.
-
-        If the key has hot values, the rows are left as they are.
-        """
-        if self.salts > 1:
-            yield rows
-            return
-        together = rows.repartition(loop_partitions(rows.sparkSession, rows.count()), *self.columns)
-        together = together.sortWithinPartitions(self.columns).persist()
+    def kept_together(self, rows: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
+        """Cache rows by this key, and give a left join to any table that moves only that table."""
+        salted, _, salt = self.spread(rows, rows, "_salt")
+        columns, n_tasks = self.columns + salt, loop_partitions(rows.sparkSession, rows.count())
+        together = salted.repartition(n_tasks, *columns).sortWithinPartitions(columns).persist()
+
+        def join(table: DataFrame) -> DataFrame:
+            # A table that came in more partitions would have Spark shuffle the rows to match it.
+            table = self.spread(rows, table, "_salt")[1].repartition(n_tasks, *columns)
+            table = _never_broadcast(table) if salt else table
+            return together.join(table, columns, "left").drop(*salt)
+
         try:
-            yield together
+            yield join
         finally:
             together.unpersist()
 
