@@ -37,10 +37,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def loop_partitions(spark: SparkSession, n_rows: int) -> int:
     """Partitions for rows that a loop reads again and again: one per core, as far as sizes allow.
 
-    Such rows are cached, so adaptive execution cannot merge partitions that turn out tiny.
+    Such rows are cached, so adaptive execution cannot merge partitions that turn out tiny. More
+    partitions than cores come in whole waves, or every pass would end with most cores idle.
     """
-    worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / _MIN_ROWS_PER_TASK))
-    return max(1, worthwhile, math.ceil(n_rows / _MAX_ROWS_PER_TASK))
+    n_cores = spark.sparkContext.defaultParallelism
+    n_waves = math.ceil(n_rows / _MAX_ROWS_PER_TASK / n_cores)
+    return max(1, min(n_waves * n_cores, math.ceil(n_rows / _MIN_ROWS_PER_TASK)))
 
 
 def files_per_batch(spark: SparkSession) -> int:
