@@ -3,6 +3,8 @@
 import sys
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field, replace
+from itertools import repeat
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +30,17 @@ def to_bins(features: Sequence[pa.Array], edges: Sequence[Sequence[float]]) -> n
     return bins
 
 
+class Coded(NamedTuple):
+    """A column with few values, as each row's place among these ``values``."""
+
+    places: np.ndarray
+    values: np.ndarray
+
+    def take(self, rows: np.ndarray) -> "Coded":
+        """The column of some of the rows."""
+        return Coded(self.places.take(rows), self.values)
+
+
 class BinnedRows:
     """A features-by-rows array of bins. Each row stands for ``counts`` equal ones."""
 
@@ -35,16 +48,36 @@ class BinnedRows:
         self.bins = bins
         self.n_rows = bins.shape[1]
         self.counts = np.ones(self.n_rows) if counts is None else counts.astype(float)
-        self.is_missing = np.packbits(bins == MISSING_BIN, axis=1)
-        self._exceeds = np.empty((len(bins), N_BINS, self.is_missing.shape[1]), np.uint8)
-        self._known_splits: set[tuple[int, int]] = set()
-
-    def exceeds(self, features: Sequence[int], thresholds: Sequence[int]) -> np.ndarray:
-        """Per split, the rows above its threshold as a bit set, which is made on first use."""
-        for feature, threshold in set(zip(features, thresholds)) - self._known_splits:
-            self._exceeds[feature, threshold] = np.packbits(self.bins[feature] > threshold)
-            self._known_splits.add((feature, threshold))
-        return self._exceeds[features, thresholds]
+        self.all = np.packbits(np.full(self.n_rows, True))
+        self._lowest = bins.min(axis=1, initial=LAST_BIN).tolist()
+        self._highest = np.maximum(bins.max(axis=1, initial=MISSING_BIN), self._lowest).tolist()
+        self._right: dict[tuple[int, int, bool], np.ndarray] = {}
+        self._slots: dict[int, Coded] = {}
+
+    def side(self, feature: int, threshold: int, missing_right: bool) -> bool | None:
+        """Whether a split sends all rows right or all left; None if it may part them."""
+        if self._lowest[feature] > threshold:
+            return True
+        takes_missing = missing_right and self._lowest[feature] == MISSING_BIN
+        return None if takes_missing or self._highest[feature] > threshold else False
+
+    def right_of(self, feature: int, threshold: int, missing_right: bool) -> np.ndarray:
+        """The rows that a split sends right as a bit set, which is made on first use."""
+        split = feature, threshold, missing_right
+        if split not in self._right:
+            goes_right = self.bins[feature] > threshold
+            if missing_right:
+                goes_right |= self.bins[feature] == MISSING_BIN
+            self._right[split] = np.packbits(goes_right)
+        return self._right[split]
+
+    def slots(self, features: Sequence[int]) -> list[Coded]:
+        """Per feature, each row's slot in a histogram that begins with the missing values."""
+        for feature in set(features) - set(self._slots):
+            lowest, highest = self._lowest[feature], self._highest[feature]
+            places = (self.bins[feature] - lowest).astype(np.uint16)
+            self._slots[feature] = Coded(places, np.arange(lowest, highest + 1) - MISSING_BIN)
+        return [self._slots[feature] for feature in features]
 
 
 @dataclass
@@ -70,11 +103,8 @@ class Tree:
 
     def leaves(self, rows: BinnedRows) -> np.ndarray:
         """The leaf of every row."""
-        outcomes = rows.exceeds(self.features, self.thresholds)
-        if any(self.missing_right):
-            outcomes[self.missing_right] |= rows.is_missing[self.features][self.missing_right]
-        in_node = np.full((1, outcomes.shape[1]), 0xFF, np.uint8)
-        leaves = np.zeros(rows.n_rows, np.uint8)
+        outcomes = np.array([rows.right_of(*split) for split in self._splits()])
+        in_node, leaves = rows.all[None], np.zeros(rows.n_rows, np.uint8)
         for level in range(self.depth):
             width = 2**level
             goes_right = in_node & outcomes[width - 1 : 2 * width - 1]
@@ -82,6 +112,32 @@ class Tree:
             in_node = np.concatenate([in_node ^ goes_right, goes_right])
         return leaves.astype(np.intp)
 
+    def route(self, rows: BinnedRows) -> Coded:
+        """The leaf of every row, among those that they can reach. This pays if they are alike."""
+        members, splits = {0: rows.all}, self._splits()
+        for level in range(self.depth):
+            width = 2**level
+            for node in list(members):
+                split = splits[width - 1 + node]
+                side = rows.side(*split)
+                if side is None:
+                    members[node + width] = members[node] & rows.right_of(*split)
+                    members[node] = members[node] ^ members[node + width]
+                elif side:
+                    members[node + width] = members.pop(node)
+
+        bit_sets, numbers = np.array(list(members.values())), np.arange(len(members))
+        places = np.zeros(rows.n_rows, np.uint8)
+        for bit in reversed(range((len(members) - 1).bit_length())):
+            with_bit = np.bitwise_or.reduce(bit_sets[numbers & 2**bit > 0])
+            places += places
+            places += np.unpackbits(with_bit, count=rows.n_rows)
+        return Coded(places, np.array(list(members)))
+
+    def outputs(self, leaves: Coded) -> np.ndarray:
+        """The value of every row that ``route`` has placed."""
+        return self.values(leaves.values).take(leaves.places, mode="wrap")
+
     def values(self, leaves: np.ndarray) -> np.ndarray:
         """The value of each of the given leaves."""
         return np.array(self.leaf_values).take(leaves, mode="clip")
@@ -90,6 +146,9 @@ class Tree:
         """Per level from the root down, each node's sum of some numbers over its leaves."""
         return [np.reshape(per_leaf, (-1, 2**level)).sum(axis=0) for level in range(self.depth + 1)]
 
+    def _splits(self) -> list[tuple[int, int, bool]]:
+        return list(zip(self.features, self.thresholds, self.missing_right or repeat(False)))
+
 
 def less_trees(
     rows: BinnedRows, labels: np.ndarray, trees: Sequence[Tree], base: float = 0.0
@@ -97,7 +156,7 @@ def less_trees(
     """What a base score and some trees leave unexplained of each row's sum of labels."""
     predicted = np.full(rows.n_rows, base)
     for tree in trees:
-        predicted += tree.values(tree.leaves(rows))
+        predicted += tree.outputs(tree.route(rows))
     predicted *= rows.counts
     return np.subtract(labels, predicted, out=predicted)
 
