@@ -146,9 +146,13 @@ def _grow(blocks: DataFrame, n_tasks: int, models: list[GrowingModel]) -> list[l
 
 def _run_pass(blocks: DataFrame, n_tasks: int, models: dict[int, GrowingModel]) -> None:
     def measure_block(block: list[tuple[np.ndarray, ...]]) -> Iterator[np.ndarray]:
+        # Models that see the same rows share them, and with them the outcomes of their splits.
+        shared: dict[int, BinnedRows] = {}
         for slot, model in models.items():
             bins, counts, labels = block[slot]
-            yield from model.measure(BinnedRows(bins, counts), labels)
+            if id(bins) not in shared:
+                shared[id(bins)] = BinnedRows(bins, counts)
+            yield from model.measure(shared[id(bins)], labels)
 
     def measure(batch: pa.RecordBatch) -> list[np.ndarray]:
         return add_up(map(measure_block, unpack_blocks(batch)))

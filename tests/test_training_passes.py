@@ -23,3 +23,18 @@ def test_rows_are_routed_among_the_leaves_that_they_can_reach():
         places, reached = tree.route(rows)
         assert np.array_equal(reached[places], tree.leaves(rows))
     assert len(tree.route(BinnedRows(np.full((3, 101), 7))).values) == 1
+
+
+def test_models_of_the_same_rows_prepare_them_once(monkeypatch):
+    part = np.arange(100, dtype=np.int8)[None] % 2, np.ones(100), np.arange(100.0)
+    block, prepared = training_blocks._as_block([part, part]), []
+
+    def prepare(*arrays):
+        prepared.append(BinnedRows(*arrays))
+        return prepared[-1]
+
+    monkeypatch.setattr(boosting, "BinnedRows", prepare)
+    monkeypatch.setattr(boosting, "sum_arrays", lambda rows, _, measure: measure(rows))
+    settings = (replace(boosting.EXACT_BOOSTING, max_depth=depth) for depth in (3, 5))
+    boosting._run_pass(block, 1, dict(enumerate(boosting.start_model(s, [2], 0) for s in settings)))
+    assert len(prepared) == 1
