@@ -25,6 +25,22 @@ def test_rows_are_routed_among_the_leaves_that_they_can_reach():
     assert len(tree.route(BinnedRows(np.full((3, 101), 7))).values) == 1
 
 
+@pytest.mark.parametrize("n_values, n_sweeps", [(3, 2), (30, 6)])
+def test_features_of_few_values_share_a_sweep(monkeypatch, n_values, n_sweeps):
+    rng = np.random.default_rng(0)
+    rows = BinnedRows(rng.integers(-1, n_values - 1, (6, 9000)), rng.integers(1, 4, 9000))
+    tree, residuals = Tree([0], [0], [1.0], [0.0, 0.0], [True]), rng.integers(-9, 9, 9000) / 4
+    expected = np.zeros((6, 2, 2, N_SLOTS))
+    for feature, bins in enumerate(rows.bins):
+        for place, term in enumerate([rows.counts, residuals]):
+            np.add.at(expected[feature, place], (tree.leaves(rows), bins + 1), term)
+
+    sweeps, bincount = [], np.bincount
+    monkeypatch.setattr(np, "bincount", lambda *given: sweeps.append(1) or bincount(*given))
+    found = histograms_of(tree.route(rows), 2, rows.slots(range(6)), residuals, rows.counts)
+    assert np.array_equal(found, expected) and len(sweeps) == n_sweeps
+
+
 def test_models_of_the_same_rows_prepare_them_once(monkeypatch):
     part = np.arange(100, dtype=np.int8)[None] % 2, np.ones(100), np.arange(100.0)
     block, prepared = training_blocks._as_block([part, part]), []
