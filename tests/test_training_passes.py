@@ -41,6 +41,15 @@ def test_features_of_few_values_share_a_sweep(monkeypatch, n_values, n_sweeps):
     assert np.array_equal(found, expected) and len(sweeps) == n_sweeps
 
 
+def test_rows_outside_the_measured_children_are_not_scored(monkeypatch):
+    bins = np.array([[0] * 30 + [1] * 70])
+    model = boosting.start_model(boosting.EXACT_BOOSTING, [2], 0.7)
+    model.advance(model.measure(BinnedRows(bins), bins[0] * 1.0))
+    monkeypatch.setattr(model, "_residuals", lambda *_: pytest.fail("scored in vain"))
+    (sums,) = model.measure(BinnedRows(bins[:, 30:]), np.ones(70))
+    assert not sums.any()
+
+
 def test_models_of_the_same_rows_prepare_them_once(monkeypatch):
     part = np.arange(100, dtype=np.int8)[None] % 2, np.ones(100), np.arange(100.0)
     block, prepared = training_blocks._as_block([part, part]), []
