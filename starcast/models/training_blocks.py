@@ -3,6 +3,9 @@
 Rows that agree in every bin take the same way through any tree, so their count and the sum of their
 labels say all that they would. A block holds many such merged rows as arrays in a single cell. A
 pass then costs Spark one copy per block, where plain rows would each be converted again.
+
+Blocks are cut from the rows in the order of their bins. The more rows there are, the fewer values a
+feature has within a block, and the fewer splits part its rows; both make a pass cheaper.
 """
 
 import pickle
@@ -42,23 +45,17 @@ def pack_blocks(
 ) -> DataFrame:
     """All rows as a column of blocks in so many partitions. Each block serves every view."""
     uses = Counter(name for view in views for name in set(view.features))
-    features = sorted(uses, key=lambda name: (-uses[name], name))
+    features = sorted(uses, key=lambda name: (-uses[name], len(edges[name]), name))
     labels = {view.label: f"label_{place}" for place, view in enumerate(views)}
     sums = (F.sum(F.col(label).cast("double")).alias(name) for label, name in labels.items())
     merged = (
         rows.select(_packed_bins(features, edges), FOLD, *labels)
         .groupBy("bins", FOLD)
         .agg(F.count("*").alias("n"), *sums)
+        # A view of fewer features merges further, as far as its equal rows lie in the same block.
+        .repartitionByRange(n_tasks, "bins")
     )
 
-    # A view of fewer features merges further, as far as its equal rows lie in the same block.
-    n_common = sum(n == len(views) for n in uses.values())
-    if n_common < len(features):
-        common = F.xxhash64(F.substring("bins", 1, n_common))
-        merged = merged.repartitionByRange(n_tasks, common, "bins")
-    else:
-        merged = merged.repartition(n_tasks, "bins")
-
     def pack(batches: Batches) -> Batches:
         for chunk in _chunks(batches):
             bins = np.frombuffer(b"".join(chunk["bins"].to_numpy()), np.int8)

@@ -63,3 +63,13 @@ def test_models_of_the_same_rows_prepare_them_once(monkeypatch):
     settings = (replace(boosting.EXACT_BOOSTING, max_depth=depth) for depth in (3, 5))
     boosting._run_pass(block, 1, dict(enumerate(boosting.start_model(s, [2], 0) for s in settings)))
     assert len(prepared) == 1
+
+
+def test_a_block_holds_rows_that_are_alike(spark):
+    rows = spark.range(3200).selectExpr("id % 32 AS a", "id div 400 AS b", "0 AS fold", "1 AS y")
+    edges = {"a": np.arange(31) + 0.5, "b": np.arange(7) + 0.5}
+    view = training_blocks.View(("a", "b"), None, "y")
+    table = training_blocks.pack_blocks(rows, [view], edges, 4).toArrow()
+    blocks = [part for (part,) in training_blocks.unpack_blocks(table)]
+    assert sum(counts.sum() for _, counts, _ in blocks) == 3200
+    assert all(np.ptp(bins[1]) <= 3 for bins, _, _ in blocks)
