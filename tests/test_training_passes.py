@@ -73,3 +73,11 @@ def test_a_block_holds_rows_that_are_alike(spark):
     blocks = [part for (part,) in training_blocks.unpack_blocks(table)]
     assert sum(counts.sum() for _, counts, _ in blocks) == 3200
     assert all(np.ptp(bins[1]) <= 3 for bins, _, _ in blocks)
+
+
+def test_mostly_empty_sums_travel_small_and_arrive_exact():
+    cells = np.zeros(100_000)
+    cells[::1000] = np.random.default_rng(0).normal(size=100)
+    (batch,) = array_sums._encode({3: cells})
+    ((slot, arrived),) = array_sums._decode([batch, *array_sums._encode({})])
+    assert slot == 3 and np.array_equal(arrived, cells) and batch.nbytes < cells.nbytes / 50
