@@ -41,3 +41,18 @@ def test_histories_meet_their_links_once_unless_they_are_too_long(spark, matrix,
     assert expected and len(joins) == 1
     configure({settings.HOT_KEY_MIN_ROWS: 6})
     assert_same_rows(cf.top_neighbours(requested), expected)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        "compare_predictors_job",
+    ],
+)
+def test_jobs_build_their_matrix_of_numbers(spark, odd_data, monkeypatch, job):
+    def stop(ratings):
+        raise InterruptedError("numbers" if are_free_of_text([ratings]) else "text")
+
+    monkeypatch.setattr(RatingMatrix, "of", stop)
+    with pytest.raises(InterruptedError, match="numbers"):
+        catalog.jobs()[job](spark, odd_data)
