@@ -30,7 +30,7 @@ from starcast.sources.scratch import materialize
 MIN_SUPPORT = 10
 
 # A history is long beyond one tile, and giant beyond so many.
-_GIANT_TILES = 8
+GIANT_TILES = 8
 
 # The numbers that stand for the two ends of a link, the smaller first.
 _ENDS = ["first_end", "second_end"]
@@ -112,7 +112,7 @@ class CoRatings:
         tile = tile_size(matrix.latest.sparkSession)
         ratings = matrix.by_user.join(self._ratings, self._busy_users, "inner")
         longest = top_k(ratings, [BUSINESS], [length.desc(), USER], self._min_support - 1, "place")
-        is_held = (F.col("place") <= self._min_support // 2) | (length > _GIANT_TILES * tile)
+        is_held = (F.col("place") <= self._min_support // 2) | (length > GIANT_TILES * tile)
         marked = ratings.join(longest.where(is_held).select(*PAIR, "place"), PAIR, "left").select(
             *PAIR, "score", length, F.col("place").isNotNull().alias("held_back")
         )

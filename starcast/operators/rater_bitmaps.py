@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.columns import BUSINESS, LINK, NEIGHBOUR, USER
-from starcast.functions.pearson import co_rating_sums
 from starcast.operators.matrix import RatingMatrix
 from starcast.operators.skew import join_keys, look_up, many_to_many_key
 from starcast.sources.scratch import materialize, materialize_all
@@ -28,12 +27,6 @@ _SHARD_GROWTH = 4
 _WORD_BITS = 64
 
 
-def link_sums(matrix: RatingMatrix, links: DataFrame) -> DataFrame:
-    """The ``SUMS`` of those of the given distinct links that have any common rater."""
-    sums = co_rating_sums(F.col("x"), F.col("y"))
-    return common_ratings(matrix, links).groupBy(LINK).agg(*sums)
-
-
 def common_ratings(matrix: RatingMatrix, links: DataFrame) -> DataFrame:
     """Each of the given links once per common rater, with its ends' scores ``x`` and ``y``."""
     links = _oriented(matrix, links)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starcast.columns import BUSINESS, NEIGHBOUR, PAIR, USER
 from starcast.concurrency import side_by_side
 from starcast.operators.co_ratings import one_way
-from starcast.operators.rater_bitmaps import link_sums
+from starcast.operators.link_sums import link_sums
 from starcast.operators.matrix import RatingMatrix
 from starcast.operators.numbering import Numbering
 from starcast.operators.skew import ManyToManyKey, join_keys, many_to_many_key, only_asked

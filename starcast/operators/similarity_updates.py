@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from starcast.columns import BUSINESS, LINK, NEIGHBOUR, PAIR, USER
 from starcast.functions.pearson import SUMS, co_rating_terms
 from starcast.operators.co_ratings import MIN_SUPPORT, CoRatings, link_ends
+from starcast.operators.link_sums import link_sums
 from starcast.operators.matrix import RatingMatrix
-from starcast.operators.rater_bitmaps import link_sums
 from starcast.operators.similarity import corated_weights, without_loops
 from starcast.operators.skew import join_keys, look_up, many_to_many_key, only_asked
 from starcast.operators.updates import as_ratings

@@ -84,15 +84,20 @@ class JoinKey:
         finally:
             together.unpersist()
 
+    def is_hot(self) -> Column:
+        """Whether a row has one of the hot values."""
+        is_hot = F.lit(self.salts > 1)
+        for part in self.parts:
+            is_hot &= F.xxhash64(*part.columns).isin(*part.digests)
+        return is_hot
+
     def spread(
         self, scattered: DataFrame, copied: DataFrame, salt: str
     ) -> tuple[DataFrame, DataFrame, list[str]]:
         """Deal one side's hot rows out over the salts and repeat the other's for each salt."""
         if self.salts == 1:
             return scattered, copied, []
-        is_hot = F.lit(True)
-        for part in self.parts:
-            is_hot &= F.xxhash64(*part.columns).isin(*part.digests)
+        is_hot = self.is_hot()
         # Ids and counts come out the same when a lost task is run again; float sums may not.
         stable = [name for name, kind in scattered.dtypes if kind in ("string", "bigint")]
         own_salt = F.when(is_hot, _bucket(stable, F.lit(self.salts))).otherwise(0)

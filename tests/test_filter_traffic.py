@@ -10,6 +10,7 @@ from starcast import settings
 from starcast.columns import LINK, PAIR
 from starcast.operators import co_ratings
 from starcast.operators.item_cf import ItemCF, predict_item_cf
+from starcast.operators.link_sums import link_sums
 from starcast.operators.matrix import RatingMatrix
 from starcast.operators.requested_pairs import RequestedPairs
 from starcast.operators.similarity import (
@@ -43,6 +44,28 @@ def test_histories_meet_their_links_once_unless_they_are_too_long(spark, matrix,
     assert_same_rows(cf.top_neighbours(requested), expected)
 
 
+@pytest.mark.parametrize("n_links", [9, 400])
+def test_wanted_sums_equal_brute_force_and_probe_only_giants(
+    spark, as_if_huge, monkeypatch, n_links
+):
+    dice = random.Random(0)
+    histories = [
+        {b: dice.randint(2, 10) / 2 for b in [5, *dice.sample(range(50), length)]}
+        for length in [45, 40, *[3] * 60]
+    ]
+    rows = [(0, user, b, x) for user, rated in enumerate(histories) for b, x in rated.items()]
+    links = {(5, 5), *dice.sample(list(combinations_with_replacement(range(52), 2)), n_links)}
+    expected = []
+    for a, b in links:
+        common = [(rated[a], rated[b]) for rated in histories if a in rated and b in rated]
+        if terms := [(1, x, y, x * x, y * y, x * y) for x, y in common]:
+            expected.append((a, b, *map(sum, zip(*terms))))
+    rated = RatingMatrix.of(spark.createDataFrame(rows, ["line_no", *PAIR, "score"]))
+    tables = record_scratch_tables(monkeypatch)
+    assert_same_rows(link_sums(rated, spark.createDataFrame(list(links), LINK)), expected)
+    assert tables["raters"][0].count() == 2
+
+
 @pytest.mark.parametrize(
     "job",
     [
