@@ -70,6 +70,7 @@ def test_wanted_sums_equal_brute_force_and_probe_only_giants(
     "job",
     [
         "compare_predictors_job",
+        "cf_parameter_sweep",
     ],
 )
 def test_jobs_build_their_matrix_of_numbers(spark, odd_data, monkeypatch, job):
