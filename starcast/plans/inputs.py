@@ -10,7 +10,7 @@ from starcast.operators.cleaning import true_ratings, usable_ratings, usable_req
 from starcast.operators.evaluation import with_truth
 from starcast.operators.features import FINAL_FEATURES, ProfileFeatures
 from starcast.operators.matrix import RatingMatrix
-from starcast.operators.requested_pairs import RequestedPairs
+from starcast.operators.requested_pairs import NumberedPairs, RequestedPairs
 from starcast.settings import files_per_batch
 from starcast.sources.fingerprints import Fingerprint, fingerprint
 from starcast.sources.schemas import SCHEMAS
@@ -91,6 +91,10 @@ class Inputs:
     def requested_pairs(self) -> RequestedPairs:
         return RequestedPairs(self.requests, self.matrix)
 
+    @cached_property
+    def numbered_pairs(self) -> NumberedPairs:
+        return NumberedPairs(self.requests, self.ratings)
+
     @property
     def sides(self) -> dict[str, DataFrame]:
         """The two tables that get features, under the names that reports give them."""

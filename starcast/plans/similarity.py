@@ -46,8 +46,9 @@ def item_similarity_all_ratings(spark: SparkSession, data: Data) -> DataFrame:
 
 def requested_similarity_all_ratings(spark: SparkSession, data: Data) -> DataFrame:
     """Weigh each requested business against those that its users rated, around overall means."""
-    requested = Inputs(spark, data).requested_pairs
-    return all_ratings_weights(without_loops(requested.needed_sums()), requested.matrix)
+    requested = Inputs(spark, data).numbered_pairs
+    weights = all_ratings_weights(without_loops(requested.needed_sums()), requested.matrix)
+    return requested.numbering.named(materialize(weights, "weights"))
 
 
 def running_pearson_weights(spark: SparkSession, data: Data) -> DataFrame:
