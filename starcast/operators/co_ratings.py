@@ -14,7 +14,9 @@ Businesses that no wanted link can end at, such as those with too few raters, le
 The others are matched under numbers, since matches far outnumber the links that come of them.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,10 +24,10 @@ from pyspark.sql import functions as F
 from starcast.columns import BUSINESS, LINK, NEIGHBOUR, PAIR, USER
 from starcast.functions.pearson import SUMS, co_rating_sums
 from starcast.operators.matrix import RatingMatrix
-from starcast.operators.ranking import top_k
+from starcast.operators.ranking import running_totals, summed_so_far, top_k
 from starcast.operators.skew import JoinKey, is_broadcastable, only_asked, tiled_self_join
 from starcast.settings import hot_key_min_rows, tile_size
-from starcast.sources.scratch import materialize
+from starcast.sources.scratch import materialize, materialize_all
 
 MIN_SUPPORT = 10
 
@@ -86,21 +88,47 @@ class CoRatings:
 
     def raters_of(self, links: DataFrame) -> DataFrame:
         """Each of the given distinct links once per common rater, with ``user_id, x, y``."""
+        return reduce(DataFrame.union, self._raters(links)).drop(*_ENDS)
+
+    def running_totals(self, links: DataFrame, terms: Mapping[str, Column]) -> DataFrame:
+        """The ``raters_of`` some links, with each term's sum over the link's users so far."""
+        gathered, *hot = self._raters(links)
+        parts = [summed_so_far(gathered, _ENDS, [USER], terms)]
+        parts += [running_totals(raters, _ENDS, [USER], terms) for raters in hot]
+        return reduce(DataFrame.unionByName, parts).drop(*_ENDS)
+
+    def _raters(self, links: DataFrame) -> list[DataFrame]:
+        """The raters of ordinary links, gathered by their numbers, then those of any hot links."""
         matrix = self._matrix
         ends = self._numbered(matrix.businesses.join(link_ends(links), BUSINESS, "left_semi"))
-        numbers = ends.select(BUSINESS, "number")
+        numbers = ends.select(BUSINESS, F.struct("number", "n_slices"))
         numbered = matrix.by_business.join(links, numbers.toDF(BUSINESS, "_own"), "inner")
         numbered = matrix.by_neighbour.join(numbered, numbers.toDF(NEIGHBOUR, "_other"), "inner")
-        in_order = F.least("_own", "_other"), F.greatest("_own", "_other")
-        numbered = numbered.withColumns(dict(zip(_ENDS, in_order)))
+        own, other = F.col("_own.number"), F.col("_other.number")
+        numbered = numbered.select(
+            *links.columns,
+            *(end(own, other).alias(name) for end, name in zip((F.least, F.greatest), _ENDS)),
+            (own > other).alias("_is_backward"),
+            (F.least("_own.n_slices", "_other.n_slices") > 1).alias("_is_hot"),
+        )
+        numbered = materialize(numbered, "numbered-links")
+        turned, co_rating = _swapped(F.col("_is_backward"), ("x", "y")), [USER, "x", "y"]
+
+        def raters(matched: DataFrame, wanted: DataFrame, key: JoinKey) -> DataFrame:
+            by_link = matrix.by_business + matrix.by_neighbour
+            looked_up = by_link.join(self._looked_up(wanted), wanted, "inner").withColumns(turned)
+            found = matched.select(*_ENDS, *co_rating).union(looked_up.select(*_ENDS, *co_rating))
+            found = key.join(found, wanted, "inner").withColumns(turned)
+            return found.select(*LINK, *co_rating, *links.drop(*LINK).columns, *_ENDS)
 
         by_first, by_second = self._by_ends(ends)
-        matched = self._matched(ends).drop("n_held", "slice")
-        matched = (by_first + by_second).join(matched, numbered, "inner")
-        matched = matched.withColumns(_swapped(F.col("_own") > F.col("_other"), ("x", "y")))
-        by_link = matrix.by_business + matrix.by_neighbour
-        looked_up = by_link.join(self._looked_up(links), links, "inner")
-        return matched.select(looked_up.columns).union(looked_up)
+        key, hot = by_first + by_second, numbered.where("_is_hot")
+        unsliced = self._matched(ends).where(F.isnull("slice"))
+        parts = [raters(unsliced, numbered.where("NOT _is_hot"), replace(key, salts=1))]
+        if not hot.isEmpty():
+            hot, hubs = materialize_all(links=hot, hubs=ends.where("n_slices > 1"))
+            parts.append(materialize(raters(self._matched(hubs), hot, key), "hot-raters"))
+        return parts
 
     def _find_long_histories(self) -> DataFrame:
         """The ratings of users whose history exceeds one tile, marked if they are held back.

@@ -52,7 +52,7 @@ def running_totals(
     )
 
     return (
-        _summed_so_far(ranged, piece, order, terms)
+        summed_so_far(ranged, piece, order, terms)
         .join(carried, piece, "left")
         .withColumns({name: F.col(name) + F.zeroifnull(f"_carry_{name}") for name in terms})
         .select(*rows.columns, *terms)
@@ -69,12 +69,13 @@ def running_totals_of_sized_groups(
     """``running_totals`` where each row knows its group's size, so only large groups are cut."""
     rows = materialize(rows, "groups")
     is_large = F.col(size) > hot_key_min_rows(rows.sparkSession)
-    small, large = _summed_so_far(rows.where(~is_large), group, order, terms), rows.where(is_large)
+    small, large = summed_so_far(rows.where(~is_large), group, order, terms), rows.where(is_large)
     return small if large.isEmpty() else small.union(running_totals(large, group, order, terms))
 
 
-def _summed_so_far(
+def summed_so_far(
     rows: DataFrame, group: Sequence[str], order: Sequence[str], terms: Mapping[str, Column]
 ) -> DataFrame:
+    """``running_totals`` of groups that are known to be small enough for one task each."""
     so_far = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return rows.withColumns({name: F.sum(term).over(so_far) for name, term in terms.items()})

@@ -9,7 +9,6 @@ from starcast.columns import BUSINESS, LINK, NEIGHBOUR, USER
 from starcast.functions.pearson import all_ratings_weight, corated_weight, correlation
 from starcast.operators.co_ratings import MIN_SUPPORT, CoRatings, both_ways
 from starcast.operators.matrix import RatingMatrix
-from starcast.operators.ranking import running_totals_of_sized_groups
 from starcast.sources.scratch import materialize
 
 
@@ -73,8 +72,7 @@ def running_weights(sums: DataFrame, co_ratings: CoRatings) -> DataFrame:
     dx = F.col("support") * F.col("x") - F.col("sum_x")
     dy = F.col("support") * F.col("y") - F.col("sum_y")
     products = {"xy": dx * dy, "xx": dx * dx, "yy": dy * dy}
-    raters = co_ratings.raters_of(links)
-    return running_totals_of_sized_groups(raters, LINK, [USER], products, "support").select(
+    return co_ratings.running_totals(links, products).select(
         *LINK,
         "support",
         USER,

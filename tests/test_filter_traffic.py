@@ -82,3 +82,13 @@ def test_jobs_build_their_matrix_of_numbers(spark, odd_data, monkeypatch, job):
     monkeypatch.setattr(RatingMatrix, "of", stop)
     with pytest.raises(InterruptedError, match="numbers"):
         catalog.jobs()[job](spark, odd_data)
+
+
+def test_running_weights_are_summed_where_the_raters_are_gathered(matrix, configure):
+    configure(ONLY_SHUFFLES)
+    weights = running_similarity(matrix)
+    above_join = executed_plan(weights).partition("SortMergeJoin")[0]
+    assert "Window" in above_join and "Exchange" not in above_join
+    expected = weights.collect()
+    configure({settings.HOT_KEY_MIN_ROWS: 28, settings.TILE_SIZE: 6})
+    assert_same_rows(running_similarity(matrix), expected)
