@@ -92,3 +92,11 @@ def test_running_weights_are_summed_where_the_raters_are_gathered(matrix, config
     expected = weights.collect()
     configure({settings.HOT_KEY_MIN_ROWS: 28, settings.TILE_SIZE: 6})
     assert_same_rows(running_similarity(matrix), expected)
+
+
+def test_partitions_grow_with_the_matches(matrix, monkeypatch):
+    monkeypatch.setattr(co_ratings, "_MATCHES_PER_TASK", 100)
+    n_matches = sum(user.n_businesses**2 / 2 for user in matrix.users.collect())
+    tables = record_scratch_tables(monkeypatch)
+    co_ratings.CoRatings(matrix).supported_sums()
+    assert tables["matched-links"][0].rdd.getNumPartitions() >= n_matches / 100 > 8
