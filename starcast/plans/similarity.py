@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.columns import USER
+from starcast.columns import PAIR, USER
 from starcast.functions.numeric import comparable
 from starcast.operators.audience import shared_audience_links
 from starcast.operators.components import connected_components
+from starcast.operators.matrix import RatingMatrix
+from starcast.operators.numbering import Numbering
 from starcast.operators.recommendations import (
     nearest_neighbours,
     newly_liked,
@@ -70,8 +72,10 @@ def top_recommendations(spark: SparkSession, data: Data) -> DataFrame:
 def recommendation_quality_job(spark: SparkSession, data: Data) -> DataFrame:
     """Judge the recommendations by what users liked in the holdout, against the most rated ones."""
     inputs = Inputs(spark, data)
-    matrix = inputs.matrix
-    liked = materialize(newly_liked(inputs.truth, matrix), "liked")
+    truth = materialize(inputs.truth.select(*PAIR, "truth"), "truth")
+    numbering = Numbering(inputs.ratings, truth)
+    matrix = RatingMatrix.of(numbering.numbered(inputs.ratings))
+    liked = materialize(newly_liked(numbering.numbered(truth), matrix), "liked")
     lists = {
         "neighbours": recommend(matrix, nearest_neighbours(corated_similarity(matrix))),
         "popular": recommend_popular(matrix, liked.select(USER).distinct()),
