@@ -102,11 +102,13 @@ def prediction_refresh_job(spark: SparkSession, data: Data, output: str | None =
     def answer_twice() -> DataFrame:
         ratings = _merged_afresh(inputs)
 
-        def answer(version: int | None) -> DataFrame:
-            answers = predict_item_cf(inputs.requests, updates.as_ratings(ratings.read(version)))
-            return materialize(answers, "answers")
+        def answer(rated: DataFrame) -> DataFrame:
+            return materialize(predict_item_cf(inputs.requests, rated), "answers")
 
-        return compare_answers(*side_by_side(spark, lambda: answer(0), lambda: answer(None)))
+        # The filter reads its ratings several times, and each read would merge the versions again.
+        before = updates.as_ratings(ratings.read(0))
+        after = materialize(updates.as_ratings(ratings.read()), "merged-ratings")
+        return compare_answers(*side_by_side(spark, lambda: answer(before), lambda: answer(after)))
 
     tables = tables_of(spark, folder, source.digest)
     answers = table_once(spark, f"{tables}/answers", source, answer_twice)

@@ -17,3 +17,16 @@ def test_retraining_reads_merged_ratings(spark, odd_data, monkeypatch, tmp_path)
     monkeypatch.setattr(retraining.HybridModel, "fit", lambda ratings, *_: stop_at(ratings))
     with pytest.raises(Exception, match="InterruptedError: plain scan|^plain scan"):
         streams.stream_hybrid_retraining(spark, odd_data, str(tmp_path))
+
+
+def test_refreshed_predictions_read_merged_ratings(spark, odd_data, monkeypatch):
+    plans = []
+
+    def predict(_, ratings):
+        plans.append(executed_plan(ratings))
+        stop_at(ratings)
+
+    monkeypatch.setattr(maintenance, "predict_item_cf", predict)
+    with pytest.raises(InterruptedError):
+        maintenance.prediction_refresh_job(spark, odd_data)
+    assert len(plans) == 2 and "Join" not in "".join(plans)
