@@ -10,8 +10,14 @@ from starcast.functions.numeric import comparable, zero_if_noise
 from starcast.operators.baselines import fallback_prediction
 from starcast.operators.co_ratings import MIN_SUPPORT, CoRatings, both_ways, one_way
 from starcast.operators.matrix import RatingMatrix
+from starcast.operators.numbering import has_text_ids
 from starcast.operators.ranking import top_k
-from starcast.operators.requested_pairs import RequestedPairs, history_key, with_history
+from starcast.operators.requested_pairs import (
+    NumberedPairs,
+    RequestedPairs,
+    history_key,
+    with_history,
+)
 from starcast.operators.similarity import (
     Weighting,
     all_ratings_weights,
@@ -158,7 +164,10 @@ def predict_item_cf(
     min_support: int | None = None,
 ) -> DataFrame:
     """Prepare a filter for one batch of requests and answer them; see ``ItemCF.predict``."""
-    requested = RequestedPairs(requests, RatingMatrix.of(ratings))
+    if has_text_ids(requests) and has_text_ids(ratings):
+        requested = NumberedPairs(requests, ratings)
+    else:
+        requested = RequestedPairs(requests, RatingMatrix.of(ratings))
     return ItemCF.fit(requested.matrix, weighting, k, min_support, requested).predict(requested)
 
 

@@ -44,6 +44,16 @@ def test_histories_meet_their_links_once_unless_they_are_too_long(spark, matrix,
     assert_same_rows(cf.top_neighbours(requested), expected)
 
 
+def test_answers_from_numbers_equal_those_from_text(spark, matrix, monkeypatch):
+    ratings = made_up_ratings(spark)
+    odd = [(-1, None, "b1"), (-2, "u1", None), (-3, "new", "b1"), (-4, "u1", "new")]
+    requests = ratings.drop("score").union(spark.createDataFrame(odd))
+    expected = ItemCF.fit(matrix, Weighting.RUNNING).predict(RequestedPairs(requests, matrix))
+    tables = record_scratch_tables(monkeypatch)
+    assert_same_rows(predict_item_cf(requests, ratings, Weighting.RUNNING), expected.collect())
+    assert are_free_of_text(tables["matrix"]) and are_free_of_text(tables["links"])
+
+
 @pytest.mark.parametrize("n_links", [9, 400])
 def test_wanted_sums_equal_brute_force_and_probe_only_giants(
     spark, as_if_huge, monkeypatch, n_links
