@@ -40,6 +40,8 @@ _MATCHES_PER_TASK = 2_000_000
 # The numbers that stand for the two ends of a link, the smaller first.
 _ENDS = ["first_end", "second_end"]
 
+_END_TOTALS = ["own", "other"]
+
 
 class CoRatings:
     """Common raters of links, where ``business_id <= neighbour_id``. A business links to itself.
@@ -69,8 +71,11 @@ class CoRatings:
         self._busy_users = materialize(busy.select(USER, "n_businesses"), "busy-users")
         self._long_histories = self._find_long_histories()
 
-    def supported_sums(self) -> DataFrame:
-        """The ``SUMS`` of every link with at least ``min_support`` common raters."""
+    def supported_sums(self, with_totals: bool = False) -> DataFrame:
+        """The ``SUMS`` of every link with at least ``min_support`` common raters.
+
+        ``with_totals`` adds each end's ``n_raters`` and ``score_total`` as ``own`` and ``other``.
+        """
         rated_enough = self._matrix.businesses.where(F.col("n_raters") >= self._min_support)
         ends = self._numbered(rated_enough)
         # Most links are matched once, so summing before the shuffle would only widen their rows.
@@ -81,12 +86,15 @@ class CoRatings:
         slices = materialize(slices.where(is_reachable | ~is_whole), "matched-links")
         joined = slices.where(~is_whole).groupBy(*_ENDS, "n_held").agg(*_totals())
         reachable = slices.where(is_whole).drop("slice").unionByName(joined.where(is_reachable))
-        candidates = self._named(reachable, ends)
+        link = [*LINK, *_END_TOTALS] if with_totals else LINK
+        candidates = self._named(reachable, ends).select(*link, *SUMS)
         if self._min_support == 1:
             return candidates
         candidates = materialize(candidates, "candidate-links")
         looked_up = self._looked_up(candidates).groupBy(LINK).agg(*_sums())
-        complete = candidates.unionByName(looked_up).groupBy(LINK).agg(*_totals())
+        parts = candidates.unionByName(looked_up, allowMissingColumns=True)
+        carried = (F.max(name).alias(name) for name in link if name not in LINK)
+        complete = parts.groupBy(LINK).agg(*carried, *_totals())
         return complete.where(F.col("support") >= self._min_support)
 
     def raters_of(self, links: DataFrame) -> DataFrame:
@@ -157,8 +165,9 @@ class CoRatings:
             F.least(F.count("*"), F.lit(self._min_support)).alias("n_long"),
         )
         n_slices = F.ceil(F.col("n_raters") / max(1, hot_key_min_rows(businesses.sparkSession)))
-        ends = businesses.select(BUSINESS, "n_raters", n_slices.alias("n_slices")).dropna()
-        ends = ends.join(held, BUSINESS, "left").fillna(0)
+        ends = businesses.select(BUSINESS, "n_raters", "score_total", n_slices.alias("n_slices"))
+        ends = ends.dropna(subset=BUSINESS).join(held, BUSINESS, "left")
+        ends = ends.fillna(0, ["n_held", "n_long"])
         if self._touching is not None:
             touched = self._touching.select(BUSINESS, F.lit(True).alias("touched"))
             ends = ends.join(touched, BUSINESS, "left").fillna(False)
@@ -170,12 +179,12 @@ class CoRatings:
 
     def _named(self, sums: DataFrame, ends: DataFrame) -> DataFrame:
         """The sums of numbered links under the ids of their ends."""
-        for key, end, name in zip(self._by_ends(ends), _ENDS, LINK):
-            ids = ends.select("number", BUSINESS).toDF(end, name)
-            sums = key.join(sums, ids, "inner").drop(end)
+        ids = ends.select("number", BUSINESS, F.struct("n_raters", "score_total"))
+        for key, end, name, totals in zip(self._by_ends(ends), _ENDS, LINK, _END_TOTALS):
+            sums = key.join(sums, ids.toDF(end, name, totals), "inner").drop(end)
         is_backward = F.col(BUSINESS) > F.col(NEIGHBOUR)
-        sides = LINK, ("sum_x", "sum_y"), ("sum_xx", "sum_yy")
-        return sums.withColumns(_swapped(is_backward, *sides)).select(*LINK, *SUMS)
+        sides = LINK, _END_TOTALS, ("sum_x", "sum_y"), ("sum_xx", "sum_yy")
+        return sums.withColumns(_swapped(is_backward, *sides))
 
     def _matched(self, ends: DataFrame) -> DataFrame:
         """The co-ratings among some numbered businesses of which neither rating is held back.
@@ -184,7 +193,8 @@ class CoRatings:
         would be a long history at both its ends. A link that may be hot is cut by ``slice``.
         """
         matrix, wanted = self._matrix, None if self._touching is None else "touched"
-        ratings = matrix.by_business.join(self._ratings, ends.drop("n_raters"), "inner")
+        ends = ends.drop("n_raters", "score_total")
+        ratings = matrix.by_business.join(self._ratings, ends, "inner")
         ratings = ratings.where(~F.array_contains("held_users", F.col(USER)).eqNullSafe(True))
         ratings = matrix.by_user.join(ratings.drop(BUSINESS, "held_users"), self._busy_users)
         n_slices = F.least("a.n_slices", "b.n_slices")

@@ -38,8 +38,8 @@ def corated_similarity(
 
 def all_ratings_similarity(matrix: RatingMatrix, min_support: int = 1) -> DataFrame:
     """Like ``corated_similarity``, with each business centred on its overall mean."""
-    sums = CoRatings(matrix, min_support).supported_sums()
-    return all_ratings_weights(without_loops(sums), matrix)
+    sums = CoRatings(matrix, min_support).supported_sums(with_totals=True)
+    return _weights_around_totals(without_loops(sums))
 
 
 def running_similarity(matrix: RatingMatrix, min_support: int = MIN_SUPPORT) -> DataFrame:
@@ -58,8 +58,7 @@ def all_ratings_weights(sums: DataFrame, matrix: RatingMatrix) -> DataFrame:
     totals = matrix.businesses.select(BUSINESS, F.struct("n_raters", "score_total"))
     sums = matrix.by_business.join(sums, totals.toDF(BUSINESS, "own"), "inner")
     sums = matrix.by_neighbour.join(sums, totals.toDF(NEIGHBOUR, "other"), "inner")
-    weight = all_ratings_weight(F.col("own"), F.col("other"))
-    return sums.select(*LINK, "support", weight.alias("weight"))
+    return _weights_around_totals(sums)
 
 
 def running_weights(sums: DataFrame, co_ratings: CoRatings) -> DataFrame:
@@ -90,3 +89,8 @@ def positive_neighbours(similarity: DataFrame) -> DataFrame:
 def without_loops(links: DataFrame) -> DataFrame:
     """Drop the links of businesses to themselves."""
     return links.where(F.col(BUSINESS) != F.col(NEIGHBOUR))
+
+
+def _weights_around_totals(sums: DataFrame) -> DataFrame:
+    weight = all_ratings_weight(F.col("own"), F.col("other"))
+    return sums.select(*LINK, "support", weight.alias("weight"))

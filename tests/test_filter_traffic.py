@@ -111,3 +111,12 @@ def test_partitions_grow_with_the_matches(matrix, monkeypatch):
     tables = record_scratch_tables(monkeypatch)
     co_ratings.CoRatings(matrix).supported_sums()
     assert tables["matched-links"][0].rdd.getNumPartitions() >= n_matches / 100 > 8
+
+
+@pytest.mark.parametrize("min_support", [1, 12])
+def test_overall_means_take_no_joins_of_their_own(matrix, configure, min_support):
+    configure(ONLY_SHUFFLES)
+    sums = without_loops(co_ratings.CoRatings(matrix, min_support).supported_sums())
+    weights = all_ratings_similarity(matrix, min_support)
+    assert executed_plan(weights).count("Join") == executed_plan(sums).count("Join")
+    assert_same_rows(weights, all_ratings_weights(sums, matrix).collect())
