@@ -17,6 +17,7 @@ from starcast.functions.pearson import SUMS, co_rating_terms
 from starcast.operators.co_ratings import MIN_SUPPORT, CoRatings, link_ends
 from starcast.operators.link_sums import link_sums
 from starcast.operators.matrix import RatingMatrix
+from starcast.operators.numbering import Numbering
 from starcast.operators.similarity import corated_weights, without_loops
 from starcast.operators.skew import join_keys, look_up, many_to_many_key, only_asked
 from starcast.operators.updates import as_ratings
@@ -65,8 +66,11 @@ class StoredSimilarity:
         return self.similarity.read().join(start, LINK, "left")
 
     def _built(self, ratings: VersionedTable) -> DataFrame:
-        matrix = RatingMatrix.of(as_ratings(ratings.read()))
-        return _complete(without_loops(CoRatings(matrix, self._tracked_support).supported_sums()))
+        rated = as_ratings(ratings.read())
+        numbering = Numbering(rated)
+        co_ratings = CoRatings(RatingMatrix.of(numbering.numbered(rated)), self._tracked_support)
+        sums = materialize(without_loops(co_ratings.supported_sums()), "numbered-sums")
+        return _complete(numbering.named(sums))
 
     def _moved(self, ratings: VersionedTable, known: int) -> DataFrame:
         """The new rows of the links that ratings after a version have changed."""
@@ -85,8 +89,11 @@ class StoredSimilarity:
         due = moved.where(is_due)
         if due.isEmpty():
             return moved
-        rated = _rows_of(ratings.read(), materialize(link_ends(due), "ends"), BUSINESS)
-        summed = link_sums(RatingMatrix.of(as_ratings(rated)), due)
+        # The matrix takes a pair's later rating, so only the ends' ratings are ever merged.
+        later = as_ratings(ratings.changes_since(known)).withColumn("line_no", F.lit(1))
+        both = as_ratings(ratings.read(known)).union(later)
+        rated = _rows_of(both, materialize(link_ends(due), "ends"), BUSINESS)
+        summed = link_sums(RatingMatrix.of(rated), due)
         return moved.where(~is_due).unionByName(_complete(summed))
 
 

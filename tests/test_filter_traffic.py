@@ -84,6 +84,7 @@ def test_wanted_sums_equal_brute_force_and_probe_only_giants(
         "requested_similarity_all_ratings",
         "request_support_gate",
         "recommendation_quality_job",
+        "refresh_item_similarity",
     ],
 )
 def test_jobs_build_their_matrix_of_numbers(spark, odd_data, monkeypatch, job):
