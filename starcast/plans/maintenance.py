@@ -162,6 +162,8 @@ def delivery_scoring_job(
         lambda: merged("user_profiles", USER),
         lambda: merged("checkins", BUSINESS),
     )
+    # Both predictors read the ratings several times, and each read would merge the versions again.
+    ratings = materialize(ratings.drop("line_id"), "merged-ratings")
     profiles = ProfileFeatures.of(*profiles).stored(FINAL_FEATURES)
     answers = predict_hybrid(ingest.accepted(parsed["request_pairs"]), ratings, profiles, params)
     results = ["n_filled", "cf_prediction", "model_prediction", "prediction", "truth"]

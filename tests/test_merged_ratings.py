@@ -30,3 +30,9 @@ def test_refreshed_predictions_read_merged_ratings(spark, odd_data, monkeypatch)
     with pytest.raises(InterruptedError):
         maintenance.prediction_refresh_job(spark, odd_data)
     assert len(plans) == 2 and "Join" not in "".join(plans)
+
+
+def test_a_delivery_is_scored_from_merged_ratings(spark, odd_data, monkeypatch):
+    monkeypatch.setattr(maintenance, "predict_hybrid", lambda _, ratings, *__: stop_at(ratings))
+    with pytest.raises(InterruptedError, match="plain scan"):
+        maintenance.delivery_scoring_job(spark, odd_data)
