@@ -81,3 +81,52 @@ def test_mostly_empty_sums_travel_small_and_arrive_exact():
     (batch,) = array_sums._encode({3: cells})
     ((slot, arrived),) = array_sums._decode([batch, *array_sums._encode({})])
     assert slot == 3 and np.array_equal(arrived, cells) and batch.nbytes < cells.nbytes / 50
+
+
+def count_swept_rows(monkeypatch):
+    """The number of rows in each sweep from now on."""
+    swept, bincount = [], np.bincount
+
+    def counting(cells, *others):
+        swept.append(len(cells))
+        return bincount(cells, *others)
+
+    monkeypatch.setattr(np, "bincount", counting)
+    return swept
+
+
+def test_models_that_cut_rows_alike_count_them_once(monkeypatch):
+    bins = np.random.default_rng(0).integers(-1, 32, (2, 9000))
+    rows, labels = BinnedRows(bins), (bins[0] > 20) * 4.0
+    settings = (replace(boosting.EXACT_BOOSTING, l1=l1, feature_fraction=1) for l1 in (0, 1, 10))
+    models = [boosting.start_model(params, [32, 32], labels.mean()) for params in settings]
+    for model in models:
+        model.advance(model.measure(rows, labels))
+    swept = count_swept_rows(monkeypatch)
+    for model in models:
+        model.advance(model.measure(rows, labels))
+    assert swept == [(bins[0] > 20).sum()] * (1 + len(models))
+
+
+def test_blocks_stay_small_when_many_models_subtract_their_trees(spark):
+    columns = "id % 32 AS a", "id div 32 % 32 AS b", "id div 1024 AS c", "0 AS fold"
+    rows = spark.range(32**3).selectExpr(*columns, "pmod(hash(id), 5) AS y")
+    edges = dict.fromkeys("abc", np.arange(31) + 0.5)
+    views = [training_blocks.View(tuple("abc"), None, "y")] * 4
+    trees = [random_tree(np.random.default_rng(seed)) for seed in range(4)]
+    blocks = training_blocks.pack_blocks(rows, views, edges, 1)
+    table = training_blocks.subtract_trees(blocks, [[tree] for tree in trees]).toArrow()
+    (before,), (after,) = map(training_blocks.unpack_blocks, (blocks.toArrow(), table))
+    for tree, (bins, _, labels), (_, _, left) in zip(trees, before, after, strict=True):
+        assert np.array_equal(left, labels - tree.values(tree.leaves(BinnedRows(bins))))
+    assert table.nbytes < 8 * 32**3
+
+
+def test_blocks_are_cut_along_the_feature_that_tells_most(spark, monkeypatch):
+    rows = spark.range(40_000).selectExpr("id % 32 AS a", "id div 5000 AS b", "id % 32 AS score")
+    tables = []
+    monkeypatch.setattr(boosting, "_grow", lambda blocks, *_: [tables.append(blocks.toArrow())])
+    boosting.fit_trees(rows, ["a", "b"], boosting.EXACT_BOOSTING)
+    blocks = [part for (part,) in training_blocks.unpack_blocks(tables[0])]
+    assert sum(counts.sum() for _, counts, _ in blocks) == 40_000
+    assert all(np.ptp(bins[0]) <= 10 for bins, _, _ in blocks)
