@@ -38,7 +38,7 @@ GIANT_TILES = 8
 _MATCHES_PER_TASK = 2_000_000
 
 # The numbers that stand for the two ends of a link, the smaller first.
-_ENDS = ["first_end", "second_end"]
+ENDS = ["first_end", "second_end"]
 
 _END_TOTALS = ["own", "other"]
 
@@ -79,12 +79,12 @@ class CoRatings:
         rated_enough = self._matrix.businesses.where(F.col("n_raters") >= self._min_support)
         ends = self._numbered(rated_enough)
         # Most links are matched once, so summing before the shuffle would only widen their rows.
-        matched = self._matched(ends).repartition(match_partitions(self._matrix), *_ENDS, "slice")
-        slices = matched.groupBy(*_ENDS, "slice").agg(*_sums(), F.max("n_held").alias("n_held"))
+        matched = self._matched(ends).repartition(match_partitions(self._matrix), *ENDS, "slice")
+        slices = matched.groupBy(*ENDS, "slice").agg(*_sums(), F.max("n_held").alias("n_held"))
         is_reachable = F.col("support") + F.col("n_held") >= self._min_support
         is_whole = F.col("slice").isNull()
         slices = materialize(slices.where(is_reachable | ~is_whole), "matched-links")
-        joined = slices.where(~is_whole).groupBy(*_ENDS, "n_held").agg(*_totals())
+        joined = slices.where(~is_whole).groupBy(*ENDS, "n_held").agg(*_totals())
         reachable = slices.where(is_whole).drop("slice").unionByName(joined.where(is_reachable))
         link = [*LINK, *_END_TOTALS] if with_totals else LINK
         candidates = self._named(reachable, ends).select(*link, *SUMS)
@@ -99,14 +99,14 @@ class CoRatings:
 
     def raters_of(self, links: DataFrame) -> DataFrame:
         """Each of the given distinct links once per common rater, with ``user_id, x, y``."""
-        return reduce(DataFrame.union, self._raters(links)).drop(*_ENDS)
+        return reduce(DataFrame.union, self._raters(links)).drop(*ENDS)
 
     def running_totals(self, links: DataFrame, terms: Mapping[str, Column]) -> DataFrame:
         """The ``raters_of`` some links, with each term's sum over the link's users so far."""
         gathered, *hot = self._raters(links)
-        parts = [summed_so_far(gathered, _ENDS, [USER], terms)]
-        parts += [running_totals(raters, _ENDS, [USER], terms) for raters in hot]
-        return reduce(DataFrame.unionByName, parts).drop(*_ENDS)
+        parts = [summed_so_far(gathered, ENDS, [USER], terms)]
+        parts += [running_totals(raters, ENDS, [USER], terms) for raters in hot]
+        return reduce(DataFrame.unionByName, parts).drop(*ENDS)
 
     def _raters(self, links: DataFrame) -> list[DataFrame]:
         """The raters of ordinary links, gathered by their numbers, then those of any hot links."""
@@ -118,19 +118,19 @@ class CoRatings:
         own, other = F.col("_own.number"), F.col("_other.number")
         numbered = numbered.select(
             *links.columns,
-            *(end(own, other).alias(name) for end, name in zip((F.least, F.greatest), _ENDS)),
+            *(end(own, other).alias(name) for end, name in zip((F.least, F.greatest), ENDS)),
             (own > other).alias("_is_backward"),
             (F.least("_own.n_slices", "_other.n_slices") > 1).alias("_is_hot"),
         )
         numbered = materialize(numbered, "numbered-links")
-        turned, co_rating = _swapped(F.col("_is_backward"), ("x", "y")), [USER, "x", "y"]
+        turned, co_rating = swapped(F.col("_is_backward"), ("x", "y")), [USER, "x", "y"]
 
         def raters(matched: DataFrame, wanted: DataFrame, key: JoinKey) -> DataFrame:
             by_link = matrix.by_business + matrix.by_neighbour
             looked_up = by_link.join(self._looked_up(wanted), wanted, "inner").withColumns(turned)
-            found = matched.select(*_ENDS, *co_rating).union(looked_up.select(*_ENDS, *co_rating))
+            found = matched.select(*ENDS, *co_rating).union(looked_up.select(*ENDS, *co_rating))
             found = key.join(found, wanted, "inner").withColumns(turned)
-            return found.select(*LINK, *co_rating, *links.drop(*LINK).columns, *_ENDS)
+            return found.select(*LINK, *co_rating, *links.drop(*LINK).columns, *ENDS)
 
         by_first, by_second = self._by_ends(ends)
         key, hot = by_first + by_second, numbered.where("_is_hot")
@@ -157,8 +157,11 @@ class CoRatings:
         )
         return materialize(marked, "long-histories")
 
-    def _numbered(self, businesses: DataFrame) -> DataFrame:
-        """Some of the matrix's businesses with a ``number`` and what matching needs to know."""
+    def _numbered(self, businesses: DataFrame, order: Sequence[str] = ()) -> DataFrame:
+        """Some of the matrix's businesses with a ``number`` and what matching needs to know.
+
+        Numbers ascend with the ``order`` columns, if any.
+        """
         held = self._long_histories.groupBy(BUSINESS).agg(
             F.collect_list(F.when(F.col("held_back"), F.col(USER))).alias("held_users"),
             F.count_if("held_back").alias("n_held"),
@@ -171,20 +174,21 @@ class CoRatings:
         if self._touching is not None:
             touched = self._touching.select(BUSINESS, F.lit(True).alias("touched"))
             ends = ends.join(touched, BUSINESS, "left").fillna(False)
+        ends = ends.orderBy(*order) if order else ends
         return materialize(ends.withColumn("number", F.monotonically_increasing_id()), "ends")
 
     def _by_ends(self, ends: DataFrame) -> list[JoinKey]:
         by_number = self._matrix.key_of(ends, "number", "n_raters")
-        return [by_number.renamed(end) for end in _ENDS]
+        return [by_number.renamed(end) for end in ENDS]
 
     def _named(self, sums: DataFrame, ends: DataFrame) -> DataFrame:
         """The sums of numbered links under the ids of their ends."""
         ids = ends.select("number", BUSINESS, F.struct("n_raters", "score_total"))
-        for key, end, name, totals in zip(self._by_ends(ends), _ENDS, LINK, _END_TOTALS):
+        for key, end, name, totals in zip(self._by_ends(ends), ENDS, LINK, _END_TOTALS):
             sums = key.join(sums, ids.toDF(end, name, totals), "inner").drop(end)
         is_backward = F.col(BUSINESS) > F.col(NEIGHBOUR)
         sides = LINK, _END_TOTALS, ("sum_x", "sum_y"), ("sum_xx", "sum_yy")
-        return sums.withColumns(_swapped(is_backward, *sides))
+        return sums.withColumns(swapped(is_backward, *sides))
 
     def _matched(self, ends: DataFrame) -> DataFrame:
         """The co-ratings among some numbered businesses of which neither rating is held back.
@@ -192,14 +196,11 @@ class CoRatings:
         ``n_held`` is the most common raters that holding back can have hidden from the link; each
         would be a long history at both its ends. A link that may be hot is cut by ``slice``.
         """
-        matrix, wanted = self._matrix, None if self._touching is None else "touched"
-        ends = ends.drop("n_raters", "score_total")
-        ratings = matrix.by_business.join(self._ratings, ends, "inner")
-        ratings = ratings.where(~F.array_contains("held_users", F.col(USER)).eqNullSafe(True))
-        ratings = matrix.by_user.join(ratings.drop(BUSINESS, "held_users"), self._busy_users)
+        wanted = None if self._touching is None else "touched"
+        ratings = self._unheld(ends.drop("n_raters", "score_total"))
         n_slices = F.least("a.n_slices", "b.n_slices")
         return tiled_self_join(ratings, USER, "number", F.col("n_businesses"), wanted).select(
-            *(F.col(f"{side}.number").alias(end) for side, end in zip("ab", _ENDS)),
+            *(F.col(f"{side}.number").alias(end) for side, end in zip("ab", ENDS)),
             USER,
             F.col("a.score").alias("x"),
             F.col("b.score").alias("y"),
@@ -207,15 +208,30 @@ class CoRatings:
             F.when(n_slices > 1, F.pmod(F.xxhash64(USER), n_slices)).alias("slice"),
         )
 
-    def _looked_up(self, links: DataFrame) -> DataFrame:
-        """The co-ratings of the given links of which at least one rating is held back."""
-        matrix = self._matrix
-        held = self._long_histories.where("held_back").select(*PAIR, F.col("score").alias("own"))
-        others = self._long_histories.select(
+    def _unheld(self, ends: DataFrame) -> DataFrame:
+        """The ratings that some businesses do not hold back, with their columns for their ids.
+
+        ``n_businesses`` is the length of a long history, and null for any other.
+        """
+        ratings = self._matrix.by_business.join(self._ratings, ends, "inner")
+        ratings = ratings.where(~F.array_contains("held_users", F.col(USER)).eqNullSafe(True))
+        return self._matrix.by_user.join(ratings.drop(BUSINESS, "held_users"), self._busy_users)
+
+    def _looked_up(
+        self, links: DataFrame, histories: DataFrame | None = None, key: JoinKey | None = None
+    ) -> DataFrame:
+        """The co-ratings of the given links of which at least one rating is held back.
+
+        Links between numbers need the long ``histories`` and the businesses' ``key`` in numbers.
+        """
+        histories = self._long_histories if histories is None else histories
+        key = key or self._matrix.by_business
+        held = histories.where("held_back").select(*PAIR, F.col("score").alias("own"))
+        others = histories.select(
             USER, F.col(BUSINESS).alias(NEIGHBOUR), F.col("score").alias("other"), "held_back"
         )
-        probes = matrix.by_business.join(both_ways(links.select(LINK)), held, "inner")
-        found = (matrix.by_user + matrix.by_neighbour).join(probes, others, "inner")
+        probes = key.join(both_ways(links.select(LINK)), held, "inner")
+        found = (self._matrix.by_user + key.renamed(NEIGHBOUR)).join(probes, others, "inner")
         # A co-rating that is held back at both ends is found from both, and must count once.
         forward = F.col(BUSINESS) <= F.col(NEIGHBOUR)
         return found.where(forward | ~F.col("held_back")).select(
@@ -266,7 +282,7 @@ def _totals() -> list[Column]:
     return [F.sum(name).alias(name) for name in SUMS]
 
 
-def _swapped(condition: Column, *pairs: Sequence[str]) -> dict[str, Column]:
+def swapped(condition: Column, *pairs: Sequence[str]) -> dict[str, Column]:
     """The columns of each pair, which trade their values where a condition holds."""
     return {
         own: F.when(condition, F.col(other)).otherwise(F.col(own))

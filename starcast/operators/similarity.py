@@ -2,13 +2,14 @@
 
 from enum import Enum
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.columns import BUSINESS, LINK, NEIGHBOUR, USER
 from starcast.functions.pearson import all_ratings_weight, corated_weight, correlation
 from starcast.operators.co_ratings import MIN_SUPPORT, CoRatings, both_ways
 from starcast.operators.matrix import RatingMatrix
+from starcast.operators.rater_lists import RaterLists
 from starcast.sources.scratch import materialize
 
 
@@ -44,8 +45,7 @@ def all_ratings_similarity(matrix: RatingMatrix, min_support: int = 1) -> DataFr
 
 def running_similarity(matrix: RatingMatrix, min_support: int = MIN_SUPPORT) -> DataFrame:
     """The ``running_weights`` of every two supported businesses."""
-    co_ratings = CoRatings(matrix, min_support)
-    return running_weights(without_loops(co_ratings.supported_sums()), co_ratings)
+    return _weights_so_far(RaterLists(matrix, min_support).totals_so_far(_centred_products()))
 
 
 def corated_weights(sums: DataFrame) -> DataFrame:
@@ -68,17 +68,7 @@ def running_weights(sums: DataFrame, co_ratings: CoRatings) -> DataFrame:
     its co-rated weight. Deviations are scaled by the support to keep them whole; that cancels.
     """
     links = materialize(sums.select(*LINK, "support", "sum_x", "sum_y"), "supported-links")
-    dx = F.col("support") * F.col("x") - F.col("sum_x")
-    dy = F.col("support") * F.col("y") - F.col("sum_y")
-    products = {"xy": dx * dy, "xx": dx * dx, "yy": dy * dy}
-    return co_ratings.running_totals(links, products).select(
-        *LINK,
-        "support",
-        USER,
-        F.col("x").alias("business_score"),
-        F.col("y").alias("neighbour_score"),
-        correlation(F.col("xy"), F.col("xx"), F.col("yy")).alias("weight"),
-    )
+    return _weights_so_far(co_ratings.running_totals(links, _centred_products()))
 
 
 def positive_neighbours(similarity: DataFrame) -> DataFrame:
@@ -91,6 +81,23 @@ def without_loops(links: DataFrame) -> DataFrame:
     return links.where(F.col(BUSINESS) != F.col(NEIGHBOUR))
 
 
+def _centred_products() -> dict[str, Column]:
+    dx = F.col("support") * F.col("x") - F.col("sum_x")
+    dy = F.col("support") * F.col("y") - F.col("sum_y")
+    return {"xy": dx * dy, "xx": dx * dx, "yy": dy * dy}
+
+
+def _weights_so_far(totals: DataFrame) -> DataFrame:
+    return totals.select(
+        *LINK,
+        "support",
+        USER,
+        F.col("x").alias("business_score"),
+        F.col("y").alias("neighbour_score"),
+        correlation(F.col("xy"), F.col("xx"), F.col("yy")).alias("weight"),
+    )
+
+
 def _weights_around_totals(sums: DataFrame) -> DataFrame:
     weight = all_ratings_weight(F.col("own"), F.col("other"))
     return sums.select(*LINK, "support", weight.alias("weight"))

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.settings import hot_key_min_rows, loop_partitions, shuffle_partitions, tile_size
+from starcast.sources.scratch import materialize
 
 Key = str | Sequence[str]
 
@@ -217,19 +218,12 @@ def tiled_self_join(
     If ``wanted`` names a flag, one side of the join holds only the flagged members, so two members
     without it never meet.
     """
-    spark = members.sparkSession
-    n_blocks = F.coalesce(F.ceil(size / tile_size(spark)).cast("int"), F.lit(1))
-    own, partner = F.col("_block"), F.col("_partner")
     tile = [group, "_low", "_high"]
 
     def copies(rows: DataFrame) -> DataFrame:
-        return (
-            rows.withColumn("_block", _bucket([member], n_blocks))
-            .withColumn("_partner", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
-            .withColumns({"_low": F.least(own, partner), "_high": F.greatest(own, partner)})
-            # The join puts out far more than it reads, so partitions must not be merged by size.
-            .repartition(shuffle_partitions(spark), *tile)
-        )
+        # The join puts out far more than it reads, so partitions must not be merged by size.
+        n_tasks = shuffle_partitions(rows.sparkSession)
+        return _in_tiles(rows, member, size).repartition(n_tasks, *tile)
 
     across_blocks = (F.col("a._block") != F.col("b._block")) | (F.col("_low") == F.col("_high"))
     in_order = F.col(f"a.{member}") <= F.col(f"b.{member}")
@@ -251,6 +245,41 @@ def tiled_self_join(
     return matched.select(group, end("a", "b"), end("b", "a"))
 
 
+def later_members(
+    members: DataFrame, group: str, member: str, size: str, n_tasks: int
+) -> DataFrame:
+    """Each member with the greater ones of its group, in non-empty arrays ``later`` of structs.
+
+    Groups are cut as by ``tiled_self_join``, so a member of a large one has an array per block. The
+    tiles are stored, and reading the result again takes no shuffle.
+    """
+    tile, fields = [group, "_low", "_high"], [member, *members.drop(group, member, size).columns]
+    tiles = (
+        _in_tiles(members.dropna(subset=group), member, F.col(size))
+        .repartition(n_tasks, *tile)
+        .groupBy(tile)
+        .agg(F.sort_array(F.collect_list(F.struct(*fields, "_block"))).alias("_all"))
+    )
+    each = materialize(tiles, "tiles").select("*", F.posexplode("_all").alias("_place", "_own"))
+    greater = F.slice("_all", F.col("_place") + 2, F.size("_all"))
+    across_blocks = F.filter(greater, lambda other: other["_block"] != F.col("_own._block"))
+    is_one_block, own = F.col("_low") == F.col("_high"), [f"_own.{name}" for name in fields]
+    within = each.where(is_one_block).select(group, *own, greater.alias("later"))
+    across = each.where(~is_one_block).select(group, *own, across_blocks.alias("later"))
+    return within.union(across).where(F.size("later") > 0)
+
+
+def _in_tiles(members: DataFrame, member: str, size: Column) -> DataFrame:
+    """Each member with its ``_block``, once for every tile ``(_low, _high)`` of that block."""
+    n_blocks = F.coalesce(F.ceil(size / tile_size(members.sparkSession)).cast("int"), F.lit(1))
+    own, partner = F.col("_block"), F.col("_partner")
+    return (
+        members.withColumn("_block", _bucket([member], n_blocks))
+        .withColumn("_partner", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
+        .withColumns({"_low": F.least(own, partner), "_high": F.greatest(own, partner)})
+    )
+
+
 def _never_broadcast(side: DataFrame) -> DataFrame:
     """Make a join shuffle. Spark's size estimates overlook the copies that ``explode`` makes."""
     return side.hint("merge")

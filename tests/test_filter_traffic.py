@@ -2,8 +2,9 @@
 
 import random
 import re
-from itertools import combinations_with_replacement
+from itertools import combinations, combinations_with_replacement
 
+import numpy as np
 import pytest
 
 from starcast import settings
@@ -121,3 +122,32 @@ def test_overall_means_take_no_joins_of_their_own(matrix, configure, min_support
     weights = all_ratings_similarity(matrix, min_support)
     assert executed_plan(weights).count("Join") == executed_plan(sums).count("Join")
     assert_same_rows(weights, all_ratings_weights(sums, matrix).collect())
+
+
+def test_running_weights_shuffle_lists_and_never_single_matches(matrix, configure, monkeypatch):
+    configure(ONLY_SHUFFLES)
+    monkeypatch.setattr(co_ratings, "tiled_self_join", lambda *_: pytest.fail("matched singly"))
+    above_shuffles = executed_plan(running_similarity(matrix)).partition("Exchange")[0]
+    assert "Generate inline" in above_shuffles
+
+
+def test_running_weights_equal_brute_force_with_hubs_and_giant_histories(spark, configure):
+    configure({settings.HOT_KEY_MIN_ROWS: 20, settings.TILE_SIZE: 3})
+    dice = random.Random(0)
+    histories = {
+        f"u{n}": {f"b{b}": float(dice.randint(1, 5)) for b in [5, 7, *dice.sample(range(30), size)]}
+        for n, size in enumerate([29, 28, 12, 9, 8, 8, *[3] * 20, *[1] * 20])
+    }
+    expected = []
+    for a, b in combinations(sorted(f"b{n}" for n in range(30)), 2):
+        common = sorted((u, r[a], r[b]) for u, r in histories.items() if a in r and b in r)
+        if len(common) >= 4:
+            scores = np.array([row[1:] for row in common])
+            dx, dy = (len(common) * scores - scores.sum(axis=0)).T
+            spreads = np.sqrt(np.cumsum(dx * dx) * np.cumsum(dy * dy))
+            weights = np.cumsum(dx * dy) / np.maximum(spreads, 1)
+            expected += [(a, b, len(common), *row, w) for row, w in zip(common, weights.tolist())]
+    rows = [(0, user, b, x) for user, rated in histories.items() for b, x in rated.items()]
+    rows += [(0, None, "b5", 1.0), (0, None, "b7", 2.0), (0, "u9", None, 3.0)]
+    rated = RatingMatrix.of(spark.createDataFrame(rows, ["line_no", *PAIR, "score"]))
+    assert_same_rows(running_similarity(rated, 4), expected)
