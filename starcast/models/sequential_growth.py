@@ -50,7 +50,7 @@ class SubtractingModel(GrowingModel):
         if is_measured.any():
             tally, parents = Tally.of(rows, cuts, is_measured), parents[is_measured]
             sums[:, 0, parents] = tally.count_sums.take(features, axis=0)
-            sums[:, 1, parents] = tally.sums(self._residuals(rows, labels)[tally.inside], features)
+            sums[:, 1, parents] = tally.sums(tally.picked(self._residuals(rows, labels)), features)
         yield sums
 
     def advance(self, totals: Iterator[np.ndarray]) -> None:

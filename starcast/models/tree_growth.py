@@ -8,7 +8,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark import cloudpickle
 
-from starcast.models.block_sums import N_SLOTS
+from starcast.models.block_sums import N_SLOTS, Reach, Residuals, even_groups
 from starcast.models.trees import LAST_BIN, N_BINS, BinnedRows, Coded, Tree, less_trees
 
 # Tasks carry this module's code with them, so executors need not have the package installed.
@@ -109,24 +109,18 @@ class GrowingModel:
 
     def measure(self, rows: BinnedRows, labels: np.ndarray) -> Iterator[np.ndarray]:
         """One array of additive statistics per open tree, for some rows and their label sums."""
-        residuals, full_grown, roots = self._residuals(rows, labels), [], None
+        residuals, full_grown, leaf_rows = Residuals(rows, self._residuals(rows, labels)), [], []
         for tree, features in zip(self._open, self._drawn):
-            # New trees come last and explain nothing yet, so their roots are alike.
-            if not tree.depth:
-                if roots is None:
-                    slots = rows.slots(range(self.n_features))
-                    roots = histograms_of(tree.route(rows), 1, slots, residuals, rows.counts)
-                yield roots[features]
-                continue
-            leaves, n_leaves = tree.route(rows), len(tree.leaf_values)
+            reach, n_leaves = Reach.of(rows, tree), len(tree.leaf_values)
             if tree.depth < self.params.max_depth:
-                yield histograms_of(leaves, n_leaves, rows.slots(features), residuals, rows.counts)
+                yield residuals.histograms(reach, n_leaves, features)
             else:
-                yield _leaf_totals(leaves, n_leaves, full_grown, residuals, rows.counts)
-                full_grown.append(Coded(leaves.places.astype(np.uint16), leaves.values))
-            explained = tree.outputs(leaves)
-            explained *= rows.counts
-            residuals -= explained
+                counts, sums = residuals.histograms(reach, n_leaves, [0])[0].sum(axis=2)
+                shared = _shared_rows(reach, full_grown, np.reshape(leaf_rows, (-1, n_leaves)))
+                yield np.concatenate([counts, sums, shared.swapaxes(1, 2).ravel()])
+                full_grown.append(tree.route(rows))
+                leaf_rows.append(counts)
+            residuals.subtract(reach, tree)
 
     def advance(self, totals: Iterator[np.ndarray]) -> None:
         """Take the sums of ``measure`` over all rows, and deepen or finish each open tree."""
@@ -239,19 +233,17 @@ def histograms_of(
     return _cross_sums(leaves, n_leaves, slots, N_SLOTS, [counts, residuals])
 
 
-def _leaf_totals(
-    leaves: Coded,
-    n_leaves: int,
-    earlier_trees: list[Coded],
-    residuals: np.ndarray,
-    counts: np.ndarray,
-) -> np.ndarray:
-    """Per leaf, its row count, its residual sum and the rows it shares with each earlier leaf."""
-    own, places = np.zeros((2, n_leaves)), leaves.places.astype(np.intp)
-    for total, terms in zip(own, (counts, residuals)):
-        total[leaves.values] = np.bincount(places, terms, len(leaves.values))
-    shared = _cross_sums(leaves, n_leaves, earlier_trees, n_leaves, [counts])
-    return np.concatenate([*own, shared.swapaxes(2, 3).ravel()])
+def _shared_rows(reach: Reach, earlier: list[Coded], leaf_rows: np.ndarray) -> np.ndarray:
+    """Row counts by earlier tree, a tree's leaf and the earlier one's, which has ``leaf_rows``."""
+    n_leaves = leaf_rows.shape[1]
+    if tally := reach.tally:
+        columns = [tree.take(tally.inside) if len(tree.values) > 1 else tree for tree in earlier]
+        others = Coded(tally.places, reach.others)
+        shared = _cross_sums(others, n_leaves, columns, n_leaves, [tally.counts])[:, 0]
+    else:
+        shared = np.zeros((len(earlier), n_leaves, n_leaves))
+    shared[:, reach.large] = leaf_rows - shared[:, reach.others].sum(axis=1)
+    return shared
 
 
 def _cross_sums(
@@ -265,7 +257,7 @@ def _cross_sums(
     n_reached, sizes = len(leaves.values), [len(column.values) for column in columns]
     room = min(_MAX_CELLS, len(leaves.places) // _ROWS_PER_CELL) // n_reached
     reached = np.zeros((len(columns), len(terms), n_reached, width))
-    for group in _groups(sizes, room):
+    for group in even_groups(sizes, room):
         cells = leaves.places.astype(np.uint16)
         for place in group:
             if sizes[place] > 1:
@@ -284,21 +276,6 @@ def _cross_sums(
     return sums
 
 
-def _groups(sizes: Sequence[int], room: int) -> list[list[int]]:
-    """The places of some sizes in few even groups, each of one size or a product up to ``room``."""
-    order = sorted(range(len(sizes)), key=lambda place: -sizes[place])
-    n_groups = min(len(sizes), math.ceil(math.log(math.prod(sizes), max(room, 2))))
-    groups, products = [[] for _ in range(n_groups)], [1] * n_groups
-    for place in order:
-        if not groups or min(products) * sizes[place] > max(room, sizes[place], min(products)):
-            groups.append([])
-            products.append(1)
-        emptiest = products.index(min(products))
-        groups[emptiest].append(place)
-        products[emptiest] *= sizes[place]
-    return [group for group in groups if group]
-
-
 def _centred(per_bin: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Values per bin, less their mean over the counted rows."""
     total, n_rows = (cells.sum(axis=-1, keepdims=True) for cells in (per_bin * counts, counts))

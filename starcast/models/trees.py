@@ -24,7 +24,7 @@ LAST_BIN = N_BINS - 1
 MISSING_BIN = -1
 
 # Some rows keep so many of the arrays that were last derived from them.
-_N_REMEMBERED = 64
+_N_REMEMBERED = 16
 
 # The splits that part some rows, in order. Each names a part, whose right side becomes a new one.
 Cuts = tuple[tuple[int, tuple[int, int, bool]], ...]
@@ -50,10 +50,7 @@ class Coded(NamedTuple):
 
 
 class BinnedRows:
-    """A features-by-rows array of bins. Each row stands for ``counts`` equal ones.
-
-    ``constants`` has the bin of each feature in which all rows agree.
-    """
+    """A features-by-rows array of bins. Each row stands for ``counts`` equal ones."""
 
     def __init__(self, bins: np.ndarray, counts: np.ndarray | None = None):
         self.bins = bins
@@ -62,7 +59,6 @@ class BinnedRows:
         self.all = np.packbits(np.full(self.n_rows, True))
         self._lowest = bins.min(axis=1, initial=LAST_BIN).tolist()
         self._highest = np.maximum(bins.max(axis=1, initial=MISSING_BIN), self._lowest).tolist()
-        self.constants = {f: low for f, low in enumerate(self._lowest) if low == self._highest[f]}
         self._right: dict[tuple[int, int, bool], np.ndarray] = {}
         self._slots: dict[int, Coded] = {}
         self._recent: dict[Hashable, Any] = {}

@@ -130,3 +130,32 @@ def test_blocks_are_cut_along_the_feature_that_tells_most(spark, monkeypatch):
     blocks = [part for (part,) in training_blocks.unpack_blocks(tables[0])]
     assert sum(counts.sum() for _, counts, _ in blocks) == 40_000
     assert all(np.ptp(bins[0]) <= 10 for bins, _, _ in blocks)
+
+
+def test_overlapping_trees_sum_all_rows_but_read_none_of_a_large_leaf(monkeypatch):
+    rng = np.random.default_rng(0)
+    bins = rng.integers(-1, 32, (2, 9000))
+    rows = BinnedRows(bins, rng.integers(1, 4, 9000))
+    labels = rows.counts * (3 * (bins[0] > 28) + (bins[1] > 29))
+    params = replace(boosting.HYBRID_BOOSTING, max_depth=2, feature_fraction=1)
+    model = boosting.start_model(params, [32, 32], 0.5)
+    for _ in range(2):
+        model.advance(iter(list(model.measure(rows, labels))))
+
+    residuals, earlier, expected = labels - 0.5 * rows.counts, [], []
+    for tree, features in zip(model._open, model._drawn):
+        leaves = tree.leaves(rows)
+        if tree.depth < 2:
+            given = tree.route(rows), 2**tree.depth, rows.slots(features)
+            expected.append(histograms_of(*given, residuals, rows.counts))
+        else:
+            own = [np.bincount(leaves, term, 4) for term in (rows.counts, residuals)]
+            shared = [np.bincount(4 * other + leaves, rows.counts, 16) for other in earlier]
+            expected.append(np.concatenate(own + shared))
+            earlier.append(leaves)
+        residuals = residuals - rows.counts * tree.values(leaves)
+
+    swept = count_swept_rows(monkeypatch)
+    for found, wanted in zip(model.measure(rows, labels), expected, strict=True):
+        assert np.array_equal(found, wanted)
+    assert len(earlier) == 30 and sum(swept) < 9000 * len(expected) / 2
