@@ -4,8 +4,8 @@ import sys
 from collections.abc import Callable, Hashable, Iterator, Sequence
 from dataclasses import dataclass, field, replace
 from functools import reduce
-from itertools import repeat
-from operator import or_
+from itertools import groupby, islice, repeat
+from operator import attrgetter, or_
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -26,6 +26,9 @@ MISSING_BIN = -1
 # Some rows keep so many of the arrays that were last derived from them.
 _N_REMEMBERED = 16
 
+# Trees that score a batch together: enough to hide the cost of a call, few enough to stay in cache.
+_TREES_AT_A_TIME = 8
+
 # The splits that part some rows, in order. Each names a part, whose right side becomes a new one.
 Cuts = tuple[tuple[int, tuple[int, int, bool]], ...]
 
@@ -135,14 +138,7 @@ class Tree:
 
     def leaves(self, rows: BinnedRows) -> np.ndarray:
         """The leaf of every row."""
-        outcomes = np.array([rows.right_of(*split) for split in self._splits()])
-        in_node, leaves = rows.all[None], np.zeros(rows.n_rows, np.uint8)
-        for level in range(self.depth):
-            width = 2**level
-            goes_right = in_node & outcomes[width - 1 : 2 * width - 1]
-            leaves += np.unpackbits(np.bitwise_or.reduce(goes_right), count=rows.n_rows) * width
-            in_node = np.concatenate([in_node ^ goes_right, goes_right])
-        return leaves.astype(np.intp)
+        return leaves_of([self], rows)[0].astype(np.intp)
 
     def route(self, rows: BinnedRows) -> Coded:
         """The leaf of every row, among those that they can reach. This pays if they are alike."""
@@ -177,10 +173,25 @@ class Tree:
         """Per level from the root down, each node's sum of some numbers over its leaves."""
         return [np.reshape(per_leaf, (-1, 2**level)).sum(axis=0) for level in range(self.depth + 1)]
 
-    def _splits(self) -> list[tuple[int, int, bool]]:
+    def splits(self) -> list[tuple[int, int, bool]]:
+        """Each node's feature, threshold and side for missing values."""
         return list(zip(self.features, self.thresholds, self.missing_right or repeat(False)))
 
 
+def leaves_of(trees: Sequence[Tree], rows: BinnedRows) -> np.ndarray:
+    """The leaf of every row in each of some trees of one depth, which descend together."""
+    outcomes = np.array([[rows.right_of(*split) for split in tree.splits()] for tree in trees])
+    in_node, leaves = rows.all[None, None], np.zeros((len(trees), rows.n_rows), np.uint8)
+    for level in range(trees[0].depth):
+        width = 2**level
+        goes_right = in_node & outcomes[:, width - 1 : 2 * width - 1]
+        turns = np.bitwise_or.reduce(goes_right, axis=1)
+        leaves += np.unpackbits(turns, axis=1, count=rows.n_rows) * width
+        if level + 1 < trees[0].depth:
+            in_node = np.concatenate([in_node ^ goes_right, goes_right], axis=1)
+    return leaves
+
+
 def sum_of_trees(rows: BinnedRows, trees: Sequence[Tree], base: float = 0.0) -> np.ndarray:
     """What a base score and some trees predict for each row.
 
@@ -266,4 +277,6 @@ class TreeEnsemble:
 
     def _contributions(self, features: Sequence[pa.Array]) -> Iterator[np.ndarray]:
         rows = BinnedRows(to_bins(features, self.edges))
-        return (tree.values(tree.leaves(rows)) for tree in self.trees)
+        for _, alike in groupby(self.trees, attrgetter("depth")):
+            while trees := list(islice(alike, _TREES_AT_A_TIME)):
+                yield from map(Tree.values, trees, leaves_of(trees, rows))

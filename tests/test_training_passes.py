@@ -3,11 +3,12 @@
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from starcast.models import array_sums, boosting, training_blocks
 from starcast.models.tree_growth import N_SLOTS, histograms_of
-from starcast.models.trees import BinnedRows, Tree
+from starcast.models.trees import BinnedRows, Tree, TreeEnsemble
 
 
 def random_tree(rng):
@@ -159,3 +160,17 @@ def test_overlapping_trees_sum_all_rows_but_read_none_of_a_large_leaf(monkeypatc
     for found, wanted in zip(model.measure(rows, labels), expected, strict=True):
         assert np.array_equal(found, wanted)
     assert len(earlier) == 30 and sum(swept) < 9000 * len(expected) / 2
+
+
+def test_trees_of_one_depth_score_a_batch_together(monkeypatch):
+    rng = np.random.default_rng(0)
+    bins = rng.integers(-1, 32, (3, 101))
+    trees = [Tree(leaf_values=[0.5]), *(random_tree(rng) for _ in range(19))]
+    expected = [tree.outputs(tree.route(BinnedRows(bins))) for tree in trees]
+    model = TreeEnsemble(list("abc"), [np.arange(31) + 0.5] * 3, 0.0, trees)
+    features = [pa.array(np.where(column < 0, np.nan, column)) for column in bins]
+
+    calls, unpack = [], np.unpackbits
+    monkeypatch.setattr(np, "unpackbits", lambda *a, **kw: calls.append(1) or unpack(*a, **kw))
+    assert np.array_equal(list(model._contributions(features)), expected)
+    assert len(calls) < len(trees)
